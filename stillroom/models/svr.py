@@ -1,0 +1,100 @@
+"""Linear support vector regression, for which Spark ML has no estimator.
+
+Spark computes the loss and its gradient over all rows; L-BFGS turns them into the next step.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from stillroom.models.base import TrainingSet
+from stillroom.models.sparse import SparseRows, sum_by
+from stillroom.operators.ordering import summed
+from stillroom.options import StudentOptions
+
+# Width over which the corners of the epsilon-insensitive loss are smoothed to give it a gradient.
+CORNER_WIDTH = 0.02
+# A step that lowers the objective by less than this share ends the search.
+TOLERANCE = 1e-3
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
+
+def _tube_loss(
+    training: TrainingSet, coef: np.ndarray, intercept: float, epsilon: float
+) -> np.ndarray:
+    """The weighted loss's gradient by each coefficient and the intercept, then the loss itself."""
+    size = training.n_features
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size + 2)
+        for batch in batches:
+            rows, weight = SparseRows.of(batch["features"]), batch["sample_weight"].to_numpy()
+            error = rows.dot(coef) + intercept - batch["target"].to_numpy()
+            excess = np.maximum(np.abs(error) - max(epsilon - CORNER_WIDTH / 2, 0), 0)
+            steepness = np.minimum(excess / CORNER_WIDTH, 1)
+            pull = weight * steepness * np.sign(error)
+            sums[:size] += sum_by(rows.feature, rows.value * pull[rows.row], size)
+            sums[size:] += pull.sum(), weight @ (steepness * (excess - steepness * CORNER_WIDTH / 2))
+        yield pa.record_batch({"position": np.arange(size + 2), "total": sums})
+
+    partial = training.rows.drop("review_id").mapInArrow(add_up, "position bigint, total double")
+    return summed(partial, ["position"]).toArrow().sort_by("position")["total"].to_numpy()
+
+
+def _direction(gradient: np.ndarray, history: deque) -> np.ndarray:
+    direction, shares = -gradient, []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    if history:
+        step, change = history[-1]
+        direction = direction * (step @ change) / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        direction = direction + (share - change @ direction / (step @ change)) * step
+    return direction
+
+
+def _minimize(objective: Objective, point: np.ndarray, max_iter: int) -> np.ndarray:
+    value, gradient = objective(point)
+    history: deque = deque(maxlen=10)
+    for _ in range(max_iter):
+        step = _direction(gradient, history)
+        new_value, new_gradient = objective(point + step)
+        while new_value > value + 1e-4 * (gradient @ step) and np.abs(step).max() > 1e-9:
+            step = step / 4
+            new_value, new_gradient = objective(point + step)
+        if step @ (new_gradient - gradient) <= 0:
+            break
+        history.append((step, new_gradient - gradient))
+        is_settled = -(gradient @ step) <= TOLERANCE * new_value
+        point, value, gradient = point + step, new_value, new_gradient
+        if is_settled:
+            break
+    return point
+
+
+def fit_tube(training: TrainingSet, options: StudentOptions) -> tuple[np.ndarray, float]:
+    """Minimise half the squared coefficients plus ``c`` times the errors beyond ``epsilon``."""
+    totals, squares = training.feature_sums("sample_weight * x", "sample_weight * x * x")
+    means = totals / training.weight
+    # Searching over centred features, scaled by a guess of the loss's curvature, saves most passes.
+    curvature = 4 * options.c
+    scale = np.append(1 + curvature * (squares - totals * means), curvature * training.weight) ** -0.5
+
+    def model_at(point: np.ndarray) -> tuple[np.ndarray, float]:
+        coef = (scale * point)[:-1]
+        return coef, float(training.mean_target + scale[-1] * point[-1] - coef @ means)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        coef, intercept = model_at(point)
+        sums = options.c * _tube_loss(training, coef, intercept, options.epsilon)
+        by_coef, by_intercept, loss = sums[:-2], sums[-2], sums[-1]
+        gradient = np.append(coef + by_coef - by_intercept * means, by_intercept)
+        return coef @ coef / 2 + loss, scale * gradient
+
+    return model_at(_minimize(objective, np.zeros(len(scale)), options.svm_max_iter))
