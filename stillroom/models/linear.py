@@ -2,27 +2,46 @@
 
 Spark ML minimises a mean loss, while ``c`` and ``ridge_alpha`` weigh a summed loss against the
 penalty. The conversions here make both describe the same optimum, on unscaled features.
+
+Even with ``standardization=False`` Spark ML searches over features divided by their spread. A rare
+term has next to none, which magnifies its L2 penalty and costs hundreds of extra passes over the
+data. The fits therefore add rows of enormous value and vanishing weight, which enter the spreads
+just as the penalty enters the curvature, and move the optimum by less than the tolerance.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stillroom.functions.sql import literal
 from stillroom.models.base import Student, TrainingSet, verdict
 from stillroom.models.sparse import SparseRows, sigmoid, sum_by
 from stillroom.operators.frame import soft_label_rows
 from stillroom.options import StudentOptions
+from stillroom.sources.files import checkpointed
+
+log = logging.getLogger(__name__)
+
+# Probabilities then agree with the exact optimum's to about six places. An L1 penalty has many
+# nearly equal solutions, and its tolerance brings the objective within 0.01% of the lowest.
+SMOOTH_TOLERANCE = 1e-7
+L1_TOLERANCE = 1e-4
 
-# Tight enough for probabilities to agree with the exact optimum's to about five places.
-TOLERANCE = 1e-9
+_ENORMOUS = 1e8
+# The typical second derivative of a row's classification loss by its margin.
+_CURVATURE = 0.2
 
 
 @dataclass(eq=False)
@@ -92,39 +111,52 @@ def penalty(coef: np.ndarray, options: StudentOptions) -> float:
     return float(l1_share * np.abs(coef).sum() + (1 - l1_share) * (coef @ coef) / 2)
 
 
+def _with_spread(rows: DataFrame, vectors: DataFrame, squares: float, label: float) -> DataFrame:
+    """Add enormous vectors as rows that raise their features' sums of squares by ``squares``."""
+    if not squares:
+        return rows
+    weight = literal(squares / _ENORMOUS**2)
+    added = vectors.selectExpr("features", f"{literal(label)} AS label", f"{weight} AS weight")
+    together = rows.selectExpr(*added.columns).union(checkpointed(added).coalesce(1))
+    return together.coalesce(rows.rdd.getNumPartitions())
+
+
+def classifier_rows(training: TrainingSet, l2_strength: float) -> DataFrame:
+    """Rows of ``features``, ``label`` and ``weight`` for a Spark ML classifier with this penalty."""
+    everywhere = F.expr(f"array_repeat({literal(_ENORMOUS)}, {training.n_features})")
+    vector = training.rows.sparkSession.range(0, 1, 1, 1).select(array_to_vector(everywhere).alias("features"))
+    likelier = float(training.mean_target > 0.5)
+    return _with_spread(soft_label_rows(training.rows), vector, l2_strength / _CURVATURE, likelier)
+
+
 def fit_logistic(training: TrainingSet, options: StudentOptions) -> LinearStudent:
     """Minimise the penalty plus ``c`` times the weighted cross-entropy against the soft targets."""
+    strength = 0.0 if options.penalty == "none" else 1 / options.c
     estimator = LogisticRegression(
         family="binomial",
         weightCol="weight",
         standardization=False,
-        regParam=0.0 if options.penalty == "none" else 1 / (options.c * training.weight),
+        regParam=strength / training.weight,
         elasticNetParam=_l1_share(options),
         maxIter=options.max_iter,
-        tol=TOLERANCE,
+        tol=L1_TOLERANCE if _l1_share(options) else SMOOTH_TOLERANCE,
     )
-    model = estimator.fit(soft_label_rows(training.rows))
+    model = estimator.fit(classifier_rows(training, strength * (1 - _l1_share(options))))
+    log.info("logistic fit took %d iterations", model.summary.totalIterations)
     return LinearStudent("classification", model.coefficients.toArray(), model.intercept)
 
 
 def fit_ridge(training: TrainingSet, options: StudentOptions) -> LinearStudent:
     """Minimise the weighted squared error plus ``ridge_alpha`` times the squared coefficients."""
-    # Spark ML's iterative solver divides the penalty by the target's sample standard deviation.
-    deviation = f"(target - {literal(training.mean_target)})"
-    [variance] = training.rows.selectExpr(
-        f"""try_divide(sum(sample_weight * {deviation} * {deviation}),
-            sum(sample_weight) - sum(sample_weight * sample_weight) / sum(sample_weight))"""
-    ).first()
-    if not variance or variance < 1e-24:
-        return LinearStudent("regression", np.zeros(training.n_features), training.mean_target)
+    # The squared error of one added row per feature is that feature's penalty itself.
+    rows = training.rows.selectExpr("features", "target AS label", "sample_weight AS weight")
+    size = training.n_features
+    axes = [(Vectors.sparse(size, [position], [_ENORMOUS]),) for position in range(size)]
+    vectors = rows.sparkSession.createDataFrame(axes, StructType().add("features", VectorUDT()))
+    rows = _with_spread(rows, vectors, options.ridge_alpha, training.mean_target)
     estimator = LinearRegression(
-        solver="l-bfgs",
-        labelCol="target",
-        weightCol="sample_weight",
-        standardization=False,
-        regParam=options.ridge_alpha * math.sqrt(variance) / training.weight,
-        maxIter=options.max_iter,
-        tol=TOLERANCE,
+        solver="l-bfgs", weightCol="weight", maxIter=options.max_iter, tol=SMOOTH_TOLERANCE
     )
-    model = estimator.fit(training.rows)
+    model = estimator.fit(rows)
+    log.info("ridge fit took %d iterations", model.summary.totalIterations)
     return LinearStudent("regression", model.coefficients.toArray(), model.intercept)

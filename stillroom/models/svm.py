@@ -13,9 +13,9 @@ from pyspark.ml.classification import LinearSVC
 from stillroom.functions.sql import exprs
 from stillroom.models.base import Student, TrainingSet, score, verdict
 from stillroom.models.kernels import Kernel, KernelFeatures
+from stillroom.models.linear import classifier_rows
 from stillroom.models.sparse import SparseRows, sigmoid
 from stillroom.models.svr import fit_tube
-from stillroom.operators.frame import soft_label_rows
 from stillroom.options import StudentOptions
 
 
@@ -100,7 +100,7 @@ def _fit_hinge(training: TrainingSet, options: StudentOptions) -> tuple[np.ndarr
         regParam=1 / (options.c * training.weight),
         maxIter=options.svm_max_iter,
     )
-    model = estimator.fit(soft_label_rows(training.rows))
+    model = estimator.fit(classifier_rows(training, 1 / options.c))
     return model.coefficients.toArray(), model.intercept
 
 

@@ -152,7 +152,7 @@ class StudentOptions:
     coef0: float = 0.0
     epsilon: float = 0.1
     n_landmarks: int = 128
-    svm_max_iter: int = 25
+    svm_max_iter: int = 20
     # Naive Bayes.
     var_smoothing: float = 1e-9
 
