@@ -6,7 +6,6 @@ Python writes bare ``NaN`` and ``Infinity`` into its JSON, so these are accepted
 
 from __future__ import annotations
 
-from stillroom.functions.probability import is_finite
 from stillroom.functions.sql import literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -61,9 +60,7 @@ def as_scalar(value: str) -> str:
 
 def as_finite_number(value: str) -> str:
     """A variant's number if it is finite and unquoted, else null."""
-    number = f"try_cast({value} AS double)"
-    is_number = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
-    return f"if({is_finite(number)} AND {is_number}, {number}, NULL)"
+    return f"double(regexp_substr(to_json({value}), '^-?[0-9].*'))"
 
 
 def finite_numbers(text: str) -> str:

@@ -97,6 +97,10 @@ class Student(ABC):
     def info(self) -> dict[str, Any]:
         """Figures that describe the model's size and shape."""
 
+    def score(self, documents: DataFrame, *extras: str) -> DataFrame:
+        """Replace ``features`` by the ``extras``, ``prob_1`` and ``student_class``."""
+        return map_features(documents, lambda rows: [self.predict(rows)], _schema(extras))
+
     def importances(self, n_features: int) -> np.ndarray | None:
         """How much each feature matters, or None where the model cannot tell."""
         return None
@@ -112,13 +116,8 @@ def _schema(extras: tuple[str, ...]) -> str:
     return ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
 
 
-def score(documents: DataFrame, student: Student, *extras: str) -> DataFrame:
-    """Replace ``features`` by the ``extras``, ``prob_1`` and ``student_class``."""
-    return map_features(documents, lambda rows: [student.predict(rows)], _schema(extras))
-
-
 def score_each(documents: DataFrame, students: Mapping[str, Student], *extras: str) -> DataFrame:
-    """Like ``score``, with one row per document and ``model_id``, in one pass and no join."""
+    """Like ``Student.score``, with one row per document and ``model_id``, in one pass."""
 
     def predict(rows: SparseRows) -> Iterator[dict[str, Any]]:
         for model_id, student in students.items():

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.sql import literals
-from stillroom.models.base import Student, TrainingSet, score
+from stillroom.models.base import Student, TrainingSet
 from stillroom.models.forest import Forest, TreeStudent
 from stillroom.models.linear import LinearStudent, fit_logistic, fit_ridge
 from stillroom.models.naive_bayes import BayesStudent, fit_naive_bayes
@@ -25,7 +25,7 @@ from stillroom.operators.vectorizer import Vectorizer
 from stillroom.options import StudentOptions
 from stillroom.sources import files
 from stillroom.sources.stored import new_version, resolve
-from stillroom.sources.tables import collect_bounded, read_optional_table, read_table, table_path
+from stillroom.sources.tables import collect_bounded, read_table, table_path
 
 TREE_TYPES = ("decision_tree", "random_forest")
 # The model_id that a student has within its own folder.
@@ -66,7 +66,7 @@ class SavedModels:
 
     def trees(self, *model_types: str) -> dict[str, TreeStudent]:
         """The trees or forests of the given types."""
-        saved = read_optional_table(self.spark, self.folder, "saved_nodes")
+        saved = read_table(self.spark, self.folder, "saved_nodes")
         return {
             model_id: TreeStudent(
                 nodes["model_type"][0].as_py(),
@@ -78,7 +78,7 @@ class SavedModels:
 
     def linear(self) -> dict[str, LinearStudent]:
         """The logistic and ridge students."""
-        saved = read_optional_table(self.spark, self.folder, "saved_weights")
+        saved = read_table(self.spark, self.folder, "saved_weights")
         return {
             model_id: LinearStudent.from_weights(
                 weights, self.vectorizer.positions(weights["feature_id"]), self.vectorizer.size
@@ -101,6 +101,16 @@ class SavedModels:
         positions = self.vectorizer.positions(moments["feature_id"])
         return {OWN_ID: BayesStudent.from_moments(moments, positions, manifest["prior_1"])}
 
+    def all_students(self) -> dict[str, Student]:
+        """Every student in the folder."""
+        if students := self.own_student():
+            return students
+        if files.exists(self.spark, table_path(self.folder, "saved_nodes")):
+            students |= self.trees(*TREE_TYPES)
+        if files.exists(self.spark, table_path(self.folder, "saved_weights")):
+            students |= self.linear()
+        return students
+
     def _table(self, name: str) -> pa.Table:
         return collect_bounded(read_table(self.spark, self.folder, name), "model parameters")
 
@@ -121,7 +131,7 @@ class TextModel:
 
     def score(self, documents: DataFrame, *extras: str) -> DataFrame:
         """Replace ``text`` by the ``extras``, ``prob_1`` and ``student_class``."""
-        return score(self.vectorizer.transform(documents), self.student, *extras)
+        return self.student.score(self.vectorizer.transform(documents), *extras)
 
     def term_importances(self) -> pa.Table | None:
         """The terms that matter, the most important first; None where the model cannot tell."""

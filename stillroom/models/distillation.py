@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stillroom.models.base import TrainingSet, score
+from stillroom.models.base import TrainingSet
 from stillroom.models.catalog import TextModel, fit_student
 from stillroom.operators.frame import Pairing, distillation_frame, pair_with_teacher
 from stillroom.operators.vectorizer import Vectorizer
@@ -24,7 +24,7 @@ class Distilled:
 
     def scored_frame(self, *extras: str) -> DataFrame:
         """The frame with the student's outputs in place of the features."""
-        return score(self.frame.drop("text"), self.model.student, *extras)
+        return self.model.student.score(self.frame.drop("text"), *extras)
 
 
 def featured_pairs(

@@ -12,12 +12,14 @@ just as the penalty enters the curvature, and move the optimum by less than the
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stillroom.functions import probability
 from stillroom.functions.sql import literal
 from stillroom.models.base import Student, TrainingSet, verdict
 from stillroom.models.sparse import SparseRows, sigmoid, sum_by
@@ -38,6 +41,8 @@ log = logging.getLogger(__name__)
 # nearly equal solutions, and its tolerance brings the objective within 0.01% of the lowest.
 SMOOTH_TOLERANCE = 1e-7
 L1_TOLERANCE = 1e-4
+# Spark ML gets through this many rows in about the time that it takes to start a task.
+MIN_ROWS_PER_JVM_TASK = 25_000
 
 _ENORMOUS = 1e8
 # The typical second derivative of a row's classification loss by its margin.
@@ -66,6 +71,20 @@ class LinearStudent(Student):
         prob_1 = sigmoid(raw) if self.task == "classification" else raw.clip(0, 1)
         return {**verdict(prob_1), "raw_score": raw}
 
+    def score(self, documents: DataFrame, *extras: str) -> DataFrame:
+        """An inner product needs no Python, so a linear student on its own scores in the JVM."""
+        coef = Vectors.dense(self.coef)
+        weigh = ElementwiseProduct(scalingVec=coef, inputCol="features", outputCol="products")
+        raw = f"aggregate(products.values, 0D, (total, x) -> total + x) + {literal(self.intercept)}"
+        link = probability.sigmoid if self.task == "classification" else probability.clipped_probability
+        return (
+            weigh.transform(documents)
+            .withColumn("products", F.unwrap_udt("products"))
+            .selectExpr("* EXCEPT (features, products)", f"{raw} AS raw_score")
+            .selectExpr("* EXCEPT (raw_score)", *extras, f"{link('raw_score')} AS prob_1")
+            .selectExpr("*", "int(prob_1 > 0.5D) AS student_class")
+        )
+
     def explain(self, rows: SparseRows, n_terms: int) -> dict[str, np.ndarray]:
         """Each row's ``n_terms`` largest contributions; ties go to the earlier feature."""
         contribution = rows.value * self.coef[rows.feature]
@@ -117,16 +136,19 @@ def _with_spread(rows: DataFrame, vectors: DataFrame, squares: float, label: flo
         return rows
     weight = literal(squares / _ENORMOUS**2)
     added = vectors.selectExpr("features", f"{literal(label)} AS label", f"{weight} AS weight")
-    together = rows.selectExpr(*added.columns).union(checkpointed(added).coalesce(1))
-    return together.coalesce(rows.rdd.getNumPartitions())
+    return rows.selectExpr(*added.columns).union(added)
+
+
+def _in_large_tasks(rows: DataFrame, training: TrainingSet) -> DataFrame:
+    return rows.coalesce(math.ceil(training.n_rows / MIN_ROWS_PER_JVM_TASK))
 
 
 def classifier_rows(training: TrainingSet, l2_strength: float) -> DataFrame:
     """Rows of ``features``, ``label`` and ``weight`` for a Spark ML classifier with this penalty."""
-    everywhere = F.expr(f"array_repeat({literal(_ENORMOUS)}, {training.n_features})")
-    vector = training.rows.sparkSession.range(0, 1, 1, 1).select(array_to_vector(everywhere).alias("features"))
-    likelier = float(training.mean_target > 0.5)
-    return _with_spread(soft_label_rows(training.rows), vector, l2_strength / _CURVATURE, likelier)
+    everywhere = array_to_vector(F.expr(f"array_repeat({_ENORMOUS}D, {training.n_features})"))
+    vector = training.rows.sparkSession.range(0, 1, 1, 1).select(everywhere.alias("features"))
+    rows, likelier = soft_label_rows(training.rows), float(training.mean_target > 0.5)
+    return _in_large_tasks(_with_spread(rows, vector, l2_strength / _CURVATURE, likelier), training)
 
 
 def fit_logistic(training: TrainingSet, options: StudentOptions) -> LinearStudent:
@@ -153,10 +175,10 @@ def fit_ridge(training: TrainingSet, options: StudentOptions) -> LinearStudent:
     size = training.n_features
     axes = [(Vectors.sparse(size, [position], [_ENORMOUS]),) for position in range(size)]
     vectors = rows.sparkSession.createDataFrame(axes, StructType().add("features", VectorUDT()))
-    rows = _with_spread(rows, vectors, options.ridge_alpha, training.mean_target)
+    rows = _with_spread(rows, checkpointed(vectors), options.ridge_alpha, training.mean_target)
     estimator = LinearRegression(
         solver="l-bfgs", weightCol="weight", maxIter=options.max_iter, tol=SMOOTH_TOLERANCE
     )
-    model = estimator.fit(rows)
+    model = estimator.fit(_in_large_tasks(rows, training))
     log.info("ridge fit took %d iterations", model.summary.totalIterations)
     return LinearStudent("regression", model.coefficients.toArray(), model.intercept)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 
 from stillroom.functions.sql import exprs
-from stillroom.models.base import Student, TrainingSet, score, verdict
+from stillroom.models.base import Student, TrainingSet, verdict
 from stillroom.models.kernels import Kernel, KernelFeatures
 from stillroom.models.linear import classifier_rows
 from stillroom.models.sparse import SparseRows, sigmoid
@@ -110,7 +110,7 @@ def _fit_curve(training: TrainingSet, student: SvmStudent) -> tuple[float, float
     Spark pools the rows into at most 4,001 narrow bins of margin, on which Newton's method runs.
     """
     bins = (
-        score(training.rows, student, "raw_score")
+        student.score(training.rows, "raw_score")
         .groupBy(*exprs("rint(2000 * raw_score / (1 + abs(raw_score))) AS bin"))
         .agg(
             *exprs(

@@ -35,19 +35,19 @@ log = logging.getLogger(__name__)
 
 # Up to this many rows train as one shard. Beyond it the number of shards grows as a square root,
 # so that every shard keeps getting more data to learn from.
-ROWS_OF_ONE_SHARD = 1500
+ROWS_OF_ONE_SHARD = 800
 
 
 @dataclass(frozen=True)
 class HashedWords:
-    """Encodes a whole text as the unit-length set of its hashed words and word pairs."""
+    """Encodes a whole text as the unit-length set of its hashed words."""
 
     size: int
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``features``."""
         hasher = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=self.size, binary=True)
-        hashed = hasher.transform(with_terms(documents, VectorizerOptions(stop_words=())))
+        hashed = hasher.transform(with_terms(documents, VectorizerOptions(max_words=1)))
         scaled = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
         return scaled.drop("terms", "hashed")
 
@@ -218,8 +218,11 @@ class _SparseAdamW:
         square = self._square[touched] = 0.999 * self._square[touched] + 0.001 * gradient**2
         # The large floor keeps a word seen once from moving as far as one seen in every batch.
         spread = np.sqrt(square / (1 - 0.999**self._n_steps)) + 1e-3
+        step = rate * mean / (1 - 0.9**self._n_steps) / spread
+        # The bias acts on every review at full strength, so it takes smaller steps.
+        step[-1] *= 0.1
         self.weights[features] *= 1 - rate * self._options.weight_decay
-        self.weights[touched] -= rate * mean / (1 - 0.9**self._n_steps) / spread
+        self.weights[touched] -= step
 
 
 def _n_shards(n_rows: int) -> int:

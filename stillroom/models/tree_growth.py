@@ -6,15 +6,13 @@ class, which discards the very probabilities being distilled.
 
 Tasks add up the non-zero entries of their rows into histogram cells per node, feature and bin.
 Spark merges the cells, accumulates them over the bins and picks each node's best split. Zeros are
-never counted: they are whatever remains of the node. Tasks keep nothing between levels and all
-randomness comes from hashes, so a lost task is simply run again.
+never counted: they are whatever remains of the node.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +21,26 @@ from pyspark.sql import DataFrame
 from stillroom.functions.sql import exprs, literal
 from stillroom.models.base import TrainingSet
 from stillroom.models.forest import TREES_PER_GROUP, Forest
-from stillroom.models.sparse import SparseRows
+from stillroom.models.tree_histograms import (
+    THRESHOLDS,
+    Candidates,
+    Frontier,
+    histogram_cells,
+    scrambled,
+    times_drawn,
+)
 from stillroom.operators.ordering import summed
 from stillroom.options import StudentOptions
 
-# Candidate thresholds. Unit-length features lie in [0, 1], and 0 asks whether the term is there.
-THRESHOLDS = np.append(0.0, np.geomspace(0.03, 0.65, 15).round(4))
-# How many histogram cells a task may hold before it hands them to the shuffle.
-MAX_CELLS_PER_TASK = 4_000_000
-
 # Impurity of a node whose share of class 1 is {0}. A fall in Gini impurity is exactly twice the
 # fall in squared error, so Gini serves regression trees as well.
 _IMPURITY = {
     "gini": "2D * {0} * (1D - {0})",
     "entropy": "if({0} > 0 AND {0} < 1, -{0} * log2({0}) - (1D - {0}) * log2(1D - {0}), 0D)",
 }
-_CELL_SCHEMA = """node bigint, feature bigint, bin bigint, n double, w double, wy double,
-    node_n bigint, node_w double, node_share double, min_leaf bigint"""
+_SUMS = ("n", "w", "wy")
 _TREE_PLAN = [
-    ("draw", np.int64),
+    ("key", np.uint64),
     ("bootstrap", bool),
     ("max_depth", np.int64),
     ("min_split", np.int64),
@@ -70,129 +69,6 @@ def _impurity(criterion: str, share: np.ndarray) -> np.ndarray:
     return sum(-part * np.log2(np.where(part > 0, part, 1)) for part in (share, 1 - share))
 
 
-class _Resampler:
-    """How often each row is drawn into each tree's sample: Poisson(1), from the row's hash."""
-
-    def __init__(self, plans: np.ndarray) -> None:
-        keys = [np.random.SeedSequence(draw).generate_state(1, np.uint64) for draw in plans["draw"]]
-        self._multipliers = np.array(keys) | np.uint64(1)
-        self._takes_all = ~plans["bootstrap"]
-        chances = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)])
-        shares = np.diff(np.rint(chances * 2**16), prepend=0).astype(int)
-        self._by_top_bits = np.repeat(np.arange(10, dtype=np.int8), shares)
-
-    def counts(self, row_hashes: pa.Array) -> np.ndarray:
-        mixed = row_hashes.to_numpy().view(np.uint64) * self._multipliers
-        counts = self._by_top_bits[(mixed >> np.uint64(48)).view(np.int64)]
-        counts[self._takes_all] = 1
-        return counts
-
-
-@dataclass(eq=False)
-class _Frontier:
-    """Some trees and the leaves of theirs that this level tries to split.
-
-    Every tree shuffles the features anew at each depth, and a node's candidates are the
-    ``n_candidates`` from its ``first_slot`` on. That is a uniform draw which depends on the node's
-    path alone, so a tree grown under looser limits contains the one grown under stricter limits.
-    """
-
-    forest: Forest
-    plans: np.ndarray
-    is_open: np.ndarray
-    first_slot: np.ndarray
-    n_features: int
-    n_candidates: int
-    shuffle_seed: tuple[int, int]
-
-
-class _Histogram:
-    """One task's sums of count, weight and weighted target per cell of a frontier."""
-
-    def __init__(self, frontier: _Frontier) -> None:
-        self.frontier = frontier
-        self.keys, self.sums = np.zeros(0, np.int64), np.zeros((3, 0))
-        self._resampler = _Resampler(frontier.plans)
-        seeds = [[*frontier.shuffle_seed, draw] for draw in frontier.plans["draw"]]
-        shuffles = [np.random.default_rng(seed).permutation(frontier.n_features) for seed in seeds]
-        self._feature_at = np.array(shuffles, np.int32)
-        self._slot_of = np.empty_like(self._feature_at)
-        np.put_along_axis(self._slot_of, self._feature_at, np.arange(frontier.n_features), axis=1)
-
-    def add(self, batch: pa.RecordBatch, rows: SparseRows, bins: np.ndarray) -> None:
-        frontier, forest = self.frontier, self.frontier.forest
-        at = forest.leaves(rows)
-        # A node's entries can be found through its candidate columns or through its rows.
-        sizes = np.bincount(at.ravel(), minlength=len(forest.tree))
-        is_large = sizes * frontier.n_features > rows.n_rows * frontier.n_candidates
-        node, entry = np.hstack(
-            [
-                self._through_columns(rows, at, np.flatnonzero(frontier.is_open & is_large)),
-                self._through_rows(rows, at, frontier.is_open & ~is_large),
-            ]
-        )
-        times = self._resampler.counts(batch["row_hash"])[forest.tree[node], rows.row[entry]]
-        node, entry, times = node[times > 0], entry[times > 0], times[times > 0]
-        weight = batch["sample_weight"].to_numpy()[rows.row[entry]] * times
-        target = batch["target"].to_numpy()[rows.row[entry]]
-        keys = (node * frontier.n_features + rows.feature[entry]) * len(THRESHOLDS) + bins[entry]
-        self.keys, cell = np.unique(np.append(self.keys, keys), return_inverse=True)
-        addends = np.hstack([self.sums, [np.ones(len(keys)), weight, weight * target]])
-        self.sums = np.array([np.bincount(cell, addend) for addend in addends], np.float64)
-
-    def _through_columns(self, rows: SparseRows, at: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        frontier, trees = self.frontier, self.frontier.forest.tree[nodes]
-        slots = frontier.first_slot[nodes, None] + np.arange(frontier.n_candidates)
-        features = self._feature_at[trees[:, None], slots % frontier.n_features]
-        which, entry = rows.in_columns(features.ravel())
-        per_node = np.diff(np.searchsorted(which, np.arange(len(nodes) + 1) * slots.shape[1]))
-        node = np.repeat(nodes, per_node)
-        cell = np.repeat(trees * rows.n_rows, per_node) + rows.row[entry]
-        found = np.flatnonzero(at.ravel()[cell] == node)
-        return np.array([node[found], entry[found]])
-
-    def _through_rows(self, rows: SparseRows, at: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
-        frontier = self.frontier
-        tree, row = np.nonzero(is_wanted[at])
-        which, entry = rows.in_rows(row)
-        node = at[tree, row][which]
-        slot = self._slot_of[tree[which], rows.feature[entry]] - frontier.first_slot[node]
-        found = np.flatnonzero(slot % frontier.n_features < frontier.n_candidates)
-        return np.array([node[found], entry[found]])
-
-    def drain(self) -> pa.RecordBatch:
-        forest = self.frontier.forest
-        node_and_feature, bin_no = np.divmod(self.keys, len(THRESHOLDS))
-        node, feature = np.divmod(node_and_feature, self.frontier.n_features)
-        cells = {
-            "node": forest.node_id[node],
-            "feature": feature,
-            "bin": bin_no,
-            **dict(zip(("n", "w", "wy"), self.sums)),
-            "node_n": forest.n_samples[node],
-            "node_w": forest.weight[node],
-            "node_share": forest.value[node],
-            "min_leaf": self.frontier.plans["min_leaf"][forest.tree[node]],
-        }
-        self.keys, self.sums = np.zeros(0, np.int64), np.zeros((3, 0))
-        return pa.record_batch(cells)
-
-
-def _histogram_cells(rows: DataFrame, frontiers: list[_Frontier]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histograms = [_Histogram(frontier) for frontier in frontiers]
-        for batch in batches:
-            sparse = SparseRows.of(batch["features"])
-            bins = np.searchsorted(THRESHOLDS, sparse.value) - 1
-            for histogram in histograms:
-                histogram.add(batch, sparse, bins)
-                if len(histogram.keys) * len(histograms) > MAX_CELLS_PER_TASK:
-                    yield histogram.drain()
-        yield from (histogram.drain() for histogram in histograms if len(histogram.keys))
-
-    return rows.mapInArrow(count, _CELL_SCHEMA)
-
-
 def _best_splits(cells: DataFrame, criterion: str) -> dict[str, np.ndarray]:
     """Per node that can gain by a split: feature, threshold bin and the sums of the right side."""
 
@@ -210,7 +86,7 @@ def _best_splits(cells: DataFrame, criterion: str) -> dict[str, np.ndarray]:
         .selectExpr(
             "* EXCEPT (n, w, wy)",
             f"lead(bin, 1, -1) OVER ({from_top}) + 1 AS lowest_bin",
-            *(f"sum({x}) OVER ({from_top}) AS {x}" for x in ("n", "w", "wy")),
+            *(f"sum({x}) OVER ({from_top} ROWS UNBOUNDED PRECEDING) AS {x}" for x in _SUMS),
         )
         .where("n >= min_leaf AND node_n - n >= min_leaf AND w > 0 AND node_w > w")
         .groupBy("node")
@@ -227,21 +103,20 @@ def _root_sums(rows: DataFrame, training: TrainingSet, plans: np.ndarray) -> np.
     if not plans["bootstrap"].any():
         whole = [training.n_rows, training.weight, training.weight * training.mean_target]
         return np.outer(whole, np.ones(len(plans)))
+    groups = np.array_split(plans, math.ceil(len(plans) / TREES_PER_GROUP))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = np.array_split(plans, math.ceil(len(plans) / TREES_PER_GROUP))
-        resamplers = [_Resampler(group) for group in groups]
         sums = np.zeros((3, len(plans)))
         for batch in batches:
             weight = batch["sample_weight"].to_numpy()
             positive = weight * batch["target"].to_numpy()
-            drawn = (resampler.counts(batch["row_hash"]) for resampler in resamplers)
+            drawn = (times_drawn(group, batch["row_hash"]) for group in groups)
             sums += np.hstack([[(x > 0).sum(axis=1), x @ weight, x @ positive] for x in drawn])
-        yield pa.record_batch([np.arange(len(plans)), *sums], names=["tree", "n", "w", "wy"])
+        yield pa.record_batch([np.arange(len(plans)), *sums], names=["tree", *_SUMS])
 
     partial = rows.drop("features").mapInArrow(add_up, "tree bigint, n double, w double, wy double")
     table = summed(partial, ["tree"]).toArrow().sort_by("tree")
-    return np.array([table[name].to_numpy() for name in ("n", "w", "wy")])
+    return np.array([table[name].to_numpy() for name in _SUMS])
 
 
 def _new_leaves(first_id: int, tree: np.ndarray, sums: np.ndarray, criterion: str) -> dict:
@@ -263,7 +138,7 @@ def _with_splits(forest: Forest, splits: dict[str, np.ndarray], criterion: str)
     """The forest with all new left children appended, and then all new right children."""
     parents, n_old = splits["node"], len(forest.tree)
     whole = np.array([forest.n_samples, forest.weight, forest.weight * forest.value])[:, parents]
-    right = np.array([splits["n"], splits["w"], splits["wy"]])
+    right = np.array([splits[name] for name in _SUMS])
     sums = np.hstack([whole - right, right])
     children = _new_leaves(n_old, np.tile(forest.tree[parents], 2), sums, criterion)
     nodes = {name: np.append(old, children[name]) for name, old in forest.arrays().items()}
@@ -273,6 +148,13 @@ def _with_splits(forest: Forest, splits: dict[str, np.ndarray], criterion: str)
     return Forest(**nodes)
 
 
+def _tree_plans(options: StudentOptions) -> list[tuple]:
+    keys = scrambled(np.arange(n_trees(options), dtype=np.uint64) ^ scrambled(np.array([options.seed])))
+    bootstrap = options.model_type == "random_forest"
+    min_split = max(options.min_samples_split, 2 * options.min_samples_leaf)
+    return [(key, bootstrap, options.max_depth, min_split, options.min_samples_leaf) for key in keys]
+
+
 def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> list[Forest]:
     """Grow the trees of several students in the same passes over the data.
 
@@ -290,39 +172,23 @@ def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> l
 
     roots = _new_leaves(0, np.arange(len(plans)), _root_sums(rows, training, plans), criterion)
     roots["value"][roots["weight"] == 0] = training.mean_target
-    forest, first_slot = Forest(**roots), np.zeros(len(plans), np.int64)
+    forest, path_hash = Forest(**roots), plans["key"]
     for depth in range(plans["max_depth"].max()):
-        limits = plans[forest.tree]
-        is_open = (forest.depth == depth) & (depth < limits["max_depth"])
-        is_open &= (forest.n_samples >= limits["min_split"]) & (forest.impurity > 1e-12)
+        plan = plans[forest.tree]
+        is_open = (forest.depth == depth) & (depth < plan["max_depth"])
+        is_open &= (forest.n_samples >= plan["min_split"]) & (forest.impurity > 1e-12)
         if not is_open.any():
             break
+        candidates = Candidates(np.random.default_rng([seed, depth]).permutation(n_features), width)
+        first_slot = (path_hash % np.uint64(n_features)).astype(np.int64)
         frontiers = [
-            _Frontier(
-                forest=group,
-                plans=limits[group.node_id[group.roots]],
-                is_open=is_open[group.node_id],
-                first_slot=first_slot[group.node_id],
-                n_features=n_features,
-                n_candidates=width,
-                shuffle_seed=(seed, depth),
-            )
-            for group in forest.groups()
-            if is_open[group.node_id].any()
+            Frontier(part, plan[ids[part.roots]], is_open[ids], first_slot[ids], candidates)
+            for part in forest.groups()
+            if is_open[ids := part.node_id].any()
         ]
-        splits = _best_splits(_histogram_cells(rows, frontiers), criterion)
-        forest = _with_splits(forest, splits, criterion)
-        doubled = 2 * first_slot[splits["node"]]
-        first_slot = np.concatenate([first_slot, doubled, doubled + width]) % n_features
+        splits = _best_splits(histogram_cells(rows, frontiers), criterion)
+        forest, parents = _with_splits(forest, splits, criterion), path_hash[splits["node"]]
+        path_hash = np.concatenate([path_hash, scrambled(parents), scrambled(~parents)])
 
     ends = np.cumsum([n_trees(options) for options in students])
     return [forest.trees(end - n_trees(options), end) for options, end in zip(students, ends)]
-
-
-def _tree_plans(options: StudentOptions) -> list[tuple]:
-    bootstrap = options.model_type == "random_forest"
-    min_split = max(options.min_samples_split, 2 * options.min_samples_leaf)
-    return [
-        (draw, bootstrap, options.max_depth, min_split, options.min_samples_leaf)
-        for draw in range(n_trees(options))
-    ]

@@ -34,7 +34,6 @@ _RATIOS = (
     f"{ratio('true_positives', 'true_positives + false_negatives')} AS recall_1",
     f"{_f1('true_positives')} AS f1",
 )
-_AUC = "coalesce(try_divide(wins, double(n_positive) * n_negative), 0.5D)"
 
 
 def _counts(conditions: Mapping[str, str]) -> list[str]:
@@ -70,13 +69,6 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str], order: str) -> Da
     return summed(stretches.selectExpr(f"* EXCEPT ({order}, wins)", wins), keys)
 
 
-def _tied_scores(
-    predictions: DataFrame, keys: Sequence[str], score: str, counts: Mapping[str, str]
-) -> DataFrame:
-    ties = predictions.groupBy(*keys, score).agg(*exprs(*_counts({**_CLASS_SIZES, **counts})))
-    return ties.selectExpr("*", "0.5D * n_positive * n_negative AS wins")
-
-
 def exact_auc(
     predictions: DataFrame,
     keys: Sequence[str],
@@ -88,9 +80,13 @@ def exact_auc(
     Equal scores collapse first. The rest is cut into ranges that are ranked separately and then
     merged, so no task sorts all the scores of one model.
     """
-    sliced = range_slices(_tied_scores(predictions, keys, score, counts or {}), [*keys, score])
+    counted = _counts({**_CLASS_SIZES, **(counts or {})})
+    ties = predictions.groupBy(*keys, score).agg(*exprs(*counted))
+    sliced = range_slices(ties, [*keys, score])
+    sliced = sliced.selectExpr("*", "0.5D * n_positive * n_negative AS wins")
     whole = _join_stretches(_join_stretches(sliced, [*keys, "slice_no"], score), keys, "slice_no")
-    return whole.selectExpr("* EXCEPT (wins)", f"{_AUC} AS roc_auc")
+    share = "coalesce(try_divide(wins, double(n_positive) * n_negative), 0.5D)"
+    return whole.selectExpr("* EXCEPT (wins)", f"{share} AS roc_auc")
 
 
 def sketched_auc(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,22 +97,19 @@ def sketched_auc(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     n_quantiles, accuracy = 250, 5000
     levels = literals((i + 0.5) / n_quantiles for i in range(n_quantiles))
-    sketches = predictions.groupBy(*keys, "label").agg(
-        *exprs("count(*) AS n", f"percentile_approx(prob_1, array({levels}), {accuracy}) AS picks")
-    )
-    stand_ins = sketches.selectExpr(
-        *keys,
-        *(
-            f"sum(if({condition}, n, 0)) OVER (PARTITION BY {', '.join(keys)}) AS all_{name}"
-            for name, condition in _CLASS_SIZES.items()
-        ),
-        "label",
-        "explode(picks) AS prob_1",
-    )
-    sized = [*keys, "all_n_positive", "all_n_negative"]
-    whole = _join_stretches(_tied_scores(stand_ins, sized, "prob_1", {}), sized, "prob_1")
-    sizes = (f"all_{name} AS {name}" for name in _CLASS_SIZES)
-    return whole.selectExpr(*keys, *sizes, f"{_AUC} AS auc_estimate")
+    sketch = f"percentile_approx(prob_1, array({levels}), {accuracy})"
+    picks = (f"{sketch} FILTER (WHERE label = {label}) AS picks_{label}" for label in (0, 1))
+
+    def rank_sum(side: int) -> str:
+        """The positives' places among all picks, after (1) or before (-1) equal negatives."""
+        tagged = "transform(picks_{}, p -> struct(p AS p, {} AS side))".format
+        ranked = f"sort_array(concat({tagged(0, 0)}, {tagged(1, side)}))"
+        return f"aggregate(transform({ranked}, (x, i) -> abs(x.side) * i), 0D, (a, b) -> a + b)"
+
+    wins = f"({rank_sum(1)} + {rank_sum(-1)} - {n_quantiles * (n_quantiles - 1)}) / 2"
+    sketches = predictions.groupBy(*keys).agg(*exprs(*_counts(_CLASS_SIZES), *picks))
+    estimate = f"coalesce({wins} / {n_quantiles**2}, 0.5D) AS auc_estimate"
+    return sketches.selectExpr(*keys, *_CLASS_SIZES, estimate)
 
 
 def full_metrics(predictions: DataFrame, keys: Sequence[str], score: str = "prob_1") -> DataFrame:

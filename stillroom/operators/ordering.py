@@ -14,14 +14,22 @@ from stillroom.sources.files import checkpointed
 _CARRY = {"sum": "coalesce({}, 0) + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: str, *aggregates: str) -> DataFrame:
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: str | Sequence[str], *aggregates: str
+) -> DataFrame:
     """Each key's row with the greatest ``order``, and any further aggregates over all its rows.
 
     This is an aggregation, not a window, so a hot key shrinks to one row per task before the
-    shuffle. Rows that tie on ``order`` must be copies.
+    shuffle. ``order`` is one SQL expression or several; rows that tie on it must be copies.
     """
-    picks = [f"max_by({name}, {order}) AS {name}" for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*exprs(*picks, *aggregates))
+    values = [name for name in rows.columns if name not in keys]
+    if isinstance(order, str):
+        # Picked one by one, unused columns are pruned and numbers are aggregated without sorting.
+        picks = [f"max_by({name}, {order}) AS {name}" for name in values]
+        return rows.groupBy(*keys).agg(*exprs(*picks, *aggregates))
+    pick = f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS picked"
+    grouped = rows.groupBy(*keys).agg(*exprs(pick, *aggregates))
+    return grouped.selectExpr(*keys, "picked.*", *grouped.columns[len(keys) + 1 :])
 
 
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

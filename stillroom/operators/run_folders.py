@@ -87,7 +87,7 @@ def audit(run_files: DataFrame) -> DataFrame:
 def scalar_metrics(run_files: DataFrame, file_names: Sequence[str] = EVALUATION_FILES) -> DataFrame:
     """The top-level scalars, bare or under ``value``, in the first of the files that a run has."""
     candidates = run_files.where(f"file_path IN ({literals(file_names)})")
-    preference = f"struct(-array_position(array({literals(file_names)}), file_path), modified_at)"
+    preference = [f"-array_position(array({literals(file_names)}), file_path)", "modified_at"]
     value = f"coalesce({as_scalar('member')}, {as_scalar(at('member', 'value'))})"
     return (
         latest(candidates, ["run_id"], preference)

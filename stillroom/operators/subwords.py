@@ -9,7 +9,6 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -36,7 +35,21 @@ _STANDS_ALONE = (
 )
 _WORD = rf"[{_STANDS_ALONE}]|[^{_STANDS_ALONE}\p{{Z}}\t\n\r]+"
 _INVISIBLE = r"(?![\t\n\r])[\p{Cc}\p{Cf}]"
-_REMEMBERED_WORDS = 2**18
+
+
+class _Remembered(dict):
+    """Pieces by text, worked out on first use. Only a bounded number of short texts is kept."""
+
+    def __init__(self, work_out: Callable[[str], tuple[int, ...]]) -> None:
+        self._work_out = work_out
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        pieces = self._work_out(text)
+        if len(self) >= 500_000:
+            self.clear()
+        if len(text) <= 40:
+            self[text] = pieces
+        return pieces
 
 
 @dataclass(frozen=True)
@@ -69,16 +82,16 @@ class WordPieces:
     def splitter(self) -> Callable[[str | None], list[int]]:
         """A function from a whole text to its piece ids, to be made once per task."""
         words, invisible, marks = map(regex.compile, (_WORD, _INVISIBLE, r"\p{Mn}"))
-        cut = lru_cache(_REMEMBERED_WORDS)(self.cut)
+        cut = _Remembered(self.cut).__getitem__
 
-        @lru_cache(_REMEMBERED_WORDS)
         def between_spaces(stretch: str) -> tuple[int, ...]:
-            if stretch.isascii() and stretch.isalnum():
-                return cut(stretch.lower())
-            plain = marks.sub("", unicodedata.normalize("NFD", invisible.sub("", stretch).lower()))
+            plain = (stretch if stretch.isprintable() else invisible.sub("", stretch)).lower()
+            if not plain.isascii():
+                plain = marks.sub("", unicodedata.normalize("NFD", plain))
             return tuple(chain.from_iterable(map(cut, words.findall(plain))))
 
-        return lambda text: list(chain.from_iterable(map(between_spaces, (text or "").split(" "))))
+        pieces_of = _Remembered(between_spaces).__getitem__
+        return lambda text: list(chain.from_iterable(map(pieces_of, (text or "").split(" "))))
 
     def framed(self, pieces: list[int], options: EncodingOptions) -> list[int]:
         """A text's pieces between [CLS] and [SEP], truncated if the options say so."""

@@ -16,7 +16,7 @@ EPOCHS_PER_SLICE = 2**16
 def validation_losses(scalar_logs: DataFrame) -> DataFrame:
     """The log row that gives each run and epoch its validation loss: the one logged last."""
     losses = scalar_logs.where("tag = 'val/loss' AND scalar_value IS NOT NULL")
-    return latest(losses, ["run_id", "epoch_no"], "struct(logged_at, step_no)")
+    return latest(losses, ["run_id", "epoch_no"], ["logged_at", "step_no"])
 
 
 def stop_decisions(losses: DataFrame, options: TeacherOptions) -> DataFrame:

@@ -91,10 +91,10 @@ class TeacherOptions:
     max_epochs: int = 10
     patience: int = 2
     batch_size: int = 64
-    learning_rate: float = 0.1
-    finetune_learning_rate: float = 0.003
+    learning_rate: float = 0.6
+    finetune_learning_rate: float = 0.015
     warmup_epochs: float = 0.25
-    weight_decay: float = 0.01
+    weight_decay: float = 0.05
     max_grad_norm: float = 1.0
     hash_bits: int = 18
     seed: int = 42

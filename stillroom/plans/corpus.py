@@ -69,10 +69,10 @@ def dataset_prepare(
     with new_version(spark, f"{out_dir}/vectorizer") as folder:
         fitted.save(spark, folder)
 
-    reviews = corpus.fold_reviews(folded, "fit", "val", "test").selectExpr("*", "text AS to_encode")
-    featured = Vectorizer.load(spark, folder).transform(reviews)
-    pieces = WordPieces.from_table(inputs.word_pieces())
-    prepared = encode(featured.withColumnRenamed("to_encode", "text"), pieces, options.encoding)
+    reviews = corpus.fold_reviews(folded, "fit", "val", "test").selectExpr("*", "text AS kept_text")
+    encoded = encode(reviews, WordPieces.from_table(inputs.word_pieces()), options.encoding)
+    saved = Vectorizer.load(spark, folder)
+    prepared = saved.transform(encoded.withColumnRenamed("kept_text", "text"))
     written = store(prepared, f"{out_dir}/folds", partition_by=["fold"])
     return written.withColumn("features", F.unwrap_udt("features")).selectExpr(
         "review_id",

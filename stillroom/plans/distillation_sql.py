@@ -13,3 +13,7 @@ SELECT review_id,
 FROM corpus FULL JOIN (SELECT * FROM latest_logits JOIN passes USING (review_id)) USING (review_id)"""
 
 TRAINING_FRAME = f"WITH {shared.CORPUS}, {shared.teacher()}, {shared.FRAME} SELECT * FROM frame"
+
+WEIGHTED_LABELS = f"""
+SELECT review_id, label, sample_weight * if(label = 1, target, 1 - target) AS weight
+FROM ({TRAINING_FRAME}), (VALUES (0), (1)) AS classes(label) WHERE weight > 0"""

@@ -30,17 +30,7 @@ SELECT DISTINCT model_id, dense_rank() OVER from_top AS point_no, p AS threshold
     sum(1 - label) OVER from_top / nullif(sum(1 - label) OVER (PARTITION BY model_id), 0) AS fpr
 FROM tested WINDOW from_top AS (PARTITION BY model_id ORDER BY p DESC)"""
 
-CALIBRATION_BINS = f"""
-WITH {_TESTED},
-bins AS (
-    SELECT model_id, bin_no::int AS bin_no, count(p) AS n,
-        coalesce(avg(label), 0) AS positive_rate, coalesce(avg(p), 0) AS mean_prob
-    FROM (SELECT DISTINCT model_id, bin_no FROM tested, range(10) AS numbers(bin_no))
-    LEFT JOIN (SELECT *, least(9, floor(p * 10))::bigint AS bin_no FROM tested)
-        USING (model_id, bin_no)
-    GROUP BY model_id, bin_no)
-SELECT *, sum(n * abs(positive_rate - mean_prob)) OVER model / sum(n) OVER model AS ece
-FROM bins WINDOW model AS (PARTITION BY model_id)"""
+CALIBRATION_BINS = f"WITH {_TESTED}, {shared.calibration('model_id')}"
 
 FIDELITY_METRICS = f"""
 WITH {_PAIRS}

@@ -25,6 +25,7 @@ from stillroom.registry.entries import (
     id_table,
     listing,
     live_entries,
+    type_counts,
 )
 from stillroom.registry.export import export_best
 from stillroom.registry.metrics_file import write_metrics_file
@@ -100,6 +101,11 @@ def registry_metrics_table(
     return write_metrics_file(_logged_entries(spark, data_dir), target)
 
 
+def registry_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which tasks and model types the registry holds, and how many models of each."""
+    return type_counts(_logged_entries(spark, data_dir))
+
+
 def registry_list(
     spark: SparkSession,
     data_dir: str,

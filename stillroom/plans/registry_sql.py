@@ -87,6 +87,12 @@ names AS (
 SELECT model_id, metric, model_type, task_type, metric_value
 FROM (SELECT * FROM live, names) LEFT JOIN live_metrics USING (model_id, metric)"""
 
+TYPE_COUNTS = f"""
+WITH {_LIVE}
+SELECT task_type, model_type, count(*) AS n_models, min(created_at) AS oldest_at,
+    max(created_at) AS newest_at
+FROM live GROUP BY ALL"""
+
 CLASSIFIER_LIST = f"""
 WITH {_LIVE}
 SELECT model_id, model_type, accuracy, macro_f1, fidelity,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stillroom.functions.sql import exprs, literal
 from stillroom.models import inspection
 from stillroom.models.base import score_each
-from stillroom.models.catalog import TREE_TYPES, SavedModels
+from stillroom.models.catalog import SavedModels
 from stillroom.models.forest import RULES_SCHEMA
 from stillroom.models.sparse import map_features
 from stillroom.operators.fidelity import AGREEMENT, nested_report, side_by_side, with_teacher
@@ -168,7 +168,7 @@ def saved_model_leaderboard(
 ) -> DataFrame:
     """Rank all saved students on one test set, with the accuracy each gives up to the teacher."""
     inputs, saved = Inputs(spark, data_dir), SavedModels.open(spark, model_dir or data_dir)
-    students = {**saved.trees(*TREE_TYPES), **saved.linear()}
+    students = saved.all_students()
     scored = with_teacher(score_each(_test_set(inputs, inputs.margins(), saved), students), 1)
     figures = scored.groupBy("model_id").agg(
         *exprs(

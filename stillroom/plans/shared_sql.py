@@ -120,6 +120,20 @@ CONFUSION_METRICS = """
     coalesce(2 * precision_1 * recall_1 / nullif(precision_1 + recall_1, 0), 0) AS f1"""
 
 
+def calibration(key: str) -> str:
+    """The end of a statement: ten reliability bins per key of ``tested``, which has ``p``."""
+    return f"""
+bins AS (
+    SELECT {key}, bin_no::int AS bin_no, count(p) AS n,
+        coalesce(avg(label), 0) AS positive_rate, coalesce(avg(p), 0) AS mean_prob
+    FROM (SELECT DISTINCT {key}, bin_no FROM tested, range(10) AS numbers(bin_no))
+    LEFT JOIN (SELECT *, least(9, floor(p * 10))::bigint AS bin_no FROM tested)
+        USING ({key}, bin_no)
+    GROUP BY {key}, bin_no)
+SELECT *, sum(n * abs(positive_rate - mean_prob)) OVER model / sum(n) OVER model AS ece
+FROM bins WINDOW model AS (PARTITION BY {key})"""
+
+
 def mid_rank(keys: str, score: str) -> str:
     """A row's rank by score, with tied rows sharing the mean of their ranks."""
     return f"""rank() OVER (PARTITION BY {keys} ORDER BY {score})

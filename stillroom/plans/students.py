@@ -5,7 +5,7 @@ The jobs differ in their preset options and in what they return; any option can
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from stillroom.options import DEFAULTS, Options
 from stillroom.plans.inputs import Inputs
 from stillroom.session import concurrently
 from stillroom.sources import files
+from stillroom.sources.run_options import save_options
 
 _REGRESSION = DEFAULTS.override(distill={"task": "regression"})
 
@@ -47,7 +48,7 @@ def fit_and_save(inputs: Inputs, out_dir: str | None) -> Distilled:
     """Distil on the training split, and save the student and the options in a run folder."""
     out_dir, options = files.output_dir(inputs.spark, out_dir), inputs.with_stop_words()
     distilled = distil(inputs.labelled("train"), inputs.margins(), options)
-    files.write_json(inputs.spark, f"{out_dir}/config.json", asdict(options))
+    save_options(inputs.spark, out_dir, options)
     distilled.model.save(inputs.spark, f"{out_dir}/student")
     return distilled
 

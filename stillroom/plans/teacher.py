@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillroom.functions.probability import sigmoid
 from stillroom.models.teacher import Progress, Teacher, load_teacher, train_teacher
 from stillroom.operators import teacher_outputs
 from stillroom.operators.corpus import distinct_reviews, fold_reviews
+from stillroom.operators.metrics import calibration
 from stillroom.operators.subwords import (
     BatchTeacher,
     WordPieces,
@@ -19,6 +21,7 @@ from stillroom.operators.subwords import (
 from stillroom.options import DEFAULTS, Options
 from stillroom.plans.inputs import Inputs
 from stillroom.sources import files
+from stillroom.sources.run_options import pin_options
 from stillroom.sources.stored import StoredTable, store
 from stillroom.sources.tables import SCHEMAS, read_table
 
@@ -31,7 +34,7 @@ _TEACHER_CLASS = "int(logit_1 > logit_0) AS teacher_class"
 def train_and_test(start: Teacher, folded: DataFrame, folder: str, options: Options) -> DataFrame:
     """Train into a folder, store the best checkpoint's logits there and report on the test fold."""
     spark = folded.sparkSession
-    files.write_json(spark, f"{folder}/config.json", asdict(options))
+    pin_options(spark, folder, options)
     train_teacher(start, fold_reviews(folded, "fit", "val"), folder, options.teacher)
     scored = load_teacher(spark, folder).score(fold_reviews(folded, "fit", "val", "test"))
     halves = scored.selectExpr("*", "0D - margin / 2 AS logit_0", "margin / 2 AS logit_1")
@@ -139,6 +142,13 @@ def teacher_checkpoint_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.selectExpr("*", place)
 
 
+def teacher_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Check bin by bin whether each checkpoint's own probabilities hold on the test set."""
+    margins = _checkpoint_margins(Inputs(spark, data_dir), "test")
+    predictions = margins.selectExpr("*", f"{sigmoid('margin')} AS prob_1")
+    return calibration(predictions, ["checkpoint_name"], n_bins)
+
+
 def temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the temperature at which each checkpoint's probabilities fit the training labels best."""
     margins = _checkpoint_margins(Inputs(spark, data_dir), "train")

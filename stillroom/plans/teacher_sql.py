@@ -1,6 +1,6 @@
 """What the jobs on teacher outputs return, stated in DuckDB SQL."""
 
-from stillroom.plans.shared_sql import CORPUS, repaired, softmax_1, teacher
+from stillroom.plans.shared_sql import CORPUS, calibration, repaired, softmax_1, teacher
 
 SOFT_TARGETS = f"""
 WITH {teacher()},
@@ -50,3 +50,8 @@ figures AS (
     FROM teacher JOIN labelled USING (review_id) GROUP BY ALL)
 SELECT *, row_number() OVER (PARTITION BY split ORDER BY log_loss, checkpoint_name)::int AS place
 FROM figures"""
+
+CHECKPOINT_CALIBRATION = f"""
+WITH {CORPUS}, {teacher('checkpoint_name, review_id')},
+tested AS (SELECT *, {softmax_1(1)} AS p FROM teacher JOIN test USING (review_id)),
+{calibration('checkpoint_name')}"""

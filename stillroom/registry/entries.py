@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillroom.functions.json_values import finite_numbers
-from stillroom.functions.sql import literal, quoted
+from stillroom.functions.sql import exprs, literal, quoted
 from stillroom.operators.ordering import latest, numbered
 from stillroom.sources.tables import collect_bounded, local_table
 
@@ -18,7 +18,7 @@ BASE_METRICS = ("accuracy", "fidelity")
 MAX_METRIC_NAMES = 10_000
 
 # An event that is corrected later keeps its id and time, and gets a higher revision.
-EVENT_ORDER = "struct(created_at, event_id, revision)"
+EVENT_ORDER = ("created_at", "event_id", "revision")
 
 
 def as_events(registry_log: DataFrame) -> DataFrame:
@@ -46,6 +46,13 @@ def filtered(entries: DataFrame, task: str | None, model_type: str | None) -> Da
     return entries
 
 
+def type_counts(entries: DataFrame) -> DataFrame:
+    """The tasks and model types in use, with their live models and when those were registered."""
+    return entries.groupBy("task_type", "model_type").agg(
+        *exprs("count(*) AS n_models", "min(created_at) AS oldest_at", "max(created_at) AS newest_at")
+    )
+
+
 def id_table(spark: SparkSession, model_ids: Sequence[str] | DataFrame) -> DataFrame:
     """Distinct ``model_id`` values from a list, or from a table of any size."""
     if not isinstance(model_ids, DataFrame):

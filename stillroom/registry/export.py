@@ -53,7 +53,7 @@ def export_model(
     """
     found = _load(entries.where(f"model_id = {literal(model_id)}"))
     if not found:
-        raise LookupError(f"there is no model {model_id!r} in the registry")
+        raise ValueError(f"there is no model {model_id!r} in the registry")
     if not with_metrics:
         del found[0]["metrics"]
     with new_version(entries.sparkSession, path) as folder:

@@ -17,11 +17,14 @@ from stillroom.sources.tables import collect_bounded
 OVERALL = "best_overall"
 MAX_SLOTS = 10_000
 
-_MERIT = """struct(
-    coalesce(primary_value, double('-inf')),
-    if(task_type = 'classification',
-        coalesce(secondary_value, 0D), coalesce(-secondary_value, double('-inf'))),
-    ~unix_micros(created_at), ~event_id)"""
+# What is compared, in turn; greater is better.
+_MERIT = (
+    "coalesce(primary_value, double('-inf'))",
+    """if(task_type = 'classification',
+        coalesce(secondary_value, 0D), coalesce(-secondary_value, double('-inf')))""",
+    "~unix_micros(created_at)",
+    "~event_id",
+)
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def record_history(events: DataFrame) -> DataFrame:
     """Per task and model type, the registrations that outranked all earlier ones."""
     keys, order = ["task_type", "model_type"], ["created_at", "event_id"]
     registered = _candidates(events.where("event_kind = 'register'")).selectExpr(
-        *keys, *order, "model_id", "primary_value", f"{_MERIT} AS merit"
+        *keys, *order, "model_id", "primary_value", f"struct({', '.join(_MERIT)}) AS merit"
     )
     sliced = files.checkpointed(range_slices(registered, [*keys, *order]))
     leading = running(sliced, keys, order, {"to_beat": ("max", "merit")}).where("merit = to_beat")

@@ -68,16 +68,16 @@ class Registry:
 
     def unknown_deletes(self) -> DataFrame:
         """The delete commands that no registration of their model came before."""
-        events = self._events.read()
+        events = self._events.read().selectExpr("*", f"struct({', '.join(EVENT_ORDER)}) AS turn")
         first_seen = (
             events.where("event_kind = 'register'")
             .groupBy("model_id")
-            .agg(*exprs(f"min({EVENT_ORDER}) AS first_registered"))
+            .agg(*exprs("min(turn) AS first_registered"))
         )
         return (
             events.where("event_kind = 'delete'")
             .join(first_seen, "model_id", "left")
-            .where(f"first_registered IS NULL OR {EVENT_ORDER} < first_registered")
+            .where("first_registered IS NULL OR turn < first_registered")
             .selectExpr("event_id", "model_id", "created_at")
         )
 
@@ -113,13 +113,21 @@ class Registry:
         run_dir: str,
         model_id: str | None = None,
         description: str | None = None,
-        metrics_file: str = "metrics.json",
+        metrics_path: str | None = None,
     ) -> str:
-        """Copy a distillation run's student and options here, and register it after all events."""
+        """Copy a distillation run's student and options here, and register it after all events.
+
+        Its metrics are those in the run's ``metrics.json``, plus those in ``metrics_path``, which
+        may be an evaluation report.
+        """
         saved = require_saved_model(self.spark, f"{run_dir}/student")
         manifest = files.read_json(self.spark, f"{saved}/student.json")
         config = files.read_json(self.spark, f"{run_dir}/config.json")
-        metrics = _finite_numbers(files.read_json(self.spark, f"{run_dir}/{metrics_file}"))
+        own_path, metrics = f"{run_dir}/metrics.json", {}
+        if files.exists(self.spark, own_path):
+            metrics |= _metrics_in(files.read_json(self.spark, own_path))
+        if metrics_path is not None:
+            metrics |= _metrics_in(files.read_json(self.spark, metrics_path))
         model_type, task = manifest["model_type"], manifest["task"]
         model_id = model_id or f"{model_type}_{datetime.now(UTC):%Y%m%d_%H%M%S}"
         with new_version(self.spark, f"{self.path}/models/{files.safe_name(model_id)}") as folder:
@@ -164,6 +172,9 @@ class Registry:
         self._events.append(events.selectExpr(*columns))
 
 
-def _finite_numbers(figures: dict[str, Any]) -> dict[str, float]:
+def _metrics_in(figures: dict[str, Any]) -> dict[str, float]:
+    if "student" in figures:
+        agreement = figures["fidelity"].get("test_agreement")
+        figures = {**figures["student"]["metrics"], "fidelity": agreement}
     values = {k: v.get("value") if isinstance(v, dict) else v for k, v in figures.items()}
     return {k: float(v) for k, v in values.items() if type(v) in (int, float) and math.isfinite(v)}

@@ -20,7 +20,7 @@ from stillroom.options import DEFAULTS, Options
 from stillroom.sources.files import checkpointed, output_dir
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import read_stream, read_table
-from stillroom.streaming.runner import for_each_batch
+from stillroom.streaming.runner import for_each_batch, touched_by
 
 _SCORES_SCHEMA = """model_id string, review_id bigint, scored_at timestamp, score double,
     split string, label int"""
@@ -40,10 +40,10 @@ def stream_running_accuracy(
     scores = StoredTable(spark, f"{out_dir}/scores", _SCORES_SCHEMA, newest)
     sums = StoredTable(spark, f"{out_dir}/sums", _ACCURACY_SCHEMA, added_up)
     reviews = labelled(read_table(spark, data_dir, "reviews"), "train", "test")
-    labels = distinct_reviews(reviews, "split", "label")
 
     def update(batch: DataFrame, number: int) -> None:
-        before = scores.read(before=number)
+        before = touched_by(batch, scores.read(before=number), "review_id")
+        labels = distinct_reviews(touched_by(batch, reviews, "review_id"), "split", "label")
         changes = checkpointed(
             newest(batch)
             .join(before.selectExpr(*pair, "scored_at AS old_at", "score AS old_score"), pair, "left")
@@ -140,8 +140,7 @@ def stream_fidelity_daily(
         if number > 0:
             first, last = batch.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
             in_reach = f"micros BETWEEN {literal(first - reach)} AND {literal(last + reach)}"
-            touched = batch.selectExpr("review_id").distinct()
-            earlier = seen.read(before=number).where(in_reach).join(touched, "review_id", "left_semi")
+            earlier = touched_by(batch, seen.read(before=number).where(in_reach), "review_id")
             outputs = outputs.unionByName(earlier.selectExpr("*", "false AS is_new"))
         once = outputs.groupBy(*batch.columns).agg(*exprs("bool_and(is_new) AS is_new"))
         daily.append(added_up(_new_pair_sums(once, reach)), number)

@@ -14,7 +14,7 @@ from stillroom.options import DEFAULTS, Options
 from stillroom.sources.files import output_dir
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import SCHEMAS, read_stream
-from stillroom.streaming.runner import for_each_batch
+from stillroom.streaming.runner import for_each_batch, touched_by
 
 _TARGETS_SCHEMA = """review_id bigint, checkpoint_name string, scored_at timestamp, usable boolean,
     soft_prob_1 double, teacher_class int"""
@@ -58,8 +58,7 @@ def stream_early_stopping(
 
     def reconsider(batch: DataFrame, number: int) -> None:
         known = losses.append(validation_losses(batch), number).read()
-        touched = known.join(batch.selectExpr("run_id").distinct(), "run_id", "left_semi")
-        decided = stop_decisions(touched, options.teacher).drop("n_walked")
+        decided = stop_decisions(touched_by(batch, known, "run_id"), options.teacher).drop("n_walked")
         decisions.append(decided.selectExpr("*", f"{literal(number)} AS batch_no"), number)
 
     arriving = read_stream(spark, data_dir, "scalar_logs", options.execution.files_per_batch)
