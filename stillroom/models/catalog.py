@@ -59,7 +59,9 @@ class SavedModels:
     vectorizer: Vectorizer
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, vectorizer_path: str | None = None) -> SavedModels:
+    def open(
+        cls, spark: SparkSession, path: str, vectorizer_path: str | None = None
+    ) -> SavedModels:
         """Load the vectorizer, from the students' folder unless it lies elsewhere."""
         folder = resolve(spark, path)
         return cls(spark, folder, Vectorizer.load(spark, vectorizer_path or folder))
@@ -67,13 +69,14 @@ class SavedModels:
     def trees(self, *model_types: str) -> dict[str, TreeStudent]:
         """The trees or forests of the given types."""
         saved = read_table(self.spark, self.folder, "saved_nodes")
+        wanted = saved.where(f"model_type IN ({literals(model_types)})")
         return {
             model_id: TreeStudent(
                 nodes["model_type"][0].as_py(),
                 nodes["task_type"][0].as_py(),
                 Forest.from_nodes(nodes, self.vectorizer.positions(nodes["feature_id"])),
             )
-            for model_id, nodes in _by_model(saved.where(f"model_type IN ({literals(model_types)})"))
+            for model_id, nodes in _by_model(wanted)
         }
 
     def linear(self) -> dict[str, LinearStudent]:

@@ -60,7 +60,7 @@ class LinearStudent(Student):
 
     @classmethod
     def from_weights(cls, weights: pa.Table, positions: np.ndarray, size: int) -> LinearStudent:
-        """Build from one model's ``saved_weights`` and the vector position of each row's feature."""
+        """Build from one model's ``saved_weights`` and each row's position in the vectors."""
         coef, is_term = weights["coef"].to_numpy(), positions >= 0
         intercept = coef[weights["feature_id"].is_null().to_numpy()].sum()
         task = weights["task_type"][0].as_py()
@@ -76,7 +76,8 @@ class LinearStudent(Student):
         coef = Vectors.dense(self.coef)
         weigh = ElementwiseProduct(scalingVec=coef, inputCol="features", outputCol="products")
         raw = f"aggregate(products.values, 0D, (total, x) -> total + x) + {literal(self.intercept)}"
-        link = probability.sigmoid if self.task == "classification" else probability.clipped_probability
+        is_logistic = self.task == "classification"
+        link = probability.sigmoid if is_logistic else probability.clipped_probability
         return (
             weigh.transform(documents)
             .withColumn("products", F.unwrap_udt("products"))
@@ -144,7 +145,7 @@ def _in_large_tasks(rows: DataFrame, training: TrainingSet) -> DataFrame:
 
 
 def classifier_rows(training: TrainingSet, l2_strength: float) -> DataFrame:
-    """Rows of ``features``, ``label`` and ``weight`` for a Spark ML classifier with this penalty."""
+    """``features``, ``label`` and ``weight`` for a Spark ML classifier with this penalty."""
     everywhere = array_to_vector(F.expr(f"array_repeat({_ENORMOUS}D, {training.n_features})"))
     vector = training.rows.sparkSession.range(0, 1, 1, 1).select(everywhere.alias("features"))
     rows, likelier = soft_label_rows(training.rows), float(training.mean_target > 0.5)

@@ -39,7 +39,8 @@ def _tube_loss(
             steepness = np.minimum(excess / CORNER_WIDTH, 1)
             pull = weight * steepness * np.sign(error)
             sums[:size] += sum_by(rows.feature, rows.value * pull[rows.row], size)
-            sums[size:] += pull.sum(), weight @ (steepness * (excess - steepness * CORNER_WIDTH / 2))
+            sums[size] += pull.sum()
+            sums[size + 1] += weight @ (steepness * (excess - steepness * CORNER_WIDTH / 2))
         yield pa.record_batch({"position": np.arange(size + 2), "total": sums})
 
     partial = training.rows.drop("review_id").mapInArrow(add_up, "position bigint, total double")
@@ -84,7 +85,8 @@ def fit_tube(training: TrainingSet, options: StudentOptions) -> tuple[np.ndarray
     means = totals / training.weight
     # Searching over centred features, scaled by a guess of the loss's curvature, saves most passes.
     curvature = 4 * options.c
-    scale = np.append(1 + curvature * (squares - totals * means), curvature * training.weight) ** -0.5
+    spreads = squares - totals * means
+    scale = np.append(1 + curvature * spreads, curvature * training.weight) ** -0.5
 
     def model_at(point: np.ndarray) -> tuple[np.ndarray, float]:
         coef = (scale * point)[:-1]

@@ -210,7 +210,8 @@ class _SparseAdamW:
     def step(self, rows: SparseRows, labels: np.ndarray, rate: float) -> None:
         error = (sigmoid(rows.dot(self.weights) + self.weights[-1]) - labels) / rows.n_rows
         features, place = np.unique(rows.feature, return_inverse=True)
-        gradient = np.append(sum_by(place, rows.value * error[rows.row], len(features)), error.sum())
+        by_feature = sum_by(place, rows.value * error[rows.row], len(features))
+        gradient = np.append(by_feature, error.sum())
         gradient /= max(1.0, np.linalg.norm(gradient) / self._options.max_grad_norm)
         touched = np.append(features, len(self.weights) - 1)
         self._n_steps += 1
@@ -278,9 +279,10 @@ def train_teacher(
     shuffled = exprs(f"xxhash64(review_id, {literal(options.seed)})")
     sharded = reviews.repartition(_n_shards(n_rows), *shuffled).sortWithinPartitions(*shuffled)
     encoded = files.checkpointed(teacher.encoder.transform(sharded))
+    shards = encoded.where("fold = 'fit'")
     while not progress.is_finished(options):
         epoch = len(progress.epochs)
-        weights = _train_epoch(encoded.where("fold = 'fit'"), n_rows, teacher.weights, epoch, options)
+        weights = _train_epoch(shards, n_rows, teacher.weights, epoch, options)
         teacher, figures = replace(teacher, weights=weights), {}
         for fold in loss_and_accuracy(teacher.margins(encoded), ["fold"]).collect():
             name = "train" if fold.fold == "fit" else fold.fold

@@ -149,10 +149,12 @@ def _with_splits(forest: Forest, splits: dict[str, np.ndarray], criterion: str)
 
 
 def _tree_plans(options: StudentOptions) -> list[tuple]:
-    keys = scrambled(np.arange(n_trees(options), dtype=np.uint64) ^ scrambled(np.array([options.seed])))
+    numbers = np.arange(n_trees(options), dtype=np.uint64)
+    keys = scrambled(numbers ^ scrambled(np.array([options.seed])))
     bootstrap = options.model_type == "random_forest"
     min_split = max(options.min_samples_split, 2 * options.min_samples_leaf)
-    return [(key, bootstrap, options.max_depth, min_split, options.min_samples_leaf) for key in keys]
+    limits = (options.max_depth, min_split, options.min_samples_leaf)
+    return [(key, bootstrap, *limits) for key in keys]
 
 
 def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> list[Forest]:

@@ -122,7 +122,8 @@ class _Histogram:
         times = times_drawn(self.frontier.plans, batch["row_hash"])
         node, entry = self.frontier.entries(rows, times > 0)
         row = rows.row[entry]
-        weight = batch["sample_weight"].to_numpy()[row] * times[self.frontier.forest.tree[node], row]
+        tree = self.frontier.forest.tree[node]
+        weight = batch["sample_weight"].to_numpy()[row] * times[tree, row]
         added = [np.ones(len(row)), weight, weight * batch["target"].to_numpy()[row]]
         keys = np.ravel_multi_index((node, rows.feature[entry], bins[entry]), self._shape)
         self.keys, cell = np.unique(np.append(self.keys, keys), return_inverse=True)

@@ -56,7 +56,7 @@ def _file_facts(run_files: DataFrame, facts: Mapping[str, tuple[str, str]]) -> D
 
 
 def audit(run_files: DataFrame) -> DataFrame:
-    """Per run, the first thing it lacks, its headline figures, and whether its teacher is newest."""
+    """Per run, the first thing it lacks, its headline figures, and if its teacher is newest."""
     runs = _file_facts(
         run_files,
         {

@@ -159,9 +159,9 @@ def score_batches(
     least_width = options.max_length if options.padding == "max_length" else 0
 
     def logits(texts: list[list[int]]) -> list[pa.Array]:
-        outputs = []
+        sequences, outputs = [vocabulary.framed(text, options) for text in texts], []
         for start in range(0, len(texts), batch_size):
-            framed = [vocabulary.framed(text, options) for text in texts[start : start + batch_size]]
+            framed = sequences[start : start + batch_size]
             lengths = np.array([len(sequence) for sequence in framed])
             mask = np.arange(max(least_width, lengths.max())) < lengths[:, None]
             ids = np.full(mask.shape, vocabulary.ids["[PAD]"], np.int64)

@@ -144,10 +144,12 @@ class Vectorizer:
 
     def weigh(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by ``features``."""
-        idf = Vectors.dense(self.vocabulary["idf"].to_numpy())
+        # Spark ML refuses an empty vocabulary, so a term that never occurs stands in for one.
+        terms = self.terms or [" "]
+        idf = Vectors.dense(self.vocabulary["idf"].to_numpy() if self.size else [1.0])
         scale = ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="raw_values")
         normalize = Normalizer(inputCol="raw_values", outputCol="features")
-        counted = count_terms(documents, self.terms)
+        counted = count_terms(documents, terms)
         weighed = normalize.transform(scale.transform(counted))
         return weighed.drop("term_counts", "raw_values")
 

@@ -10,7 +10,8 @@ SELECT review_id,
         WHEN checkpoint_name IS NULL THEN 'review_only'
         WHEN len(logits) = 2 THEN 'paired' ELSE 'unusable' END AS status,
     split, coalesce(n, 0) AS n_passes, checkpoint_name
-FROM corpus FULL JOIN (SELECT * FROM latest_logits JOIN passes USING (review_id)) USING (review_id)"""
+FROM corpus
+FULL JOIN (SELECT * FROM latest_logits JOIN passes USING (review_id)) USING (review_id)"""
 
 TRAINING_FRAME = f"WITH {shared.CORPUS}, {shared.teacher()}, {shared.FRAME} SELECT * FROM frame"
 

@@ -21,7 +21,7 @@ def _with_teacher(inputs: Inputs) -> DataFrame:
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each student's confusion counts, accuracy, precision, recall and F1 on the test set."""
+    """Compute each student's confusion counts and the ratios made of them, on the test set."""
     predictions = _with_labels(Inputs(spark, data_dir), "test")
     return metrics.classification_metrics(predictions, ["model_id"])
 
@@ -48,13 +48,15 @@ def calibration_bins(spark: SparkSession, data_dir: str, n_bins: int = 10) -> Da
 
 
 def fidelity_metrics(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Measure each student's agreement, error and cross-entropy against the soft and hard teacher."""
+    """Measure each student's agreement, error and cross-entropy against the teacher."""
     counts = ("count(*) AS n", f"count_if(NOT {is_finite('score')}) AS n_repaired")
     pairs = _with_teacher(Inputs(spark, data_dir, options))
     return pairs.groupBy("model_id").agg(*exprs(*counts, *fidelity.FIDELITY_FIGURES))
 
 
-def regression_metrics(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+def regression_metrics(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Compute each regression student's rmse and r2 against the teacher's softened probability."""
     counts = ("count(*) AS n", "count_if(score != prob_1) AS n_clipped")
     pairs = _with_teacher(Inputs(spark, data_dir, options)).where("task_type = 'regression'")

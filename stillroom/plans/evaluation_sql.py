@@ -51,7 +51,8 @@ SELECT model_id, count(*) AS n, count(*) FILTER (score NOT BETWEEN 0 AND 1) AS n
     sqrt(avg((p - t) ** 2)) AS rmse,
     CASE WHEN count(DISTINCT t) > 1 THEN 1 - sum((p - t) ** 2) / sum((t - mean_t) ** 2) END AS r2
 FROM (
-    SELECT *, avg(t) OVER (PARTITION BY model_id) AS mean_t FROM pairs WHERE task_type = 'regression')
+    SELECT *, avg(t) OVER (PARTITION BY model_id) AS mean_t
+    FROM pairs WHERE task_type = 'regression')
 GROUP BY model_id"""
 
 FIDELITY_BY_GROUP = f"""

@@ -27,7 +27,7 @@ def term_counts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
 def vectorizer_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Learn and save the vocabulary and its inverse document frequencies from the training split."""
+    """Learn and save the training split's vocabulary and inverse document frequencies."""
     inputs = Inputs(spark, data_dir, options)
     vectorizer = Vectorizer.fit(inputs.labelled("train"), inputs.with_stop_words().vectorizer)
     with new_version(spark, f"{output_dir(spark, out_dir)}/vectorizer") as folder:
@@ -44,7 +44,9 @@ def tfidf_features(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     return features.selectExpr("review_id", "term", "position AS feature_no", "tfidf")
 
 
-def tfidf_saved_apply(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def tfidf_saved_apply(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """List the features of the whole corpus under a saved vectorizer, fitting nothing."""
     vectorizer = Vectorizer.load(spark, model_dir or data_dir)
     features = vectorizer.long_form(Inputs(spark, data_dir).reviews("text"))

@@ -23,6 +23,7 @@ from stillroom.registry.entries import (
     comparison,
     filtered,
     id_table,
+    in_listed_order,
     listing,
     live_entries,
     type_counts,
@@ -54,7 +55,7 @@ def _caught_up(spark: SparkSession, data_dir: str, out_dir: str) -> Registry:
 def _write_report(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     spark, rows = rows.sparkSession, files.checkpointed(rows)
     with new_version(spark, f"{files.output_dir(spark, out_dir)}/report") as folder:
-        write_records(rows.orderBy("place") if "place" in rows.columns else rows, f"{folder}/{name}")
+        write_records(in_listed_order(rows), f"{folder}/{name}")
     return rows
 
 
@@ -120,7 +121,8 @@ def registry_list(
     """List the live models, sorted by a metric, into CSV or JSON records."""
     entries = filtered(_logged_entries(spark, data_dir), task, model_type)
     fields = ("model_id", "model_type", *(() if task else ("task_type",)))
-    return _write_report(listing(entries, metrics, sort_by, descending, fields), out_dir, output_name)
+    listed = listing(entries, metrics, sort_by, descending, fields)
+    return _write_report(listed, out_dir, output_name)
 
 
 def registry_compare(
@@ -148,7 +150,9 @@ def registry_compare(
     )
 
 
-def registry_best_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def registry_best_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the best model per task and model type and per task overall, and write their index."""
     target = f"{files.output_dir(spark, out_dir)}/best_models.json"
     return ranking.write_index(_logged_entries(spark, data_dir), target).drop("event_id")
@@ -177,7 +181,7 @@ def registry_delete_models(
     out_dir: str | None = None,
     model_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Delete models, by default all current winners, and show who takes over each of their slots."""
+    """Delete models, by default all current winners, and show who takes over their slots."""
     registry = _caught_up(spark, data_dir, files.output_dir(spark, out_dir))
     before = registry.publish_index()
     ids = id_table(spark, before if model_ids is None else model_ids)
@@ -249,7 +253,8 @@ def distill_register_export(
         raise
     winners = registry.publish_index()
     export_best(registry.entries(), f"{out_dir}/inference", tasks=[task])
-    exported = winners.where(f"task_type = {literal(task)} AND slot = {literal(model_type)}").first()
+    own_slot = f"task_type = {literal(task)} AND slot = {literal(model_type)}"
+    exported = winners.where(own_slot).first()
     outcome = {
         **measured,
         "model_id": model_id,

@@ -11,7 +11,7 @@ _METRICS = ", ".join(
 _LIVE = f"""
 events AS (
     SELECT *, {_METRICS}
-    FROM (SELECT *, {json_object('metrics')} AS document FROM (SELECT DISTINCT * FROM registry_log))),
+    FROM (SELECT DISTINCT *, {json_object('metrics')} AS document FROM registry_log)),
 rated AS (
     SELECT *, if(task_type = 'classification', accuracy, r2) AS primary_value,
         if(task_type = 'classification', macro_f1, rmse) AS secondary_value,
@@ -53,12 +53,14 @@ FROM live"""
 
 REGISTERED_RUNS = f"""
 WITH {FILES},
-configs AS (SELECT run_id, document FROM files WHERE file_path = 'config.json' AND document NOTNULL),
+configs AS (
+    SELECT run_id, document FROM files WHERE file_path = 'config.json' AND document IS NOT NULL),
 students AS (SELECT run_id, modified_at FROM files WHERE file_path = 'artifacts/student.pkl'),
 figures AS (
     SELECT run_id, count({finite_number('entry.value')})::int AS n_metrics,
         max({finite_number('entry.value')}) FILTER (entry.key = 'accuracy') AS accuracy
-    FROM files, json_each(document) AS entry WHERE file_path = 'artifacts/metrics.json' GROUP BY ALL),
+    FROM files, json_each(document) AS entry
+    WHERE file_path = 'artifacts/metrics.json' GROUP BY ALL),
 complete AS (
     SELECT run_id, modified_at,
         coalesce({json_string(member('document', 'model.student.model_type'))}, 'decision_tree')
@@ -66,7 +68,8 @@ complete AS (
         coalesce({json_string(member('document', 'target_type'))}, 'classification') AS task_type,
         model_type || strftime(make_timestamp(epoch_us(modified_at)), '_%Y%m%d_%H%M%S') AS model_id,
         coalesce(n_metrics, 0) AS n_metrics, accuracy
-    FROM runs JOIN configs USING (run_id) JOIN students USING (run_id) LEFT JOIN figures USING (run_id)
+    FROM runs JOIN configs USING (run_id) JOIN students USING (run_id)
+    LEFT JOIN figures USING (run_id)
     WHERE 'artifacts/vectorizer.pkl' IN paths)
 SELECT run_id,
     CASE WHEN run_id NOT IN (SELECT run_id FROM configs) THEN 'no_config'
@@ -105,7 +108,8 @@ ids AS (SELECT DISTINCT model_id FROM student_scores),
 placed AS (
     SELECT *, row_number() OVER (ORDER BY fidelity DESC NULLS LAST, model_id) AS place
     FROM live SEMI JOIN ids USING (model_id))
-SELECT model_id, place IS NOT NULL AS is_live, model_type, task_type, model_path, accuracy, fidelity,
+SELECT model_id, place IS NOT NULL AS is_live, model_type, task_type, model_path,
+    accuracy, fidelity,
     model_type || ' (' || model_id || ')' AS chart_label, place
 FROM ids LEFT JOIN placed USING (model_id)"""
 
@@ -145,7 +149,8 @@ WITH {_LIVE}, measured AS ({BINARY_METRICS}),
 names AS (
     SELECT model_id, metric FROM live_metrics
     UNION SELECT model_id, unnest(['accuracy', 'macro_f1']) FROM measured)
-SELECT model_id, live.accuracy AS old_accuracy, n IS NOT NULL AS refreshed, coalesce(n, 0) AS n_test,
+SELECT model_id, live.accuracy AS old_accuracy,
+    n IS NOT NULL AS refreshed, coalesce(n, 0) AS n_test,
     coalesce(measured.accuracy, live.accuracy) AS accuracy,
     coalesce(measured.macro_f1, live.macro_f1) AS macro_f1,
     (SELECT count(*) FROM names WHERE names.model_id = live.model_id)::int AS n_metrics

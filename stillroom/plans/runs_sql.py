@@ -70,7 +70,8 @@ walk AS (
     UNION ALL
     SELECT run_id, place, if(improves, epoch_no, best_epoch), if(improves, loss, best_loss),
         NOT improves,
-        CASE WHEN NOT isfinite(loss) THEN 'non_finite' WHEN has_missed AND NOT improves THEN 'patience'
+        CASE WHEN NOT isfinite(loss) THEN 'non_finite'
+            WHEN has_missed AND NOT improves THEN 'patience'
             WHEN place = 10 THEN 'max_epochs' WHEN place = n_epochs THEN 'unfinished' END
     FROM (
         SELECT epochs.*, best_epoch, best_loss, has_missed,

@@ -85,14 +85,15 @@ def linear_explanations(
 
 def _saved_tables(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     folder = resolve(spark, model_dir)
-    nodes, weights = (read_optional_table(spark, folder, f"saved_{x}") for x in ("nodes", "weights"))
+    nodes = read_optional_table(spark, folder, "saved_nodes")
+    weights = read_optional_table(spark, folder, "saved_weights")
     return nodes, weights, read_table(spark, folder, "saved_terms")
 
 
 def tree_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_id: str | None = None
 ) -> DataFrame:
-    """Turn the saved decision trees, or one of them, into rules, and write them as indented text."""
+    """Turn the saved decision trees, or one of them, into rules, and write them as text."""
     nodes, _, terms = _saved_tables(spark, data_dir)
     if model_id is not None:
         nodes = nodes.where(f"model_id = {literal(model_id)} AND model_type = 'decision_tree'")
@@ -140,7 +141,8 @@ def leaf_fidelity(
     """Show for every leaf of the saved trees how well it follows the teacher on today's corpus."""
     inputs, saved = Inputs(spark, data_dir), SavedModels.open(spark, model_dir or data_dir)
     reviews = inputs.reviews("text").join(inputs.margins(), "review_id").select("text", "margin")
-    routed = score_each(saved.vectorizer.transform(reviews), saved.trees("decision_tree"), "leaf_id")
+    trees = saved.trees("decision_tree")
+    routed = score_each(saved.vectorizer.transform(reviews), trees, "leaf_id")
     reached = (
         with_teacher(routed, options.distill.temperature)
         .groupBy("leaf_id")

@@ -16,7 +16,8 @@ walk AS (
     LEFT JOIN features USING (review_id, feature_id) WHERE NOT is_leaf),
 reached AS (
     SELECT model_id, review_id, node_id AS leaf_id, mean_target AS prob_1,
-        (mean_target > 0.5)::int AS student_class, len(path_terms)::int + 1 AS path_length, path_terms
+        (mean_target > 0.5)::int AS student_class,
+        len(path_terms)::int + 1 AS path_length, path_terms
     FROM walk JOIN saved_nodes USING (node_id) WHERE is_leaf)"""
 
 
@@ -47,7 +48,8 @@ products AS (
     FROM features JOIN saved_weights USING (feature_id) GROUP BY ALL),
 linear AS (
     SELECT model_id, review_id, intercept + coalesce(product, 0) AS raw_score,
-        if(task_type = 'classification', 1 / (1 + exp(-raw_score)), least(1, greatest(0, raw_score)))
+        if(task_type = 'classification',
+            1 / (1 + exp(-raw_score)), least(1, greatest(0, raw_score)))
             AS prob_1,
         (prob_1 > 0.5)::int AS student_class
     FROM (SELECT linear_models.*, review_id FROM linear_models, corpus)
@@ -94,7 +96,8 @@ importances AS (
     FROM gains JOIN trees USING (model_id, tree_no) GROUP BY ALL
     UNION ALL SELECT model_id, feature_id, abs(coef) FROM saved_weights)
 SELECT model_id, term, importance,
-    row_number() OVER (PARTITION BY model_id ORDER BY round(importance, 12) DESC, term)::int AS place
+    row_number() OVER (PARTITION BY model_id ORDER BY round(importance, 12) DESC, term)::int
+        AS place
 FROM importances JOIN saved_terms USING (feature_id) WHERE importance > 0"""
 
 MODEL_SHAPES = f"""
@@ -130,7 +133,8 @@ WITH RECURSIVE {shared.SAVED_FEATURES}, {walks()}, {shared.teacher()}
 SELECT saved_nodes.model_id, node_id AS leaf_id, mean_target AS prob_1, count(t) AS n,
     avg(t) AS teacher_prob_1, avg((teacher_class = student_class)::int) AS agreement
 FROM saved_nodes LEFT JOIN (reached JOIN teacher USING (review_id)) ON reached.leaf_id = node_id
-WHERE is_leaf AND model_type = 'decision_tree' GROUP BY saved_nodes.model_id, node_id, mean_target"""
+WHERE is_leaf AND model_type = 'decision_tree'
+GROUP BY saved_nodes.model_id, node_id, mean_target"""
 
 LEADERBOARD = f"""
 WITH RECURSIVE {shared.SAVED_FEATURES}, {walks('true')}, {_LINEAR}, {shared.teacher()},

@@ -16,7 +16,8 @@ FOLDS = """
 folds AS (
     SELECT review_id, label, CASE
         WHEN split = 'test' THEN 'test'
-        WHEN row_number() OVER (PARTITION BY split, label ORDER BY md5(review_id || ':42'), review_id)
+        WHEN row_number() OVER (
+                PARTITION BY split, label ORDER BY md5(review_id || ':42'), review_id)
             <= (count(*) OVER (PARTITION BY split, label) + 5) // 10 THEN 'val'
         ELSE 'fit' END AS fold
     FROM labelled)"""
@@ -31,7 +32,8 @@ term_counts AS (
     FROM (
         SELECT review_id, token AS term, 1 AS n_words FROM tokens
         UNION ALL
-        SELECT review_id, token || ' ' || lead(token) OVER (PARTITION BY review_id ORDER BY place), 2
+        SELECT review_id,
+            token || ' ' || lead(token) OVER (PARTITION BY review_id ORDER BY place), 2
         FROM tokens)
     WHERE term IS NOT NULL GROUP BY ALL)"""
 
@@ -40,7 +42,8 @@ def vocabulary(fitted_on: str) -> str:
     """``vocabulary``, learned from the reviews of a subquery or table."""
     return f"""
 vocabulary AS (
-    SELECT term, (row_number() OVER (ORDER BY term) - 1)::int AS feature_id, corpus_count, doc_count,
+    SELECT term, (row_number() OVER (ORDER BY term) - 1)::int AS feature_id,
+        corpus_count, doc_count,
         ln((1 + (SELECT count(*) FROM {fitted_on})) / (1 + doc_count)) + 1 AS idf
     FROM (
         SELECT term, sum(term_count)::bigint AS corpus_count, count(*) AS doc_count
@@ -73,7 +76,7 @@ def softmax_1(temperature: str | int) -> str:
 
 
 def teacher(latest_per: str = "review_id") -> str:
-    """``teacher``: the latest outputs that are usable, with class and softened probability ``t``."""
+    """``teacher``: the usable latest outputs, with class and softened probability ``t``."""
     return f"""
 latest_logits AS (
     SELECT * FROM teacher_logits

@@ -98,7 +98,8 @@ def student_tree_entropy(
     inputs, extras = Inputs(spark, data_dir, options), ("leaf_id", "path_length")
     distilled = fit_and_save(inputs, out_dir)
     tested = distilled.model.score(inputs.labelled("test"), *extras)
-    fitted = distilled.scored_frame(*extras).selectExpr("*", "'train' AS split", "hard_label AS label")
+    fitted = distilled.scored_frame(*extras)
+    fitted = fitted.selectExpr("*", "'train' AS split", "hard_label AS label")
     return tested.union(fitted.selectExpr(*tested.columns))
 
 
@@ -126,14 +127,21 @@ def student_logistic(
 def student_logistic_sparse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = LASSO
 ) -> DataFrame:
-    """Distil an L1 logistic regression and list the terms it keeps; the empty one is the intercept."""
+    """Distil an L1 logistic regression and list the terms it keeps.
+
+    The intercept is listed as the empty term.
+    """
     distilled = fit_and_save(Inputs(spark, data_dir, options), out_dir)
     student, terms = distilled.model.student, distilled.model.vectorizer.terms
     losses = f"target * {margin_loss('raw_score')} + (1D - target) * {margin_loss('-raw_score')}"
-    [loss] = distilled.scored_frame("raw_score").selectExpr(f"sum(sample_weight * ({losses}))").first()
+    fitted = distilled.scored_frame("raw_score")
+    [loss] = fitted.selectExpr(f"sum(sample_weight * ({losses}))").first()
     objective = penalty(student.coef, options.student) + options.student.c * loss
     used = np.flatnonzero(student.coef)
-    kept = {"term": ["", *(terms[i] for i in used)], "coef": [student.intercept, *student.coef[used]]}
+    kept = {
+        "term": ["", *(terms[position] for position in used)],
+        "coef": [student.intercept, *student.coef[used]],
+    }
     return spark.createDataFrame(pa.table(kept)).selectExpr(
         "*", f"{literal(objective)} AS objective", f"{literal(distilled.pairing.n_paired)} AS n_fit"
     )
@@ -170,7 +178,7 @@ def student_svm_regression(
 def student_svm_other_kernels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = RBF_SVM
 ) -> DataFrame:
-    """Distil support vector students with the polynomial and sigmoid kernels; score the test set."""
+    """Distil support vector students with polynomial and sigmoid kernels; score the test set."""
     inputs, out_dir = Inputs(spark, data_dir, options), files.output_dir(spark, out_dir)
     train, kernels = inputs.labelled("train"), ("poly", "sigmoid")
     vectorizer = Vectorizer.fit(train, inputs.with_stop_words().vectorizer)
@@ -179,7 +187,8 @@ def student_svm_other_kernels(
     training = TrainingSet.of(frame, vectorizer.size)
 
     def fit(kernel: str) -> TextModel:
-        student = fit_student(training, replace(options.student, kernel=kernel), options.distill.task)
+        settings = replace(options.student, kernel=kernel)
+        student = fit_student(training, settings, options.distill.task)
         model = TextModel(vectorizer, student)
         model.save(spark, f"{out_dir}/{kernel}/student")
         return model

@@ -20,9 +20,12 @@ moments AS (
         sum(w * x * x) / sum(w) - mean * mean + (SELECT max(amount) FROM smoothing) AS variance
     FROM dense JOIN memberships USING (review_id) GROUP BY side, feature_id),
 prior AS (SELECT ln(sum(w) FILTER (side = 1) / sum(w) FILTER (side = -1)) AS odds FROM memberships),
+evidence AS (
+    SELECT review_id, label, -sum(side * (ln(variance) + (x - mean) ** 2 / variance)) / 2 AS amount
+    FROM test JOIN dense USING (review_id) JOIN moments USING (feature_id)
+    GROUP BY review_id, label, feature_id),
 scored AS (
-    SELECT review_id, label, (SELECT odds FROM prior)
-        - fsum(side * (ln(variance) + (x - mean) ** 2 / variance)) / 2 AS log_odds
-    FROM test JOIN dense USING (review_id) JOIN moments USING (feature_id) GROUP BY review_id, label)
+    SELECT review_id, label, (SELECT odds FROM prior) + sum(amount) AS log_odds
+    FROM evidence GROUP BY review_id, label)
 SELECT *, 1 / (1 + exp(least(-log_odds, 700))) AS prob_1, (log_odds > 0)::int AS student_class
 FROM scored"""

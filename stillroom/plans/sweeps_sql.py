@@ -13,7 +13,8 @@ weights(class_weight) AS (VALUES (NULL), ('balanced')),
 settings AS (
     SELECT if(n_estimators IS NULL, 'decision_tree', 'random_forest') AS model_type, *
     FROM (VALUES (NULL), (50), (100), (200)) a(n_estimators), (VALUES (4), (8), (12)) b(max_depth),
-        (VALUES (10), (20), (30)) d(min_samples_split), (VALUES (5), (10), (15)) e(min_samples_leaf),
+        (VALUES (10), (20), (30)) d(min_samples_split),
+        (VALUES (5), (10), (15)) e(min_samples_leaf),
         (VALUES ('sqrt'), ('log2')) f(max_features), weights
     UNION ALL BY NAME
     SELECT 'linear' AS model_type, *

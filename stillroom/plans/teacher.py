@@ -97,7 +97,8 @@ def teacher_batch_score(
         portion = paths[start : start + options.execution.files_per_batch]
         rows = spark.read.schema(SCHEMAS["reviews"]).parquet(*portion)
         due = distinct_reviews(rows, "label", "text").join(stored.read(), "review_id", "left_anti")
-        scored = score_batches(due, vocabulary, teacher, options.encoding, options.teacher.batch_size)
+        batch_size = options.teacher.batch_size
+        scored = score_batches(due, vocabulary, teacher, options.encoding, batch_size)
         logits = ("logits[0] AS logit_0", "logits[1] AS logit_1")
         stored.append(scored.selectExpr("review_id", "label", *logits))
         log.info("scored %d of %d files", start + len(portion), len(paths))
@@ -150,6 +151,6 @@ def teacher_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) ->
 
 
 def temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the temperature at which each checkpoint's probabilities fit the training labels best."""
+    """Find the temperature at which each checkpoint fits the training labels best."""
     margins = _checkpoint_margins(Inputs(spark, data_dir), "train")
     return teacher_outputs.fit_temperature(margins, ["checkpoint_name"])

@@ -7,7 +7,8 @@ WITH {teacher()},
 entries AS (
     SELECT review_id, class_no, {repaired('entry')} AS logit
     FROM (
-        SELECT review_id, unnest(logits) AS entry, generate_subscripts(logits, 1)::int - 1 AS class_no
+        SELECT review_id, unnest(logits) AS entry,
+            generate_subscripts(logits, 1)::int - 1 AS class_no
         FROM latest_logits)),
 shifted AS (SELECT *, logit - max(logit) OVER (PARTITION BY review_id) AS z FROM entries)
 SELECT review_id, class_no, logit,

@@ -1,4 +1,4 @@
-"""The ``registry`` commands. Each returns a table or a small document for the command line to show."""
+"""The ``registry`` commands. Each returns a table or a small document to be shown or written."""
 
 from __future__ import annotations
 
@@ -8,17 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stillroom.options import TASKS
-from stillroom.registry.entries import comparison, filtered, listing
+from stillroom.registry.entries import comparison, filtered, in_listed_order, listing
 from stillroom.registry.export import export_best, export_model
 from stillroom.registry.metrics_file import write_metrics_file
 from stillroom.registry.ranking import best_entry
 from stillroom.registry.store import Registry
 
 
-def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.orderBy("place") if "place" in rows.columns else rows
-
-
 def _publish(registry: Registry) -> None:
     registry.publish_index()
     write_metrics_file(registry.entries(), f"{registry.path}/model_metrics")
@@ -32,12 +28,13 @@ def _register(registry: Registry, args: Namespace) -> dict:
 
 def _list(registry: Registry, args: Namespace) -> DataFrame:
     entries = filtered(registry.entries(), args.task, args.model_type)
-    return _in_order(listing(entries, args.metrics, args.sort, args.desc))
+    return in_listed_order(listing(entries, args.metrics, args.sort, args.desc))
 
 
 def _compare(registry: Registry, args: Namespace) -> DataFrame:
     choice = (args.model_ids, args.task, args.model_type)
-    return _in_order(comparison(registry.entries(), *choice, args.metrics, args.sort, args.desc))
+    compared = comparison(registry.entries(), *choice, args.metrics, args.sort, args.desc)
+    return in_listed_order(compared)
 
 
 def _show(registry: Registry, args: Namespace) -> dict:

@@ -49,14 +49,17 @@ def filtered(entries: DataFrame, task: str | None, model_type: str | None) -> Da
 def type_counts(entries: DataFrame) -> DataFrame:
     """The tasks and model types in use, with their live models and when those were registered."""
     return entries.groupBy("task_type", "model_type").agg(
-        *exprs("count(*) AS n_models", "min(created_at) AS oldest_at", "max(created_at) AS newest_at")
+        *exprs(
+            "count(*) AS n_models", "min(created_at) AS oldest_at", "max(created_at) AS newest_at"
+        )
     )
 
 
 def id_table(spark: SparkSession, model_ids: Sequence[str] | DataFrame) -> DataFrame:
     """Distinct ``model_id`` values from a list, or from a table of any size."""
     if not isinstance(model_ids, DataFrame):
-        model_ids = local_table(spark, [{"model_id": name} for name in model_ids], "model_id string")
+        rows = [{"model_id": name} for name in model_ids]
+        model_ids = local_table(spark, rows, "model_id string")
     return model_ids.selectExpr("model_id").distinct()
 
 
@@ -97,6 +100,11 @@ def listing(
     return numbered(keyed, [direction("sort_key"), "model_id"]).selectExpr(*columns, "place")
 
 
+def in_listed_order(rows: DataFrame) -> DataFrame:
+    """A listing ordered by ``place`` for display or for a file, if it has one."""
+    return rows.orderBy("place") if "place" in rows.columns else rows
+
+
 def comparison(
     entries: DataFrame,
     model_ids: Sequence[str] | DataFrame | None = None,

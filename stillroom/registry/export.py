@@ -18,7 +18,11 @@ from stillroom.sources.tables import collect_bounded, local_table
 log = logging.getLogger(__name__)
 
 # What each of an entry's artifacts is called inside an export.
-_ARTIFACTS = {"model_path": "student", "vectorizer_path": "vectorizer", "config_path": "config.json"}
+_ARTIFACTS = {
+    "model_path": "student",
+    "vectorizer_path": "vectorizer",
+    "config_path": "config.json",
+}
 _INFO = (*IDENTITY, "description", *_ARTIFACTS, "created_at", "metrics")
 _OUTCOME_SCHEMA = """task_type string, model_type string, model_id string, model_path string,
     vectorizer_path string, config_path string, exported boolean, export_key string,
@@ -45,7 +49,11 @@ def _export(spark: SparkSession, entry: dict[str, Any], folder: str, copy_files:
 
 
 def export_model(
-    entries: DataFrame, model_id: str, path: str, with_metrics: bool = True, copy_files: bool = False
+    entries: DataFrame,
+    model_id: str,
+    path: str,
+    with_metrics: bool = True,
+    copy_files: bool = False,
 ) -> str:
     """Export one model as the new version under a path, and return that folder.
 

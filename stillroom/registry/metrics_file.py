@@ -24,7 +24,8 @@ def stored_metric_names(spark: SparkSession, path: str) -> list[str] | None:
         return None
     try:
         # Read as data, the header keeps names that are empty or differ only in case.
-        header = spark.read.options(**{**READ_OPTIONS["csv"], "header": "false"}).csv(folder).first()
+        reader = spark.read.options(**{**READ_OPTIONS["csv"], "header": "false"})
+        header = reader.csv(folder).first()
     except (PySparkException, Py4JJavaError):
         header = None
     base = (*IDENTITY, *BASE_METRICS)
@@ -55,6 +56,7 @@ def _cells(spark: SparkSession, path: str, names: list[str] | None) -> DataFrame
     schema = ", ".join([*(f"{x} string" for x in IDENTITY), *(f"{x} double" for x in columns)])
     stored = StoredTable(spark, path, schema, file_format="csv")
     wide = stored.read() if names else empty_table(spark, schema)
-    cells = wide.selectExpr(*IDENTITY, f"posexplode(array({', '.join(columns)})) AS (i, metric_value)")
+    one_per_row = f"posexplode(array({', '.join(columns)})) AS (i, metric_value)"
+    cells = wide.selectExpr(*IDENTITY, one_per_row)
     name = f"array({literals(names or BASE_METRICS)})[i] AS metric"
     return cells.selectExpr("model_id", name, "model_type", "task_type", "metric_value")

@@ -1,4 +1,4 @@
-"""The stored registry. Changes only ever append events; entries and winners are computed on read."""
+"""The stored registry. Changes only append events; entries and winners are computed on read."""
 
 from __future__ import annotations
 

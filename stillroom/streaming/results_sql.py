@@ -20,7 +20,8 @@ SELECT *, ln((1 + n_reviews) / (1 + doc_count)) + 1 AS new_idf FROM counted"""
 
 CURRENT_SOFT_TARGETS = f"""
 WITH {shared.teacher()}
-SELECT review_id, checkpoint_name, scored_at, t IS NOT NULL AS usable, t AS soft_prob_1, teacher_class
+SELECT review_id, checkpoint_name, scored_at,
+    t IS NOT NULL AS usable, t AS soft_prob_1, teacher_class
 FROM latest_logits LEFT JOIN teacher USING (review_id, checkpoint_name)"""
 
 STOP_DECISIONS = f"SELECT * EXCLUDE (n_after) FROM ({runs_sql.STOP_DECISIONS})"
@@ -40,4 +41,5 @@ FROM scores JOIN teacher USING (review_id)
 WHERE abs(epoch_us(scored_at) - epoch_us(taught_at)) <= 72 * 3600000000 GROUP BY ALL"""
 
 BEST_MODELS = f"""
-WITH {registry_sql.WINNERS} SELECT task_type, slot, model_id, event_id, primary_value FROM winners"""
+WITH {registry_sql.WINNERS}
+SELECT task_type, slot, model_id, event_id, primary_value FROM winners"""

@@ -31,7 +31,8 @@ def stream_score_reviews(
     out_dir, saved = output_dir(spark, out_dir), SavedModels.open(spark, model_dir or data_dir)
     arriving = read_stream(spark, data_dir, "reviews", options.execution.files_per_batch)
     reviews = first_arrivals(arriving.selectExpr("review_id", "posted_at", "text"))
-    scored = score_each(saved.vectorizer.transform(reviews), saved.trees("decision_tree"), "leaf_id")
+    trees = saved.trees("decision_tree")
+    scored = score_each(saved.vectorizer.transform(reviews), trees, "leaf_id")
     predictions, target = scored.selectExpr("model_id", "* EXCEPT (model_id)"), f"{out_dir}/scores"
     run_available(predictions.writeStream.format("parquet").option("path", target), out_dir)
     return spark.read.schema(predictions.schema).parquet(target)

@@ -35,7 +35,8 @@ def stream_running_accuracy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Keep each student's accuracy and loss per split, taking back scores that are superseded."""
-    out_dir, pair, group = output_dir(spark, out_dir), ["model_id", "review_id"], ["model_id", "split"]
+    out_dir = output_dir(spark, out_dir)
+    pair, group = ["model_id", "review_id"], ["model_id", "split"]
     newest, added_up = partial(latest, keys=pair, order="scored_at"), partial(summed, keys=group)
     scores = StoredTable(spark, f"{out_dir}/scores", _SCORES_SCHEMA, newest)
     sums = StoredTable(spark, f"{out_dir}/sums", _ACCURACY_SCHEMA, added_up)
@@ -43,14 +44,16 @@ def stream_running_accuracy(
 
     def update(batch: DataFrame, number: int) -> None:
         before = touched_by(batch, scores.read(before=number), "review_id")
+        old = before.selectExpr(*pair, "scored_at AS old_at", "score AS old_score")
         labels = distinct_reviews(touched_by(batch, reviews, "review_id"), "split", "label")
         changes = checkpointed(
             newest(batch)
-            .join(before.selectExpr(*pair, "scored_at AS old_at", "score AS old_score"), pair, "left")
+            .join(old, pair, "left")
             .where("old_at IS NULL OR old_at < scored_at")
             .join(labels, "review_id")
         )
-        signed = changes.selectExpr(*group, "label", "stack(2, 1, score, -1, old_score) AS (n, score)")
+        in_and_out = "stack(2, 1, score, -1, old_score) AS (n, score)"
+        signed = changes.selectExpr(*group, "label", in_and_out)
         effects = as_predictions(signed).selectExpr(
             *group,
             "n",
@@ -63,7 +66,8 @@ def stream_running_accuracy(
     arriving = read_stream(spark, data_dir, "student_scores", options.execution.files_per_batch)
     for_each_batch(arriving.drop("task_type"), out_dir, update)
     counted = sums.read().where("n > 0")
-    return counted.selectExpr("* EXCEPT (loss)", "n_correct / n AS accuracy", "loss / n AS log_loss")
+    means = ("n_correct / n AS accuracy", "loss / n AS log_loss")
+    return counted.selectExpr("* EXCEPT (loss)", *means)
 
 
 def _new_pair_sums(outputs: DataFrame, reach: int) -> DataFrame:

@@ -58,7 +58,8 @@ def stream_early_stopping(
 
     def reconsider(batch: DataFrame, number: int) -> None:
         known = losses.append(validation_losses(batch), number).read()
-        decided = stop_decisions(touched_by(batch, known, "run_id"), options.teacher).drop("n_walked")
+        touched = touched_by(batch, known, "run_id")
+        decided = stop_decisions(touched, options.teacher).drop("n_walked")
         decisions.append(decided.selectExpr("*", f"{literal(number)} AS batch_no"), number)
 
     arriving = read_stream(spark, data_dir, "scalar_logs", options.execution.files_per_batch)

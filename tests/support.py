@@ -9,8 +9,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,9 +56,25 @@ def load_json(path: str | Path):
     return json.loads(local(path).read_text())
 
 
+def selected(request: pytest.FixtureRequest, *names: str) -> list[tuple]:
+    """The values of some parameters among the tests of a module that are going to run."""
+    cases = [
+        tuple(item.callspec.params[name] for name in names)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    return list(dict.fromkeys(cases))
+
+
+def by_id(rows: DataFrame | pa.Table, key: str | list[str] = "review_id") -> pd.DataFrame:
+    """A result in memory, indexed and ordered by its key, which must be unique."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().set_index(key, verify_integrity=True).sort_index()
+
+
 def sql_result(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(folder).glob("*.parquet"):
             source = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
@@ -83,10 +101,3 @@ def assert_same_rows(
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
         found, wanted = (x[name].cast(pa.float64()).to_numpy() for x in (actual, expected))
         np.testing.assert_allclose(found, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
-
-
-def pairwise_auc(labels, scores) -> float:
-    """ROC AUC by comparing every positive with every negative."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    signs = np.sign(scores[labels == 1][:, None] - scores[labels == 0])
-    return float(signs.mean() + 1) / 2 if signs.size else 0.5
