@@ -137,11 +137,11 @@ class TextModel:
         return self.student.score(self.vectorizer.transform(documents), *extras)
 
     def term_importances(self) -> pa.Table | None:
-        """The terms that matter, the most important first; None where the model cannot tell."""
+        """Every term with its importance, the highest first; None where the model cannot tell."""
         importances = self.student.importances(self.vectorizer.size)
         if importances is None:
             return None
-        order = np.argsort(-importances, kind="stable")[: np.count_nonzero(importances)]
+        order = np.argsort(-importances, kind="stable")
         terms = self.vectorizer.vocabulary["term"]
         return pa.table({"term": terms.take(order), "importance": importances[order]})
 

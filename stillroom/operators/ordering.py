@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from stillroom.functions.sql import exprs
 from stillroom.sources.files import checkpointed
 
+# New columns by name, each with its function (sum, min or max) and that function's argument.
+Aggregates = Mapping[str, tuple[str, str]]
+
 # How each running aggregate joins the result of all earlier slices with that of its own.
 _CARRY = {"sum": "coalesce({}, 0) + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 
@@ -52,36 +55,39 @@ def range_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice_no")
 
 
+def running_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], aggregates: Aggregates
+) -> DataFrame:
+    """Add running aggregates per key with a plain window, for keys known to be of modest size."""
+    so_far = Window.partitionBy(*keys).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calls = {name: F.expr(f"{function}({value})") for name, (function, value) in aggregates.items()}
+    return rows.withColumns({name: call.over(so_far) for name, call in calls.items()})
+
+
 def running(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    aggregates: Mapping[str, tuple[str, str]],
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str | Column], aggregates: Aggregates
 ) -> DataFrame:
     """Add running aggregates per key, without bringing a key's rows into one task.
 
-    ``sliced`` has a ``slice_no`` that never falls along ``order``, and no null keys.
-    ``aggregates`` maps a new column to its function (sum, min or max) and argument. Each slice is
+    ``sliced`` has a ``slice_no`` that never falls along ``order``, and no null keys. Each slice is
     scanned alone and corrected by a table with one row per slice, which also supplies
     ``<name>_total``, the aggregate over the whole key.
     """
     slice_keys = [*keys, "slice_no"]
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = f"PARTITION BY {', '.join(keys)}" if keys else ""
     earlier = f"{whole} ORDER BY slice_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-    per_slice, across, within, joined = [], [], {}, []
+    per_slice, across, joined = [], [], []
     for name, (function, value) in aggregates.items():
         per_slice.append(f"{function}({value}) AS {name}")
         across.append(f"{function}({name}) OVER ({earlier}) AS {name}_before")
         across.append(f"{function}({name}) OVER ({whole}) AS {name}_total")
-        within[f"{name}_within"] = F.expr(f"{function}({value})").over(in_slice)
-        joined.append(_CARRY[function].format(f"{name}_before", f"{name}_within") + f" AS {name}")
-        joined.append(f"{name}_total")
+        joined += [f"{_CARRY[function].format(f'{name}_before', name)} AS {name}", f"{name}_total"]
 
     carried = sliced.groupBy(*slice_keys).agg(*exprs(*per_slice)).selectExpr(*slice_keys, *across)
-    return sliced.withColumns(within).join(carried, slice_keys).selectExpr(*sliced.columns, *joined)
+    within = running_within(sliced, slice_keys, order, aggregates)
+    return within.join(carried, slice_keys).selectExpr(*sliced.columns, *joined)
 
 
 def numbered(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

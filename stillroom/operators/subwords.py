@@ -31,7 +31,7 @@ MAX_WORD_LENGTH = 100
 _STANDS_ALONE = (
     r"\p{P}$+<=>^`|~"
     r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
-    r"\U00020000-\U0002a6df\U0002a700-\U0002ceaf\U0002f800-\U0002fa1f"
+    r"\U00020000-\U0002fa1f\U00030000-\U000323af"
 )
 _WORD = rf"[{_STANDS_ALONE}]|[^{_STANDS_ALONE}\p{{Z}}\t\n\r]+"
 _INVISIBLE = r"(?![\t\n\r])[\p{Cc}\p{Cf}]"

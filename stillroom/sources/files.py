@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+# A leading dot, separators, pattern characters and control characters.
+_UNSAFE = re.compile(r"^\.|[/\\:%*?\[\]{}\x00-\x1f]")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -36,7 +39,7 @@ def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 def safe_name(name: str) -> str:
     """A value from the data as a file name that cannot lead out of its folder."""
-    return quote(name, safe="").replace(".", "%2E") or "%"
+    return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) or "%"
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import logit_margin, softened, surprise
 from stillroom.functions.sql import exprs, literal
-from stillroom.functions.utc import utc_date
 from stillroom.operators.corpus import distinct_reviews, labelled
 from stillroom.operators.metrics import as_predictions
 from stillroom.operators.ordering import latest, summed
+from stillroom.operators.time_pairs import new_pair_sums
 from stillroom.options import DEFAULTS, Options
 from stillroom.sources.files import checkpointed, output_dir
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import read_stream, read_table
 from stillroom.streaming.runner import for_each_batch, touched_by
 
+# A review with more outputs than this is too much for one task to sort.
+BUSY = 2_000_000
+
 _SCORES_SCHEMA = """model_id string, review_id bigint, scored_at timestamp, score double,
     split string, label int"""
 _ACCURACY_SCHEMA = "model_id string, split string, n bigint, n_correct bigint, loss double"
@@ -70,46 +73,6 @@ def stream_running_accuracy(
     return counted.selectExpr("* EXCEPT (loss)", *means)
 
 
-def _new_pair_sums(outputs: DataFrame, reach: int) -> DataFrame:
-    """Per student output, sums over its pairs with teacher outputs where either one ``is_new``.
-
-    No pair is formed. Time is cut into blocks twice ``reach`` long, so the span that a teacher
-    output reaches is the end of one block and the start of the next. Running sums of the teacher's
-    moments, forwards through a block and backwards through it, then hold exactly the outputs within
-    reach of each student output. A busy review is thereby spread over its blocks.
-    """
-    length = 2 * reach
-    opens = f"if(model_id IS NULL, micros - {reach}L, micros)"
-    closes = f"if(model_id IS NULL, micros + {reach}L, micros)"
-    both_ways = outputs.selectExpr("*", f"stack(2, 1, {opens}, -1, {closes}) AS (direction, edge)")
-    so_far = f"""OVER (PARTITION BY review_id, direction, edge - pmod(edge, {length}L)
-        ORDER BY direction * edge, model_id NULLS FIRST ROWS UNBOUNDED PRECEDING)"""
-
-    def partners(moment: str) -> str:
-        every = f"sum(if(model_id IS NULL, {moment}, 0)) {so_far}"
-        fresh = f"sum(if(model_id IS NULL AND is_new, {moment}, 0)) {so_far}"
-        return f"if(is_new, {every}, {fresh})"
-
-    return (
-        both_ways.selectExpr(
-            "*",
-            f"{partners('1')} AS n_pairs",
-            f"{partners('class')} AS n_positive",
-            f"{partners('prob')} AS total",
-            f"{partners('prob * prob')} AS squares",
-        )
-        .where("model_id IS NOT NULL AND n_pairs > 0")
-        .selectExpr(
-            "model_id",
-            f"{utc_date('timestamp_micros(micros)')} AS score_day",
-            "n_pairs",
-            "if(class = 1, n_positive, n_pairs - n_positive) AS n_agreeing",
-            """n_pairs * pow(prob - total / n_pairs, 2)
-                + greatest(squares - total * total / n_pairs, 0D) AS squared_error""",
-        )
-    )
-
-
 def _output_stream(spark: SparkSession, data_dir: str, options: Options) -> DataFrame:
     read = partial(read_stream, spark, data_dir, files_per_batch=options.execution.files_per_batch)
     micros = "unix_micros(scored_at) AS micros"
@@ -146,8 +109,9 @@ def stream_fidelity_daily(
             in_reach = f"micros BETWEEN {literal(first - reach)} AND {literal(last + reach)}"
             earlier = touched_by(batch, seen.read(before=number).where(in_reach), "review_id")
             outputs = outputs.unionByName(earlier.selectExpr("*", "false AS is_new"))
+        has_busy_review = outputs.groupBy("review_id").count().where(f"count > {BUSY}").count() > 0
         once = outputs.groupBy(*batch.columns).agg(*exprs("bool_and(is_new) AS is_new"))
-        daily.append(added_up(_new_pair_sums(once, reach)), number)
+        daily.append(added_up(new_pair_sums(once, reach, has_busy_review)), number)
         seen.append(batch.distinct(), number)
 
     for_each_batch(_output_stream(spark, data_dir, options), out_dir, update)

@@ -76,5 +76,5 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
 
 
 @pytest.mark.parametrize("name", ["..", "../x", "/etc", ""])
-def test_names_from_the_data_stay_inside_their_folder(name):
-    assert files.safe_name(name) and not set(files.safe_name(name)) & set("./")
+def test_names_from_the_data_stay_inside_their_folder(tmp_path, name):
+    assert (tmp_path / files.safe_name(name)).resolve().parent == tmp_path

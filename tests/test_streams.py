@@ -35,6 +35,12 @@ def in_three_batches(spark, job, folder):
     return result
 
 
+def test_daily_fidelity_is_the_same_when_busy_reviews_are_sliced(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(students, "BUSY", 1)
+    expected = sql_result(awkward_dir, results_sql.DAILY_FIDELITY)
+    assert_same_rows(students.stream_fidelity_daily(spark, awkward_dir), expected)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, pool, tiny, tmp_path_factory):
     def both(job, feed, scratch):
