@@ -1,10 +1,10 @@
 """Explicit features for kernels, so that a kernel machine is a linear fit and needs no row pairs.
 
 On unit-length vectors every supported kernel is a function of the inner product. Texts overlap
-little, so that function's linear term carries nearly all the signal; it is kept exactly, and
-sparse. The higher terms are approximated through a fixed number of landmark rows (the Nystroem
-method). With all rows as landmarks the features reproduce the kernel up to a constant, which the
-intercept absorbs.
+little, so a straight line through that function carries most of the signal, and the features for
+the line are the sparse vectors themselves. What the line leaves over is approximated through a
+fixed number of landmark rows (the Nystroem method). With all rows as landmarks the features
+reproduce a positive kernel up to a constant, which the intercept absorbs.
 """
 
 from __future__ import annotations
@@ -23,14 +23,22 @@ from stillroom.options import StudentOptions
 from stillroom.sources.files import checkpointed
 
 
+def _inner_products(rows: SparseRows, landmarks: SparseRows) -> Iterator[np.ndarray]:
+    for start, stop in zip(landmarks.row_bounds, landmarks.row_bounds[1:]):
+        which, entry = rows.in_columns(landmarks.feature[start:stop])
+        overlap = landmarks.value[start:stop][which] * rows.value[entry]
+        yield sum_by(rows.row[entry], overlap, rows.n_rows)
+
+
 @dataclass(frozen=True)
 class Kernel:
-    """A kernel on vectors that have unit length or are all zero."""
+    """A kernel on vectors that have unit length or are all zero, and the ``slope`` of its line."""
 
     name: str = "linear"
     gamma: float = 1.0
     degree: int = 3
     coef0: float = 0.0
+    slope: float = 1.0
 
     @classmethod
     def for_training(cls, training: TrainingSet, options: StudentOptions) -> Kernel:
@@ -54,16 +62,26 @@ class Kernel:
             return np.tanh(self.gamma * products + self.coef0)
         return products
 
-    @property
-    def slope(self) -> float:
-        """The weight of the linear term."""
-        slopes = {
-            "linear": 1.0,
+    def fitted_to(self, landmarks: SparseRows) -> Kernel:
+        """The kernel with the line that best fits its values between the landmarks.
+
+        The line is eased towards the tangent at zero until what it leaves is itself a kernel.
+        """
+        tangents = {
             "rbf": 2 * self.gamma * math.exp(-2 * self.gamma),
             "poly": self.gamma * self.degree * self.coef0 ** (self.degree - 1),
             "sigmoid": self.gamma * (1 - math.tanh(self.coef0) ** 2),
         }
-        return max(slopes[self.name], 0.0)
+        tangent = max(tangents[self.name], 0.0)
+        products = np.array(list(_inner_products(landmarks, landmarks)))
+        apart = products[products < 0.99]
+        has_spread = len(np.unique(apart)) > 1
+        best = np.polyfit(apart, self.of_products(apart), 1)[0] if has_spread else tangent
+        for slope in np.linspace(max(best, tangent), tangent, 5):
+            left_over = self.of_products(products) - self.of_products(0.0) - slope * products
+            if np.linalg.eigvalsh(left_over)[0] > -1e-9:
+                break
+        return replace(self, slope=float(slope))
 
     def emptiness(self, rows: SparseRows) -> np.ndarray:
         """The feature by which the radial kernel sets all-zero rows apart from unit vectors."""
@@ -71,11 +89,8 @@ class Kernel:
         return height * (np.diff(rows.row_bounds) == 0)
 
     def higher_terms(self, rows: SparseRows, landmarks: SparseRows) -> Iterator[np.ndarray]:
-        """Per landmark, its kernel with each row less the constant and the linear term."""
-        for start, stop in zip(landmarks.row_bounds, landmarks.row_bounds[1:]):
-            which, entry = rows.in_columns(landmarks.feature[start:stop])
-            overlap = landmarks.value[start:stop][which] * rows.value[entry]
-            products = sum_by(rows.row[entry], overlap, rows.n_rows)
+        """Per landmark, its kernel with each row less the constant and the line."""
+        for products in _inner_products(rows, landmarks):
             yield self.of_products(products) - self.of_products(0.0) - self.slope * products
 
 
@@ -93,6 +108,7 @@ class KernelFeatures:
         shuffled = training.rows.orderBy(*exprs(f"xxhash64(review_id, {literal(options.seed)})"))
         drawn = shuffled.limit(options.n_landmarks).toArrow()["features"].combine_chunks()
         landmarks = SparseRows.of(drawn)
+        kernel = kernel.fitted_to(landmarks)
         strengths, directions = np.linalg.eigh(list(kernel.higher_terms(landmarks, landmarks)))
         kept = strengths > 1e-6 * max(np.abs(strengths).max(), 1e-9)
         return cls(kernel, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))

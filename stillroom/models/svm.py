@@ -144,9 +144,9 @@ def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStu
         coef, intercept = fit_linear(features.transform(training), options)
         student = SvmStudent(
             task=task,
-            coef=math.sqrt(kernel.slope) * coef[:n_terms],
+            coef=math.sqrt(features.kernel.slope) * coef[:n_terms],
             intercept=intercept,
-            kernel=kernel,
+            kernel=features.kernel,
             emptiness_coef=float(coef[n_terms]),
             landmarks=features.landmarks,
             landmark_coef=features.whitening @ coef[n_terms + 1 :],

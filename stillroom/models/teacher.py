@@ -277,8 +277,8 @@ def train_teacher(
         raise ValueError("there are no labelled reviews to train the teacher on")
 
     shuffled = exprs(f"xxhash64(review_id, {literal(options.seed)})")
-    sharded = reviews.repartition(_n_shards(n_rows), *shuffled).sortWithinPartitions(*shuffled)
-    encoded = files.checkpointed(teacher.encoder.transform(sharded))
+    sharded = teacher.encoder.transform(reviews).repartition(_n_shards(n_rows), *shuffled)
+    encoded = files.checkpointed(sharded.sortWithinPartitions(*shuffled))
     shards = encoded.where("fold = 'fit'")
     while not progress.is_finished(options):
         epoch = len(progress.epochs)

@@ -21,7 +21,7 @@ _TEACHER_OUTPUTS = {"all": "model_id IS NULL", "new": "model_id IS NULL AND is_n
 def new_pair_sums(outputs: DataFrame, reach: int, has_busy_review: bool) -> DataFrame:
     """Per student output, sums over its pairs with the teacher's in which either one ``is_new``.
 
-    ``outputs`` are distinct rows of ``review_id``, ``micros``, ``prob``, ``class`` and ``model_id``,
+    ``outputs`` are distinct, with ``review_id``, ``micros``, ``prob``, ``class`` and ``model_id``,
     which is null for the teacher. ``has_busy_review`` spreads each block over several tasks.
     """
     opens = f"if(model_id IS NULL, micros - {reach}L, micros)"

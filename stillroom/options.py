@@ -30,12 +30,17 @@ def _between(section: object, name: str, low: float, high: float) -> None:
 
 @dataclass(frozen=True)
 class DataOptions:
-    """Which reviews take part. Without ``n_train`` or ``n_test`` the whole split does."""
+    """Which reviews and which teacher take part.
+
+    Without ``n_train`` or ``n_test`` the whole split does. ``teacher_dir`` is the folder of a job
+    that trained or ran a teacher, or of another ``teacher_logits`` table than the data folder's.
+    """
 
     seed: int = 42
     val_percent: int = 10
     n_train: int | None = None
     n_test: int | None = None
+    teacher_dir: str | None = None
 
     def __post_init__(self) -> None:
         _between(self, "val_percent", 0, 100)

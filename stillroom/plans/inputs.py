@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.operators.corpus import chosen, distinct_reviews, with_folds
 from stillroom.operators.metrics import current_predictions
-from stillroom.operators.teacher_outputs import current_margins
+from stillroom.operators.teacher_outputs import MARGIN_COLUMNS, current_margins
 from stillroom.operators.vectorizer import with_stop_words
 from stillroom.options import DEFAULTS, Options
+from stillroom.sources.stored import StoredTable, current_version
 from stillroom.sources.tables import collect_bounded, read_table
 
 
@@ -42,7 +43,18 @@ class Inputs:
 
     def margins(self) -> DataFrame:
         """The teacher's margin for each review whose latest output is usable."""
-        return current_margins(self.table("teacher_logits"))
+        folder = self.options.data.teacher_dir
+        if folder and current_version(self.spark, f"{folder}/logits"):
+            stored = StoredTable(self.spark, f"{folder}/logits").read()
+            logits = stored.selectExpr("review_id", "array(logit_0, logit_1) AS logits")
+            return logits.selectExpr("review_id", *MARGIN_COLUMNS)
+        return current_margins(read_table(self.spark, folder or self.data_dir, "teacher_logits"))
+
+    def taught_by(self, teacher_dir: str | None) -> Inputs:
+        """The same inputs with the teacher outputs of another folder, if one is given."""
+        if teacher_dir is None:
+            return self
+        return replace(self, options=self.options.override(data={"teacher_dir": teacher_dir}))
 
     def predictions(self) -> DataFrame:
         """The current prediction of each logged student for each review."""

@@ -160,8 +160,8 @@ def leaf_fidelity(
     )
 
 
-def _test_set(inputs: Inputs, margins: DataFrame, saved: SavedModels) -> DataFrame:
-    test = inputs.labelled("test").join(margins, "review_id")
+def _test_set(inputs: Inputs, saved: SavedModels) -> DataFrame:
+    test = inputs.labelled("test").join(inputs.margins(), "review_id")
     return saved.vectorizer.transform(test.selectExpr("label", "margin", "text"))
 
 
@@ -171,7 +171,7 @@ def saved_model_leaderboard(
     """Rank all saved students on one test set, with the accuracy each gives up to the teacher."""
     inputs, saved = Inputs(spark, data_dir), SavedModels.open(spark, model_dir or data_dir)
     students = saved.all_students()
-    scored = with_teacher(score_each(_test_set(inputs, inputs.margins(), saved), students), 1)
+    scored = with_teacher(score_each(_test_set(inputs, saved), students), 1)
     figures = scored.groupBy("model_id").agg(
         *exprs(
             "count(*) AS n",
@@ -206,8 +206,8 @@ def evaluation_report(
     students = saved.own_student() or saved.trees("decision_tree")
     if not students:
         raise FileNotFoundError(f"no saved student in {saved.folder}")
-    margins = Inputs(spark, teacher_dir or data_dir).margins()
-    scored = score_each(_test_set(Inputs(spark, data_dir, options), margins, saved), students)
+    inputs = Inputs(spark, data_dir, options).taught_by(teacher_dir)
+    scored = score_each(_test_set(inputs, saved), students)
     metrics = files.checkpointed(side_by_side(scored, ["model_id"]))
     sides, out_dir = defaultdict(list), files.output_dir(spark, out_dir)
     for row in metrics.collect():

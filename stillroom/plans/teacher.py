@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import sigmoid
+from stillroom.models.onnx_teacher import onnx_teacher
 from stillroom.models.teacher import Progress, Teacher, load_teacher, train_teacher
 from stillroom.operators import teacher_outputs
 from stillroom.operators.corpus import distinct_reviews, fold_reviews
@@ -80,16 +81,18 @@ def teacher_batch_score(
     data_dir: str,
     out_dir: str | None = None,
     options: Options = DEFAULTS,
-    teacher: BatchTeacher | None = None,
+    teacher: BatchTeacher | str | None = None,
 ) -> DataFrame:
     """Run a teacher over every review once and store its logits.
 
-    ``teacher`` is any function of piece ids and masks, such as a wrapped transformer; by default it
+    ``teacher`` is any function of piece ids and masks, or the path of an ONNX model; by default it
     is the one in the word piece weights. Results are committed after each portion of input files,
     and a review that is already stored is never scored again.
     """
     word_pieces = Inputs(spark, data_dir).word_pieces()
     vocabulary = WordPieces.from_table(word_pieces)
+    if isinstance(teacher, str):
+        teacher = onnx_teacher(spark, teacher)
     teacher = teacher or piece_weight_teacher(word_pieces)
     stored = StoredTable(spark, f"{files.output_dir(spark, out_dir)}/logits", _LOGITS_SCHEMA)
     paths = sorted(read_table(spark, data_dir, "reviews").inputFiles())

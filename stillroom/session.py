@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Even a fraction of a megabyte of text is enough work to deserve its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The ids that a stream has seen grow with the corpus, so they belong on disk.

@@ -28,7 +28,7 @@ METRICS = [
     '{"accuracy": 0.9, "macro_f1": 0.85, "r2": 0.5, "rmse": 0.1, "Accuracy": 1e-9}',
     '{"accuracy": 0.9, "r2": 0.5, "a.b/c": 3, "with, \\"quote\\"": 0.30000000000000004}',
     '{"accuracy": "0.99", "r2": "0.99", "macro_f1": 0.4, "converged": true, "model_id": 4}',
-    '{"accuracy": NaN, "r2": -Infinity, "fidelity": Infinity, "NaN": 2, "note": "NaN \\" Infinity"}',
+    '{"accuracy": NaN, "r2": -Infinity, "fidelity": Infinity, "NaN": 2, "x": "NaN \\" Infinity"}',
     '{"accuracy": {"value": 0.95}, "ece": {"value": false}, "bins": [1, 2], "r2": -3, "x": null}',
     '{"accuracy": 1.0, "r2": 1.0} trailing',
     '{"accuracy": 1.0, "r2": 1.0}}',
@@ -36,15 +36,18 @@ METRICS = [
     *("[0.5]", "{}", "", "null", None),
 ]
 REPORTS = [
-    '{"teacher": {"metrics": {"accuracy": 0.9, "f1": NaN}}, "student": {"metrics": {"accuracy": 1}},'
+    '{"teacher": {"metrics": {"accuracy": 0.9, "f1": NaN}},'
+    ' "student": {"metrics": {"accuracy": 1}},'
     ' "fidelity": {"test_agreement": 0.8}}',
-    '{"teacher": {"metrics": {"accuracy": "0.9"}}, "student": 3, "fidelity": {"test_agreement": true}}',
+    '{"teacher": {"metrics": {"accuracy": "0.9"}}, "student": 3,'
+    ' "fidelity": {"test_agreement": true}}',
     '{"a": {"b": 1, "list": [{"c": 2}]}, "a/b": 5, "empty": {}, "": {"": 6}}',
     '{"x": ' * 11 + "7" + "}" * 11,
     *METRICS[3:],
 ]
 CONFIGS = [
-    '{"model": {"student": {"model_type": "RANDOM forest"}}, "target_type": "regression", "data": 1}',
+    '{"model": {"student": {"model_type": "RANDOM forest"}},'
+    ' "target_type": "regression", "data": 1}',
     '{"model": {"student": {"model_type": 7}}, "target_type": null, "paths": {}, "T": NaN}',
     '{"model": {"student": {"model_type": "linear"}}, "output_dir": "out"}',
     *("{}", "{}", "[]", '{"model"', None),
@@ -200,7 +203,8 @@ def _saved_models(rng: random.Random) -> dict[str, list[dict]]:
         nodes.append(node)
         return node["node_id"]
 
-    for model_id, depths in {"deep": [6], "stump": [1], "bare": [0], "woods": [3, 0, 2] * 7}.items():
+    shapes = {"deep": [6], "stump": [1], "bare": [0], "woods": [3, 0, 2] * 7}
+    for model_id, depths in shapes.items():
         model_type = "random_forest" if len(depths) > 1 else "decision_tree"
         model = {"model_id": model_id, "model_type": model_type, "task_type": "classification"}
         for number, depth in enumerate(depths):

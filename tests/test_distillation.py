@@ -37,7 +37,8 @@ def test_the_options_decide_the_target(spark, awkward_dir, settings, temperature
 def test_repairs_and_mismatches_are_reported(spark, tmp_path):
     logits = {0: [0.0, 1.0], 1: [None, 1.0], 2: [1.0], 9: [0.0, 1.0]}
     common = {"checkpoint_name": "only", "scored_at": at()}
-    add_file(tmp_path, "reviews", [{"review_id": i, "split": "train", "label": 1} for i in range(4)])
+    reviews = [{"review_id": i, "split": "train", "label": 1} for i in range(4)]
+    add_file(tmp_path, "reviews", reviews)
     rows = [{"review_id": i, "logits": values, **common} for i, values in logits.items()]
     folder = add_file(tmp_path, "teacher_logits", rows)
     assert list(by_id(distillation.distill_frame(spark, folder, folder)).sample_weight) == [1, 1]

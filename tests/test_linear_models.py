@@ -69,7 +69,8 @@ def test_with_all_rows_as_landmarks_the_features_reproduce_the_kernel(training,
     options = StudentOptions(kernel=name, n_landmarks=len(X))
     features = KernelFeatures.fit(training, Kernel.for_training(training, options), options)
     rows = sorted(features.transform(training).rows.collect(), key=lambda row: row.review_id)
-    mapped, centring = np.array([row.features.toArray() for row in rows]), np.eye(len(X)) - 1 / len(X)
+    mapped = np.array([row.features.toArray() for row in rows])
+    centring = np.eye(len(X)) - 1 / len(X)
     difference = centring @ (mapped @ mapped.T - GRAMS[name]) @ centring
     assert np.abs(difference).max() < 1e-4
 
@@ -89,7 +90,8 @@ def test_a_classifier_comes_close_to_the_exact_machine(fit, kernel):
 @pytest.mark.parametrize("kernel", ["linear", "rbf"])
 def test_a_regressor_comes_close_to_the_exact_machine(fit, kernel):
     found = fit("svm", "regression", kernel=kernel).predict(PROBLEM.rows)["raw_score"]
-    exact = brute_force.kernel_machine(GRAMS[kernel], TARGETS - 0.1, WEIGHTS, TARGETS + 0.1, WEIGHTS)
+    tube = (TARGETS - 0.1, WEIGHTS, TARGETS + 0.1, WEIGHTS)
+    exact = brute_force.kernel_machine(GRAMS[kernel], *tube)
     assert np.corrcoef(found, exact)[0, 1] > 0.99 and np.abs(found - exact).mean() < 0.02
 
 

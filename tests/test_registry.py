@@ -48,7 +48,7 @@ def live(spark, log):
     return entries.live_entries(entries.as_events(local_table(spark, log, SCHEMAS["registry_log"])))
 
 
-def test_a_log_applied_in_overlapping_portions_gives_the_same_registry(spark, awkward_dir, tmp_path):
+def test_a_log_in_overlapping_portions_gives_the_same_registry(spark, awkward_dir, tmp_path):
     log = awkward.tables()["registry_log"]
     for number, portion in enumerate([log[100:], log[:60], log[40:120]]):
         folder = add_file(tmp_path / f"portion-{number}", "registry_log", portion)
@@ -77,7 +77,8 @@ def test_merged_metrics_survive_repeats_of_the_merge_and_of_the_log(spark, tmp_p
     rows = [{"model_id": name, "measured": {"accuracy": 0.5, "macro_f1": 0.4}} for name in "az"]
     for _ in range(2):
         registry.apply(log)
-        registry.merge_metrics(local_table(spark, rows, "model_id string, measured map<string, double>"))
+        schema = "model_id string, measured map<string, double>"
+        registry.merge_metrics(local_table(spark, rows, schema))
     entry = registry.get("a")
     assert entry.metrics == {"accuracy": 0.5, "macro_f1": 0.4, "f1": 0.1}
     assert (entry.event_id, entry.n_registrations, entry.model_path) == (1, 1, "models/a")

@@ -49,7 +49,7 @@ def test_a_student_learns_and_scores_alike_once_reloaded(runs, job):
 
 def test_the_polynomial_and_sigmoid_kernels_learn(spark, small):
     scores = by_id(students.student_svm_other_kernels(spark, small), ["kernel", "review_id"])
-    for kernel, least in {"poly": 0.65, "sigmoid": 0.85}.items():
+    for kernel, least in {"poly": 0.8, "sigmoid": 0.85}.items():
         assert brute_force.auc(scores.label[kernel], scores.margin[kernel]) >= least
 
 

@@ -95,6 +95,55 @@ def test_a_supplied_teacher_scores_only_the_reviews_not_yet_stored(spark, tmp_pa
     assert list(found.logit_1) == [1.5, 1.0, 5.0] and list(found.teacher_class) == [0, 0, 1]
 
 
+def message(*fields):
+    """Protocol buffer bytes from pairs of a field number and a whole number, text or bytes."""
+
+    def varint(n):
+        return bytes([n]) if n < 128 else bytes([n % 128 + 128]) + varint(n // 128)
+
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(8 * number) + varint(value)
+        content = value.encode() if isinstance(value, str) else value
+        return varint(8 * number + 2) + varint(len(content)) + content
+
+    return b"".join(field(*pair) for pair in fields)
+
+
+def summing_onnx_model():
+    """A made-up model whose two logits are the sum of the piece ids and the sum of the mask."""
+
+    def node(operation, inputs, output, attribute):
+        return 1, message(*((1, x) for x in inputs), (2, output), (4, operation), (5, attribute))
+
+    def matrix(name):
+        shape = message((1, message((2, "rows"))), (1, message((2, f"{name}_width"))))
+        return message((1, name), (2, message((1, message((1, 7), (2, shape))))))
+
+    along_rows = message((1, "axes"), (8, 1), (20, 7))
+    graph = message(
+        node("ReduceSum", ["input_ids"], "first", along_rows),
+        node("ReduceSum", ["attention_mask"], "second", along_rows),
+        node("Concat", ["first", "second"], "logits", message((1, "axis"), (3, 1), (20, 2))),
+        (2, "sums"),
+        (11, matrix("input_ids")),
+        (11, matrix("attention_mask")),
+        (12, matrix("logits")),
+    )
+    return message((1, 7), (7, graph), (8, message((2, 11))))
+
+
+def test_an_exported_model_can_be_the_teacher(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    folder, path = with_pieces(tmp_path, [None, "a a"]), tmp_path / "model.onnx"
+    with pytest.raises(FileNotFoundError, match="no teacher"):
+        teacher_batch_score(spark, folder, teacher=str(path))
+    path.write_bytes(summing_onnx_model())
+    found = by_id(teacher_batch_score(spark, folder, teacher=str(path)))
+    assert list(found.logit_0) == list(by_id(encode_subwords(spark, folder)).input_ids.map(sum))
+    assert list(found.logit_1) == [2, 4]
+
+
 def test_scoring_without_a_teacher_fails(spark, awkward_dir):
     with pytest.raises(AnalysisException, match="word_pieces"):
         teacher_batch_score(spark, awkward_dir)

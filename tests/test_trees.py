@@ -108,7 +108,8 @@ def test_the_number_of_candidate_features(max_features, expected):
 
 @pytest.mark.parametrize("width", [1, 4, 9])
 def test_listing_and_testing_candidates_agree(width):
-    candidates, everything = Candidates(np.random.default_rng(0).permutation(9), width), np.arange(9)
+    everything = np.arange(9)
+    candidates = Candidates(np.random.default_rng(0).permutation(everything), width)
     for slot, listed in enumerate(candidates.of(everything)):
         assert list(np.flatnonzero(candidates.include(slot, everything))) == sorted(listed)
 
