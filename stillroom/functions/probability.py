@@ -39,7 +39,8 @@ def logit_margin(logits: str) -> str:
 
     For two classes this one number gives the class, and the probabilities at any temperature.
     """
-    first, second = repaired_logit(f"{logits}[0]"), repaired_logit(f"{logits}[1]")
+    first = repaired_logit(f"{logits}[0]")
+    second = repaired_logit(f"{logits}[1]")
     return f"CASE WHEN size({logits}) = 2 THEN {second} - {first} END"
 
 
@@ -92,7 +93,8 @@ def clipped_probability(score: str) -> str:
 
 def surprise(probability: str) -> str:
     """Minus the logarithm of a probability that is first kept away from 0 and 1."""
-    low, high = literal(PROBABILITY_FLOOR), literal(1 - PROBABILITY_FLOOR)
+    low = literal(PROBABILITY_FLOOR)
+    high = literal(1 - PROBABILITY_FLOOR)
     return f"(-ln(least(greatest({probability}, {low}), {high})))"
 
 

@@ -119,7 +119,8 @@ class SavedModels:
 
 
 def _by_model(rows: DataFrame) -> Iterator[tuple[str, pa.Table]]:
-    table, start = collect_bounded(rows, "model parameters").sort_by("model_id"), 0
+    table = collect_bounded(rows, "model parameters").sort_by("model_id")
+    start = 0
     for run in pc.value_counts(table["model_id"]).to_pylist():
         yield run["values"], table.slice(start, run["counts"])
         start += run["counts"]
@@ -147,7 +148,8 @@ class TextModel:
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Save as the new version under a path, with readable summaries. Returns its folder."""
-        student, feature_ids = self.student, self.vectorizer.vocabulary["feature_id"].to_numpy()
+        student = self.student
+        feature_ids = self.vectorizer.vocabulary["feature_id"].to_numpy()
         tables = student.tables(OWN_ID, feature_ids)
         if (importances := self.term_importances()) is not None:
             tables["term_importances"] = importances

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.models.base import TrainingSet
 from stillroom.models.catalog import TextModel, fit_student
@@ -12,6 +12,7 @@ from stillroom.operators.frame import Pairing, distillation_frame, pair_with_tea
 from stillroom.operators.vectorizer import Vectorizer
 from stillroom.options import Options
 from stillroom.sources.files import checkpointed
+from stillroom.sources.run_options import save_options
 
 
 @dataclass(frozen=True)
@@ -48,3 +49,9 @@ def distil(
     training = TrainingSet.of(frame, vectorizer.size)
     student = fit_student(training, options.student, options.distill.task)
     return Distilled(TextModel(vectorizer, student), frame, pairing)
+
+
+def save_run(spark: SparkSession, run_dir: str, model: TextModel, options: Options) -> None:
+    """Save a model with the options that made it, as the registry expects to find them."""
+    save_options(spark, run_dir, options)
+    model.save(spark, f"{run_dir}/student")

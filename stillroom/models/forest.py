@@ -102,7 +102,8 @@ class Forest:
         kept = (self.tree >= start) & (self.tree < stop)
         part = {name: values[kept] for name, values in self.arrays().items()}
         moved_to = np.append(np.cumsum(kept) - 1, -1)
-        part["left"], part["right"] = moved_to[part["left"]], moved_to[part["right"]]
+        part["left"] = moved_to[part["left"]]
+        part["right"] = moved_to[part["right"]]
         part["tree"] -= start
         return Forest(**part)
 
@@ -184,7 +185,8 @@ class Forest:
         lines = []
         for node, above, turns in self._walk():
             if above:
-                term, threshold = terms[self.feature[above[-1]]], self.threshold[above[-1]]
+                term = terms[self.feature[above[-1]]]
+                threshold = self.threshold[above[-1]]
                 test = f"{term} {'<=' if turns[-1] == 'L' else '> '} {threshold:.4f}"
                 lines.append(f"{'|   ' * (len(above) - 1)}|--- {test}")
             if self.is_leaf[node]:
@@ -213,7 +215,8 @@ class TreeStudent(Student):
                 "leaf_id": self.forest.node_id[leaf],
                 "path_length": self.forest.depth[leaf] + 1,
             }
-        total, votes = np.zeros(rows.n_rows), np.zeros(rows.n_rows, np.int32)
+        total = np.zeros(rows.n_rows)
+        votes = np.zeros(rows.n_rows, np.int32)
         for group in self._groups:
             for shares in group.value[group.leaves(rows)]:
                 total += shares
@@ -221,7 +224,8 @@ class TreeStudent(Student):
         return {**verdict(total / self.forest.n_trees), "votes_1": votes}
 
     def tables(self, model_id: str, feature_ids: np.ndarray) -> dict[str, pa.Table]:
-        forest, n_nodes = self.forest, len(self.forest.tree)
+        forest = self.forest
+        n_nodes = len(self.forest.tree)
         nodes = {
             "node_id": forest.node_id,
             "model_id": pa.repeat(model_id, n_nodes),
@@ -250,7 +254,8 @@ class TreeStudent(Student):
 
     def importances(self, n_features: int) -> np.ndarray:
         """Each feature's share of the impurity that a tree removes, averaged over the trees."""
-        forest, splits = self.forest, np.flatnonzero(~self.forest.is_leaf)
+        forest = self.forest
+        splits = np.flatnonzero(~self.forest.is_leaf)
         mass = forest.weight * forest.impurity
         gain = mass[splits] - mass[forest.left[splits]] - mass[forest.right[splits]]
         splits, gain = splits[gain > 0], gain[gain > 0]

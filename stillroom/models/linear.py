@@ -61,7 +61,8 @@ class LinearStudent(Student):
     @classmethod
     def from_weights(cls, weights: pa.Table, positions: np.ndarray, size: int) -> LinearStudent:
         """Build from one model's ``saved_weights`` and each row's position in the vectors."""
-        coef, is_term = weights["coef"].to_numpy(), positions >= 0
+        coef = weights["coef"].to_numpy()
+        is_term = positions >= 0
         intercept = coef[weights["feature_id"].is_null().to_numpy()].sum()
         task = weights["task_type"][0].as_py()
         return cls(task, sum_by(positions[is_term], coef[is_term], size), float(intercept))
@@ -148,7 +149,8 @@ def classifier_rows(training: TrainingSet, l2_strength: float) -> DataFrame:
     """``features``, ``label`` and ``weight`` for a Spark ML classifier with this penalty."""
     everywhere = array_to_vector(F.expr(f"array_repeat({_ENORMOUS}D, {training.n_features})"))
     vector = training.rows.sparkSession.range(0, 1, 1, 1).select(everywhere.alias("features"))
-    rows, likelier = soft_label_rows(training.rows), float(training.mean_target > 0.5)
+    rows = soft_label_rows(training.rows)
+    likelier = float(training.mean_target > 0.5)
     return _in_large_tasks(_with_spread(rows, vector, l2_strength / _CURVATURE, likelier), training)
 
 

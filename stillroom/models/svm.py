@@ -122,7 +122,8 @@ def _fit_curve(training: TrainingSet, student: SvmStudent) -> tuple[float, float
         .toArrow()
     )
     margin, weight, positive = (bins[name].to_numpy() for name in ("margin", "weight", "positive"))
-    inputs, curve = np.array([margin, np.ones(len(margin))]), np.zeros(2)
+    inputs = np.array([margin, np.ones(len(margin))])
+    curve = np.zeros(2)
     # A light penalty keeps the curve finite when the margins separate the classes.
     ridge = 0.01
     for _ in range(50):
@@ -140,7 +141,8 @@ def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStu
     if kernel.name == "linear":
         student = SvmStudent(task, *fit_linear(training, options))
     else:
-        features, n_terms = KernelFeatures.fit(training, kernel, options), training.n_features
+        features = KernelFeatures.fit(training, kernel, options)
+        n_terms = training.n_features
         coef, intercept = fit_linear(features.transform(training), options)
         student = SvmStudent(
             task=task,

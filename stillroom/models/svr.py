@@ -33,7 +33,8 @@ def _tube_loss(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size + 2)
         for batch in batches:
-            rows, weight = SparseRows.of(batch["features"]), batch["sample_weight"].to_numpy()
+            rows = SparseRows.of(batch["features"])
+            weight = batch["sample_weight"].to_numpy()
             error = rows.dot(coef) + intercept - batch["target"].to_numpy()
             excess = np.maximum(np.abs(error) - max(epsilon - CORNER_WIDTH / 2, 0), 0)
             steepness = np.minimum(excess / CORNER_WIDTH, 1)
@@ -73,7 +74,9 @@ def _minimize(objective: Objective, point: np.ndarray, max_iter: int) -> np.ndar
             break
         history.append((step, new_gradient - gradient))
         is_settled = -(gradient @ step) <= TOLERANCE * new_value
-        point, value, gradient = point + step, new_value, new_gradient
+        point = point + step
+        value = new_value
+        gradient = new_gradient
         if is_settled:
             break
     return point
@@ -95,7 +98,9 @@ def fit_tube(training: TrainingSet, options: StudentOptions) -> tuple[np.ndarray
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         coef, intercept = model_at(point)
         sums = options.c * _tube_loss(training, coef, intercept, options.epsilon)
-        by_coef, by_intercept, loss = sums[:-2], sums[-2], sums[-1]
+        by_coef = sums[:-2]
+        by_intercept = sums[-2]
+        loss = sums[-1]
         gradient = np.append(coef + by_coef - by_intercept * means, by_intercept)
         return coef @ coef / 2 + loss, scale * gradient
 

@@ -134,11 +134,11 @@ class Progress:
             return False
         return len(self.epochs) >= min(options.max_epochs, self.best_epoch + 1 + options.patience)
 
-    def scalar_log(self) -> pa.Table:
+    def scalar_log(self, run_id: int) -> pa.Table:
         """The figures in the layout of the ``scalar_logs`` table."""
         points = [
             {
-                "run_id": 0,
+                "run_id": run_id,
                 "tag": tag,
                 "epoch_no": np.int32(number),
                 "step_no": number,
@@ -186,7 +186,6 @@ def _save_epoch(
         weights = pa.table({"position": used, "weight": teacher.weights[used].astype(np.float32)})
         files.write_small_table(spark, table_path(checkpoint, "weights"), weights)
         files.write_json(spark, f"{checkpoint}/epochs.json", progress.epochs)
-        files.write_small_table(spark, table_path(folder, "scalar_logs"), progress.scalar_log())
     return progress
 
 
@@ -204,7 +203,8 @@ class _SparseAdamW:
     def __init__(self, weights: np.ndarray, options: TeacherOptions) -> None:
         self.weights = weights.copy()
         self._options = options
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._mean = np.zeros_like(weights)
+        self._square = np.zeros_like(weights)
         self._n_steps = 0
 
     def step(self, rows: SparseRows, labels: np.ndarray, rate: float) -> None:
@@ -236,7 +236,8 @@ def _train_epoch(
     rows_per_shard = n_rows / _n_shards(n_rows)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimizer, n_seen = _SparseAdamW(weights, options), 0
+        optimizer = _SparseAdamW(weights, options)
+        n_seen = 0
         shuffler = np.random.default_rng([options.seed, epoch])
         for batch in batches:
             batch = batch.take(shuffler.permutation(batch.num_rows))
@@ -257,7 +258,7 @@ def _train_epoch(
 
 
 def train_teacher(
-    start: Teacher, reviews: DataFrame, folder: str, options: TeacherOptions
+    start: Teacher, reviews: DataFrame, folder: str, options: TeacherOptions, run_id: int
 ) -> Progress:
     """Train on the distinct reviews of fold 'fit' until those of fold 'val' stop improving.
 
@@ -270,7 +271,8 @@ def train_teacher(
     if progress.epochs:
         teacher = load_teacher(spark, folder, len(progress.epochs) - 1)
     else:
-        teacher, settings = start, {"kind": type(start.encoder).__name__, **vars(start.encoder)}
+        teacher = start
+        settings = {"kind": type(start.encoder).__name__, **vars(start.encoder)}
         files.write_json(spark, f"{folder}/encoder.json", settings)
     n_rows = reviews.where("fold = 'fit'").count()
     if not n_rows:
@@ -283,10 +285,13 @@ def train_teacher(
     while not progress.is_finished(options):
         epoch = len(progress.epochs)
         weights = _train_epoch(shards, n_rows, teacher.weights, epoch, options)
-        teacher, figures = replace(teacher, weights=weights), {}
+        teacher = replace(teacher, weights=weights)
+        figures = {}
         for fold in loss_and_accuracy(teacher.margins(encoded), ["fold"]).collect():
             name = "train" if fold.fold == "fit" else fold.fold
             figures |= {f"{name}/loss": fold.log_loss, f"{name}/acc": fold.accuracy}
         log.info("epoch %d: %s", epoch, figures)
         progress = _save_epoch(spark, folder, teacher, progress, figures)
+        scalars = progress.scalar_log(run_id)
+        files.write_small_table(spark, table_path(folder, "scalar_logs"), scalars)
     return progress

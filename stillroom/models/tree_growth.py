@@ -31,6 +31,7 @@ from stillroom.models.tree_histograms import (
 )
 from stillroom.operators.ordering import summed
 from stillroom.options import StudentOptions
+from stillroom.sources.tables import MAX_MODEL_ROWS
 
 # Impurity of a node whose share of class 1 is {0}. A fall in Gini impurity is exactly twice the
 # fall in squared error, so Gini serves regression trees as well.
@@ -181,6 +182,8 @@ def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> l
         is_open &= (forest.n_samples >= plan["min_split"]) & (forest.impurity > 1e-12)
         if not is_open.any():
             break
+        if len(forest.tree) + 2 * is_open.sum() > MAX_MODEL_ROWS:
+            raise ValueError(f"the trees would exceed {MAX_MODEL_ROWS:,} nodes; set lower limits")
         candidates = Candidates(np.random.default_rng([seed, depth]).permutation(n_features), width)
         first_slot = (path_hash % np.uint64(n_features)).astype(np.int64)
         frontiers = [
@@ -189,7 +192,8 @@ def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> l
             if is_open[ids := part.node_id].any()
         ]
         splits = _best_splits(histogram_cells(rows, frontiers), criterion)
-        forest, parents = _with_splits(forest, splits, criterion), path_hash[splits["node"]]
+        forest = _with_splits(forest, splits, criterion)
+        parents = path_hash[splits["node"]]
         path_hash = np.concatenate([path_hash, scrambled(parents), scrambled(~parents)])
 
     ends = np.cumsum([n_trees(options) for options in students])

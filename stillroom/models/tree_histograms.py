@@ -115,7 +115,8 @@ class _Histogram:
 
     def __init__(self, frontier: Frontier) -> None:
         self.frontier = frontier
-        self.keys, self.sums = np.zeros(0, np.int64), np.zeros((3, 0))
+        self.keys = np.zeros(0, np.int64)
+        self.sums = np.zeros((3, 0))
         self._shape = len(frontier.is_open), len(frontier.candidates.feature_at), len(THRESHOLDS)
 
     def add(self, batch: pa.RecordBatch, rows: SparseRows, bins: np.ndarray) -> None:
@@ -142,7 +143,8 @@ class _Histogram:
             "node_share": forest.value[node],
             "min_leaf": self.frontier.plans["min_leaf"][forest.tree[node]],
         }
-        self.keys, self.sums = np.zeros(0, np.int64), np.zeros((3, 0))
+        self.keys = np.zeros(0, np.int64)
+        self.sums = np.zeros((3, 0))
         return pa.record_batch(cells)
 
 

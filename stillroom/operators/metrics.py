@@ -187,7 +187,8 @@ def histogram(values: DataFrame, keys: Sequence[str], value: str, n_bins: int) -
             f"collect_list(struct({value} AS value, count)) AS counts",
         )
     )
-    start, width = "if(low = high, low - 0.5D, low)", "greatest(high - low, 1)"
+    start = "if(low = high, low - 0.5D, low)"
+    width = "greatest(high - low, 1)"
     bin_of = f"""if(low = high, {n_bins // 2},
         least({n_bins - 1}, {n_bins}L * (c.value - low) DIV {width}))"""
     return summary.selectExpr("*", f"explode(sequence(0, {n_bins - 1})) AS bin_no").selectExpr(

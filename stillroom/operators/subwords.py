@@ -139,7 +139,8 @@ def encode(documents: DataFrame, vocabulary: WordPieces, options: EncodingOption
     if options.padding == "longest":
         encoded = checkpointed(encoded)
         length = encoded.agg(*exprs("max(size(piece_ids))")).first()[0] or 0
-    pad, n_padding = literal(vocabulary.ids["[PAD]"]), f"{length} - size(piece_ids)"
+    pad = literal(vocabulary.ids["[PAD]"])
+    n_padding = f"{length} - size(piece_ids)"
     return encoded.selectExpr(
         "* EXCEPT (piece_ids)",
         f"concat(piece_ids, array_repeat({pad}, {n_padding})) AS input_ids",
@@ -159,7 +160,8 @@ def score_batches(
     least_width = options.max_length if options.padding == "max_length" else 0
 
     def logits(texts: list[list[int]]) -> list[pa.Array]:
-        sequences, outputs = [vocabulary.framed(text, options) for text in texts], []
+        sequences = [vocabulary.framed(text, options) for text in texts]
+        outputs = []
         for start in range(0, len(texts), batch_size):
             framed = sequences[start : start + batch_size]
             lengths = np.array([len(sequence) for sequence in framed])

@@ -31,7 +31,8 @@ def new_pair_sums(outputs: DataFrame, reach: int, has_busy_review: bool) -> Data
     ).selectExpr("*", f"edge - pmod(edge, {2 * reach}L) AS block", "direction * edge AS turn")
 
     # Nulls sort first, so a teacher output at the very limit of the reach still counts.
-    keys, order = ["review_id", "direction", "block"], ["turn", "model_id"]
+    keys = ["review_id", "direction", "block"]
+    order = ["turn", "model_id"]
     sums = {
         f"{which}_{name}": ("sum", f"if({condition}, {moment}, 0)")
         for which, condition in _TEACHER_OUTPUTS.items()

@@ -167,7 +167,7 @@ class StudentOptions:
         _one_of(self, "criterion", "gini", "entropy")
         _one_of(self, "penalty", "l2", "l1", "elasticnet", "none")
         _one_of(self, "kernel", "linear", "rbf", "poly", "sigmoid")
-        _between(self, "max_depth", 0, 62)
+        _between(self, "max_depth", 0, 1000)
         _between(self, "l1_ratio", 0, 1)
         _between(self, "epsilon", 0, 1)
         _between(self, "ridge_alpha", 0, float("inf"))
@@ -182,10 +182,11 @@ class StudentOptions:
 
 @dataclass(frozen=True)
 class ExecutionOptions:
-    """How work is portioned. These settings never change a result."""
+    """How work is portioned, and the id under which it is logged. No model depends on these."""
 
     files_per_batch: int = 1000
     concurrent_fits: int = 6
+    run_id: int = 0
 
     def __post_init__(self) -> None:
         _positive(self, "files_per_batch", "concurrent_fits")

@@ -53,7 +53,8 @@ def _caught_up(spark: SparkSession, data_dir: str, out_dir: str) -> Registry:
 
 
 def _write_report(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    spark, rows = rows.sparkSession, files.checkpointed(rows)
+    spark = rows.sparkSession
+    rows = files.checkpointed(rows)
     with new_version(spark, f"{files.output_dir(spark, out_dir)}/report") as folder:
         write_records(in_listed_order(rows), f"{folder}/{name}")
     return rows
@@ -236,8 +237,11 @@ def distill_register_export(
 
     The student is saved in ``<out_dir>/run`` first, and stays there if its registration fails.
     """
-    inputs, out_dir = Inputs(spark, data_dir, options), files.output_dir(spark, out_dir)
-    run_dir, task, model_type = f"{out_dir}/run", options.distill.task, options.student.model_type
+    inputs = Inputs(spark, data_dir, options)
+    out_dir = files.output_dir(spark, out_dir)
+    run_dir = f"{out_dir}/run"
+    task = options.distill.task
+    model_type = options.student.model_type
     if task != "classification":
         raise ValueError("this job evaluates and registers classifiers")
     scored = fit_and_save(inputs, run_dir).model.score(inputs.labelled("test"))

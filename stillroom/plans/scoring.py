@@ -30,7 +30,8 @@ def tree_score(
 ) -> DataFrame:
     """Store every saved tree's verdict on every review, with the terms tested on the way."""
     saved = SavedModels.open(spark, model_dir or data_dir)
-    trees, terms = saved.trees("decision_tree"), saved.vectorizer.terms
+    trees = saved.trees("decision_tree")
+    terms = saved.vectorizer.terms
     rules = [rule for tree in trees.values() for rule in tree.forest.rules(terms).to_pylist()]
     reviews = saved.vectorizer.transform(Inputs(spark, data_dir).reviews("text"))
     predictions = (
@@ -139,7 +140,8 @@ def leaf_fidelity(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Show for every leaf of the saved trees how well it follows the teacher on today's corpus."""
-    inputs, saved = Inputs(spark, data_dir), SavedModels.open(spark, model_dir or data_dir)
+    inputs = Inputs(spark, data_dir)
+    saved = SavedModels.open(spark, model_dir or data_dir)
     reviews = inputs.reviews("text").join(inputs.margins(), "review_id").select("text", "margin")
     trees = saved.trees("decision_tree")
     routed = score_each(saved.vectorizer.transform(reviews), trees, "leaf_id")
@@ -169,7 +171,8 @@ def saved_model_leaderboard(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Rank all saved students on one test set, with the accuracy each gives up to the teacher."""
-    inputs, saved = Inputs(spark, data_dir), SavedModels.open(spark, model_dir or data_dir)
+    inputs = Inputs(spark, data_dir)
+    saved = SavedModels.open(spark, model_dir or data_dir)
     students = saved.all_students()
     scored = with_teacher(score_each(_test_set(inputs, saved), students), 1)
     figures = scored.groupBy("model_id").agg(
@@ -209,7 +212,8 @@ def evaluation_report(
     inputs = Inputs(spark, data_dir, options).taught_by(teacher_dir)
     scored = score_each(_test_set(inputs, saved), students)
     metrics = files.checkpointed(side_by_side(scored, ["model_id"]))
-    sides, out_dir = defaultdict(list), files.output_dir(spark, out_dir)
+    sides = defaultdict(list)
+    out_dir = files.output_dir(spark, out_dir)
     for row in metrics.collect():
         sides[row.model_id].append(row)
     for model_id, rows in sides.items():

@@ -5,17 +5,15 @@ The jobs differ in their preset options and in what they return; any option can
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import margin_loss
 from stillroom.functions.sql import literal
-from stillroom.models.base import TrainingSet, score_each
+from stillroom.models.base import Student, TrainingSet, score_each
 from stillroom.models.catalog import TextModel, fit_student
-from stillroom.models.distillation import Distilled, distil, featured_pairs
+from stillroom.models.distillation import Distilled, distil, featured_pairs, save_run
 from stillroom.models.linear import penalty
 from stillroom.operators.fidelity import REGRESSION_FIGURES, with_teacher
 from stillroom.operators.frame import Pairing, distillation_frame
@@ -24,7 +22,6 @@ from stillroom.options import DEFAULTS, Options
 from stillroom.plans.inputs import Inputs
 from stillroom.session import concurrently
 from stillroom.sources import files
-from stillroom.sources.run_options import save_options
 
 _REGRESSION = DEFAULTS.override(distill={"task": "regression"})
 
@@ -46,17 +43,18 @@ BAYES = DEFAULTS.override(student={"model_type": "naive_bayes"})
 
 def fit_and_save(inputs: Inputs, out_dir: str | None) -> Distilled:
     """Distil on the training split, and save the student and the options in a run folder."""
-    out_dir, options = files.output_dir(inputs.spark, out_dir), inputs.with_stop_words()
+    out_dir = files.output_dir(inputs.spark, out_dir)
+    options = inputs.with_stop_words()
     distilled = distil(inputs.labelled("train"), inputs.margins(), options)
-    save_options(inputs.spark, out_dir, options)
-    distilled.model.save(inputs.spark, f"{out_dir}/student")
+    save_run(inputs.spark, out_dir, distilled.model, options)
     return distilled
 
 
 def _test_scores(inputs: Inputs, out_dir: str | None, raw_name: str | None = None) -> DataFrame:
     """Fit and score the test split. A regressor also gets its r2 and rmse written."""
     out_dir = files.output_dir(inputs.spark, out_dir)
-    model, test = fit_and_save(inputs, out_dir).model, inputs.labelled("test").drop("split")
+    model = fit_and_save(inputs, out_dir).model
+    test = inputs.labelled("test").drop("split")
     if raw_name is None:
         scored = model.score(test)
     else:
@@ -95,7 +93,8 @@ def student_tree_entropy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = ENTROPY_TREE
 ) -> DataFrame:
     """Distil a tree by information gain over all features; route the fitted and test reviews."""
-    inputs, extras = Inputs(spark, data_dir, options), ("leaf_id", "path_length")
+    inputs = Inputs(spark, data_dir, options)
+    extras = ("leaf_id", "path_length")
     distilled = fit_and_save(inputs, out_dir)
     tested = distilled.model.score(inputs.labelled("test"), *extras)
     fitted = distilled.scored_frame(*extras)
@@ -132,7 +131,8 @@ def student_logistic_sparse(
     The intercept is listed as the empty term.
     """
     distilled = fit_and_save(Inputs(spark, data_dir, options), out_dir)
-    student, terms = distilled.model.student, distilled.model.vectorizer.terms
+    student = distilled.model.student
+    terms = distilled.model.vectorizer.terms
     losses = f"target * {margin_loss('raw_score')} + (1D - target) * {margin_loss('-raw_score')}"
     fitted = distilled.scored_frame("raw_score")
     [loss] = fitted.selectExpr(f"sum(sample_weight * ({losses}))").first()
@@ -179,22 +179,23 @@ def student_svm_other_kernels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = RBF_SVM
 ) -> DataFrame:
     """Distil support vector students with polynomial and sigmoid kernels; score the test set."""
-    inputs, out_dir = Inputs(spark, data_dir, options), files.output_dir(spark, out_dir)
-    train, kernels = inputs.labelled("train"), ("poly", "sigmoid")
+    inputs = Inputs(spark, data_dir, options)
+    out_dir = files.output_dir(spark, out_dir)
+    train = inputs.labelled("train")
+    kernels = ("poly", "sigmoid")
     vectorizer = Vectorizer.fit(train, inputs.with_stop_words().vectorizer)
     pairs = featured_pairs(train, inputs.margins(), vectorizer)
     frame = distillation_frame(pairs, Pairing.of(pairs), options.distill)
     training = TrainingSet.of(frame, vectorizer.size)
 
-    def fit(kernel: str) -> TextModel:
-        settings = replace(options.student, kernel=kernel)
-        student = fit_student(training, settings, options.distill.task)
-        model = TextModel(vectorizer, student)
-        model.save(spark, f"{out_dir}/{kernel}/student")
-        return model
+    def fit(kernel: str) -> Student:
+        settings = options.override(student={"kernel": kernel})
+        student = fit_student(training, settings.student, settings.distill.task)
+        save_run(spark, f"{out_dir}/{kernel}", TextModel(vectorizer, student), settings)
+        return student
 
-    models = concurrently(spark, fit, kernels, options.execution.concurrent_fits)
-    students = {kernel: model.student for kernel, model in zip(kernels, models)}
+    fitted = concurrently(spark, fit, kernels, options.execution.concurrent_fits)
+    students = dict(zip(kernels, fitted))
     scored = score_each(vectorizer.transform(inputs.labelled("test")), students, "raw_score")
     return scored.selectExpr(
         "model_id AS kernel", "review_id", "label", "raw_score AS margin", "prob_1", "student_class"

@@ -36,7 +36,8 @@ def train_and_test(start: Teacher, folded: DataFrame, folder: str, options: Opti
     """Train into a folder, store the best checkpoint's logits there and report on the test fold."""
     spark = folded.sparkSession
     pin_options(spark, folder, options)
-    train_teacher(start, fold_reviews(folded, "fit", "val"), folder, options.teacher)
+    reviews = fold_reviews(folded, "fit", "val")
+    train_teacher(start, reviews, folder, options.teacher, options.execution.run_id)
     scored = load_teacher(spark, folder).score(fold_reviews(folded, "fit", "val", "test"))
     halves = scored.selectExpr("*", "0D - margin / 2 AS logit_0", "margin / 2 AS logit_1")
     logits = store(halves, f"{folder}/logits")

@@ -50,7 +50,8 @@ def _best(registry: Registry, args: Namespace) -> dict:
 
 
 def _export(registry: Registry, args: Namespace) -> DataFrame | dict:
-    entries, copy_files = registry.entries(), not args.paths_only
+    entries = registry.entries()
+    copy_files = not args.paths_only
     if args.model_id:
         with_metrics = not args.no_metrics
         return {"path": export_model(entries, args.model_id, args.to, with_metrics, copy_files)}

@@ -87,18 +87,22 @@ def export_best(
         if wanted:
             winners = winners.where(f"{column} IN ({literals(wanted)})")
 
-    outcomes, summary = [], {"exported": {}, "failed": {}}
+    outcomes = []
+    summary = {"exported": {}, "failed": {}}
     with new_version(spark, path) as folder:
         for entry in _load(winners):
-            task, model_type = entry["task_type"], entry["model_type"]
-            key, target = f"{task}_{model_type}", f"{task}/{files.safe_name(model_type)}"
+            task = entry["task_type"]
+            model_type = entry["model_type"]
+            key = f"{task}_{model_type}"
+            target = f"{task}/{files.safe_name(model_type)}"
             described = {name: entry[name] for name in IDENTITY}
             try:
                 _export(spark, entry, f"{folder}/{target}", copy_files)
                 summary["exported"][key] = {**described, "path": f"{folder}/{target}"}
             except FileNotFoundError as error:
                 log.warning("%s was not exported: %s", key, error)
-                summary["failed"][key], target = {**described, "reason": str(error)}, None
+                summary["failed"][key] = {**described, "reason": str(error)}
+                target = None
             outcomes.append(
                 {**entry, "exported": bool(target), "export_key": key, "export_path": target}
             )

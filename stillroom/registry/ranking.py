@@ -63,7 +63,8 @@ def write_index(entries: DataFrame, path: str) -> DataFrame:
 
 def record_history(events: DataFrame) -> DataFrame:
     """Per task and model type, the registrations that outranked all earlier ones."""
-    keys, order = ["task_type", "model_type"], ["created_at", "event_id"]
+    keys = ["task_type", "model_type"]
+    order = ["created_at", "event_id"]
     registered = _candidates(events.where("event_kind = 'register'")).selectExpr(
         *keys, *order, "model_id", "primary_value", f"struct({', '.join(_MERIT)}) AS merit"
     )

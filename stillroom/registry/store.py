@@ -99,7 +99,8 @@ class Registry:
 
     def delete(self, model_ids: Sequence[str] | DataFrame) -> DataFrame:
         """Withdraw models, leaving their files. Returns the ids that were not live."""
-        ids, live = id_table(self.spark, model_ids), self.entries()
+        ids = id_table(self.spark, model_ids)
+        live = self.entries()
         tombstones = live.join(ids, "model_id", "left_semi").selectExpr(
             "model_id",
             "'delete' AS event_kind",
@@ -128,7 +129,8 @@ class Registry:
             metrics |= _metrics_in(files.read_json(self.spark, own_path))
         if metrics_path is not None:
             metrics |= _metrics_in(files.read_json(self.spark, metrics_path))
-        model_type, task = manifest["model_type"], manifest["task"]
+        model_type = manifest["model_type"]
+        task = manifest["task"]
         model_id = model_id or f"{model_type}_{datetime.now(UTC):%Y%m%d_%H%M%S}"
         with new_version(self.spark, f"{self.path}/models/{files.safe_name(model_id)}") as folder:
             files.copy(self.spark, saved, f"{folder}/student")

@@ -28,12 +28,14 @@ def stream_score_reviews(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score arriving reviews with the saved decision trees, exactly once each."""
-    out_dir, saved = output_dir(spark, out_dir), SavedModels.open(spark, model_dir or data_dir)
+    out_dir = output_dir(spark, out_dir)
+    saved = SavedModels.open(spark, model_dir or data_dir)
     arriving = read_stream(spark, data_dir, "reviews", options.execution.files_per_batch)
     reviews = first_arrivals(arriving.selectExpr("review_id", "posted_at", "text"))
     trees = saved.trees("decision_tree")
     scored = score_each(saved.vectorizer.transform(reviews), trees, "leaf_id")
-    predictions, target = scored.selectExpr("model_id", "* EXCEPT (model_id)"), f"{out_dir}/scores"
+    predictions = scored.selectExpr("model_id", "* EXCEPT (model_id)")
+    target = f"{out_dir}/scores"
     run_available(predictions.writeStream.format("parquet").option("path", target), out_dir)
     return spark.read.schema(predictions.schema).parquet(target)
 
@@ -46,8 +48,10 @@ def stream_idf_refresh(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Keep the saved terms' document frequencies current, to see when the vectorizer is stale."""
-    out_dir, vectorizer = output_dir(spark, out_dir), Vectorizer.load(spark, model_dir or data_dir)
-    schema, merge = "position int, doc_count bigint", partial(summed, keys=["position"])
+    out_dir = output_dir(spark, out_dir)
+    vectorizer = Vectorizer.load(spark, model_dir or data_dir)
+    schema = "position int, doc_count bigint"
+    merge = partial(summed, keys=["position"])
     counts = StoredTable(spark, f"{out_dir}/doc_counts", schema, merge)
     arriving = read_stream(spark, data_dir, "reviews", options.execution.files_per_batch)
 

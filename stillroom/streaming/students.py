@@ -39,8 +39,10 @@ def stream_running_accuracy(
 ) -> DataFrame:
     """Keep each student's accuracy and loss per split, taking back scores that are superseded."""
     out_dir = output_dir(spark, out_dir)
-    pair, group = ["model_id", "review_id"], ["model_id", "split"]
-    newest, added_up = partial(latest, keys=pair, order="scored_at"), partial(summed, keys=group)
+    pair = ["model_id", "review_id"]
+    group = ["model_id", "split"]
+    newest = partial(latest, keys=pair, order="scored_at")
+    added_up = partial(summed, keys=group)
     scores = StoredTable(spark, f"{out_dir}/scores", _SCORES_SCHEMA, newest)
     sums = StoredTable(spark, f"{out_dir}/sums", _ACCURACY_SCHEMA, added_up)
     reviews = labelled(read_table(spark, data_dir, "reviews"), "train", "test")
@@ -97,7 +99,8 @@ def stream_fidelity_daily(
     max_gap_hours: int = 72,
 ) -> DataFrame:
     """Track per day how students agree with the teacher outputs made around the same time."""
-    out_dir, reach = output_dir(spark, out_dir), max_gap_hours * 3_600_000_000
+    out_dir = output_dir(spark, out_dir)
+    reach = max_gap_hours * 3_600_000_000
     added_up = partial(summed, keys=["model_id", "score_day"])
     seen = StoredTable(spark, f"{out_dir}/outputs", _OUTPUTS_SCHEMA, DataFrame.distinct)
     daily = StoredTable(spark, f"{out_dir}/daily", _DAILY_SCHEMA, added_up)
