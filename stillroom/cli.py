@@ -133,8 +133,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Carry out one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+        sys.stdout.write("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stillroom").setLevel(logging.INFO)
