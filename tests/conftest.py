@@ -13,7 +13,7 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone far from UTC, which keeps small shuffles in several partitions."""
+    """A session far from UTC that keeps small shuffles in several partitions and retries tasks."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -24,7 +24,7 @@ def spark():
         "spark.sql.execution.arrow.maxRecordsPerBatch": "150",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

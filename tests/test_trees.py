@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from stillroom.models import tree_histograms
 from stillroom.models.forest import TreeStudent
@@ -84,6 +85,22 @@ def test_partitioning_and_early_flushes_do_not_change_a_forest(spark, forest, mo
         np.testing.assert_allclose(getattr(again, name), values, atol=1e-9, err_msg=name)
 
 
+def test_tasks_that_fail_halfway_do_not_change_a_forest(training, forest, tmp_path, monkeypatch):
+    add = tree_histograms._Histogram.add
+
+    def fail_on_first_attempt(histogram, *arguments):
+        if len(histogram.keys) and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise InterruptedError
+        add(histogram, *arguments)
+
+    monkeypatch.setattr(tree_histograms._Histogram, "add", fail_on_first_attempt)
+    [stumps] = grow_forests(training, [replace(FOREST, max_depth=1)])
+    assert (tmp_path / "failed").exists()
+    np.testing.assert_array_equal(stumps.n_samples, forest.n_samples[forest.depth <= 1])
+    np.testing.assert_allclose(stumps.value, forest.value[forest.depth <= 1])
+
+
 def test_a_stricter_smaller_forest_is_contained_in_a_looser_one(training, forest):
     strict = replace(FOREST, n_estimators=5, max_depth=3, min_samples_split=120)
     _, alone = grow_forests(training, [replace(strict, min_samples_leaf=30), strict])
