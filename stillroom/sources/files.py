@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, the last by name first."""
     file_system, location = _locate(spark, pattern)
@@ -55,13 +61,18 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, f"{text}\n".encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read one JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     with closing(file_system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one JSON document."""
+    return json.loads(read_bytes(spark, path))
 
 
 def write_small_table(spark: SparkSession, path: str, table: pa.Table) -> None:
