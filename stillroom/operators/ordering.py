@@ -55,7 +55,7 @@ def range_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice_no")
 
 
-def running_within(
+def _running_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], aggregates: Aggregates
 ) -> DataFrame:
     """Add running aggregates per key with a plain window, for keys known to be of modest size."""
@@ -86,10 +86,28 @@ def running(
         joined += [f"{_CARRY[function].format(f'{name}_before', name)} AS {name}", f"{name}_total"]
 
     carried = sliced.groupBy(*slice_keys).agg(*exprs(*per_slice)).selectExpr(*slice_keys, *across)
-    within = running_within(sliced, slice_keys, order, aggregates)
+    within = _running_within(sliced, slice_keys, order, aggregates)
     return within.join(carried, slice_keys).selectExpr(*sliced.columns, *joined)
 
 
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str
+) -> DataFrame:
+    """Add ``next``, the ``value`` of the following row with the same keys; null after the last.
+
+    Neither keys nor value may be null. A slice's last row takes it from a table of each slice's
+    first.
+    """
+    sliced = checkpointed(range_slices(rows.selectExpr("*", f"{value} AS own"), [*keys, *order]))
+    slice_keys = [*keys, "slice_no"]
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    firsts = sliced.withColumn("place", F.row_number().over(in_slice)).where("place = 1")
+    across = F.lead("own").over(Window.partitionBy(*keys).orderBy("slice_no"))
+    within = sliced.withColumn("next", F.lead("own").over(in_slice))
+    joined = within.join(firsts.select(*slice_keys, across.alias("carried")), slice_keys)
+    return joined.selectExpr(*rows.columns, "coalesce(next, carried) AS next")
+
+
 def numbered(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``place``, each row's position from 1 in an order without ties."""
     sliced = checkpointed(range_slices(rows, order))

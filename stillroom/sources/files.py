@@ -109,6 +109,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but compressed and readable by column, for wide or bulky rows."""
+    spark = rows.sparkSession
+    path = f"{output_dir(spark, None)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     """The caller's folder, or a new scratch folder that goes away when the application ends."""
     if out_dir is not None:

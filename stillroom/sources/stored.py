@@ -1,27 +1,34 @@
 """Outputs that can be written again, or resumed, without a reader ever seeing half of a write.
 
-Every write goes to a new numbered subfolder and counts once that holds ``_SUCCESS``. A ``whole``
-version supersedes all earlier ones; a ``part`` adds to them. Nothing is overwritten or removed,
-so an interrupted job leaves the last good state readable. One writer at a time per output.
+Every write goes to a new numbered subfolder and counts once that holds ``_SUCCESS``. A ``part``
+adds to the versions before it, a ``since<n>`` version supersedes those from number n on, and a
+``whole`` version supersedes them all. Nothing is overwritten or removed, so an interrupted job
+leaves the last good state readable. One writer at a time per output.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stillroom.functions.sql import literal
 from stillroom.sources import files
 from stillroom.sources.records import READ_OPTIONS, WRITE_OPTIONS
 from stillroom.sources.tables import empty_table
 
+# Up to this many keys are looked up one by one; more are looked up as the range that they span.
+MAX_SINGLE_KEYS = 500
+
 _MARKER = "_SUCCESS"
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class _Version(NamedTuple):
@@ -29,16 +36,38 @@ class _Version(NamedTuple):
     kind: str
     folder: str
 
-
-def _newest_first(spark: SparkSession, path: str) -> Iterator[_Version]:
-    for marker in files.matches_descending(spark, f"{path}/v[0-9]*-*-*/{_MARKER}"):
-        folder = marker.removesuffix(f"/{_MARKER}")
+    @property
+    def first(self) -> int:
+        """The lowest number whose rows this version holds."""
+        if self.kind.startswith("since"):
+            return int(self.kind.removeprefix("since"))
+        return 0 if self.kind == "whole" else self.number
+
+
+def _live(
+    newest_first: Iterable[_Version],
+    before: int | None = None,
+    is_finished: Callable[[_Version], bool] = lambda version: True,
+) -> Iterator[_Version]:
+    """The versions that make up a table, now or as it was before a number."""
+    for version in newest_first:
+        if (before is None or version.number < before) and is_finished(version):
+            yield version
+            if (before := version.first) == 0:
+                return
+
+
+def _listed(spark: SparkSession, path: str, before: int | None = None) -> Iterator[_Version]:
+    def version_at(folder: str) -> _Version:
         number, kind, _ = folder.rpartition("/v")[2].split("-")
-        yield _Version(int(number), kind, folder)
+        return _Version(int(number), kind, folder)
 
+    found = map(version_at, files.matches_descending(spark, f"{path}/v[0-9]*-*-*"))
+    return _live(found, before, lambda version: files.exists(spark, f"{version.folder}/{_MARKER}"))
 
-def _next_number(spark: SparkSession, path: str) -> int:
-    return next((version.number + 1 for version in _newest_first(spark, path)), 0)
+
+def _next_number(versions: Iterable[_Version]) -> int:
+    return next((version.number + 1 for version in versions), 0)
 
 
 def _new_folder(path: str, number: int, kind: str) -> str:
@@ -47,7 +76,7 @@ def _new_folder(path: str, number: int, kind: str) -> str:
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest finished write, if there is one."""
-    return next((version.folder for version in _newest_first(spark, path)), None)
+    return next((version.folder for version in _listed(spark, path)), None)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -58,7 +87,7 @@ def resolve(spark: SparkSession, path: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to fill, which becomes the current version unless the block fails."""
-    folder = _new_folder(path, _next_number(spark, path), "whole")
+    folder = _new_folder(path, _next_number(_listed(spark, path)), "whole")
     yield folder
     files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
 
@@ -68,8 +97,12 @@ class StoredTable:
     """A table that is replaced whole or grows by parts.
 
     ``merge`` folds the rows of several parts into the table's content, for instance by keeping
-    the latest row per key or by adding counts. With it an upsert writes only the changed rows,
-    and every ``max_parts`` appends the merged table is stored to keep reading cheap.
+    the latest row per key or by adding counts. With it an upsert writes only the changed rows. To
+    keep reading cheap, every ``max_parts`` parts are merged into one, every ``max_parts`` of those
+    again, and so on; a row is thus rewritten a logarithmic number of times.
+
+    With a ``key``, files are sorted by it, and ``touched_by`` skips the Parquet pages that cannot
+    hold any of the wanted keys.
     """
 
     spark: SparkSession
@@ -77,50 +110,88 @@ class StoredTable:
     schema: str | StructType | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
-    max_parts: int = 32
+    max_parts: int = 16
+    key: str | None = None
+    _remembered: list[_Version] | None = field(default=None, init=False)
+
+    def owned(self) -> StoredTable:
+        """List the versions once and from then on keep track, as a stream that writes them can."""
+        self._remembered = list(_listed(self.spark, self.path))
+        return self
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before part number ``before``. Empty if never written."""
-        folders = self._folders(before)
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been stored at {self.path}")
-            return empty_table(self.spark, self.schema)
-        options = READ_OPTIONS.get(self.file_format, {})
-        rows = self.spark.read.load(folders, self.file_format, self.schema, **options)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+        return self._read(list(self._versions(before)))
+
+    def touched_by(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose key is in a batch. A small batch reads little of the table."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            keys, key = batch.select(self.key).distinct(), F.col(self.key)
+            some = [row[0] for row in keys.take(MAX_SINGLE_KEYS + 1)]
+            if len(some) > MAX_SINGLE_KEYS:
+                rows = rows.where(key.between(*keys.agg(F.min(key), F.max(key)).first()))
+            else:
+                # Parquet would treat an IN list as the range that it spans.
+                equalities = (f"{self.key} = {literal(value)}" for value in some)
+                rows = rows.where(" OR ".join(equalities) or "false")
+            return rows.join(keys, self.key, "left_semi")
+
+        return self._read(list(self._versions(before)), wanted)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> StoredTable:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, _next_number(self.spark, self.path), "whole", partition_by)
+        self._write(rows, _next_number(self._versions()), "whole", partition_by)
         return self
 
     def append(self, rows: DataFrame, number: int | None = None) -> StoredTable:
         """Add a part, which must itself be merged. A number that is already stored is skipped."""
-        next_number = _next_number(self.spark, self.path)
+        next_number = _next_number(self._versions())
         number = next_number if number is None else number
         if number >= next_number:
             self._write(rows, number, "part")
-            if self.merge and len(self._folders()) > self.max_parts:
-                self._write(self.read(), number, "whole")
+            if self.merge:
+                self._compact(number)
         return self
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        folders = []
-        for version in _newest_first(self.spark, self.path):
-            if before is None or version.number < before:
-                folders.append(version.folder)
-                if version.kind == "whole":
-                    break
-        return folders
+    def _compact(self, number: int) -> None:
+        span = 1
+        while (number + 1) % (span * self.max_parts) == 0:
+            span *= self.max_parts
+        due = [version for version in self._versions() if version.number > number - span]
+        if len(due) > 1:
+            first = due[-1].first
+            self._write(self._read(due), number, f"since{first}" if first else "whole")
+
+    def _versions(self, before: int | None = None) -> Iterator[_Version]:
+        known = self._remembered
+        if known is not None and (before is None or before >= _next_number(known)):
+            return iter(known)
+        return _listed(self.spark, self.path, before)
+
+    def _read(
+        self, versions: list[_Version], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if not versions:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been stored at {self.path}")
+            return empty_table(self.spark, self.schema)
+        folders, options = [v.folder for v in versions], READ_OPTIONS.get(self.file_format, {})
+        rows = wanted(self.spark.read.load(folders, self.file_format, self.schema, **options))
+        return self.merge(rows) if self.merge and len(versions) > 1 else rows
 
     def _write(
         self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] | None = None
     ) -> None:
         self.schema = self.schema or rows.schema
         options = {**_ALWAYS_MARK, **WRITE_OPTIONS.get(self.file_format, {})}
-        folder = _new_folder(self.path, number, kind)
-        rows.write.save(folder, self.file_format, partitionBy=partition_by, **options)
+        if self.key:
+            rows = rows if kind == "part" else rows.repartitionByRange(self.key)
+            rows, options = rows.sortWithinPartitions(self.key), options | _SMALL_PAGES
+        version = _Version(number, kind, _new_folder(self.path, number, kind))
+        rows.write.save(version.folder, self.file_format, partitionBy=partition_by, **options)
+        if self._remembered is not None:
+            self._remembered = list(_live([version, *self._remembered]))
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stillroom.sources import files
+from stillroom.sources import arrow_files, files
 
 SCHEMAS = {
     "reviews": """review_id bigint, film_id bigint, genre string, split string, label int,
@@ -51,17 +55,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def _schema_problems(path: str, declared: dict[str, str]) -> str:
+    with arrow_files.opened(unquote(path)) as source:
+        fields = [field for field in pq.read_schema(source) if field.name in declared]
+    found = {field.name: from_arrow_type(field.type).simpleString() for field in fields}
+    wrong = [name for name, kind in declared.items() if found.get(name) != kind]
+    return "; ".join(f"{x} is {found.get(x, 'missing')}, not {declared[x]}" for x in wrong)
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table after confirming that its files have the declared columns and types."""
-    found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in StructType.fromDDL(SCHEMAS[name])
-        if found.get(field.name, "").removesuffix("_ntz") != field.dataType.simpleString()
-    ]
-    if problems:
-        raise ValueError(f"table {name} does not match its schema: {'; '.join(problems)}")
-    return read_table(spark, data_dir, name)
+    """Read a table after the executors have found the declared columns in every file's footer.
+
+    Spark itself would read a column that one file lacks as nulls.
+    """
+    table = read_table(spark, data_dir, name)
+    declared = dict(table.dtypes)
+    paths = spark.createDataFrame(pa.table({"path": pa.array(table.inputFiles(), pa.string())}))
+    problems = F.udf(lambda path: _schema_problems(path, declared)).asNondeterministic()
+    checked = paths.withColumn("problems", problems("path")).where("problems != ''")
+    if fault := checked.agg(F.min(F.struct("path", "problems"))).first()[0]:
+        raise ValueError(f"{fault.path} does not match the schema of {name}: {fault.problems}")
+    return table
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

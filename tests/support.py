@@ -24,6 +24,8 @@ NAN, INF = float("nan"), float("inf")
 
 def data_dir(scale: str) -> str:
     """The folder of the shared tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from stillroom.operators.ordering import summed
 from stillroom.sources import files
@@ -22,6 +23,14 @@ def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
         read_checked_table(spark, folder, "reviews")
 
 
+def test_a_later_file_without_a_column_is_refused(spark, tmp_path):
+    table = as_table("reviews", [{"review_id": 1, "text": "fine"}])
+    for content in (table, table.drop_columns("text"), table):
+        folder = add_file(tmp_path / "with space", "reviews", content)
+    with pytest.raises(ValueError, match="part-1.parquet .* text is missing"):
+        read_checked_table(spark, folder, "reviews")
+
+
 def test_a_table_that_is_not_small_is_not_collected(spark):
     assert collect_bounded(spark.range(5), "numbers", 5).num_rows == 5
     with pytest.raises(ValueError, match="more than 5 rows"):
@@ -43,11 +52,31 @@ def test_parts_merge_once_each_through_repeats_and_compaction(spark, tmp_path):
     merge = partial(summed, keys=["key"])
     table = StoredTable(spark, str(tmp_path), "key int, n bigint", merge, max_parts=2)
     assert table.read().count() == 0
-    for number in (0, 1, 1, 2, 2, 3):
+    for number in (0, 1, 1, 2, 2, 3, 4, 5):
         table.append(spark.sql(f"SELECT 1 AS key, {10**number}L AS n"), number)
-    assert table.read().first().n == 1111
-    assert [table.read(before=number).first().n for number in (1, 2, 3)] == [1, 11, 111]
-    assert len(list(tmp_path.glob("v*-whole-*"))) == 1
+    assert table.read().first().n == 111111
+    assert [table.read(before=number).first().n for number in (1, 3, 5)] == [1, 111, 11111]
+    merged = [path.name.split("-")[:2] for path in sorted(tmp_path.glob("v*-[sw]*"))]
+    assert merged == [["v00000001", "whole"], ["v00000003", "whole"], ["v00000005", "since4"]]
+
+
+def rows_scanned(result):
+    """The rows of a result, and how many its scans had to read."""
+    found, plan = result.collect(), result._jdf.queryExecution().executedPlan()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(k) for k in range(leaves.size()) if "Scan" in leaves.apply(k).nodeName()]
+    return found, sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = StoredTable(session, str(tmp_path), "id bigint", DataFrame.distinct, key="id").owned()
+    monkeypatch.setattr(files, "matches_descending", None)
+    table.append(session.range(400_000), 0).append(session.range(5, 10), 1)
+    found, n_scanned = rows_scanned(table.touched_by(session.range(7, 10**6, 40_000), before=2))
+    assert sorted(row.id for row in found) == list(range(7, 400_000, 40_000))
+    assert n_scanned < 30_000
 
 
 def test_a_failed_write_leaves_the_last_version_current(spark, tmp_path):
