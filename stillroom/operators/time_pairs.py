@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stillroom.functions.utc import utc_date
-from stillroom.operators.ordering import range_slices, running, running_within
+from stillroom.operators.ordering import range_slices, running
 from stillroom.sources.files import checkpointed
 
 _MOMENTS = {"n_pairs": "1", "n_positive": "class", "total": "prob", "squares": "prob * prob"}
 _TEACHER_OUTPUTS = {"all": "model_id IS NULL", "new": "model_id IS NULL AND is_new"}
 
 
-def new_pair_sums(outputs: DataFrame, reach: int, has_busy_review: bool) -> DataFrame:
+def new_pair_sums(outputs: DataFrame, reach: int) -> DataFrame:
     """Per student output, sums over its pairs with the teacher's in which either one ``is_new``.
 
     ``outputs`` are distinct, with ``review_id``, ``micros``, ``prob``, ``class`` and ``model_id``,
-    which is null for the teacher. ``has_busy_review`` spreads each block over several tasks.
+    which is null for the teacher. A crowded block is spread over several tasks.
     """
     opens = f"if(model_id IS NULL, micros - {reach}L, micros)"
     closes = f"if(model_id IS NULL, micros + {reach}L, micros)"
@@ -38,11 +38,7 @@ def new_pair_sums(outputs: DataFrame, reach: int, has_busy_review: bool) -> Data
         for which, condition in _TEACHER_OUTPUTS.items()
         for name, moment in _MOMENTS.items()
     }
-    if has_busy_review:
-        reached = running(checkpointed(range_slices(passes, [*keys, *order])), keys, order, sums)
-    else:
-        reached = running_within(passes, keys, order, sums)
-
+    reached = running(checkpointed(range_slices(passes, [*keys, *order])), keys, order, sums)
     return (
         reached.selectExpr("*", *(f"if(is_new, all_{x}, new_{x}) AS {x}" for x in _MOMENTS))
         .where("model_id IS NOT NULL AND n_pairs > 0")

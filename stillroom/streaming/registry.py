@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.options import DEFAULTS, Options
-from stillroom.registry.ranking import best_slots
 from stillroom.registry.store import Registry
 from stillroom.sources.files import output_dir
 from stillroom.sources.tables import read_stream
@@ -18,13 +17,8 @@ def stream_registry_best(
     """Keep the stored registry and its index of best models current as commands arrive."""
     out_dir = output_dir(spark, out_dir)
     registry = Registry(spark, f"{out_dir}/registry")
-
-    def apply(batch: DataFrame, number: int) -> None:
-        # The registry ignores events that it knows, so a repeated batch needs no number.
-        registry.apply(batch)
-        registry.publish_index()
-
     commands = read_stream(spark, data_dir, "registry_log", options.execution.files_per_batch)
-    for_each_batch(commands, out_dir, apply)
-    winners = best_slots(registry.entries())
+    # The registry ignores events that it knows, so a repeated batch needs no number.
+    for_each_batch(commands, out_dir, lambda batch, number: registry.follow(batch))
+    winners = registry.publish()
     return winners.selectExpr("task_type", "slot", "model_id", "event_id", "primary_value")

@@ -27,11 +27,6 @@ def for_each_batch(
     run_available(stream.writeStream.foreachBatch(handle), out_dir)
 
 
-def touched_by(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is in the batch. For a small batch the rest are never shuffled."""
-    return stored.join(batch.selectExpr(key).distinct(), key, "left_semi")
-
-
 def first_arrivals(reviews: DataFrame) -> DataFrame:
     """Each review of a stream once, however often and however late its copies arrive.
 

@@ -20,10 +20,7 @@ from stillroom.options import DEFAULTS, Options
 from stillroom.sources.files import checkpointed, output_dir
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import read_stream, read_table
-from stillroom.streaming.runner import for_each_batch, touched_by
-
-# A review with more outputs than this is too much for one task to sort.
-BUSY = 2_000_000
+from stillroom.streaming.runner import for_each_batch
 
 _SCORES_SCHEMA = """model_id string, review_id bigint, scored_at timestamp, score double,
     split string, label int"""
@@ -43,19 +40,23 @@ def stream_running_accuracy(
     group = ["model_id", "split"]
     newest = partial(latest, keys=pair, order="scored_at")
     added_up = partial(summed, keys=group)
-    scores = StoredTable(spark, f"{out_dir}/scores", _SCORES_SCHEMA, newest)
-    sums = StoredTable(spark, f"{out_dir}/sums", _ACCURACY_SCHEMA, added_up)
+    scores = StoredTable(
+        spark, f"{out_dir}/scores", _SCORES_SCHEMA, newest, key="review_id"
+    ).owned()
+    sums = StoredTable(spark, f"{out_dir}/sums", _ACCURACY_SCHEMA, added_up).owned()
+    # The reviews are read once per start, into a table in which batches can look labels up.
     reviews = labelled(read_table(spark, data_dir, "reviews"), "train", "test")
+    labels = StoredTable(spark, f"{output_dir(spark, None)}/labels", key="review_id").owned()
+    labels.replace(distinct_reviews(reviews, "split", "label"))
 
     def update(batch: DataFrame, number: int) -> None:
-        before = touched_by(batch, scores.read(before=number), "review_id")
+        before = scores.touched_by(batch, before=number)
         old = before.selectExpr(*pair, "scored_at AS old_at", "score AS old_score")
-        labels = distinct_reviews(touched_by(batch, reviews, "review_id"), "split", "label")
         changes = checkpointed(
             newest(batch)
             .join(old, pair, "left")
             .where("old_at IS NULL OR old_at < scored_at")
-            .join(labels, "review_id")
+            .join(labels.touched_by(batch), "review_id")
         )
         in_and_out = "stack(2, 1, score, -1, old_score) AS (n, score)"
         signed = changes.selectExpr(*group, "label", in_and_out)
@@ -102,19 +103,20 @@ def stream_fidelity_daily(
     out_dir = output_dir(spark, out_dir)
     reach = max_gap_hours * 3_600_000_000
     added_up = partial(summed, keys=["model_id", "score_day"])
-    seen = StoredTable(spark, f"{out_dir}/outputs", _OUTPUTS_SCHEMA, DataFrame.distinct)
-    daily = StoredTable(spark, f"{out_dir}/daily", _DAILY_SCHEMA, added_up)
+    seen = StoredTable(
+        spark, f"{out_dir}/outputs", _OUTPUTS_SCHEMA, DataFrame.distinct, key="review_id"
+    ).owned()
+    daily = StoredTable(spark, f"{out_dir}/daily", _DAILY_SCHEMA, added_up).owned()
 
     def update(batch: DataFrame, number: int) -> None:
         outputs = batch.selectExpr("*", "true AS is_new")
         if number > 0:
             first, last = batch.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
             in_reach = f"micros BETWEEN {literal(first - reach)} AND {literal(last + reach)}"
-            earlier = touched_by(batch, seen.read(before=number).where(in_reach), "review_id")
+            earlier = seen.touched_by(batch, before=number).where(in_reach)
             outputs = outputs.unionByName(earlier.selectExpr("*", "false AS is_new"))
-        has_busy_review = outputs.groupBy("review_id").count().where(f"count > {BUSY}").count() > 0
         once = outputs.groupBy(*batch.columns).agg(*exprs("bool_and(is_new) AS is_new"))
-        daily.append(added_up(new_pair_sums(once, reach, has_busy_review)), number)
+        daily.append(added_up(new_pair_sums(once, reach)), number)
         seen.append(batch.distinct(), number)
 
     for_each_batch(_output_stream(spark, data_dir, options), out_dir, update)

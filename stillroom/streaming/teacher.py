@@ -14,7 +14,7 @@ from stillroom.options import DEFAULTS, Options
 from stillroom.sources.files import output_dir
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import SCHEMAS, read_stream
-from stillroom.streaming.runner import for_each_batch, touched_by
+from stillroom.streaming.runner import for_each_batch
 
 _TARGETS_SCHEMA = """review_id bigint, checkpoint_name string, scored_at timestamp, usable boolean,
     soft_prob_1 double, teacher_class int"""
@@ -28,7 +28,7 @@ def stream_teacher_upsert(
     """Keep each review's current soft target as teacher outputs arrive, in any order."""
     out_dir = output_dir(spark, out_dir)
     newest = partial(latest, keys=["review_id"], order="scored_at")
-    targets = StoredTable(spark, f"{out_dir}/soft_targets", _TARGETS_SCHEMA, newest)
+    targets = StoredTable(spark, f"{out_dir}/soft_targets", _TARGETS_SCHEMA, newest).owned()
     arriving = (
         read_stream(spark, data_dir, "teacher_logits", options.execution.files_per_batch)
         .selectExpr("* EXCEPT (logits)", f"{logit_margin('logits')} AS margin")
@@ -52,13 +52,14 @@ def stream_early_stopping(
 ) -> DataFrame:
     """Follow the logs of running teacher jobs and keep each run's stop decision current."""
     out_dir = output_dir(spark, out_dir)
-    losses = StoredTable(spark, f"{out_dir}/losses", SCHEMAS["scalar_logs"], validation_losses)
+    losses = StoredTable(
+        spark, f"{out_dir}/losses", SCHEMAS["scalar_logs"], validation_losses, key="run_id"
+    ).owned()
     newest = partial(latest, keys=["run_id"], order="batch_no")
-    decisions = StoredTable(spark, f"{out_dir}/decisions", _DECISIONS_SCHEMA, newest)
+    decisions = StoredTable(spark, f"{out_dir}/decisions", _DECISIONS_SCHEMA, newest).owned()
 
     def reconsider(batch: DataFrame, number: int) -> None:
-        known = losses.append(validation_losses(batch), number).read()
-        touched = touched_by(batch, known, "run_id")
+        touched = losses.append(validation_losses(batch), number).touched_by(batch)
         decided = stop_decisions(touched, options.teacher).drop("n_walked")
         decisions.append(decided.selectExpr("*", f"{literal(number)} AS batch_no"), number)
 

@@ -2,9 +2,12 @@
 
 import pytest
 
+from stillroom.registry.store import Registry
+from stillroom.sources.tables import SCHEMAS, local_table
 from stillroom.streaming import registry, results_sql, reviews, students, teacher
 from tests import awkward
-from tests.support import add_file, assert_same_rows, selected, sql_result
+from tests.support import add_file, assert_same_rows, load_json, selected, sql_result
+from tests.test_registry import delete, register
 
 STREAMS = {
     reviews.stream_score_reviews: (results_sql.REVIEW_SCORES, ["reviews"]),
@@ -35,10 +38,22 @@ def in_three_batches(spark, job, folder):
     return result
 
 
-def test_daily_fidelity_is_the_same_when_busy_reviews_are_sliced(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(students, "BUSY", 1)
-    expected = sql_result(awkward_dir, results_sql.DAILY_FIDELITY)
-    assert_same_rows(students.stream_fidelity_daily(spark, awkward_dir), expected)
+def test_a_long_registry_stream_keeps_its_index_without_ranking_everything(
+    spark, tmp_path, monkeypatch
+):
+    store, rankings = Registry(spark, str(tmp_path)), []
+    monkeypatch.setattr(store, "entries", lambda: rankings.append(1) or Registry.entries(store))
+    steps = [
+        (register(1, "a", accuracy=0.7), "a", 1),
+        (register(2, "b", accuracy=0.6), "a", 1),
+        (register(3, "c", accuracy=0.8), "c", 1),
+        (delete(4, "a"), "c", 1),
+        (delete(5, "c"), "b", 2),
+    ]
+    for command, winner, n_rankings in steps:
+        store.follow(local_table(spark, [command], SCHEMAS["registry_log"]))
+        assert load_json(tmp_path / "best_models.json")["classification"]["linear"] == winner
+        assert len(rankings) == n_rankings
 
 
 @pytest.fixture(scope="module")
