@@ -26,6 +26,7 @@ from stillroom.registry.entries import (
     in_listed_order,
     listing,
     live_entries,
+    stale_files,
     type_counts,
 )
 from stillroom.registry.export import export_best
@@ -33,7 +34,7 @@ from stillroom.registry.metrics_file import write_metrics_file
 from stillroom.registry.store import Registry
 from stillroom.sources import files
 from stillroom.sources.records import write_records
-from stillroom.sources.stored import new_version, store
+from stillroom.sources.stored import StoredTable, current_version, new_version, store
 from stillroom.sources.tables import local_table, read_table
 
 log = logging.getLogger(__name__)
@@ -64,7 +65,7 @@ def registry_apply_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the logged register and delete commands into the stored registry and list it."""
     out_dir = files.output_dir(spark, out_dir)
     registry = _caught_up(spark, data_dir, out_dir)
-    registry.publish_index()
+    registry.publish()
     store(registry.unknown_deletes(), f"{out_dir}/unknown_deletes")
     return registry.entries().selectExpr(
         "* EXCEPT (config, metrics)",
@@ -82,7 +83,7 @@ def registry_register_runs(
     runs = store(found, f"{out_dir}/runs", partition_by=["status"])
     registry = Registry(spark, f"{out_dir}/registry")
     registry.upsert(runs.where("status = 'registered'"))
-    registry.publish_index()
+    registry.publish()
     return runs.selectExpr(
         "run_id",
         "status",
@@ -108,6 +109,11 @@ def registry_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_counts(_logged_entries(spark, data_dir))
 
 
+def registry_stale_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files of deleted and replaced models that no live entry needs; none is removed."""
+    return stale_files(read_table(spark, data_dir, "registry_log"))
+
+
 def registry_list(
     spark: SparkSession,
     data_dir: str,
@@ -182,16 +188,26 @@ def registry_delete_models(
     out_dir: str | None = None,
     model_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Delete models, by default all current winners, and show who takes over their slots."""
-    registry = _caught_up(spark, data_dir, files.output_dir(spark, out_dir))
-    before = registry.publish_index()
+    """Delete models, by default all current winners, and show who takes over their slots.
+
+    The default choice is recorded in ``out_dir``, so a retry does not delete the successors too.
+    """
+    out_dir = files.output_dir(spark, out_dir)
+    registry = _caught_up(spark, data_dir, out_dir)
+    winners = ranking.best_slots(registry.entries()).select("task_type", "slot", "model_id")
+    if model_ids is not None:
+        before = files.checkpointed(winners)
+    elif current_version(spark, f"{out_dir}/withdrawn"):
+        before = StoredTable(spark, f"{out_dir}/withdrawn").read()
+    else:
+        before = store(winners, f"{out_dir}/withdrawn")
     ids = id_table(spark, before if model_ids is None else model_ids)
     unknown = registry.delete(ids)
     if model_ids is not None:
         for row in unknown.collect():
             log.warning("there is no model %r to delete", row.model_id)
     vacated = before.join(ids, "model_id").selectExpr("task_type", "slot", "model_id AS deleted_id")
-    return vacated.join(registry.publish_index(), ["task_type", "slot"], "left").selectExpr(
+    return vacated.join(registry.publish(), ["task_type", "slot"], "left").selectExpr(
         *vacated.columns,
         "model_id AS next_id",
         "primary_value AS next_value",
@@ -216,7 +232,7 @@ def registry_refresh_metrics(
         )
     )
     registry.merge_metrics(before.where("refreshed"))
-    registry.publish_index()
+    registry.publish()
     after = registry.entries().selectExpr(
         "model_id",
         "metrics['accuracy'] AS accuracy",
@@ -255,7 +271,7 @@ def distill_register_export(
     except Exception:
         log.exception("%s was not registered; its student remains in %s", model_id, run_dir)
         raise
-    winners = registry.publish_index()
+    winners = registry.publish()
     export_best(registry.entries(), f"{out_dir}/inference", tasks=[task])
     own_slot = f"task_type = {literal(task)} AND slot = {literal(model_type)}"
     exported = winners.where(own_slot).first()

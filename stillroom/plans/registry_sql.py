@@ -155,3 +155,21 @@ SELECT model_id, live.accuracy AS old_accuracy,
     coalesce(measured.macro_f1, live.macro_f1) AS macro_f1,
     (SELECT count(*) FROM names WHERE names.model_id = live.model_id)::int AS n_metrics
 FROM live LEFT JOIN measured USING (model_id) WHERE task_type = 'classification'"""
+
+STALE_FILES = """
+WITH events AS (
+    SELECT *, lead(event_kind) OVER model AS ended_by, lead(created_at) OVER model AS ended_at,
+        lead(event_id) OVER model AS ending_id
+    FROM (SELECT DISTINCT * FROM registry_log)
+    WINDOW model AS (PARTITION BY model_id ORDER BY created_at, event_id)),
+uses AS (
+    SELECT DISTINCT * FROM (
+        SELECT *, unnest([model_path, vectorizer_path, config_path]) AS file_path
+        FROM events WHERE event_kind = 'register')
+    WHERE file_path != '')
+SELECT file_path, model_id, event_id, if(ended_by = 'delete', 'deleted', 'replaced') AS reason,
+    ended_at AS unused_since, count(*) OVER file AS n_registrations
+FROM uses
+WINDOW file AS (PARTITION BY file_path)
+QUALIFY bool_and(ended_by IS NOT NULL) OVER file
+    AND row_number() OVER (PARTITION BY file_path ORDER BY ended_at DESC, ending_id DESC) = 1"""

@@ -10,19 +10,13 @@ from pyspark.sql import DataFrame
 from stillroom.options import TASKS
 from stillroom.registry.entries import comparison, filtered, in_listed_order, listing
 from stillroom.registry.export import export_best, export_model
-from stillroom.registry.metrics_file import write_metrics_file
 from stillroom.registry.ranking import best_entry
 from stillroom.registry.store import Registry
 
 
-def _publish(registry: Registry) -> None:
-    registry.publish_index()
-    write_metrics_file(registry.entries(), f"{registry.path}/model_metrics")
-
-
 def _register(registry: Registry, args: Namespace) -> dict:
     model_id = registry.register_run(args.run_dir, args.model_id, args.description, args.metrics)
-    _publish(registry)
+    registry.publish()
     return {"registered": model_id}
 
 
@@ -60,7 +54,7 @@ def _export(registry: Registry, args: Namespace) -> DataFrame | dict:
 
 def _delete(registry: Registry, args: Namespace) -> dict:
     unknown = {row.model_id for row in registry.delete(args.model_ids).collect()}
-    _publish(registry)
+    registry.publish()
     return {"deleted": sorted(set(args.model_ids) - unknown), "unknown": sorted(unknown)}
 
 

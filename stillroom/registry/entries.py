@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stillroom.functions.json_values import finite_numbers
 from stillroom.functions.sql import exprs, literal, quoted
-from stillroom.operators.ordering import latest, numbered
+from stillroom.operators.ordering import latest, numbered, with_next
 from stillroom.sources.tables import collect_bounded, local_table
 
 IDENTITY = ("model_id", "model_type", "task_type")
@@ -38,6 +38,30 @@ def live_entries(events: DataFrame) -> DataFrame:
     return last.where("event_kind = 'register'").drop("event_kind", "revision")
 
 
+def stale_files(registry_log: DataFrame) -> DataFrame:
+    """The files that only ended registrations name, each with the registration that ended last."""
+    named = "array(model_path, vectorizer_path, config_path)"
+    paths = f"array_except({named}, array('', NULL)) AS paths"
+    events = registry_log.selectExpr("event_id", "event_kind", "model_id", "created_at", paths)
+    order, ending = ["created_at", "event_id"], "struct(created_at, event_id, event_kind)"
+    uses = with_next(events.dropDuplicates(["event_id"]), ["model_id"], order, ending)
+    return (
+        uses.where("event_kind = 'register'")
+        .selectExpr("explode(paths) AS file_path", "struct(next, model_id, event_id) AS use")
+        .groupBy("file_path")
+        .agg(*exprs("max(use) AS last", "count(*) AS n_registrations", "count(use.next) AS ended"))
+        .where("ended = n_registrations")
+        .selectExpr(
+            "file_path",
+            "last.model_id",
+            "last.event_id",
+            "if(last.next.event_kind = 'delete', 'deleted', 'replaced') AS reason",
+            "last.next.created_at AS unused_since",
+            "n_registrations",
+        )
+    )
+
+
 def filtered(entries: DataFrame, task: str | None, model_type: str | None) -> DataFrame:
     """The entries of a task and model type; None stands for any."""
     for column, wanted in (("task_type", task), ("model_type", model_type)):

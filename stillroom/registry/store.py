@@ -9,12 +9,14 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from stillroom.functions.sql import exprs, literal
+from stillroom.functions.sql import literal
 from stillroom.models.catalog import require_saved_model
-from stillroom.operators.ordering import latest
+from stillroom.operators.ordering import latest, with_next
 from stillroom.operators.run_folders import LOCAL_OPTIONS
 from stillroom.registry.entries import EVENT_ORDER, as_events, id_table, live_entries
+from stillroom.registry.metrics_file import write_metrics_file
 from stillroom.registry.ranking import write_index
 from stillroom.sources import files
 from stillroom.sources.stored import StoredTable, new_version
@@ -48,7 +50,9 @@ class Registry:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, str(path)
         schema = ", ".join(f"{name} {kind}" for name, kind in _EVENT_COLUMNS.items())
-        self._events = StoredTable(spark, f"{path}/events", schema, merge=lambda events: events)
+        self._events = StoredTable(spark, f"{path}/events", schema, lambda x: x, key="model_id")
+        self._index_path = f"{path}/best_models.json"
+        self._winners: DataFrame | None = None
 
     def entries(self) -> DataFrame:
         """The live models as they are now; later changes do not show in the result."""
@@ -58,28 +62,39 @@ class Registry:
         """One live model's entry, if there is one."""
         return self.entries().where(f"model_id = {literal(model_id)}").first()
 
-    def publish_index(self) -> DataFrame:
-        """Bring ``best_models.json`` up to date after changes, and return the winners."""
-        return write_index(self.entries(), f"{self.path}/best_models.json")
+    def publish(self) -> DataFrame:
+        """Bring the metrics table and ``best_models.json`` up to date, and return the winners."""
+        entries = files.checkpointed(self.entries())
+        write_metrics_file(entries, f"{self.path}/model_metrics")
+        return write_index(entries, self._index_path)
 
     def apply(self, registry_log: DataFrame) -> None:
         """Take in logged commands, in any portions and order. Known ones are ignored."""
-        self._append(as_events(registry_log).join(self._events.read(), "event_id", "left_anti"))
+        known = self._events.touched_by(registry_log)
+        self._append(as_events(registry_log).join(known, "event_id", "left_anti"))
+
+    def follow(self, commands: DataFrame) -> None:
+        """Apply a stream's next commands and update the index, reading only the models they name.
+
+        Those compete with the standing winners. All models are ranked only at the start, and when a
+        command names a winner, whose place may then be open.
+        """
+        if self._winners is None:
+            self._events.owned()
+        self.apply(commands)
+        if self._winners is None or not commands.join(self._winners, "model_id").isEmpty():
+            contenders = self.entries()
+        else:
+            named = commands.select("model_id").union(self._winners.select("model_id"))
+            contenders = live_entries(self._events.touched_by(named))
+        self._winners = write_index(contenders, self._index_path)
 
     def unknown_deletes(self) -> DataFrame:
-        """The delete commands that no registration of their model came before."""
-        events = self._events.read().selectExpr("*", f"struct({', '.join(EVENT_ORDER)}) AS turn")
-        first_seen = (
-            events.where("event_kind = 'register'")
-            .groupBy("model_id")
-            .agg(*exprs("min(turn) AS first_registered"))
-        )
-        return (
-            events.where("event_kind = 'delete'")
-            .join(first_seen, "model_id", "left")
-            .where("first_registered IS NULL OR turn < first_registered")
-            .selectExpr("event_id", "model_id", "created_at")
-        )
+        """The delete commands whose model was not live at that moment."""
+        events = self._events.read().select("model_id", "event_kind", *EVENT_ORDER)
+        backwards = with_next(events, ["model_id"], list(map(F.desc, EVENT_ORDER)), "event_kind")
+        unknown = backwards.where("event_kind = 'delete' AND NOT (next <=> 'register')")
+        return unknown.select("event_id", "model_id", "created_at")
 
     def upsert(self, entries: DataFrame) -> None:
         """Register one entry per model as of its ``created_at``. A repeat changes nothing."""

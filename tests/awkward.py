@@ -177,6 +177,7 @@ def _registry_log(rng: random.Random) -> list[dict]:
                 "description": rng.choice(["", 'a, "b"\\\n', None]),
                 "metrics": rng.choice(METRICS),
                 **{x: rng.choice(["a/b", "c", None]) for x in ("model_path", "vectorizer_path")},
+                "config_path": "d" * (len(events) % 41),
             }
         events.append({**event, "created_at": at(rng.randrange(6))})
     return events

@@ -58,13 +58,13 @@ def test_a_log_in_overlapping_portions_gives_the_same_registry(spark, awkward_di
 
 def test_deleting_promotes_the_next_best_and_reports_unknown_ids(spark, tmp_path):
     registry = Registry(spark, str(tmp_path))
-    assert registry.entries().count() == 0 and registry.publish_index().count() == 0
+    assert registry.entries().count() == 0 and registry.publish().count() == 0
     registry.apply(local_table(spark, LOG, SCHEMAS["registry_log"]))
     assert {row.model_id for row in registry.unknown_deletes().collect()} == {"b", "nobody"}
     others = registry.entries().where("model_id != 'a'")
     assert [row.model_id for row in registry.delete(["a", "zz"]).collect()] == ["zz"]
     assert_same_rows(registry.entries(), others)
-    registry.publish_index()
+    registry.publish()
     assert load_json(tmp_path / "best_models.json") == {
         "classification": {"best_overall": "c", "linear": "b", "svm": "c"},
         "regression": {},
@@ -72,6 +72,33 @@ def test_deleting_promotes_the_next_best_and_reports_unknown_ids(spark, tmp_path
     assert registry.get("a") is None and ranking.best_entry(others, "regression") is None
 
 
+def test_a_repeated_delete_is_reported(spark, tmp_path):
+    registry = Registry(spark, str(tmp_path))
+    log = [register(1, "a"), delete(2, "a"), delete(3, "a"), register(4, "a"), delete(5, "a")]
+    registry.apply(local_table(spark, log, SCHEMAS["registry_log"]))
+    assert [row.event_id for row in registry.unknown_deletes().collect()] == [3]
+
+
+def test_a_retried_delete_removes_nothing_more_and_all_files_agree(spark, tmp_path):
+    folder, path = add_file(tmp_path, "registry_log", LOG), f"{tmp_path}/registry"
+    first = jobs.registry_delete_models(spark, folder, folder).toArrow()
+    assert_same_rows(jobs.registry_delete_models(spark, folder, folder), first)
+    in_csv = metrics_file.read_metrics_file(spark, f"{path}/model_metrics")
+    for table in (in_csv, Registry(spark, path).entries()):
+        assert {row.model_id for row in table.collect()} == {"b"}
+    assert set(load_json(f"{path}/best_models.json")["classification"].values()) == {"b"}
+
+
+def test_stale_files_by_hand(spark, tmp_path):
+    moved = {**register(5, "a"), "model_path": "models/a2", "vectorizer_path": "models/c"}
+    log = [*LOG, moved, delete(6, "b"), delete(7, "b"), delete(8, "c")]
+    found = jobs.registry_stale_files(spark, add_file(tmp_path, "registry_log", log * 2))
+    assert by_id(found, "file_path").reset_index().values.tolist() == [
+        ["models/a", "a", 1, "replaced", at(5), 1],
+        ["models/b", "b", 2, "deleted", at(6), 1],
+    ]
+
+
 def test_merged_metrics_survive_repeats_of_the_merge_and_of_the_log(spark, tmp_path):
     registry, log = Registry(spark, str(tmp_path)), local_table(spark, LOG, SCHEMAS["registry_log"])
     rows = [{"model_id": name, "measured": {"accuracy": 0.5, "macro_f1": 0.4}} for name in "az"]
