@@ -6,6 +6,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 from typing import Any
 
 import numpy as np
@@ -84,6 +85,9 @@ class Student(ABC):
 
     model_type: str
     task: str
+    # The options that shaped the fit, and whether its solver reached its tolerance.
+    settings: Mapping[str, Any] = MappingProxyType({})
+    converged: bool = True
 
     @abstractmethod
     def predict(self, rows: SparseRows) -> dict[str, np.ndarray]:
@@ -97,6 +101,11 @@ class Student(ABC):
     def info(self) -> dict[str, Any]:
         """Figures that describe the model's size and shape."""
 
+    def describe(self) -> dict[str, Any]:
+        """The model's type, task, settings, size and shape."""
+        fit = {"settings": dict(self.settings), "converged": self.converged}
+        return {"model_type": self.model_type, "task": self.task, **fit, **self.info()}
+
     def score(self, documents: DataFrame, *extras: str) -> DataFrame:
         """Replace ``features`` by the ``extras``, ``prob_1`` and ``student_class``."""
         return map_features(documents, lambda rows: [self.predict(rows)], _schema(extras))

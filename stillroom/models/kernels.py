@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from stillroom.functions.sql import exprs, literal
 from stillroom.models.base import TrainingSet
-from stillroom.models.sparse import SparseRows, sum_by
+from stillroom.models.sparse import SparseRows, extended_vectors, sum_by
 from stillroom.options import StudentOptions
 from stillroom.sources.files import checkpointed
 
@@ -118,19 +118,7 @@ class KernelFeatures:
         rows = SparseRows.of(vectors)
         similarities = np.column_stack(list(self.kernel.higher_terms(rows, self.landmarks)))
         added = np.column_stack([self.kernel.emptiness(rows), similarities @ self.whitening])
-        width = added.shape[1]
-        row_ends = np.repeat(rows.row_bounds[1:], width)
-        added_features = np.tile(rows.n_features + np.arange(width), rows.n_rows)
-        features = np.insert(rows.feature, row_ends, added_features).astype(np.int32)
-        values = np.insert(math.sqrt(self.kernel.slope) * rows.value, row_ends, added.ravel())
-        bounds = pa.array(rows.row_bounds + width * np.arange(rows.n_rows + 1), pa.int32())
-        parts = [
-            vectors.field("type"),
-            pa.repeat(pa.scalar(rows.n_features + width, pa.int32()), rows.n_rows),
-            pa.ListArray.from_arrays(bounds, features, vectors.type["indices"].type),
-            pa.ListArray.from_arrays(bounds, values, vectors.type["values"].type),
-        ]
-        return pa.StructArray.from_arrays(parts, fields=list(vectors.type))
+        return extended_vectors(vectors, rows, math.sqrt(self.kernel.slope) * rows.value, added)
 
     def transform(self, training: TrainingSet) -> TrainingSet:
         """The training set with mapped features."""

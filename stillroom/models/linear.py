@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -44,6 +45,8 @@ L1_TOLERANCE = 1e-4
 # Spark ML gets through this many rows in about the time that it takes to start a task.
 MIN_ROWS_PER_JVM_TASK = 25_000
 
+Solution = tuple[np.ndarray, float, bool]
+
 _ENORMOUS = 1e8
 # The typical second derivative of a row's classification loss by its margin.
 _CURVATURE = 0.2
@@ -56,6 +59,7 @@ class LinearStudent(Student):
     task: str
     coef: np.ndarray
     intercept: float
+    converged: bool = True
     model_type: str = "linear"
 
     @classmethod
@@ -73,19 +77,7 @@ class LinearStudent(Student):
         return {**verdict(prob_1), "raw_score": raw}
 
     def score(self, documents: DataFrame, *extras: str) -> DataFrame:
-        """An inner product needs no Python, so a linear student on its own scores in the JVM."""
-        coef = Vectors.dense(self.coef)
-        weigh = ElementwiseProduct(scalingVec=coef, inputCol="features", outputCol="products")
-        raw = f"aggregate(products.values, 0D, (total, x) -> total + x) + {literal(self.intercept)}"
-        is_logistic = self.task == "classification"
-        link = probability.sigmoid if is_logistic else probability.clipped_probability
-        return (
-            weigh.transform(documents)
-            .withColumn("products", F.unwrap_udt("products"))
-            .selectExpr("* EXCEPT (features, products)", f"{raw} AS raw_score")
-            .selectExpr("* EXCEPT (raw_score)", *extras, f"{link('raw_score')} AS prob_1")
-            .selectExpr("*", "int(prob_1 > 0.5D) AS student_class")
-        )
+        return score_linear(documents, {"": self}, *extras).drop("scored_by")
 
     def explain(self, rows: SparseRows, n_terms: int) -> dict[str, np.ndarray]:
         """Each row's ``n_terms`` largest contributions; ties go to the earlier feature."""
@@ -120,6 +112,35 @@ class LinearStudent(Student):
         return np.abs(self.coef)
 
 
+def score_linear(
+    documents: DataFrame, students: Mapping[str, LinearStudent], *extras: str
+) -> DataFrame:
+    """One row per document and student, named in ``scored_by``. Inner products need no Python."""
+    carried, outputs = documents.drop("features").columns, []
+    for number, (model_id, student) in enumerate(students.items()):
+        products = f"products_{number}"
+        coef = Vectors.dense(student.coef)
+        weigh = ElementwiseProduct(scalingVec=coef, inputCol="features", outputCol=products)
+        documents = weigh.transform(documents).withColumn(products, F.unwrap_udt(products))
+        raw = f"aggregate({products}.values, 0D, (a, b) -> a + b) + {literal(student.intercept)}"
+        outputs.append(f"{literal(model_id)}, {student.task == 'classification'}, {raw}")
+    stacked = f"stack({len(outputs) or 1}, {', '.join(outputs) or 'string(NULL), false, 0D'})"
+    links = (link("raw_score") for link in (probability.sigmoid, probability.clipped_probability))
+    return (
+        documents.select(*carried, F.expr(f"{stacked} AS (scored_by, is_logistic, raw_score)"))
+        .where("scored_by IS NOT NULL")
+        .withColumn("prob_1", F.expr(f"if(is_logistic, {', '.join(links)})"))
+        .select(*carried, "scored_by", *extras, "prob_1")
+        .selectExpr("*", "int(prob_1 > 0.5D) AS student_class")
+    )
+
+
+def solution(model: Any, n_iterations: int, options: StudentOptions) -> Solution:
+    """A Spark ML model's coefficients and intercept, and whether it stopped before ``max_iter``."""
+    log.info("%s took %d iterations", type(model).__name__, n_iterations)
+    return model.coefficients.toArray(), model.intercept, n_iterations < options.max_iter
+
+
 def _l1_share(options: StudentOptions) -> float:
     return {"l1": 1.0, "elasticnet": float(options.l1_ratio)}.get(options.penalty, 0.0)
 
@@ -167,8 +188,7 @@ def fit_logistic(training: TrainingSet, options: StudentOptions) -> LinearStuden
         tol=L1_TOLERANCE if _l1_share(options) else SMOOTH_TOLERANCE,
     )
     model = estimator.fit(classifier_rows(training, strength * (1 - _l1_share(options))))
-    log.info("logistic fit took %d iterations", model.summary.totalIterations)
-    return LinearStudent("classification", model.coefficients.toArray(), model.intercept)
+    return LinearStudent("classification", *solution(model, model.summary.totalIterations, options))
 
 
 def fit_ridge(training: TrainingSet, options: StudentOptions) -> LinearStudent:
@@ -183,5 +203,4 @@ def fit_ridge(training: TrainingSet, options: StudentOptions) -> LinearStudent:
         solver="l-bfgs", weightCol="weight", maxIter=options.max_iter, tol=SMOOTH_TOLERANCE
     )
     model = estimator.fit(_in_large_tasks(rows, training))
-    log.info("ridge fit took %d iterations", model.summary.totalIterations)
-    return LinearStudent("regression", model.coefficients.toArray(), model.intercept)
+    return LinearStudent("regression", *solution(model, model.summary.totalIterations, options))

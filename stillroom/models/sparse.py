@@ -71,6 +71,25 @@ class SparseRows:
         return which, entries[places]
 
 
+def extended_vectors(
+    vectors: pa.StructArray, rows: SparseRows, values: np.ndarray, added: np.ndarray
+) -> pa.StructArray:
+    """The vectors that ``rows`` views, with other values and further features (second axis)."""
+    width = added.shape[1]
+    row_ends = np.repeat(rows.row_bounds[1:], width)
+    added_features = np.tile(rows.n_features + np.arange(width), rows.n_rows)
+    features = np.insert(rows.feature, row_ends, added_features).astype(np.int32)
+    values = np.insert(values, row_ends, added.ravel())
+    bounds = pa.array(rows.row_bounds + width * np.arange(rows.n_rows + 1), pa.int32())
+    parts = [
+        vectors.field("type"),
+        pa.repeat(pa.scalar(rows.n_features + width, pa.int32()), rows.n_rows),
+        pa.ListArray.from_arrays(bounds, features, vectors.type["indices"].type),
+        pa.ListArray.from_arrays(bounds, values, vectors.type["values"].type),
+    ]
+    return pa.StructArray.from_arrays(parts, fields=list(vectors.type))
+
+
 def map_features(
     documents: DataFrame, compute: Callable[[SparseRows], Iterable[Mapping[str, Any]]], added: str
 ) -> DataFrame:

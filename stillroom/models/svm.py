@@ -8,14 +8,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
 
 from stillroom.functions.sql import exprs
 from stillroom.models.base import Student, TrainingSet, verdict
+from stillroom.models.hinge import fit_hinge, fit_tube
 from stillroom.models.kernels import Kernel, KernelFeatures
-from stillroom.models.linear import classifier_rows
 from stillroom.models.sparse import SparseRows, sigmoid
-from stillroom.models.svr import fit_tube
 from stillroom.options import StudentOptions
 
 
@@ -34,6 +32,7 @@ class SvmStudent(Student):
     landmarks: SparseRows | None = None
     landmark_coef: np.ndarray = field(default_factory=lambda: np.zeros(0))
     curve: tuple[float, float] = (1.0, 0.0)
+    converged: bool = True
     model_type: str = "svm"
 
     @classmethod
@@ -93,17 +92,6 @@ class SvmStudent(Student):
         return np.abs(self.coef) if self.kernel.name == "linear" else None
 
 
-def _fit_hinge(training: TrainingSet, options: StudentOptions) -> tuple[np.ndarray, float]:
-    estimator = LinearSVC(
-        weightCol="weight",
-        standardization=False,
-        regParam=1 / (options.c * training.weight),
-        maxIter=options.svm_max_iter,
-    )
-    model = estimator.fit(classifier_rows(training, 1 / options.c))
-    return model.coefficients.toArray(), model.intercept
-
-
 def _fit_curve(training: TrainingSet, student: SvmStudent) -> tuple[float, float]:
     """Platt scaling: the rising logistic curve from margins to targets.
 
@@ -136,14 +124,15 @@ def _fit_curve(training: TrainingSet, student: SvmStudent) -> tuple[float, float
 
 def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStudent:
     """Fit a linear machine, on the kernel's explicit features unless the kernel is linear."""
-    fit_linear = _fit_hinge if task == "classification" else fit_tube
+    fit_linear = fit_hinge if task == "classification" else fit_tube
     kernel = Kernel.for_training(training, options)
     if kernel.name == "linear":
-        student = SvmStudent(task, *fit_linear(training, options))
+        coef, intercept, converged = fit_linear(training, options)
+        student = SvmStudent(task, coef, intercept, converged=converged)
     else:
         features = KernelFeatures.fit(training, kernel, options)
         n_terms = training.n_features
-        coef, intercept = fit_linear(features.transform(training), options)
+        coef, intercept, converged = fit_linear(features.transform(training), options)
         student = SvmStudent(
             task=task,
             coef=math.sqrt(features.kernel.slope) * coef[:n_terms],
@@ -152,6 +141,7 @@ def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStu
             emptiness_coef=float(coef[n_terms]),
             landmarks=features.landmarks,
             landmark_coef=features.whitening @ coef[n_terms + 1 :],
+            converged=converged,
         )
     if task == "regression":
         return student

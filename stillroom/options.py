@@ -34,6 +34,7 @@ class DataOptions:
 
     Without ``n_train`` or ``n_test`` the whole split does. ``teacher_dir`` is the folder of a job
     that trained or ran a teacher, or of another ``teacher_logits`` table than the data folder's.
+    With a ``checkpoint_name``, the rows of all other checkpoints in that table are ignored.
     """
 
     seed: int = 42
@@ -41,6 +42,7 @@ class DataOptions:
     n_train: int | None = None
     n_test: int | None = None
     teacher_dir: str | None = None
+    checkpoint_name: str | None = None
 
     def __post_init__(self) -> None:
         _between(self, "val_percent", 0, 100)
@@ -91,13 +93,18 @@ class EncodingOptions:
 
 @dataclass(frozen=True)
 class TeacherOptions:
-    """Teacher training. ``warmup_epochs`` is how long the learning rate takes to peak."""
+    """Training and running a teacher.
+
+    ``warmup_epochs`` is how long the learning rate takes to peak. ``batch_size`` is the number of
+    texts that a supplied teacher is asked about at once.
+    """
 
     max_epochs: int = 10
     patience: int = 2
+    steps_per_epoch: int = 4
     batch_size: int = 64
     learning_rate: float = 0.6
-    finetune_learning_rate: float = 0.015
+    tuning_learning_rate: float = 0.015
     warmup_epochs: float = 0.25
     weight_decay: float = 0.05
     max_grad_norm: float = 1.0
@@ -105,8 +112,8 @@ class TeacherOptions:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _positive(self, "max_epochs", "patience", "batch_size", "max_grad_norm")
-        _positive(self, "learning_rate", "finetune_learning_rate")
+        _positive(self, "max_epochs", "patience", "steps_per_epoch", "batch_size", "max_grad_norm")
+        _positive(self, "learning_rate", "tuning_learning_rate")
         _between(self, "warmup_epochs", 0, self.max_epochs)
         _between(self, "weight_decay", 0, 1)
         _between(self, "hash_bits", 4, 22)
@@ -143,8 +150,9 @@ class StudentOptions:
     min_samples_split: int = 20
     min_samples_leaf: int = 10
     max_features: str | float | None = "sqrt"
+    max_bins: int = 32
     n_estimators: int = 100
-    # Linear models; c applies to support vector machines too.
+    # Linear models; c and max_iter apply to support vector machines too.
     c: float = 1.0
     penalty: str = "l2"
     l1_ratio: float = 0.5
@@ -157,7 +165,6 @@ class StudentOptions:
     coef0: float = 0.0
     epsilon: float = 0.1
     n_landmarks: int = 128
-    svm_max_iter: int = 20
     # Naive Bayes.
     var_smoothing: float = 1e-9
 
@@ -168,12 +175,13 @@ class StudentOptions:
         _one_of(self, "penalty", "l2", "l1", "elasticnet", "none")
         _one_of(self, "kernel", "linear", "rbf", "poly", "sigmoid")
         _between(self, "max_depth", 0, 1000)
+        _between(self, "max_bins", 2, 1024)
         _between(self, "l1_ratio", 0, 1)
         _between(self, "epsilon", 0, 1)
         _between(self, "ridge_alpha", 0, float("inf"))
         _between(self, "n_landmarks", 1, 4096)
         _positive(self, "min_samples_split", "min_samples_leaf", "n_estimators", "c", "max_iter")
-        _positive(self, "degree", "svm_max_iter", "var_smoothing")
+        _positive(self, "degree", "var_smoothing")
         if self.max_features not in ("sqrt", "log2"):
             _positive(self, "max_features")
         if self.gamma not in ("scale", "auto"):

@@ -1,7 +1,10 @@
 """Linear and kernel students against the exact solutions of their objectives."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stillroom.models.catalog import fit_student
 from stillroom.models.kernels import Kernel, KernelFeatures
@@ -77,12 +80,13 @@ def test_with_all_rows_as_landmarks_the_features_reproduce_the_kernel(training,
 
 @pytest.mark.parametrize("kernel", ["linear", "rbf"])
 def test_a_classifier_comes_close_to_the_exact_machine(fit, kernel):
-    found, ones = fit("svm", kernel=kernel).predict(PROBLEM.rows), np.ones(len(X))
+    student = fit("svm", kernel=kernel)
+    found, ones = student.predict(PROBLEM.rows), np.ones(len(X))
     exact = brute_force.kernel_machine(
         GRAMS[kernel], ones, WEIGHTS * TARGETS, -ones, WEIGHTS * (1 - TARGETS)
     )
     assert np.corrcoef(found["raw_score"], exact)[0, 1] > 0.99
-    assert np.abs(found["raw_score"] - exact).mean() < 0.08
+    assert np.abs(found["raw_score"] - exact).mean() < 0.04 and student.converged
     errors = WEIGHTS * (found["prob_1"] - TARGETS)
     np.testing.assert_allclose([errors.sum(), errors @ found["raw_score"]], 0, atol=0.05)
 
@@ -95,6 +99,20 @@ def test_a_regressor_comes_close_to_the_exact_machine(fit, kernel):
     assert np.corrcoef(found, exact)[0, 1] > 0.99 and np.abs(found - exact).mean() < 0.02
 
 
+def test_errors_inside_the_tube_cost_nothing(training):
+    rows = training.rows.withColumn("target", 0.402 + 0.196 * F.round("target"))
+    mean = np.average(0.402 + 0.196 * TARGETS.round(), weights=WEIGHTS)
+    options = StudentOptions("svm", kernel="linear")
+    student = fit_student(replace(training, rows=rows, mean_target=mean), options, "regression")
+    assert np.abs(student.coef).max() < 0.003 and student.intercept == pytest.approx(0.5, abs=0.003)
+
+
+@pytest.mark.parametrize("model_type", ["linear", "svm"])
+def test_a_fit_that_runs_into_its_iteration_limit_says_so(fit, caplog, model_type):
+    assert not fit(model_type, kernel="linear", max_iter=2).describe()["converged"]
+    assert "max_iter=2" in caplog.text
+
+
 def test_naive_bayes_smooths_by_the_option_and_refuses_regression(fit):
     student, weights = fit("naive_bayes", var_smoothing=0.1), WEIGHTS * TARGETS
     spread = np.average((X - np.average(X, 0, weights)) ** 2, 0, weights)
