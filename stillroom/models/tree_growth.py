@@ -12,7 +12,7 @@ never counted: they are whatever remains of the node.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 
 from stillroom.functions.sql import exprs, literal
 from stillroom.models.base import TrainingSet
+from stillroom.models.cut_points import CutPoints
 from stillroom.models.forest import TREES_PER_GROUP, Forest
 from stillroom.models.tree_histograms import (
-    THRESHOLDS,
     Candidates,
     Frontier,
     histogram_cells,
@@ -135,7 +135,9 @@ def _new_leaves(first_id: int, tree: np.ndarray, sums: np.ndarray, criterion: st
     }
 
 
-def _with_splits(forest: Forest, splits: dict[str, np.ndarray], criterion: str) -> Forest:
+def _with_splits(
+    forest: Forest, splits: dict[str, np.ndarray], criterion: str, cuts: CutPoints
+) -> Forest:
     """The forest with all new left children appended, and then all new right children."""
     parents, n_old = splits["node"], len(forest.tree)
     whole = np.array([forest.n_samples, forest.weight, forest.weight * forest.value])[:, parents]
@@ -145,7 +147,7 @@ def _with_splits(forest: Forest, splits: dict[str, np.ndarray], criterion: str)
     nodes = {name: np.append(old, children[name]) for name, old in forest.arrays().items()}
     nodes["left"][parents], nodes["right"][parents] = children["node_id"].reshape(2, len(parents))
     nodes["feature"][parents] = splits["feature"]
-    nodes["threshold"][parents] = THRESHOLDS[splits["lowest_bin"]]
+    nodes["threshold"][parents] = cuts.thresholds(splits["feature"], splits["lowest_bin"])
     return Forest(**nodes)
 
 
@@ -158,15 +160,26 @@ def _tree_plans(options: StudentOptions) -> list[tuple]:
     return [(key, bootstrap, *limits) for key in keys]
 
 
-def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> list[Forest]:
+def shared_settings(options: StudentOptions) -> tuple:
+    """What students must have in common to be grown together."""
+    return options.criterion, options.max_features, options.max_bins, options.seed
+
+
+def grow_forests(
+    training: TrainingSet,
+    students: Sequence[StudentOptions],
+    on_level: Callable[[], None] = lambda: None,
+) -> list[Forest]:
     """Grow the trees of several students in the same passes over the data.
 
-    They must share criterion, feature share and seed. Each comes out as if it were grown alone.
+    Each comes out as if it were grown alone. ``on_level`` is called when the roots stand, and again
+    after each search for splits.
     """
-    shared = {(options.criterion, options.max_features, options.seed) for options in students}
+    shared = set(map(shared_settings, students))
     if len(shared) != 1:
-        raise ValueError("students grown together must share criterion, max_features and seed")
-    [(criterion, max_features, seed)] = shared
+        raise ValueError("students grown together must share criterion, features, bins and seed")
+    [(criterion, max_features, max_bins, seed)] = shared
+    cuts = CutPoints.of(training, max_bins)
     n_features = training.n_features
     width = n_candidates(max_features, n_features)
     plans = np.array([plan for options in students for plan in _tree_plans(options)], _TREE_PLAN)
@@ -176,6 +189,7 @@ def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> l
     roots = _new_leaves(0, np.arange(len(plans)), _root_sums(rows, training, plans), criterion)
     roots["value"][roots["weight"] == 0] = training.mean_target
     forest, path_hash = Forest(**roots), plans["key"]
+    on_level()
     for depth in range(plans["max_depth"].max()):
         plan = plans[forest.tree]
         is_open = (forest.depth == depth) & (depth < plan["max_depth"])
@@ -191,10 +205,11 @@ def grow_forests(training: TrainingSet, students: Sequence[StudentOptions]) -> l
             for part in forest.groups()
             if is_open[ids := part.node_id].any()
         ]
-        splits = _best_splits(histogram_cells(rows, frontiers), criterion)
-        forest = _with_splits(forest, splits, criterion)
+        splits = _best_splits(histogram_cells(rows, frontiers, cuts), criterion)
+        forest = _with_splits(forest, splits, criterion, cuts)
         parents = path_hash[splits["node"]]
         path_hash = np.concatenate([path_hash, scrambled(parents), scrambled(~parents)])
+        on_level()
 
     ends = np.cumsum([n_trees(options) for options in students])
     return [forest.trees(end - n_trees(options), end) for options, end in zip(students, ends)]

@@ -14,11 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stillroom.models.cut_points import GRID, CutPoints
 from stillroom.models.forest import Forest
 from stillroom.models.sparse import SparseRows
 
-# Candidate thresholds. Unit-length features lie in [0, 1], and 0 asks whether the term is there.
-THRESHOLDS = np.append(0.0, np.geomspace(0.03, 0.65, 15).round(4))
 # How many cells a task may hold before it hands them to the shuffle.
 MAX_CELLS_PER_TASK = 4_000_000
 
@@ -117,7 +116,7 @@ class _Histogram:
         self.frontier = frontier
         self.keys = np.zeros(0, np.int64)
         self.sums = np.zeros((3, 0))
-        self._shape = len(frontier.is_open), len(frontier.candidates.feature_at), len(THRESHOLDS)
+        self._shape = len(frontier.is_open), len(frontier.candidates.feature_at), GRID
 
     def add(self, batch: pa.RecordBatch, rows: SparseRows, bins: np.ndarray) -> None:
         times = times_drawn(self.frontier.plans, batch["row_hash"])
@@ -148,7 +147,7 @@ class _Histogram:
         return pa.record_batch(cells)
 
 
-def histogram_cells(rows: DataFrame, frontiers: list[Frontier]) -> DataFrame:
+def histogram_cells(rows: DataFrame, frontiers: list[Frontier], cuts: CutPoints) -> DataFrame:
     """Each task's count ``n``, weight ``w`` and weighted target ``wy`` per node, feature and bin.
 
     A cell also carries its node's totals, which saves the search for splits a join.
@@ -158,7 +157,7 @@ def histogram_cells(rows: DataFrame, frontiers: list[Frontier]) -> DataFrame:
         histograms = [_Histogram(frontier) for frontier in frontiers]
         for batch in batches:
             sparse = SparseRows.of(batch["features"])
-            bins = np.searchsorted(THRESHOLDS, sparse.value) - 1
+            bins = cuts.bins(sparse)
             for histogram in histograms:
                 histogram.add(batch, sparse, bins)
                 if len(histogram.keys) * len(histograms) > MAX_CELLS_PER_TASK:

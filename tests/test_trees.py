@@ -6,11 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.linalg import Vectors
 
 from stillroom.models import tree_histograms
+from stillroom.models.base import TrainingSet
+from stillroom.models.cut_points import GRID, CutPoints
 from stillroom.models.forest import TreeStudent
 from stillroom.models.tree_growth import grow_forests, n_candidates
-from stillroom.models.tree_histograms import THRESHOLDS, Candidates, scrambled, times_drawn
+from stillroom.models.tree_histograms import Candidates, scrambled, times_drawn
 from stillroom.options import StudentOptions
 from tests import brute_force
 
@@ -47,6 +50,7 @@ def test_every_node_has_the_right_figures_and_the_best_split(training, criterion
     [tree] = grow_forests(training, [replace(TREE, criterion=criterion)])
     [reached], pending = tree.leaves(PROBLEM.rows), [(0, np.arange(training.n_rows))]
     assert tree.depth.max() == TREE.max_depth
+    cuts = CutPoints.of(training, TREE.max_bins)
     while pending:
         node, rows = pending.pop()
         weights = PROBLEM.weights[rows]
@@ -54,7 +58,7 @@ def test_every_node_has_the_right_figures_and_the_best_split(training, criterion
         assert tree.weight[node] == pytest.approx(weights.sum())
         assert tree.value[node] == pytest.approx(weights @ PROBLEM.targets[rows] / weights.sum())
         assert tree.impurity[node] == pytest.approx(impurity_mass(rows, criterion) / weights.sum())
-        splits = (sides(rows, f, t) for f in range(training.n_features) for t in THRESHOLDS)
+        splits = (sides(rows, key // GRID, key % GRID / GRID) for key in cuts.keys)
         allowed = [split for split in splits if min(map(len, split)) >= TREE.min_samples_leaf]
         may_split = len(rows) >= TREE.min_samples_split and tree.depth[node] < TREE.max_depth
         assert tree.is_leaf[node] == (not (may_split and allowed))
@@ -67,6 +71,23 @@ def test_every_node_has_the_right_figures_and_the_best_split(training, criterion
         pending += zip((tree.left[node], tree.right[node]), taken)
 
 
+def test_cut_points_are_quantiles_of_each_features_own_values(training):
+    features, steps = np.divmod(CutPoints.of(training, 5).keys, GRID)
+    assert list(steps[features == 29]) == [0]
+    for feature in (0, 10):
+        values = PROBLEM.features[:, feature]
+        below = [np.mean(values[values > 0] <= cut) for cut in steps[features == feature] / GRID]
+        np.testing.assert_allclose(below, [0, 0.25, 0.5, 0.75], atol=0.03)
+
+
+def test_a_split_near_the_top_of_the_range_is_found(spark):
+    values = np.linspace(0.8, 0.99, 20).tolist()
+    rows = [(k, Vectors.sparse(1, [0], [x]), float(x > 0.905), 1.0) for k, x in enumerate(values)]
+    frame = spark.createDataFrame(rows, ["review_id", "features", "target", "sample_weight"])
+    [tree] = grow_forests(TrainingSet.of(frame, 1), [replace(TREE, min_samples_split=2)])
+    assert 0.9 <= tree.threshold[0] < 0.91 and list(tree.value[1:]) == [0, 1]
+
+
 def test_a_forest_resamples_keeps_its_limits_and_learns(forest):
     drawn = forest.n_samples[forest.roots] / len(PROBLEM.targets)
     assert len(set(drawn)) > 5 and drawn.mean() == pytest.approx(1 - 1 / np.e, abs=0.02)
