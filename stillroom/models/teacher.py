@@ -1,15 +1,14 @@
 """A teacher that trains on Spark in epochs, with early stopping and resumable checkpoints.
 
-It is a wide linear classifier over hashed words or over sub-word pieces. In an epoch each shard of
-the data runs AdamW from the shared weights, and the shards' changes are averaged. The shards depend
-on the review ids alone, so the result does not depend on the cluster.
+It is a wide linear classifier over hashed words or over sub-word pieces. A hash of its id deals
+each review to one step of an epoch. Spark sums the gradient over all reviews of the step, and AdamW
+turns that sum into one update, so the result depends on neither partitioning nor Arrow batch size.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 
-from stillroom.functions.sql import exprs, literal
+from stillroom.functions.sql import literal
 from stillroom.models.sparse import SparseRows, map_features, sigmoid, sum_by
 from stillroom.operators.ordering import summed
 from stillroom.operators.subwords import WordPieces, encode
@@ -33,9 +32,7 @@ from stillroom.sources.tables import collect_bounded, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-# Up to this many rows train as one shard. Beyond it the number of shards grows as a square root,
-# so that every shard keeps getting more data to learn from.
-ROWS_OF_ONE_SHARD = 800
+_SPREAD_FLOOR = 3e-4
 
 
 @dataclass(frozen=True)
@@ -54,11 +51,9 @@ class HashedWords:
 
 @dataclass(frozen=True)
 class PieceCounts:
-    """Encodes a text as the counts of the sub-word pieces in its sequence."""
+    """Encodes a whole text as the counts of its sub-word pieces."""
 
     piece_ids: dict[str, int]
-    max_length: int
-    truncation: bool
 
     @property
     def size(self) -> int:
@@ -67,7 +62,7 @@ class PieceCounts:
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``features``."""
-        options = EncodingOptions(self.max_length, self.truncation, padding="none")
+        options = EncodingOptions(truncation=False, padding="none")
         carried = documents.drop("text").columns
         encoded = encode(documents, WordPieces(self.piece_ids), options)
         as_terms = encoded.selectExpr(*carried, "cast(input_ids AS array<string>) AS terms")
@@ -91,12 +86,17 @@ class Teacher:
         return cls(HashedWords(2**options.hash_bits), np.zeros(2**options.hash_bits + 1))
 
     @classmethod
-    def pretrained(cls, word_pieces: pa.Table, options: EncodingOptions) -> Teacher:
+    def pretrained(cls, word_pieces: pa.Table) -> Teacher:
         """The teacher whose weights come with the sub-word vocabulary."""
         pieces = word_pieces.sort_by("piece_id")
         ids = WordPieces.from_table(pieces).ids
         margins = pieces["weight_1"].to_numpy() - pieces["weight_0"].to_numpy()
-        return cls(PieceCounts(ids, options.max_length, options.truncation), np.append(margins, 0))
+        return cls(PieceCounts(ids), np.append(margins, 0))
+
+    @property
+    def name(self) -> str:
+        """A checkpoint name that no teacher with other weights has."""
+        return f"teacher-{_digest(self.weights)[:16]}"
 
     def margins(self, encoded: DataFrame) -> DataFrame:
         """Replace ``features`` by ``margin``, the second logit minus the first."""
@@ -106,8 +106,10 @@ class Teacher:
         )
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``margin``."""
-        return self.margins(self.encoder.transform(documents))
+        """Replace ``text`` by ``logit_0`` and ``logit_1``, in single precision."""
+        halves = ("float(0D - margin / 2) AS logit_0", "float(margin / 2) AS logit_1")
+        margins = self.margins(self.encoder.transform(documents))
+        return margins.selectExpr("* EXCEPT (margin)", *halves)
 
 
 @dataclass(frozen=True)
@@ -197,64 +199,46 @@ def learning_rate(epochs_done: float, options: TeacherOptions) -> float:
     return options.learning_rate * max(remaining, 0.0)
 
 
-class _SparseAdamW:
-    """AdamW that touches only the weights of the features in a mini-batch, and the bias."""
-
-    def __init__(self, weights: np.ndarray, options: TeacherOptions) -> None:
-        self.weights = weights.copy()
-        self._options = options
-        self._mean = np.zeros_like(weights)
-        self._square = np.zeros_like(weights)
-        self._n_steps = 0
-
-    def step(self, rows: SparseRows, labels: np.ndarray, rate: float) -> None:
-        error = (sigmoid(rows.dot(self.weights) + self.weights[-1]) - labels) / rows.n_rows
-        features, place = np.unique(rows.feature, return_inverse=True)
-        by_feature = sum_by(place, rows.value * error[rows.row], len(features))
-        gradient = np.append(by_feature, error.sum())
-        gradient /= max(1.0, np.linalg.norm(gradient) / self._options.max_grad_norm)
-        touched = np.append(features, len(self.weights) - 1)
-        self._n_steps += 1
-        mean = self._mean[touched] = 0.9 * self._mean[touched] + 0.1 * gradient
-        square = self._square[touched] = 0.999 * self._square[touched] + 0.001 * gradient**2
-        # The large floor keeps a word seen once from moving as far as one seen in every batch.
-        spread = np.sqrt(square / (1 - 0.999**self._n_steps)) + 1e-3
-        step = rate * mean / (1 - 0.9**self._n_steps) / spread
-        # The bias acts on every review at full strength, so it takes smaller steps.
-        step[-1] *= 0.1
-        self.weights[features] *= 1 - rate * self._options.weight_decay
-        self.weights[touched] -= step
+def _mean_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the mean log loss of some rows; all zero if there are none."""
+    size = len(weights)
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # After the weights' sums and that of the bias comes the number of rows.
+        sums = np.zeros(size + 1)
+        for batch in batches:
+            sparse = SparseRows.of(batch["features"])
+            error = sigmoid(sparse.dot(weights) + weights[-1]) - batch["label"].to_numpy()
+            sums += sum_by(sparse.feature, sparse.value * error[sparse.row], size + 1)
+            sums[-2:] += error.sum(), sparse.n_rows
+        yield pa.record_batch({"position": np.flatnonzero(sums), "total": sums[sums != 0]})
 
-def _n_shards(n_rows: int) -> int:
-    return math.ceil(math.sqrt(n_rows / ROWS_OF_ONE_SHARD))
+    partial = rows.select("label", "features").mapInArrow(add_up, "position bigint, total double")
+    totals = summed(partial, ["position"]).toArrow()
+    sums = sum_by(totals["position"].to_numpy(), totals["total"].to_numpy(), size + 1)
+    return sums[:-1] / max(sums[-1], 1)
 
 
 def _train_epoch(
-    shards: DataFrame, n_rows: int, weights: np.ndarray, epoch: int, options: TeacherOptions
+    rows: DataFrame, weights: np.ndarray, epoch: int, options: TeacherOptions
 ) -> np.ndarray:
-    rows_per_shard = n_rows / _n_shards(n_rows)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimizer = _SparseAdamW(weights, options)
-        n_seen = 0
-        shuffler = np.random.default_rng([options.seed, epoch])
-        for batch in batches:
-            batch = batch.take(shuffler.permutation(batch.num_rows))
-            for start in range(0, batch.num_rows, options.batch_size):
-                part = batch.slice(start, options.batch_size)
-                share_done = min((n_seen + part.num_rows / 2) / rows_per_shard, 0.999)
-                rate = learning_rate(epoch + share_done, options)
-                optimizer.step(SparseRows.of(part["features"]), part["label"].to_numpy(), rate)
-                n_seen += part.num_rows
-        change = (optimizer.weights - weights) * n_seen / n_rows
-        yield pa.record_batch({"position": np.flatnonzero(change), "change": change[change != 0]})
-
-    changes = shards.select("label", "features").mapInArrow(train, "position bigint, change double")
-    mean = summed(changes, ["position"]).toArrow()
-    moved = weights + sum_by(mean["position"].to_numpy(), mean["change"].to_numpy(), len(weights))
+    """AdamW, whose moments start anew in each epoch so that the weights alone are a checkpoint."""
+    n_steps = options.steps_per_epoch
+    dealt_to = f"pmod(xxhash64(review_id, {literal(options.seed)}, {epoch}), {n_steps})"
+    mean = square = np.zeros_like(weights)
+    for step in range(n_steps):
+        gradient = _mean_gradient(rows.where(f"{dealt_to} = {step}"), weights)
+        gradient /= max(1.0, np.linalg.norm(gradient) / options.max_grad_norm)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        # The large floor keeps a word seen once from moving as far as one seen in every review.
+        spread = np.sqrt(square / (1 - 0.999 ** (step + 1))) + _SPREAD_FLOOR
+        direction = mean / (1 - 0.9 ** (step + 1)) / spread
+        direction[:-1] += options.weight_decay * weights[:-1]
+        # The bias acts on every review at full strength, so it takes smaller steps.
+        direction[-1] *= 0.1
+        weights = weights - learning_rate(epoch + (step + 0.5) / n_steps, options) * direction
     # Checkpoints hold single precision; going on from the same numbers makes a resume exact.
-    return moved.astype(np.float32).astype(np.float64)
+    return weights.astype(np.float32).astype(np.float64)
 
 
 def train_teacher(
@@ -274,17 +258,14 @@ def train_teacher(
         teacher = start
         settings = {"kind": type(start.encoder).__name__, **vars(start.encoder)}
         files.write_json(spark, f"{folder}/encoder.json", settings)
-    n_rows = reviews.where("fold = 'fit'").count()
-    if not n_rows:
+    encoded = files.checkpointed(teacher.encoder.transform(reviews))
+    fit = encoded.where("fold = 'fit'")
+    if fit.isEmpty():
         raise ValueError("there are no labelled reviews to train the teacher on")
 
-    shuffled = exprs(f"xxhash64(review_id, {literal(options.seed)})")
-    sharded = teacher.encoder.transform(reviews).repartition(_n_shards(n_rows), *shuffled)
-    encoded = files.checkpointed(sharded.sortWithinPartitions(*shuffled))
-    shards = encoded.where("fold = 'fit'")
     while not progress.is_finished(options):
         epoch = len(progress.epochs)
-        weights = _train_epoch(shards, n_rows, teacher.weights, epoch, options)
+        weights = _train_epoch(fit, teacher.weights, epoch, options)
         teacher = replace(teacher, weights=weights)
         figures = {}
         for fold in loss_and_accuracy(teacher.margins(encoded), ["fold"]).collect():

@@ -1,7 +1,7 @@
 """Sub-word sequences for the teacher, and scoring them in batches.
 
 Spark SQL has neither Unicode decomposition nor longest-match lookup, so the words are cut inside
-Arrow batches. Each task cuts a word once and remembers the pieces.
+Arrow batches. Arrow splits the texts, each distinct word is cut once, and ids are gathered in bulk.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from stillroom.functions.sql import exprs, literal
 from stillroom.options import EncodingOptions
 from stillroom.sources.files import checkpointed
 
-# Maps piece ids and attention masks, both (texts, positions), to logits (texts, classes).
+# Maps piece ids and attention masks, both (texts, positions), to two logits per text.
 BatchTeacher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 SPECIAL_PIECES = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
@@ -79,8 +80,8 @@ class WordPieces:
             start = end
         return tuple(pieces) if start == len(word) else (self.ids["[UNK]"],)
 
-    def splitter(self) -> Callable[[str | None], list[int]]:
-        """A function from a whole text to its piece ids, to be made once per task."""
+    def splitter(self) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from whole texts to their piece ids, to be made once per task."""
         words, invisible, marks = map(regex.compile, (_WORD, _INVISIBLE, r"\p{Mn}"))
         cut = _Remembered(self.cut).__getitem__
 
@@ -91,28 +92,42 @@ class WordPieces:
             return tuple(chain.from_iterable(map(cut, words.findall(plain))))
 
         pieces_of = _Remembered(between_spaces).__getitem__
-        return lambda text: list(chain.from_iterable(map(pieces_of, (text or "").split(" "))))
 
-    def framed(self, pieces: list[int], options: EncodingOptions) -> list[int]:
-        """A text's pieces between [CLS] and [SEP], truncated if the options say so."""
-        kept = pieces[: options.max_length - 2] if options.truncation else pieces
-        return [self.ids["[CLS]"], *kept, self.ids["[SEP]"]]
+        def split(texts: pa.Array) -> pa.ListArray:
+            stretches = pc.split_pattern(texts.fill_null(""), " ")
+            coded = stretches.values.dictionary_encode()
+            distinct = pa.array(map(pieces_of, coded.dictionary.to_pylist()), pa.list_(pa.int64()))
+            pieces = distinct.take(coded.indices)
+            return pa.ListArray.from_arrays(pieces.offsets.take(stretches.offsets), pieces.values)
+
+        return split
+
+    def framed(self, pieces: pa.ListArray, options: EncodingOptions) -> pa.ListArray:
+        """Each text's pieces between [CLS] and [SEP], truncated if the options say so."""
+        ids, offsets = pieces.values.to_numpy(), pieces.offsets.to_numpy()
+        if options.truncation:
+            lengths, limit = np.diff(offsets), options.max_length - 2
+            ids = ids[np.arange(len(ids)) - np.repeat(offsets[:-1], lengths) < limit]
+            offsets = np.append(0, np.cumsum(lengths.clip(max=limit)))
+        marks = np.tile([self.ids["[CLS]"], self.ids["[SEP]"]], len(pieces))
+        ids = np.insert(ids, np.repeat(offsets, 2)[1:-1], marks)
+        return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets)), ids)
 
 
 def _from_pieces(
     documents: DataFrame,
     vocabulary: WordPieces,
-    derive: Callable[[list[list[int]]], list[pa.Array]],
+    derive: Callable[[pa.ListArray], list[pa.Array]],
     added: str,
 ) -> DataFrame:
-    """Replace ``text`` by the ``added`` columns, which ``derive`` makes from each text's pieces."""
+    """Replace ``text`` by the ``added`` columns, which ``derive`` makes from the texts' pieces."""
     schema = StructType([*documents.drop("text").schema, *StructType.fromDDL(added)])
     names = schema.fieldNames()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = vocabulary.splitter()
         for batch in batches:
-            derived = derive([split(text) for text in batch["text"].to_pylist()])
+            derived = derive(split(batch["text"]))
             yield pa.record_batch([*batch.drop_columns("text").columns, *derived], names=names)
 
     return documents.mapInArrow(convert, schema)
@@ -126,12 +141,10 @@ def encode(documents: DataFrame, vocabulary: WordPieces, options: EncodingOption
     """
     unknown = vocabulary.ids["[UNK]"]
 
-    def sequences(texts: list[list[int]]) -> list[pa.Array]:
-        return [
-            pa.array([vocabulary.framed(text, options) for text in texts], pa.list_(pa.int64())),
-            pa.array([len(text) for text in texts], pa.int32()),
-            pa.array([text.count(unknown) for text in texts], pa.int32()),
-        ]
+    def sequences(pieces: pa.ListArray) -> list[pa.Array]:
+        holders = pieces.value_parent_indices().filter(pc.equal(pieces.values, unknown))
+        n_unknown = pa.array(np.bincount(holders, minlength=len(pieces)), pa.int32())
+        return [vocabulary.framed(pieces, options), pieces.value_lengths(), n_unknown]
 
     added = "piece_ids array<bigint>, n_pieces int, n_unknown int"
     encoded = _from_pieces(documents, vocabulary, sequences, added)
@@ -156,22 +169,28 @@ def score_batches(
     options: EncodingOptions,
     batch_size: int,
 ) -> DataFrame:
-    """Replace ``text`` by ``logits``, calling the teacher on ``batch_size`` texts at a time."""
+    """Replace ``text`` by ``logit_0`` and ``logit_1``, asking about ``batch_size`` texts at a time.
+
+    A teacher that returns anything but two logits per text is an error.
+    """
     least_width = options.max_length if options.padding == "max_length" else 0
 
-    def logits(texts: list[list[int]]) -> list[pa.Array]:
-        sequences = [vocabulary.framed(text, options) for text in texts]
-        outputs = []
-        for start in range(0, len(texts), batch_size):
-            framed = sequences[start : start + batch_size]
-            lengths = np.array([len(sequence) for sequence in framed])
-            mask = np.arange(max(least_width, lengths.max())) < lengths[:, None]
-            ids = np.full(mask.shape, vocabulary.ids["[PAD]"], np.int64)
-            ids[mask] = np.fromiter(chain.from_iterable(framed), np.int64)
-            outputs += np.asarray(teacher(ids, mask.astype(np.int32)), np.float64).tolist()
-        return [pa.array(outputs, pa.list_(pa.float64()))]
-
-    return _from_pieces(documents, vocabulary, logits, "logits array<double>")
+    def ask(sequences: pa.ListArray) -> np.ndarray:
+        lengths = sequences.value_lengths().to_numpy()
+        mask = np.arange(max(least_width, lengths.max())) < lengths[:, None]
+        ids = np.full(mask.shape, vocabulary.ids["[PAD]"], np.int64)
+        ids[mask] = sequences.flatten()
+        answer = np.asarray(teacher(ids, mask.astype(np.int32)), np.float64)
+        if answer.shape != (len(ids), 2):
+            raise ValueError(f"{len(ids)} texts need two logits each, not {answer.shape}")
+        return answer
+
+    def logits(pieces: pa.ListArray) -> list[pa.Array]:
+        framed = vocabulary.framed(pieces, options)
+        parts = (framed.slice(start, batch_size) for start in range(0, len(framed), batch_size))
+        return [pa.array(column) for column in np.vstack(list(map(ask, parts))).T]
+
+    return _from_pieces(documents, vocabulary, logits, "logit_0 double, logit_1 double")
 
 
 def piece_weight_teacher(word_pieces: pa.Table) -> BatchTeacher:

@@ -19,6 +19,7 @@ from stillroom.functions.probability import (
 )
 from stillroom.functions.sql import exprs, literal, literals
 from stillroom.operators.ordering import latest
+from stillroom.sources.tables import collect_bounded
 
 MAX_TEMPERATURE = 10
 # The top probability above which an output counts as confident.
@@ -37,6 +38,16 @@ def current_margins(teacher_logits: DataFrame, keys: Sequence[str] = ("review_id
     return latest(outputs, keys, "scored_at").where("margin IS NOT NULL").drop("scored_at")
 
 
+def of_checkpoint(teacher_logits: DataFrame, name: str) -> DataFrame:
+    """The outputs of one checkpoint. An unknown name is an error that lists the known ones."""
+    own = teacher_logits.where(f"checkpoint_name = {literal(name)}")
+    if own.isEmpty():
+        names = collect_bounded(teacher_logits.select("checkpoint_name").distinct(), "checkpoints")
+        known = ", ".join(sorted(names["checkpoint_name"].to_pylist())) or "none"
+        raise ValueError(f"there is no teacher checkpoint {name!r}; the checkpoints are: {known}")
+    return own
+
+
 def newest_checkpoint(teacher_logits: DataFrame) -> str:
     """The checkpoint that started scoring last."""
     starts = teacher_logits.groupBy("checkpoint_name").agg(*exprs("min(scored_at) AS started_at"))

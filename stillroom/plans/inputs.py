@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.operators.corpus import chosen, distinct_reviews, with_folds
 from stillroom.operators.metrics import current_predictions
-from stillroom.operators.teacher_outputs import MARGIN_COLUMNS, current_margins
+from stillroom.operators.teacher_outputs import current_margins, of_checkpoint
 from stillroom.operators.vectorizer import with_stop_words
 from stillroom.options import DEFAULTS, Options
 from stillroom.sources.stored import StoredTable, current_version
@@ -42,13 +42,13 @@ class Inputs:
         return with_folds(self.table("reviews"), self.options.data)
 
     def margins(self) -> DataFrame:
-        """The teacher's margin for each review whose latest output is usable."""
-        folder = self.options.data.teacher_dir
+        """The chosen teacher's margin for each review whose latest output is usable."""
+        folder, name = self.options.data.teacher_dir, self.options.data.checkpoint_name
         if folder and current_version(self.spark, f"{folder}/logits"):
-            stored = StoredTable(self.spark, f"{folder}/logits").read()
-            logits = stored.selectExpr("review_id", "array(logit_0, logit_1) AS logits")
-            return logits.selectExpr("review_id", *MARGIN_COLUMNS)
-        return current_margins(read_table(self.spark, folder or self.data_dir, "teacher_logits"))
+            logits = StoredTable(self.spark, f"{folder}/logits").read()
+        else:
+            logits = read_table(self.spark, folder or self.data_dir, "teacher_logits")
+        return current_margins(logits if name is None else of_checkpoint(logits, name))
 
     def taught_by(self, teacher_dir: str | None) -> Inputs:
         """The same inputs with the teacher outputs of another folder, if one is given."""

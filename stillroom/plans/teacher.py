@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import replace
+import hashlib
+import json
+from dataclasses import asdict, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import sigmoid
+from stillroom.functions.sql import literal, quoted
 from stillroom.models.onnx_teacher import onnx_teacher
 from stillroom.models.teacher import Progress, Teacher, load_teacher, train_teacher
 from stillroom.operators import teacher_outputs
@@ -24,39 +27,74 @@ from stillroom.plans.inputs import Inputs
 from stillroom.sources import files
 from stillroom.sources.run_options import pin_options
 from stillroom.sources.stored import StoredTable, store
-from stillroom.sources.tables import SCHEMAS, read_table
+from stillroom.sources.tables import local_table, read_stream, read_table
+from stillroom.streaming.runner import for_each_batch
 
-log = logging.getLogger(__name__)
+LOGIT_COLUMNS = (
+    "double(logits[0]) AS logit_0",
+    "double(logits[1]) AS logit_1",
+    "int(logits[1] > logits[0]) AS teacher_class",
+)
+
+_BATCH_SCHEMA = """review_id bigint, label int, checkpoint_name string, logits array<double>,
+    scored_at timestamp"""
+_N_PROBES = 64
+
+
+def _as_logged(scored: DataFrame, name: str) -> DataFrame:
+    """Scored rows in the layout of ``teacher_logits``. Copies go only now that rows are narrow."""
+    return scored.dropDuplicates(["review_id"]).selectExpr(
+        "* EXCEPT (logit_0, logit_1)",
+        f"{literal(name)} AS checkpoint_name",
+        "array(logit_0, logit_1) AS logits",
+        "current_timestamp() AS scored_at",
+    )
+
+
+def teacher_score(
+    spark: SparkSession,
+    data_dir: str,
+    teacher_dir: str,
+    out_dir: str | None = None,
+    table: str = "reviews",
+    id_column: str = "review_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Score any table of ids and texts with the best checkpoint in a teacher's run folder.
+
+    The logits replace those in ``out_dir`` as a whole, so two teachers' outputs never mix.
+    """
+    teacher = load_teacher(spark, teacher_dir)
+    columns = (f"{quoted(id_column)} AS review_id", f"{quoted(text_column)} AS text")
+    scored = teacher.score(read_table(spark, data_dir, table).selectExpr(*columns))
+    logits = _as_logged(scored, teacher.name).withColumnRenamed("review_id", id_column)
+    return store(logits, f"{files.output_dir(spark, out_dir)}/logits")
 
-_LOGITS_SCHEMA = "review_id bigint, label int, logit_0 double, logit_1 double"
-_TEACHER_CLASS = "int(logit_1 > logit_0) AS teacher_class"
 
+def train_and_test(start: Teacher, inputs: Inputs, folded: DataFrame, folder: str) -> DataFrame:
+    """Train into a folder, store there the logits of all reviews, and report on the test fold.
 
-def train_and_test(start: Teacher, folded: DataFrame, folder: str, options: Options) -> DataFrame:
-    """Train into a folder, store the best checkpoint's logits there and report on the test fold."""
-    spark = folded.sparkSession
+    Returns the labelled reviews with their fold and ``logits``.
+    """
+    spark, options = inputs.spark, inputs.options
     pin_options(spark, folder, options)
     reviews = fold_reviews(folded, "fit", "val")
     train_teacher(start, reviews, folder, options.teacher, options.execution.run_id)
-    scored = load_teacher(spark, folder).score(fold_reviews(folded, "fit", "val", "test"))
-    halves = scored.selectExpr("*", "0D - margin / 2 AS logit_0", "margin / 2 AS logit_1")
-    logits = store(halves, f"{folder}/logits")
-    test = teacher_outputs.loss_and_accuracy(logits.where("fold = 'test'"), ["fold"]).first()
+    logits = teacher_score(spark, inputs.data_dir, folder, folder)
+    labelled = distinct_reviews(folded, "fold", "label").join(logits, "review_id")
+    margins = labelled.where("fold = 'test'").selectExpr("*", *teacher_outputs.MARGIN_COLUMNS)
+    test = teacher_outputs.loss_and_accuracy(margins, ["fold"]).first()
     figures = {"test/loss": test.log_loss, "test/acc": test.accuracy} if test else {}
     files.write_json(spark, f"{folder}/test_results.json", figures)
-    return logits
+    return labelled
 
 
 def _training_report(start: Teacher, inputs: Inputs, out_dir: str | None) -> DataFrame:
     folder = files.output_dir(inputs.spark, out_dir)
-    logits = train_and_test(start, inputs.folded(), folder, inputs.options)
+    labelled = train_and_test(start, inputs, inputs.folded(), folder)
     progress = Progress.load(inputs.spark, folder)
-    return logits.selectExpr(
-        "* EXCEPT (margin)",
-        _TEACHER_CLASS,
-        f"{progress.best_epoch} AS best_epoch",
-        f"{len(progress.epochs)} AS epochs_run",
-    )
+    epochs = (f"{progress.best_epoch} AS best_epoch", f"{len(progress.epochs)} AS epochs_run")
+    return labelled.selectExpr("review_id", "fold", "label", *LOGIT_COLUMNS, *epochs)
 
 
 def teacher_train(
@@ -67,14 +105,24 @@ def teacher_train(
     return _training_report(Teacher.untrained(options.teacher), inputs, out_dir)
 
 
-def teacher_finetune(
+def teacher_tune_pieces(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Fine-tune the pretrained sub-word teacher, with warm-up, early stopping and checkpoints."""
-    gentle = replace(options.teacher, learning_rate=options.teacher.finetune_learning_rate)
+    """Tune the weights that come with the sub-word pieces on whole texts, with early stopping."""
+    gentle = replace(options.teacher, learning_rate=options.teacher.tuning_learning_rate)
     inputs = Inputs(spark, data_dir, replace(options, teacher=gentle))
-    start = Teacher.pretrained(inputs.word_pieces(), options.encoding)
-    return _training_report(start, inputs, out_dir)
+    return _training_report(Teacher.pretrained(inputs.word_pieces()), inputs, out_dir)
+
+
+def _pin_teacher(spark: SparkSession, path: str, identity: dict, answers: DataFrame) -> None:
+    """Record a teacher by its inputs and its answers to fixed texts, and refuse any other later."""
+    logits = [list(row[1:]) for row in sorted(answers.collect())]
+    if not files.exists(spark, path):
+        files.write_json(spark, path, {**identity, "probe_logits": logits})
+    pinned = files.read_json(spark, path)
+    answers_alike = np.allclose(pinned.pop("probe_logits"), logits, 1e-4, 1e-5, equal_nan=True)
+    if pinned != identity or not answers_alike:
+        raise ValueError(f"{path} records another teacher, vocabulary or encoding")
 
 
 def teacher_batch_score(
@@ -87,26 +135,37 @@ def teacher_batch_score(
     """Run a teacher over every review once and store its logits.
 
     ``teacher`` is any function of piece ids and masks, or the path of an ONNX model; by default it
-    is the one in the word piece weights. Results are committed after each portion of input files,
-    and a review that is already stored is never scored again.
+    is the one in the word piece weights. The input files are read as a stream, which commits each
+    portion and records it as finished, so a later run scores only new files and rereads no output.
     """
+    out_dir = files.output_dir(spark, out_dir)
     word_pieces = Inputs(spark, data_dir).word_pieces()
     vocabulary = WordPieces.from_table(word_pieces)
     if isinstance(teacher, str):
         teacher = onnx_teacher(spark, teacher)
     teacher = teacher or piece_weight_teacher(word_pieces)
-    stored = StoredTable(spark, f"{files.output_dir(spark, out_dir)}/logits", _LOGITS_SCHEMA)
-    paths = sorted(read_table(spark, data_dir, "reviews").inputFiles())
-    for start in range(0, len(paths), options.execution.files_per_batch):
-        portion = paths[start : start + options.execution.files_per_batch]
-        rows = spark.read.schema(SCHEMAS["reviews"]).parquet(*portion)
-        due = distinct_reviews(rows, "label", "text").join(stored.read(), "review_id", "left_anti")
+
+    def score(rows: DataFrame) -> DataFrame:
         batch_size = options.teacher.batch_size
-        scored = score_batches(due, vocabulary, teacher, options.encoding, batch_size)
-        logits = ("logits[0] AS logit_0", "logits[1] AS logit_1")
-        stored.append(scored.selectExpr("review_id", "label", *logits))
-        log.info("scored %d of %d files", start + len(portion), len(paths))
-    return stored.read().selectExpr("*", _TEACHER_CLASS)
+        return score_batches(rows, vocabulary, teacher, options.encoding, batch_size)
+
+    pieces = sorted(vocabulary.ids)
+    probes = [{"number": k, "text": " ".join(pieces[k::_N_PROBES][::-1])} for k in range(_N_PROBES)]
+    digest = hashlib.sha256(json.dumps(vocabulary.ids, sort_keys=True).encode()).hexdigest()
+    identity = {"vocabulary_sha256": digest, "encoding": asdict(options.encoding)}
+    answers = score(local_table(spark, probes, "number int, text string").coalesce(1))
+    _pin_teacher(spark, f"{out_dir}/teacher.json", identity, answers)
+
+    stored = StoredTable(
+        spark, f"{out_dir}/logits", _BATCH_SCHEMA, lambda rows: rows.dropDuplicates(["review_id"])
+    ).owned()
+    arriving = read_stream(spark, data_dir, "reviews", options.execution.files_per_batch)
+
+    def add_portion(portion: DataFrame, number: int) -> None:
+        stored.append(_as_logged(score(portion), "supplied"), number)
+
+    for_each_batch(arriving.select("review_id", "label", "text"), out_dir, add_portion)
+    return stored.read().selectExpr("review_id", "label", *LOGIT_COLUMNS)
 
 
 def teacher_soft_targets(

@@ -1,13 +1,15 @@
 """Sub-word encoding, and running a teacher over the encoded corpus."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from stillroom.operators.subwords import WordPieces
 from stillroom.options import DEFAULTS
 from stillroom.plans.features import encode_subwords
+from stillroom.plans.inputs import Inputs
 from stillroom.plans.teacher import teacher_batch_score
 from tests import brute_force
 from tests.support import add_file, by_id
@@ -42,7 +44,8 @@ def with_pieces(folder, texts, first_id=0):
     ],
 )
 def test_cutting_words_into_pieces(text, pieces):
-    assert WordPieces(IDS).splitter()(text) == [IDS[piece] for piece in pieces.split()]
+    [found] = WordPieces(IDS).splitter()(pa.array([text], pa.string())).to_pylist()
+    assert found == [IDS[piece] for piece in pieces.split()]
 
 
 @pytest.mark.parametrize(
@@ -83,16 +86,30 @@ def test_encoding_and_logits_agree_with_an_independent_tokenizer(spark, small):
         np.testing.assert_allclose(logits[f"logit_{side}"], expected, atol=1e-12)
 
 
-def test_a_supplied_teacher_scores_only_the_reviews_not_yet_stored(spark, tmp_path):
+def test_a_rerun_scores_only_new_files_and_refuses_another_teacher(spark, tmp_path):
     options, out = DEFAULTS.override(execution={"files_per_batch": 1}), f"{tmp_path}/out"
-    teacher_batch_score(spark, with_pieces(tmp_path, ["a", None]), out, options)
-    folder = with_pieces(tmp_path, [None, "a a a"], first_id=1)
+    asked = tmp_path / "asked"
 
     def counting(ids, mask):
+        with asked.open("a") as lengths:
+            lengths.writelines(f"{n} " for n in mask.sum(axis=1) if n > 20)
         return np.column_stack([np.zeros(len(ids)), mask.sum(axis=1)])
 
-    found = by_id(teacher_batch_score(spark, folder, out, options, teacher=counting))
-    assert list(found.logit_1) == [1.5, 1.0, 5.0] and list(found.teacher_class) == [0, 0, 1]
+    teacher_batch_score(spark, with_pieces(tmp_path, ["a " * 30, None]), out, options, counting)
+    folder = with_pieces(tmp_path, [None, "a " * 40], first_id=1)
+    found = by_id(teacher_batch_score(spark, folder, out, options, counting))
+    assert list(found.logit_1) == [32, 2, 42] and asked.read_text() == "32 42 "
+    assert Inputs(spark, folder).taught_by(out).margins().count() == 3
+    with pytest.raises(ValueError, match="another teacher"):
+        teacher_batch_score(spark, folder, out, options)
+    shorter = options.override(encoding={"max_length": 99})
+    with pytest.raises(ValueError, match="another teacher"):
+        teacher_batch_score(spark, folder, out, shorter, counting)
+
+
+def test_a_teacher_of_three_classes_is_refused(spark, tmp_path):
+    with pytest.raises(PythonException, match="two logits each"):
+        teacher_batch_score(spark, with_pieces(tmp_path, ["a"]), teacher=lambda ids, _: ids[:, :3])
 
 
 def message(*fields):
