@@ -6,8 +6,11 @@ that score and inspect saved students take a new student's folder like any other
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.sql import literals
-from stillroom.models.base import Student, TrainingSet
+from stillroom.models.base import Student, TrainingSet, score_each
 from stillroom.models.forest import Forest, TreeStudent
 from stillroom.models.linear import LinearStudent, fit_logistic, fit_ridge
 from stillroom.models.naive_bayes import BayesStudent, fit_naive_bayes
@@ -27,13 +30,38 @@ from stillroom.sources import files
 from stillroom.sources.stored import new_version, resolve
 from stillroom.sources.tables import collect_bounded, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 TREE_TYPES = ("decision_tree", "random_forest")
 # The model_id that a student has within its own folder.
 OWN_ID = "student"
 
 
+def _settings(options: StudentOptions, task: str) -> dict[str, Any]:
+    """Those of the options that a student of their type reads."""
+    trees = "max_depth min_samples_split min_samples_leaf max_features max_bins seed"
+    machines = "c kernel gamma degree coef0 n_landmarks max_iter seed"
+    for_classifier, for_regressor = {
+        "decision_tree": (f"{trees} criterion", trees),
+        "random_forest": (f"n_estimators {trees} criterion", f"n_estimators {trees}"),
+        "linear": ("c penalty l1_ratio max_iter", "ridge_alpha max_iter"),
+        "svm": (machines, f"{machines} epsilon"),
+        "naive_bayes": ("var_smoothing", ""),
+    }[options.model_type]
+    names = f"{for_classifier} class_weight" if task == "classification" else for_regressor
+    return {name: getattr(options, name) for name in names.split()}
+
+
 def fit_student(training: TrainingSet, options: StudentOptions, task: str) -> Student:
     """Fit the student that the options describe. Class weights apply to classifiers only."""
+    student = _fit(training, options, task)
+    student.settings = _settings(options, task)
+    if not student.converged:
+        log.warning("the %s fit ran into max_iter=%d", options.model_type, options.max_iter)
+    return student
+
+
+def _fit(training: TrainingSet, options: StudentOptions, task: str) -> Student:
     is_classifier = task == "classification"
     if is_classifier and options.class_weight == "balanced":
         training = training.balanced()
@@ -94,15 +122,10 @@ class SavedModels:
         if not files.exists(self.spark, f"{self.folder}/student.json"):
             return {}
         manifest = files.read_json(self.spark, f"{self.folder}/student.json")
-        if manifest["model_type"] in TREE_TYPES:
-            return self.trees(manifest["model_type"])
-        if manifest["model_type"] == "linear":
-            return self.linear()
-        if manifest["model_type"] == "svm":
-            return {OWN_ID: SvmStudent.from_machine(self._table("saved_machine"), manifest["task"])}
-        moments = self._table("saved_moments")
-        positions = self.vectorizer.positions(moments["feature_id"])
-        return {OWN_ID: BayesStudent.from_moments(moments, positions, manifest["prior_1"])}
+        student = self._of_type(manifest)
+        student.settings = manifest.get("settings", {})
+        student.converged = manifest.get("converged", True)
+        return {OWN_ID: student}
 
     def all_students(self) -> dict[str, Student]:
         """Every student in the folder."""
@@ -114,6 +137,20 @@ class SavedModels:
             students |= self.linear()
         return students
 
+    def _of_type(self, manifest: dict[str, Any]) -> Student:
+        model_type = manifest["model_type"]
+        if model_type in TREE_TYPES:
+            return self.trees(model_type)[OWN_ID]
+        if model_type == "linear":
+            return self.linear()[OWN_ID]
+        if model_type == "svm":
+            return SvmStudent.from_machine(self._table("saved_machine"), manifest["task"])
+        if model_type != "naive_bayes":
+            raise ValueError(f"{self.folder} holds a student of the unknown type {model_type!r}")
+        moments = self._table("saved_moments")
+        positions = self.vectorizer.positions(moments["feature_id"])
+        return BayesStudent.from_moments(moments, positions, manifest["prior_1"])
+
     def _table(self, name: str) -> pa.Table:
         return collect_bounded(read_table(self.spark, self.folder, name), "model parameters")
 
@@ -153,7 +190,6 @@ class TextModel:
         tables = student.tables(OWN_ID, feature_ids)
         if (importances := self.term_importances()) is not None:
             tables["term_importances"] = importances
-        manifest = {"model_type": student.model_type, "task": student.task, **student.info()}
         with new_version(spark, path) as folder:
             self.vectorizer.save(spark, folder)
             for name, table in tables.items():
@@ -161,19 +197,34 @@ class TextModel:
             if student.model_type == "decision_tree":
                 text = student.forest.text(self.vectorizer.terms)
                 files.write_bytes(spark, f"{folder}/tree.txt", f"{text}\n".encode())
-            files.write_json(spark, f"{folder}/student.json", manifest)
+            files.write_json(spark, f"{folder}/student.json", student.describe())
         return folder
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextModel:
-        """Load what ``save`` wrote, or a copy of it."""
-        saved = SavedModels.open(spark, path)
+        """Load what ``save`` wrote, or the student of a run folder or of an export."""
+        inner = f"{resolve(spark, path)}/student"
+        saved = SavedModels.open(spark, inner if files.exists(spark, inner) else path)
         students = saved.own_student()
         if OWN_ID not in students:
             raise FileNotFoundError(f"no saved student in {saved.folder}")
         return cls(saved.vectorizer, students[OWN_ID])
 
 
+def score_with_each(
+    documents: DataFrame, models: Mapping[str, TextModel], *extras: str
+) -> DataFrame:
+    """One row per document and ``model_id``. Models with equal vectorizers share one pass."""
+    groups: list[tuple[Vectorizer, dict[str, Student]]] = []
+    for model_id, model in models.items():
+        shared = next((found for known, found in groups if known == model.vectorizer), None)
+        if shared is None:
+            groups.append((model.vectorizer, shared := {}))
+        shared[model_id] = model.student
+    passes = (score_each(own.transform(documents), students, *extras) for own, students in groups)
+    return reduce(DataFrame.union, passes)
+
+
 def require_saved_model(spark: SparkSession, path: str) -> str:
     """The folder of the model saved under a path. Fails unless student and vectorizer are there."""
     folder = resolve(spark, path)

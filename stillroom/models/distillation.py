@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillroom.functions.probability import softened
 from stillroom.models.base import TrainingSet
 from stillroom.models.catalog import TextModel, fit_student
 from stillroom.operators.frame import Pairing, distillation_frame, pair_with_teacher
-from stillroom.operators.vectorizer import Vectorizer
+from stillroom.operators.vectorizer import Vectorizer, with_tokens
 from stillroom.options import Options
-from stillroom.sources.files import checkpointed
+from stillroom.sources.files import checkpointed, staged
 from stillroom.sources.run_options import save_options
 
 
@@ -25,30 +26,53 @@ class Distilled:
 
     def scored_frame(self, *extras: str) -> DataFrame:
         """The frame with the student's outputs in place of the features."""
-        return self.model.student.score(self.frame.drop("text"), *extras)
-
-
-def featured_pairs(
-    reviews: DataFrame, margins: DataFrame, vectorizer: Vectorizer, keep_text: bool = False
-) -> DataFrame:
-    """Distinct labelled reviews with margin and features, checkpointed for many passes."""
-    pairs = pair_with_teacher(reviews.selectExpr("review_id", "label", "text"), margins)
-    if keep_text:
-        pairs = pairs.selectExpr("*", "text AS kept_text")
-    return checkpointed(vectorizer.transform(pairs).withColumnRenamed("kept_text", "text"))
-
-
-def distil(
-    reviews: DataFrame, margins: DataFrame, options: Options, keep_text: bool = False
-) -> Distilled:
-    """Fit the vectorizer on distinct labelled reviews, and the student on those with a margin."""
-    vectorizer = Vectorizer.fit(reviews, options.vectorizer)
-    pairs = featured_pairs(reviews, margins, vectorizer, keep_text)
-    pairing = Pairing.of(pairs)
-    frame = distillation_frame(pairs, pairing, options.distill)
-    training = TrainingSet.of(frame, vectorizer.size)
+        return self.model.student.score(self.frame, *extras)
+
+
+@dataclass(frozen=True)
+class Material:
+    """What any number of students can be distilled from.
+
+    ``pairs`` are the reviews with their margins, readable by column. ``featured`` is the checkpoint
+    that fits pass over again and again: it has the features and no text.
+    """
+
+    vectorizer: Vectorizer
+    pairs: DataFrame
+    featured: DataFrame
+    pairing: Pairing
+
+    @classmethod
+    def of(
+        cls, reviews: DataFrame, margins: DataFrame, options: Options, keep_text: bool = False
+    ) -> Material:
+        """Tokenise distinct labelled reviews once, and fit the vectorizer on all of them."""
+        kept = ["text AS kept_text"] if keep_text else []
+        pairs = pair_with_teacher(reviews.selectExpr("review_id", "label", "text", *kept), margins)
+        tokenized = with_tokens(pairs, options.vectorizer)
+        pairs = staged(tokenized.withColumnRenamed("kept_text", "text"))
+        vectorizer, featured = Vectorizer.fit_and_weigh(pairs.drop("text"), options.vectorizer)
+        featured = checkpointed(featured.where("margin IS NOT NULL"))
+        return cls(vectorizer, pairs.drop("tokens"), featured, Pairing.of(pairs))
+
+    def distil(self, options: Options) -> Distilled:
+        """Fit the student that the options describe on the reviews that have a margin."""
+        frame = distillation_frame(self.featured, self.pairing, options.distill)
+        training = TrainingSet.of(frame, self.vectorizer.size)
+        student = fit_student(training, options.student, options.distill.task)
+        return Distilled(TextModel(self.vectorizer, student), frame, self.pairing)
+
+
+def distil_soft(reviews: DataFrame, margins: DataFrame, options: Options) -> tuple[TextModel, int]:
+    """A model fitted to soft outputs alone, and on how many of the distinct reviews."""
+    target = f"{softened('margin', options.distill.temperature)} AS target"
+    taught = reviews.join(margins, "review_id")
+    frame = taught.selectExpr("review_id", "text", target, "1D AS sample_weight")
+    tokenized = staged(with_tokens(frame, options.vectorizer))
+    vectorizer, featured = Vectorizer.fit_and_weigh(tokenized, options.vectorizer)
+    training = TrainingSet.of(checkpointed(featured), vectorizer.size)
     student = fit_student(training, options.student, options.distill.task)
-    return Distilled(TextModel(vectorizer, student), frame, pairing)
+    return TextModel(vectorizer, student), training.n_rows
 
 
 def save_run(spark: SparkSession, run_dir: str, model: TextModel, options: Options) -> None:

@@ -31,14 +31,23 @@ def with_stop_words(
     return replace(options, stop_words=tuple(sorted(words["word"].to_pylist())))
 
 
-def with_terms(documents: DataFrame, options: VectorizerOptions) -> DataFrame:
-    """Replace ``text`` by ``terms``, the array of all its term occurrences."""
+def with_tokens(documents: DataFrame, options: VectorizerOptions) -> DataFrame:
+    """Replace ``text`` by ``tokens``, which are far smaller than the terms made of them."""
     tokens = tokenize("text", options.stop_words, options.lowercase)
+    return documents.selectExpr("* EXCEPT (text)", f"{tokens} AS tokens")
+
+
+def terms_of_tokens(tokenized: DataFrame, options: VectorizerOptions) -> DataFrame:
+    """Replace ``tokens`` by ``terms``, the array of all term occurrences."""
     terms = ngrams("tokens", options.min_words, options.max_words)
-    tokenized = documents.selectExpr("* EXCEPT (text)", f"{tokens} AS tokens")
     return tokenized.selectExpr("* EXCEPT (tokens)", f"{terms} AS terms")
 
 
+def with_terms(documents: DataFrame, options: VectorizerOptions) -> DataFrame:
+    """Replace ``text`` by ``terms``."""
+    return terms_of_tokens(with_tokens(documents, options), options)
+
+
 def term_occurrences(documents: DataFrame, options: VectorizerOptions) -> DataFrame:
     """One row per occurrence of a ``term``; a document without any has one row with null."""
     # A plain explode makes Spark add a filter on the array, which would tokenise all over again.
@@ -88,6 +97,15 @@ class Vectorizer:
         """Learn the most frequent terms of distinct documents with ``text``."""
         return cls.from_statistics(term_statistics(with_terms(documents, options)), options)
 
+    @classmethod
+    def fit_and_weigh(
+        cls, tokenized: DataFrame, options: VectorizerOptions
+    ) -> tuple[Vectorizer, DataFrame]:
+        """Learn from stored rows with ``tokens``, and give the same rows their ``features``."""
+        terms = terms_of_tokens(tokenized, options)
+        vectorizer = cls.from_statistics(term_statistics(terms), options)
+        return vectorizer, vectorizer.weigh(terms)
+
     @classmethod
     def from_statistics(cls, statistics: DataFrame, options: VectorizerOptions) -> Vectorizer:
         """Keep the top of ``term_statistics``; ties go to the term first in code point order."""

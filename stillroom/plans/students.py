@@ -5,19 +5,18 @@ The jobs differ in their preset options and in what they return; any option can
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import margin_loss
 from stillroom.functions.sql import literal
-from stillroom.models.base import Student, TrainingSet, score_each
-from stillroom.models.catalog import TextModel, fit_student
-from stillroom.models.distillation import Distilled, distil, featured_pairs, save_run
+from stillroom.models.catalog import TextModel, score_with_each
+from stillroom.models.distillation import Distilled, Material, save_run
 from stillroom.models.linear import penalty
 from stillroom.operators.fidelity import REGRESSION_FIGURES, with_teacher
-from stillroom.operators.frame import Pairing, distillation_frame
-from stillroom.operators.vectorizer import Vectorizer
 from stillroom.options import DEFAULTS, Options
 from stillroom.plans.inputs import Inputs
 from stillroom.session import concurrently
@@ -45,11 +44,28 @@ def fit_and_save(inputs: Inputs, out_dir: str | None) -> Distilled:
     """Distil on the training split, and save the student and the options in a run folder."""
     out_dir = files.output_dir(inputs.spark, out_dir)
     options = inputs.with_stop_words()
-    distilled = distil(inputs.labelled("train"), inputs.margins(), options)
+    distilled = Material.of(inputs.labelled("train"), inputs.margins(), options).distil(options)
     save_run(inputs.spark, out_dir, distilled.model, options)
     return distilled
 
 
+def fit_and_save_each(
+    inputs: Inputs, out_dir: str, variants: Mapping[str, Mapping[str, Mapping]]
+) -> dict[str, TextModel]:
+    """Distil one student per set of overrides from the same features, into folders by name."""
+    options = inputs.with_stop_words()
+    material = Material.of(inputs.labelled("train"), inputs.margins(), options)
+
+    def fit(name: str) -> TextModel:
+        own = options.override(**variants[name])
+        model = material.distil(own).model
+        save_run(inputs.spark, f"{out_dir}/{name}", model, own)
+        return model
+
+    fitted = concurrently(inputs.spark, fit, variants, options.execution.concurrent_fits)
+    return dict(zip(variants, fitted))
+
+
 def _test_scores(inputs: Inputs, out_dir: str | None, raw_name: str | None = None) -> DataFrame:
     """Fit and score the test split. A regressor also gets its r2 and rmse written."""
     out_dir = files.output_dir(inputs.spark, out_dir)
@@ -180,23 +196,9 @@ def student_svm_other_kernels(
 ) -> DataFrame:
     """Distil support vector students with polynomial and sigmoid kernels; score the test set."""
     inputs = Inputs(spark, data_dir, options)
-    out_dir = files.output_dir(spark, out_dir)
-    train = inputs.labelled("train")
-    kernels = ("poly", "sigmoid")
-    vectorizer = Vectorizer.fit(train, inputs.with_stop_words().vectorizer)
-    pairs = featured_pairs(train, inputs.margins(), vectorizer)
-    frame = distillation_frame(pairs, Pairing.of(pairs), options.distill)
-    training = TrainingSet.of(frame, vectorizer.size)
-
-    def fit(kernel: str) -> Student:
-        settings = options.override(student={"kernel": kernel})
-        student = fit_student(training, settings.student, settings.distill.task)
-        save_run(spark, f"{out_dir}/{kernel}", TextModel(vectorizer, student), settings)
-        return student
-
-    fitted = concurrently(spark, fit, kernels, options.execution.concurrent_fits)
-    students = dict(zip(kernels, fitted))
-    scored = score_each(vectorizer.transform(inputs.labelled("test")), students, "raw_score")
+    variants = {kernel: {"student": {"kernel": kernel}} for kernel in ("poly", "sigmoid")}
+    models = fit_and_save_each(inputs, files.output_dir(spark, out_dir), variants)
+    scored = score_with_each(inputs.labelled("test"), models, "raw_score")
     return scored.selectExpr(
         "model_id AS kernel", "review_id", "label", "raw_score AS margin", "prob_1", "student_class"
     )

@@ -1,15 +1,17 @@
 """The training frame's options, and the jobs that fill a run folder."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stillroom.models.catalog import TextModel
 from stillroom.options import DEFAULTS
-from stillroom.plans import distillation, full_run
+from stillroom.plans import distillation, full_run, teacher
 from stillroom.plans.inputs import Inputs
+from stillroom.plans.students import LOGISTIC
 from stillroom.sources.stored import StoredTable, current_version
 from tests import awkward, brute_force
-from tests.support import add_file, at, by_id, load_json
+from tests.support import add_file, at, by_id, data_dir, load_json
 
 QUICK = DEFAULTS.override(
     student={"max_depth": 2, "min_samples_split": 4, "min_samples_leaf": 2},
@@ -100,6 +102,71 @@ def test_only_the_teacher_that_started_last_is_used(spark, tmp_path):
     assert fitted.index.equals(in_reach.index)
 
 
+def test_a_checkpoint_is_chosen_by_its_loss_or_by_name(spark, tmp_path):
+    for name in ("reviews", "stop_words"):
+        add_file(tmp_path, name, awkward.tables()[name])
+    folder, job = add_file(tmp_path, "teacher_logits", []), distillation.distill_chosen_teacher
+    assert job(spark, folder).isEmpty()
+    known = brute_force.Corpus(folder)
+    labels = known.reviews.query("label in (0, 1)").label
+    for hour, (name, sign, ids) in enumerate([("good", 2, labels[::2]), ("bad", -2, labels)]):
+        common = {"checkpoint_name": name, "scored_at": at(hour)}
+        rows = [{"review_id": i, "logits": [0, sign * (x - 0.5)], **common} for i, x in ids.items()]
+        add_file(tmp_path, "teacher_logits", rows)
+
+    found = by_id(job(spark, folder, f"{folder}/out"))
+    taught = known.train[known.train.index.isin(labels.index[::2])]
+    tfidf = brute_force.Tfidf(known.train.text, known.stop_words)
+    targets = (brute_force.sigmoid((taught.label - 0.5) / 2) + taught.label.to_numpy()) / 2
+    weights = brute_force.balanced_weights(taught.label)
+    coef, intercept = brute_force.logistic(tfidf(taught.text), targets, weights)
+    expected = brute_force.sigmoid(tfidf(known.held_out.text) @ coef + intercept)
+    np.testing.assert_allclose(found.prob_1, expected, atol=1e-5)
+    assert set(zip(found.checkpoint_name, found.n_fit)) == {("good", len(taught))}
+    np.testing.assert_array_equal(found.teacher_class, labels[::2].reindex(found.index))
+    assert load_json(tmp_path / "out/config.json")["data"]["checkpoint_name"] == "good"
+
+    named = by_id(job(spark, folder, options=QUICK.override(data={"checkpoint_name": "bad"})))
+    assert (named.teacher_class != named.label).all()
+    with pytest.raises(ValueError, match="checkpoints are: bad, good"):
+        job(spark, folder, options=QUICK.override(data={"checkpoint_name": "ugly"}))
+
+
+def test_a_trained_teacher_scores_every_review_and_teaches_through_them(spark, small, tmp_path):
+    found = by_id(full_run.train_score_distill(spark, small, str(tmp_path)))
+    known = brute_force.Corpus(small)
+    assert found.fitted.equals(known.reviews.split.isin(["train", "unsupervised"]))
+    texts = known.reviews.text[found.fitted]
+    targets = brute_force.sigmoid((found.logit_1 - found.logit_0)[found.fitted] / 4)
+    features = brute_force.Tfidf(texts, known.stop_words)(texts)
+    errors = found.student_prob_1[found.fitted] - targets
+    student = TextModel.load(spark, str(tmp_path)).student
+    np.testing.assert_allclose(features.T @ errors + student.coef, 0, atol=1e-3)
+    test = found.loc[known.held_out.index]
+    assert (test.teacher_class == test.label).mean() >= 0.75
+    assert brute_force.auc(test.label, test.student_prob_1) >= 0.75
+
+    columns = {"table": "documents", "id_column": "doc_id"}
+    logits = teacher.teacher_score(spark, small, f"{tmp_path}/teacher", **columns)
+    assert logits.columns == ["doc_id", "checkpoint_name", "logits", "scored_at"]
+    assert logits.count() == spark.read.parquet(f"{small}/documents.parquet").count()
+
+
+def test_another_corpus_is_distilled_under_its_own_column_names(spark, tmp_path):
+    # The notes are made up for the test; the last two have no label.
+    notes = ["sunny warm day", "cold rain again"] * 4 + ["warm and sunny", None]
+    add_file(tmp_path, "notes", pa.table({"key": range(10), "body": notes}))
+    add_file(tmp_path, "moods", pa.table({"key": range(8), "glad": [1, 0] * 4}))
+    add_file(tmp_path, "outputs", pa.table({"key": range(8), "logits": [[0, 4.0], [4.0, 0]] * 4}))
+    tables = {"table": "notes", "labels_table": "moods", "logits_table": "outputs"}
+    columns = {"id_column": "key", "text_column": "body", "label_column": "glad"}
+    options = LOGISTIC.override(corpus=tables | columns, vectorizer={"stop_words": []})
+    found = by_id(distillation.distill_corpus(spark, str(tmp_path), options=options), "key")
+    assert list(found.student_class[:9]) == [1, 0] * 4 + [1] and found.target[8:].isna().all()
+    assert found.target[0] == pytest.approx((1 + brute_force.sigmoid(1)) / 2)
+    assert found.prob_1[9] == pytest.approx(0.5, abs=1e-5)
+
+
 def test_unlabelled_reviews_teach_too(spark, awkward_dir):
     known = brute_force.Corpus(awkward_dir)
     taught = known.reviews.query("split in ['train', 'unsupervised']").dropna(subset="margin")
@@ -137,3 +204,9 @@ def test_a_full_run_stops_at_a_failed_stage_and_resumes_there(spark, tiny, tmp_p
         auc = brute_force.auc(scores.label, scores[f"{side}_prob_1"])
         assert report[side]["metrics"]["roc_auc"] == pytest.approx(auc)
     assert run_log[-1]["agreement"] == (scores.teacher_class == scores.student_class).mean()
+
+
+def test_a_full_run_on_a_larger_corpus_learns_on_both_sides(spark):
+    scores = by_id(full_run.train_distill_evaluate(spark, data_dir("sf0.1")))
+    assert (scores.teacher_class == scores.label).mean() >= 0.85
+    assert brute_force.auc(scores.label, scores.student_prob_1) >= 0.55

@@ -53,6 +53,30 @@ def test_the_polynomial_and_sigmoid_kernels_learn(spark, small):
         assert brute_force.auc(scores.label[kernel], scores.margin[kernel]) >= least
 
 
+def test_single_trees_learn_enough(spark, small):
+    nodes = by_id(students.student_tree_regression(spark, small), "node_path")
+    corpus, leaves = brute_force.Corpus(small), nodes[nodes.term.isna()]
+    errors = (corpus.targets(alpha=1) - nodes.prob_1[""]) ** 2
+    removed = leaves.weight @ (leaves.prob_1 - nodes.prob_1[""]) ** 2
+    assert removed >= 0.02 * brute_force.balanced_weights(corpus.taught.label) @ errors
+    fitted = by_id(distillation.distill_latest_teacher(spark, small))
+    assert brute_force.auc(fitted.hard_label, fitted.student_prob_1) >= 0.55
+
+
+def test_the_sparse_student_is_within_a_percent_of_the_lowest_objective(spark, small):
+    found = by_id(students.student_logistic_sparse(spark, small), "term")
+    corpus = brute_force.Corpus(small)
+    tfidf = brute_force.Tfidf(corpus.train.text, corpus.stop_words)
+    features, targets = tfidf(corpus.taught.text), corpus.targets()
+    weights = 10 * brute_force.balanced_weights(corpus.taught.label)
+    margins = features @ found.coef.reindex(tfidf.terms, fill_value=0) + found.coef[""]
+    # Residuals, shrunk until no term pulls harder than the penalty, give a lower bound by duality.
+    residuals = brute_force.sigmoid(margins) - targets
+    dual = targets + residuals / max(1, np.abs(features.T @ (weights * residuals)).max())
+    lowest = -weights @ (dual * np.log(dual) + (1 - dual) * np.log1p(-dual))
+    assert found.objective[""] <= 1.01 * lowest and len(found) < len(tfidf.terms) / 2
+
+
 @pytest.fixture(scope="module")
 def known(awkward_dir):
     corpus = brute_force.Corpus(awkward_dir)
