@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Row
 
 from stillroom.functions.probability import cross_entropy, softened
 from stillroom.functions.sql import exprs
-from stillroom.operators.metrics import CONFUSION, full_metrics
+from stillroom.operators.metrics import CONFUSION, WITHOUT_ROWS, full_metrics
 from stillroom.operators.ordering import first_per_key
 
 AGREEMENT = "try_divide(count_if(student_class = teacher_class), count(*)) AS agreement"
+UNMEASURED_SIDE = {**WITHOUT_ROWS, "test_agreement": 0.0}
 
 _MSE = "avg((prob_1 - teacher_prob_1) * (prob_1 - teacher_prob_1))"
 _GAP = "abs(prob_1 - teacher_prob_1) AS gap"
@@ -48,13 +49,13 @@ def side_by_side(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return both.withColumnRenamed("agreement", "test_agreement")
 
 
-def nested_report(sides: Iterable[Row]) -> dict:
+def nested_report(sides: Iterable[Row | dict]) -> dict:
     """One student's rows of ``side_by_side`` as an evaluation report."""
     report = {"teacher": {"metrics": {}}, "student": {"metrics": {}}, "fidelity": {}}
     columns = ("accuracy", "precision_1", "recall_1", "f1", "roc_auc", *CONFUSION)
     for row in sides:
-        report[row.side]["metrics"] = {name.removesuffix("_1"): row[name] for name in columns}
-        report["fidelity"]["test_agreement"] = row.test_agreement
+        report[row["side"]]["metrics"] = {name.removesuffix("_1"): row[name] for name in columns}
+        report["fidelity"]["test_agreement"] = row["test_agreement"]
     return report
 
 

@@ -21,6 +21,12 @@ CONFUSION = {
     "false_negatives": "label = 1 AND student_class = 0",
     "true_positives": "label = 1 AND student_class = 1",
 }
+# The figures of ``full_metrics`` where there is nothing to measure.
+WITHOUT_ROWS = {
+    **dict.fromkeys(("n", *CONFUSION), 0),
+    **dict.fromkeys(("accuracy", "precision_1", "recall_1", "f1", "agreement"), 0.0),
+    "roc_auc": 0.5,
+}
 _CLASS_SIZES = {"n_positive": "label = 1", "n_negative": "label = 0"}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.operators import run_folders, training_logs
 from stillroom.options import DEFAULTS, Options
-from stillroom.sources.files import output_dir
+from stillroom.sources.files import checkpointed, output_dir
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import read_table
 
@@ -30,11 +30,12 @@ def run_scalar_metrics(
 def metric_log_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "eval"
 ) -> DataFrame:
-    """Flatten the runs' evaluation reports, add what is new to a scalar log and return the log."""
+    """Flatten the runs' latest evaluation reports, and add what is new to a stored scalar log."""
     scalars = run_folders.flattened_reports(read_table(spark, data_dir, "run_files"), prefix)
     stored = StoredTable(spark, f"{output_dir(spark, out_dir)}/scalar_log", _SCALAR_LOG_SCHEMA)
-    unseen = scalars.join(stored.read(), ["run_id", "tag", "logged_at"], "left_anti")
-    return stored.append(unseen).read()
+    current = checkpointed(scalars)
+    stored.append(current.join(stored.read(), ["run_id", "tag", "logged_at"], "left_anti"))
+    return current.select("run_id", "tag", "scalar_value", "logged_at")
 
 
 def early_stopping(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -5,8 +5,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,15 @@ from stillroom.functions.sql import exprs, literal
 from stillroom.models import inspection
 from stillroom.models.base import score_each
 from stillroom.models.catalog import SavedModels
-from stillroom.models.forest import RULES_SCHEMA
+from stillroom.models.linear import score_linear
 from stillroom.models.sparse import map_features
-from stillroom.operators.fidelity import AGREEMENT, nested_report, side_by_side, with_teacher
+from stillroom.operators.fidelity import (
+    AGREEMENT,
+    UNMEASURED_SIDE,
+    nested_report,
+    side_by_side,
+    with_teacher,
+)
 from stillroom.operators.metrics import histogram
 from stillroom.options import DEFAULTS, Options
 from stillroom.plans.inputs import Inputs
@@ -25,18 +29,24 @@ from stillroom.sources.stored import StoredTable, resolve, store
 from stillroom.sources.tables import local_table, read_optional_table, read_table
 
 
+def _featured_reviews(spark: SparkSession, data_dir: str, saved: SavedModels) -> DataFrame:
+    """Features of all rows where they lie. Copies score alike, so they can go afterwards."""
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "text")
+    return saved.vectorizer.transform(reviews)
+
+
 def tree_score(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Store every saved tree's verdict on every review, with the terms tested on the way."""
     saved = SavedModels.open(spark, model_dir or data_dir)
     trees = saved.trees("decision_tree")
-    terms = saved.vectorizer.terms
-    rules = [rule for tree in trees.values() for rule in tree.forest.rules(terms).to_pylist()]
-    reviews = saved.vectorizer.transform(Inputs(spark, data_dir).reviews("text"))
+    nodes, _, terms = _saved_tables(spark, saved.folder)
+    paths = inspection.rules(nodes, terms).select("leaf_id", "terms")
     predictions = (
-        score_each(reviews, trees, "leaf_id", "path_length")
-        .join(F.broadcast(local_table(spark, rules, RULES_SCHEMA)), "leaf_id")
+        score_each(_featured_reviews(spark, data_dir, saved), trees, "leaf_id", "path_length")
+        .distinct()
+        .join(paths, "leaf_id")
         .selectExpr(
             "model_id",
             "review_id",
@@ -53,17 +63,16 @@ def tree_score(
 def forest_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every review with each saved random forest."""
     saved = SavedModels.open(spark, model_dir or data_dir)
-    reviews = saved.vectorizer.transform(Inputs(spark, data_dir).reviews("text"))
-    scored = score_each(reviews, saved.trees("random_forest"), "votes_1")
+    reviews = _featured_reviews(spark, data_dir, saved)
+    scored = score_each(reviews, saved.trees("random_forest"), "votes_1").distinct()
     return scored.selectExpr("model_id", "review_id", "prob_1", "student_class", "votes_1")
 
 
 def linear_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every review with each saved logistic or ridge student."""
     saved = SavedModels.open(spark, model_dir or data_dir)
-    reviews = saved.vectorizer.transform(Inputs(spark, data_dir).reviews("text"))
-    scored = score_each(reviews, saved.linear(), "raw_score")
-    return scored.selectExpr("model_id", "* EXCEPT (model_id)")
+    scored = score_linear(_featured_reviews(spark, data_dir, saved), saved.linear(), "raw_score")
+    return scored.selectExpr("scored_by AS model_id", "* EXCEPT (scored_by)").distinct()
 
 
 def linear_explanations(
@@ -73,14 +82,14 @@ def linear_explanations(
     saved = SavedModels.open(spark, model_dir or data_dir)
     students = saved.linear()
     top = map_features(
-        saved.vectorizer.transform(Inputs(spark, data_dir).reviews("text")),
+        _featured_reviews(spark, data_dir, saved),
         lambda rows: (
             {"model_id": model_id, **student.explain(rows, n_terms)}
             for model_id, student in students.items()
         ),
         "model_id string, place int, position int, contribution double",
     )
-    named = top.join(F.broadcast(saved.vectorizer.lookup(spark)), "position")
+    named = top.distinct().join(F.broadcast(saved.vectorizer.lookup(spark)), "position")
     return named.selectExpr("model_id", "review_id", "place", "term", "contribution")
 
 
@@ -142,9 +151,9 @@ def leaf_fidelity(
     """Show for every leaf of the saved trees how well it follows the teacher on today's corpus."""
     inputs = Inputs(spark, data_dir)
     saved = SavedModels.open(spark, model_dir or data_dir)
-    reviews = inputs.reviews("text").join(inputs.margins(), "review_id").select("text", "margin")
     trees = saved.trees("decision_tree")
-    routed = score_each(saved.vectorizer.transform(reviews), trees, "leaf_id")
+    routed = score_each(_featured_reviews(spark, data_dir, saved), trees, "leaf_id")
+    routed = routed.distinct().join(inputs.margins(), "review_id")
     reached = (
         with_teacher(routed, options.distill.temperature)
         .groupBy("leaf_id")
@@ -211,12 +220,15 @@ def evaluation_report(
         raise FileNotFoundError(f"no saved student in {saved.folder}")
     inputs = Inputs(spark, data_dir, options).taught_by(teacher_dir)
     scored = score_each(_test_set(inputs, saved), students)
-    metrics = files.checkpointed(side_by_side(scored, ["model_id"]))
-    sides = defaultdict(list)
-    out_dir = files.output_dir(spark, out_dir)
-    for row in metrics.collect():
-        sides[row.model_id].append(row)
-    for model_id, rows in sides.items():
+    metrics = side_by_side(scored, ["model_id"])
+    measured = {(row.model_id, row.side): row.asDict() for row in metrics.collect()}
+    out_dir, rows = files.output_dir(spark, out_dir), []
+    for model_id in students:
+        sides = [
+            measured.get((model_id, side), {"model_id": model_id, "side": side, **UNMEASURED_SIDE})
+            for side in ("teacher", "student")
+        ]
         path = f"{out_dir}/{files.safe_name(model_id)}/evaluation_report.json"
-        files.write_json(spark, path, nested_report(rows))
-    return metrics
+        files.write_json(spark, path, nested_report(sides))
+        rows += sides
+    return local_table(spark, rows, metrics.schema)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stillroom.plans import runs, scoring, sweeps
-from stillroom.sources.stored import current_version
-from tests.support import assert_same_rows, by_id, load_json, local
+from stillroom.sources.stored import StoredTable, current_version
+from tests.support import add_file, assert_same_rows, at, by_id, load_json, local
 
 
 def test_each_saved_tree_gets_a_nested_report(spark, awkward_dir, tmp_path):
@@ -52,3 +52,21 @@ def test_each_sweep_gets_one_record_of_its_winners(spark, awkward_dir, tmp_path)
 def test_appending_the_same_reports_again_adds_nothing(spark, tiny, tmp_path):
     first = runs.metric_log_append(spark, tiny, str(tmp_path))
     assert_same_rows(runs.metric_log_append(spark, tiny, str(tmp_path)), first)
+
+
+def test_a_rewritten_report_is_logged_again_but_returned_once(spark, tmp_path):
+    for hour, value in enumerate((0.5, 0.9)):
+        report = {"file_path": "evaluation_report.json", "file_text": json.dumps({"acc": value})}
+        folder = add_file(tmp_path, "run_files", [{"run_id": 1, "modified_at": at(hour), **report}])
+        [row] = runs.metric_log_append(spark, folder, folder).collect()
+        assert row[:3] == (1, "eval/acc", value)
+    assert StoredTable(spark, f"{folder}/scalar_log").read().count() == 2
+
+
+def test_without_test_reviews_the_reports_are_still_written(spark, awkward_dir, tmp_path):
+    add_file(tmp_path, "teacher_logits", [])
+    folder = add_file(tmp_path, "reviews", [])
+    rows = scoring.evaluation_report(spark, folder, folder, model_dir=awkward_dir).collect()
+    assert {row.side for row in rows if row.model_id == "stump"} == {"teacher", "student"}
+    assert {row[2:] for row in rows} == {(*[0] * 9, 0.5, 0)}
+    assert load_json(tmp_path / "stump/evaluation_report.json")["fidelity"] == {"test_agreement": 0}

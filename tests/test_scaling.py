@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stillroom.operators import fidelity, metrics, ordering
+from stillroom.models.distillation import Material
+from stillroom.operators import fidelity, metrics, ordering, vectorizer
 from stillroom.plans import corpus, evaluation, features, scoring
+from stillroom.plans.inputs import Inputs
 from tests import brute_force
 from tests.support import by_id
 
@@ -49,6 +51,11 @@ def test_numbering_carries_on_across_slices(predictions, scores):
     assert list(found.row_no) == list(expected.row_no)
 
 
+def test_the_next_row_is_found_across_slices(predictions, scores):
+    found = by_id(ordering.with_next(predictions, ["model_id"], ["row_no"], "row_no"), "row_no")
+    np.testing.assert_array_equal(found.next, scores.groupby("model_id").row_no.shift(-1))
+
+
 def test_exact_and_sketched_auc_against_all_pairs(predictions, scores):
     expected = [brute_force.auc(x.label, x.prob_1) for _, x in scores.groupby("model_id")]
     exact = by_id(metrics.exact_auc(predictions, ["model_id"]), "model_id")
@@ -84,13 +91,25 @@ def plan_of(rows, capsys):
 
 @pytest.mark.parametrize(
     "job",
-    [
-        features.term_counts,
-        features.tfidf_saved_apply,
-        features.encode_subwords,
-        scoring.forest_score,
-        scoring.linear_explanations,
-    ],
+    [scoring.tree_score, scoring.forest_score, scoring.linear_score, scoring.linear_explanations],
+)
+def test_scoring_never_shuffles_text(spark, tiny, capsys, monkeypatch, job):
+    monkeypatch.setattr(scoring, "store", lambda rows, path: rows)
+    moved = re.findall(r"Exchange\nInput .*", plan_of(job(spark, tiny), capsys))
+    assert moved and not re.search("text#|features#", "".join(moved))
+
+
+def test_a_distillation_tokenises_once_and_fits_without_text(spark, tiny, monkeypatch):
+    calls, tokenize = [], vectorizer.tokenize
+    monkeypatch.setattr(vectorizer, "tokenize", lambda *given: calls.append(1) or tokenize(*given))
+    inputs = Inputs(spark, tiny)
+    material = Material.of(inputs.labelled("train"), inputs.margins(), inputs.options, True)
+    assert len(calls) == 1 and "text" in material.pairs.columns
+    assert material.featured.columns == ["review_id", "label", "margin", "repaired", "features"]
+
+
+@pytest.mark.parametrize(
+    "job", [features.term_counts, features.tfidf_saved_apply, features.encode_subwords]
 )
 def test_texts_are_shuffled_only_to_drop_copies(spark, tiny, capsys, job):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(job(spark, tiny), capsys), re.M)) == 1
