@@ -22,6 +22,7 @@ from stillroom.plans import (
     registry,
     runs,
     scoring,
+    serving,
     students,
     sweeps,
     teacher,
@@ -35,6 +36,8 @@ from stillroom.streaming import reviews as review_streams
 from stillroom.streaming import students as student_streams
 from stillroom.streaming import teacher as teacher_streams
 
+log = logging.getLogger(__name__)
+
 _JOB_MODULES = (
     corpus,
     features,
@@ -43,6 +46,7 @@ _JOB_MODULES = (
     full_run,
     students,
     scoring,
+    serving,
     evaluation,
     sweeps,
     runs,
@@ -87,6 +91,11 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         arguments["options"] = parameters["options"].default.override(**sections)
     if unknown := [name for name in arguments if name not in list(parameters)[2:]]:
         raise ValueError(f"{args.job} takes no {', '.join(unknown)}")
+    required = (name for name, given in parameters.items() if given.default is given.empty)
+    if missing := [name for name in list(required)[2:] if name not in arguments]:
+        raise ValueError(f"{args.job} needs --set {missing[0]}=...")
+    if "out_dir" in parameters and not args.out:
+        log.warning("without --out, the models and tables of %s are gone when it ends", args.job)
     return JOBS[args.job](spark, args.data, **arguments)
 
 

@@ -27,6 +27,7 @@ def test_every_job_is_listed_with_its_purpose(run):
 def test_unknown_options_and_arguments_are_errors(run, tiny):
     assert "unknown option distill.T" in run(f"run distill_run --data {tiny} --set distill.T=2", 1)
     assert "takes no depth" in run(f"run distill_run --data {tiny} --set depth=2", 1)
+    assert "needs --set model_dir" in run(f"run student_score --data {tiny}", 1)
     assert "takes no options" in run(f"run model_info --data {tiny} --set data.seed=1", 1)
 
 
