@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo disguises and remember where each character came from."""
 
 from __future__ import annotations
 
@@ -40,7 +40,10 @@ _BARE_AT = (
     rf"| at (?<=[a-z][._0-9][a-z0-9]{{1,63}} at )(?={_LABEL}\.[a-z])"
 )
 
-# Every text that a transducer could turn into an identifier matches this RE2 pattern.
+# Digits that are complete in themselves: an unbroken card number, or an IP address.
+_WHOLE_NUMBER = r"\b(?:[0-9]{16,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})\b"
+
+# Without a digit or an @, only a text that matches this RE2 pattern can hide an identifier.
 HINT = (
     rf"[^\x00-\x7F\xC0-\xFF]"
     rf"|(?i:{_OPEN}at{_CLOSE}|{_DOT}| at [a-z-]+\.[a-z]"
@@ -115,6 +118,8 @@ TRANSDUCERS = (
     Transducer(rf"(?i) ?{_OPEN}(?:at|@){_CLOSE} ?| @ |{_BARE_AT}", lambda _: "@"),
     Transducer(rf"(?i){_DOT}", lambda _: "."),
     Transducer(r"(?i)(?:\bplus|\+) (?=[0-9])", lambda _: "+"),
+    # A neighbouring number would otherwise run into an identifier and make it fail its check.
+    Transducer(rf" (?<=[0-9] )(?={_WHOLE_NUMBER})| (?=[0-9])(?<={_WHOLE_NUMBER} )", lambda _: ";"),
 )
 
 
