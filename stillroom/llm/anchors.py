@@ -94,7 +94,7 @@ def spanning_links(
     visitors = _replicated(spread, [1 + threshold for threshold in thresholds])
 
     close = f"""filter(residents,
-        resident -> resident < fingerprint AND bit_count(resident ^ fingerprint) <= {max_distance})"""
+        other -> other < fingerprint AND bit_count(other ^ fingerprint) <= {max_distance})"""
     compared = visitors.join(tiles, "anchor").selectExpr(
         "fingerprint AS high", f"{_thinned(close, max_distance)} AS found"
     )

@@ -61,8 +61,9 @@ def stretches(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
 
 
 def slices(values: pa.Array, max_size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Stretches of non-null strings or binaries with a bounded number of bytes."""
-    return stretches(pc.binary_length(values).to_numpy(), max_size)
+    """Stretches of non-null values with a bounded number of bytes or list entries."""
+    length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return stretches(length(values).to_numpy(), max_size)
 
 
 def computed(

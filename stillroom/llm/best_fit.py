@@ -3,13 +3,13 @@
 Each superstep range-sorts the waiting items together with the gaps of the open sequences, largest
 first, and sweeps all ranges at once. Along the sweep a gap stacks up *seats* and an item takes the
 top one, which belongs to its successor: the tightest gap that it fits. Items that want the same gap
-are ranked by the sort, and the later ones get the seats below. So an item and its seat have the same
-stack height, which each range can work out from one number that is carried into it. The gaps then
-shrink by what they took, and the next superstep begins.
+are ranked by the sort, and the later ones get the seats below. So an item and its seat have the
+same stack height, which each range can work out from one number that is carried into it. The gaps
+then shrink by what they took, and the next superstep begins.
 
 A gap offers a seat for each time that the longest waiting item fits, and at least one, so it cannot
-overflow. Sequences are opened only as far as a lower bound proves them necessary. Items and gaps stay
-in Spark; what is gathered is one count per range and size.
+overflow. Sequences are opened only as far as a lower bound proves them necessary. Items and gaps
+stay in Spark; what is gathered is one count per range and size.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stillroom.sources.files import checkpointed
 
-# An entry is a gap, whose id is its sequence's, or an item. A gap goes before the items of its size.
+# An entry is a gap, whose id is its sequence's, or an item. Gaps go before items of their size.
 _ENTRY = ("is_gap", "size", "id")
 
 
@@ -88,7 +88,7 @@ def _plan(ranged: DataFrame, capacity: int) -> _Step | None:
 
 
 def _sweep(ranged: DataFrame, step: _Step, n_opened: int, capacity: int) -> DataFrame:
-    """All entries, new gaps included; an item that found a seat has the ``sequence_id`` of its gap."""
+    """All entries, new gaps included; an item that found a seat has its gap's ``sequence_id``."""
     spark = ranged.sparkSession
     # There are at most two runs per size, and one more per range.
     runs = F.broadcast(spark.createDataFrame(step.runs).where("is_useful"))

@@ -53,7 +53,8 @@ class MergeTable:
         """Whether the bytes of two tokens, side by side, are encoded as these two tokens.
 
         The merges along the border are undone, latest first. At no time may the two tokens that
-        touch have a merge that is due before the one that used them up; on a tie the left goes first.
+        touch have a merge that is due before the one that used them up; on a tie the left goes
+        first.
         """
         due = len(self.ids)
         while self._merged.get((left, right), due) >= due:
@@ -67,7 +68,7 @@ class MergeTable:
 
 
 class Transducer:
-    """Encodes bytes from left to right. Beyond ``max_arcs`` it forgets its states and starts anew."""
+    """Encodes bytes from left to right. Beyond ``max_arcs`` it builds its states anew."""
 
     def __init__(self, tokens: Sequence[bytes], max_arcs: int = MAX_ARCS):
         self._table = MergeTable(tokens)
@@ -99,9 +100,8 @@ class Transducer:
             self._forget()
             state = self._number(guesses)
         step = bytes([byte])
-        alive = [
-            (held, longer) for held, open_ in guesses if (longer := self._prefixes.get(open_ + step))
-        ]
+        extended = ((held, self._prefixes.get(open_ + step)) for held, open_ in guesses)
+        alive = [(held, open_) for held, open_ in extended if open_]
         agreed = len(ending)
         for held, _ in alive:
             while held[:agreed] != ending[:agreed]:

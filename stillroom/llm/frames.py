@@ -9,8 +9,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.sources import files
-
 TEXT = "coalesce(string(text), '')"
 
 
@@ -35,11 +33,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     held = rows.withColumn(holder, struct)
     fields = {name: F.col(holder)[name] for name in held.schema[holder].dataType.names}
     return held.withColumns(fields).drop(holder)
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared scratch folder, compressed and readable by column."""
-    spark = rows.sparkSession
-    path = f"{files.output_dir(spark, None)}/rows"
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,9 @@
 """A gated recurrent network that predicts the next token, in NumPy.
 
 The output is factored: first the token's class, then the token within it. Tokens are numbered by
-falling frequency and each ``class_size`` of them form a class, so a prediction costs about twice the
-square root of the vocabulary. The last token is a class of its own and stands for all rare words.
-Arrays have one column per token, which keeps every reduction along a short axis vectorised.
+falling frequency and each ``class_size`` of them form a class, so a prediction costs about twice
+the square root of the vocabulary. The last token is a class of its own and stands for all rare
+words. Arrays have one column per token, which keeps every reduction along a short axis vectorised.
 """
 
 from __future__ import annotations
@@ -169,7 +169,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, slopes: SimpleNamespace | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities and, if ``slopes`` is to be filled, those of the states."""
+        """The targets' log probabilities and, if it fills ``slopes``, the states' slopes."""
         p, shape = self._p, self.shape
         order = np.argsort(targets, axis=None, kind="stable")
         classes, places = np.divmod(targets.ravel()[order], shape.class_size)

@@ -29,7 +29,7 @@ _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
 @dataclass(frozen=True)
 class Schedule:
-    """How training is divided. A shard is read in as many lanes as give ``steps_per_shard`` steps."""
+    """How training is divided. A larger shard is read in more lanes, not in more steps."""
 
     n_phases: int = 4
     shard_tokens: int = 1_000_000

@@ -1,8 +1,8 @@
 """Scoring whole documents with a gated recurrent language model trained on the corpus.
 
 The network knows the commonest words by name. All others form its last class, within which a word's
-probability is its add-one smoothed share of their counts, so that every text has a probability. Each
-text also gets the score of the plain add-one unigram model, as a yardstick.
+probability is its add-one smoothed share of their counts, so that every text has a probability.
+Each text also gets the score of the plain add-one unigram model, as a yardstick.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stillroom.functions.sql import exprs, literal
 from stillroom.llm import gru_training
 from stillroom.llm.batches import PerWorker, binary_array, byte_view, computed, offsets_of, row_sums
-from stillroom.llm.frames import staged, with_fields
+from stillroom.llm.frames import with_fields
 from stillroom.llm.gru import END, Network, Shape
 from stillroom.llm.gru_training import TOKEN_TYPE, Schedule
 from stillroom.llm.word_counts import MAX_FREQUENT_BYTES, WordCounts, words_of
@@ -73,8 +73,8 @@ class LanguageModel:
         smoothed[: len(self._named)] = self._named["n"].to_numpy() + 1
         # One share more than there are distinct tokens is kept for an unknown word.
         self._total = counts.n_tokens + counts.n_distinct + 1
-        self._rare_total = smoothed[-1] = self._total - int(smoothed.sum())
-        self.parameters = shape.initial(smoothed / self._total)
+        self._rare_total = smoothed[-1] = max(self._total - int(smoothed.sum()), 1)
+        self.parameters = shape.initial(smoothed / smoothed.sum())
 
     @classmethod
     def fit_and_score(
@@ -87,8 +87,8 @@ class LanguageModel:
     ) -> tuple[LanguageModel, DataFrame]:
         """Learn from all rows for which the SQL condition ``held_out`` is not true; score them all.
 
-        The scores are those of ``score``, with a column ``held_out``. Texts are read twice, to count
-        and to encode them, and never shuffled. Repeated rows are learned from each time.
+        The scores are those of ``score``, with a column ``held_out``. Texts are read twice, to
+        count and to encode them, and never shuffled. Repeated rows are learned from each time.
         """
         held_out = f"coalesce({held_out}, false)"
         model = cls(WordCounts.of_texts(docs.where(f"NOT {held_out}"), max_frequent_bytes), shape)
@@ -128,7 +128,8 @@ class LanguageModel:
         tables = (self._named, self.counts.frequent.combine_chunks())
         encoder = PerWorker(docs.sparkSession, _Encoder, *tables, self.shape.rare)
         encoded = with_fields(docs, computed(lambda texts: encoder.get()(texts), _ENCODED))
-        return staged(encoded.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
+        numbered = encoded.drop("text").withColumn("row_no", F.monotonically_increasing_id())
+        return files.staged(numbered)
 
     def _scored(self, encoded: DataFrame, *keys: str) -> DataFrame:
         network = PerWorker(encoded.sparkSession, _network, asdict(self.shape), self.parameters)
@@ -139,8 +140,8 @@ class LanguageModel:
             return pa.array(network.get().log_likelihoods(tokens, offsets) / log(10))
 
         others = encoded.selectExpr("row_no", "explode(others) AS word")
-        looked_up = others.join(self.counts.table, "word").groupBy("row_no")
-        looked_up = looked_up.agg(*exprs("count(*) AS more_known", "sum(log10(n + 1)) AS more_logs"))
+        sums = exprs("count(*) AS more_known", "sum(log10(n + 1)) AS more_logs")
+        looked_up = others.join(self.counts.table, "word").groupBy("row_no").agg(*sums)
         predicted = encoded.withColumns(
             {
                 "network_score": computed(log10_likelihoods, "double", "tokens"),

@@ -40,7 +40,7 @@ def _class_bits() -> np.ndarray:
     return bits
 
 
-def _hashes_and_shapes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _hashes_and_shapes(words: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both are worked out once per distinct word; the hash is a polynomial in its bytes."""
     coded = words.dictionary_encode()
     data, offsets = byte_view(coded.dictionary)
@@ -48,7 +48,7 @@ def _hashes_and_shapes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     powers = np.cumprod(np.full(lengths.max(initial=0), _BASE))
     terms = powers[np.arange(len(data)) - np.repeat(starts, lengths)] * data
     shapes = np.bitwise_or.reduceat(_class_bits()[data], starts)[entry]
-    shapes[1:][entry[1:] == entry[:-1]] |= _REPEATED_WORD
+    shapes[1:][(entry[1:] == entry[:-1]) & (rows[1:] == rows[:-1])] |= _REPEATED_WORD
     return mix(np.add.reduceat(terms, starts))[entry], mix(np.arange(256), _SHAPE_SEED)[shapes]
 
 
@@ -66,7 +66,7 @@ def indicators(texts: pa.Array) -> pa.ListArray:
     """The ascending numbers of the features that occur in each text."""
     words, offsets = split_words(texts)
     rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    hashes, shapes = _hashes_and_shapes(words)
+    hashes, shapes = _hashes_and_shapes(words, rows)
     cells = np.concatenate([*_cells(hashes, rows, WORD_ORDER), *_cells(shapes, rows, SHAPE_ORDER)])
     cells.sort()
     rows, features = np.divmod(cells[np.diff(cells, prepend=-1) > 0], N_FEATURES)

@@ -1,4 +1,4 @@
-"""Packing documents into as few training sequences as possible, cutting only those that are too long.
+"""Packing documents into few training sequences, cutting only those that are too long.
 
 Token ids travel as little-endian unsigned 32-bit integers in a binary column ``ids``.
 """
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from stillroom.llm import best_fit
 from stillroom.llm.batches import computed, offsets_of
-from stillroom.llm.frames import spare_name, staged
+from stillroom.llm.frames import spare_name
 from stillroom.llm.tokenizer import DocumentTokenizer, id_payloads
+from stillroom.sources.files import staged
 
 CAPACITY = 1024
 
@@ -23,8 +24,8 @@ _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>
 def cut(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise documents into rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    All pieces of a document but the first are exactly ``capacity`` long. A null or empty text is one
-    piece that holds the end id. Every row is cut, repeated rows and null ids included; other
+    All pieces of a document but the first are exactly ``capacity`` long. A null or empty text is
+    one piece that holds the end id. Every row is cut, repeated rows and null ids included; other
     columns are ignored.
     """
 
@@ -59,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
     return (
         packed.groupBy("sequence_id")

@@ -129,7 +129,8 @@ def dual_coordinate_descent(
     """The weights and bias that minimise half their squared length plus ``cost`` times hinge loss.
 
     Each step solves for one example's dual variable exactly. Sweeps skip examples that rest on a
-    bound, and the descent ends when a sweep over all finds no projected gradient over ``tolerance``.
+    bound, and the descent ends when a sweep over all finds no projected gradient over
+    ``tolerance``.
     """
     weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(examples))
     lengths = [np.linalg.norm(ratios[present]) for present in examples]
@@ -159,7 +160,8 @@ def _calibrated(model: QualityClassifier, held_back: pa.Table) -> QualityClassif
     """Fit a logistic curve to margins of unseen texts; few texts leave it near the default."""
     batches = (pa.concat_arrays([batch["features"]]) for batch in held_back.to_batches(256))
     margins = np.concatenate([np.zeros(0), *map(model.margins, batches)])
-    design, labels = np.column_stack([margins, np.ones(len(margins))]), held_back["label"].to_numpy()
+    design = np.column_stack([margins, np.ones(len(margins))])
+    labels = held_back["label"].to_numpy()
     curve = default = np.array([model.slope, model.shift])
     # The curvature of the logistic loss never exceeds this, so every step is an improvement.
     curvature = design.T @ design / 4 + np.eye(2)
@@ -177,7 +179,8 @@ def _sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> pa.Table:
     rows = texts.join(F.broadcast(chosen), "doc_id")
     once = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     features = computed(indicators, "array<int>", slice_size=_SLICE_SIZE).alias("features")
-    return once.select("doc_id", "label", F.expr(f"{_CALIBRATES} AS calibrates"), features).toArrow()
+    calibrates = F.expr(_CALIBRATES).alias("calibrates")
+    return once.select("doc_id", "label", calibrates, features).toArrow()
 
 
 def fit(

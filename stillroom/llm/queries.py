@@ -1,4 +1,4 @@
-"""The operators applied to the ``documents`` table of a data folder, each as a report per document."""
+"""The operators applied to the ``documents`` table of a data folder, as reports."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from stillroom.llm import (
     simhash,
 )
 from stillroom.llm.byte_bpe import ByteBpe
-from stillroom.llm.frames import TEXT, staged
+from stillroom.llm.frames import TEXT
 from stillroom.llm.language_model import LanguageModel
 from stillroom.llm.token_store import TokenStore
 from stillroom.llm.tokenizer import DocumentTokenizer, vocabulary_path
@@ -73,7 +73,7 @@ def bpe_round_trip(
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every text, and say which rules it breaks; length and repetition are the base rules."""
+    """Measure every text and name the rules it breaks; length and repetition are the base ones."""
     return quality_rules.judge(_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_words",
@@ -90,7 +90,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as an indexed token store, and read every document back through the index."""
+    """Write the corpus as an indexed token store, and read it all back through the index."""
     path = f"{files.output_dir(spark, out_dir)}/tokens"
     TokenStore.write(_documents(spark, data_dir), path, corpus_tokenizer(spark, tokenizer_dir))
     documents = TokenStore.open(spark, path).read(spark)
@@ -131,9 +131,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = N_SHARDS
 ) -> DataFrame:
-    """Deal the documents to shards of nearly equal bytes; a rerun in ``out_dir`` rebalances its map."""
+    """Deal the documents to shards of nearly equal bytes; a rerun in ``out_dir`` rebalances."""
     sized = sharding.with_size(_documents(spark, data_dir))
-    records = staged(sized.selectExpr("doc_id", "size", f"crc32({TEXT}) AS text_crc32"))
+    records = files.staged(sized.selectExpr("doc_id", "size", f"crc32({TEXT}) AS text_crc32"))
     slot_map = sharding.rebalance(records, f"{files.output_dir(spark, out_dir)}/slot_map", n_shards)
     return sharding.lay_out(records, slot_map).selectExpr(
         *records.columns,

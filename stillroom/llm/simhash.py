@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stillroom.llm import anchors, components
 from stillroom.llm.batches import computed
-from stillroom.llm.frames import spare_name, staged
+from stillroom.llm.frames import spare_name
+from stillroom.sources.files import staged
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -66,7 +67,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For every row its ``doc_id``, ``fingerprint`` and ``component_id``; other columns are ignored.
+    """For every row its ``doc_id``, ``fingerprint`` and ``component_id``, and no other column.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and a component is
     named after the least id that links lead to. Null and empty texts have fingerprint 0 and link

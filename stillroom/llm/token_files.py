@@ -1,22 +1,18 @@
 """The two kinds of file in a token store, read and written through Arrow's file systems.
 
-A *shard* is nothing but little-endian ids, so a data loader can map it into memory. An *index* holds
-the 8-byte length of a minimal perfect hash function, the function, and one fixed-size record for
-each key in the function's order. The record's fingerprint tells a stored key from a foreign one.
+A *shard* is nothing but little-endian ids, so a data loader can map it into memory. An *index*
+holds the 8-byte length of a minimal perfect hash function, the function, and one fixed-size record
+for each key in the function's order. The record's fingerprint tells a stored key from a foreign
+one.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from stillroom.llm.perfect_hash import PerfectHash, mix
+from stillroom.sources.arrow_files import opened, published
 
 # Offset and length are counted in ids.
 RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("length", "<i4")])
@@ -40,30 +36,6 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return (mix(keys, _BUCKET_SEED) % np.uint64(n_buckets)).astype(np.int32)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest.removeprefix("//")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
-
-
-def opened(path: str) -> pa.NativeFile:
-    """A file for reading at any offset."""
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
-
-
-@contextmanager
-def published(path: str) -> Iterator[pa.NativeFile]:
-    """A file that takes its name only once it is whole, so that a task may safely run twice."""
-    file_system, location = _locate(path)
-    file_system.create_dir(posixpath.dirname(location))
-    unfinished = f"{location}.{uuid.uuid4().hex}.unfinished"
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        yield stream
-    file_system.move(unfinished, location)
-
-
 def write_index(path: str, entries: pa.Table) -> None:
     """Index rows of a distinct ``doc_id``, its ``shard``, ``offset`` and ``length``."""
     keys = entries["doc_id"].to_numpy()

@@ -1,7 +1,7 @@
 """A store of token ids: raw shards in key order, with constant-time access by document key.
 
-Texts are shuffled once, into ranges of keys. Each task tokenises its range straight into a shard and
-reports where each document went. Only those narrow entries are shuffled again, into buckets of
+Texts are shuffled once, into ranges of keys. Each task tokenises its range straight into a shard
+and reports where each document went. Only those narrow entries are shuffled again, into buckets of
 bounded size that each get a minimal perfect hash index. The store becomes visible when all is done.
 """
 
@@ -22,7 +22,7 @@ from stillroom.llm import token_files
 from stillroom.llm.batches import offsets_of, slices, stretches
 from stillroom.llm.frames import TEXT
 from stillroom.llm.tokenizer import DocumentTokenizer, id_payloads
-from stillroom.sources import files, stored
+from stillroom.sources import arrow_files, files, stored
 
 KEYS_PER_INDEX = 250_000
 
@@ -47,12 +47,14 @@ def _with_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
     return rows.withColumn("bucket", F.arrow_udf(buckets, "int")("doc_id"))
 
 
-def _write_shard(folder: str, id_type: str, tokenize: DocumentTokenizer, batches: Batches) -> Batches:
+def _write_shard(
+    folder: str, id_type: str, tokenize: DocumentTokenizer, batches: Batches
+) -> Batches:
     """Write a task's sorted documents, each key once, and yield their entries."""
     if (first := next(batches, None)) is None:
         return
     shard, written, last_key = TaskContext.get().partitionId(), 0, None
-    with token_files.published(token_files.shard_path(folder, shard)) as stream:
+    with arrow_files.published(token_files.shard_path(folder, shard)) as stream:
         for batch in chain([first], batches):
             keys = batch["doc_id"].to_numpy()
             batch = batch.filter(np.append(keys[0] != last_key, keys[1:] != keys[:-1]))
@@ -107,14 +109,15 @@ class TokenStore:
 
         There are as many shards as shuffle partitions unless ``n_shards`` is given. A null or empty
         text is stored as the end id alone. A key is stored once, with the least of its texts; rows
-        without a key are left out, and other columns are ignored. An empty table gives an empty store.
+        without a key are left out, and other columns are ignored. An empty table gives an empty
+        store.
         """
         spark, id_type = docs.sparkSession, "<u2" if tokenizer.n_ids <= 1 << 16 else "<u4"
         n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
         keyed = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").dropna()
-        ordered = keyed.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+        ranged = keyed.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
         with stored.new_version(spark, files.qualified(spark, path)) as folder:
-            writing = ordered.mapInArrow(partial(_write_shard, folder, id_type, tokenizer), _ENTRIES)
+            writing = ranged.mapInArrow(partial(_write_shard, folder, id_type, tokenizer), _ENTRIES)
             writing.write.parquet(f"{folder}/entries")
             entries = spark.read.schema(_ENTRIES).parquet(f"{folder}/entries")
             totals = entries.groupBy("shard").agg(F.sum("length"), F.count("*")).collect()
@@ -138,7 +141,7 @@ class TokenStore:
         return cls(folder, **files.read_json(spark, f"{folder}/{_MANIFEST}"))
 
     def get(self, doc_id: int) -> np.ndarray | None:
-        """One document's ids, or None: one record and one stretch of a shard are read, without Spark."""
+        """One document's ids, or None, from one record and one stretch of a shard."""
         key = np.array([doc_id], np.int64)
         bucket = int(token_files.bucket_of(key, self.n_buckets)[0])
         if bucket in self.empty_buckets:
@@ -152,8 +155,8 @@ class TokenStore:
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The stored documents among the values of ``doc_id``, each once, found through the index.
 
-        Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, and ``ids``
-        as little-endian unsigned 32-bit integers.
+        Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, and
+        ``ids`` as little-endian unsigned 32-bit integers.
         """
         wanted = keys.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
         by_bucket = _with_bucket(wanted, self.n_buckets).repartition("bucket")
@@ -179,12 +182,13 @@ class TokenStore:
         for shard, run in (run for batch in batches for run in _runs(batch, "shard")):
             for rows in stretches(run["length"].to_numpy(), _IDS_PER_BATCH):
                 offsets, lengths = (run[name][rows].to_numpy() for name in ("offset", "length"))
+                ids = self._read(shard, offsets, lengths)
                 yield pa.record_batch(
                     {
                         "doc_id": run["doc_id"][rows],
                         "start": self.shard_starts[shard] + offsets,
                         "n_tokens": lengths.astype(np.int64),
-                        "ids": id_payloads(self._read(shard, offsets, lengths), offsets_of(lengths)),
+                        "ids": id_payloads(ids, offsets_of(lengths)),
                     }
                 )
 
@@ -193,7 +197,7 @@ class TokenStore:
         ends, width = offsets + lengths, np.dtype(self.id_type).itemsize
         apart = offsets[1:] != ends[:-1]
         reads = zip(offsets[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist())
-        with token_files.opened(token_files.shard_path(self.folder, shard)) as source:
+        with arrow_files.opened(token_files.shard_path(self.folder, shard)) as source:
             parts = [source.read_at((end - start) * width, start * width) for start, end in reads]
         ids = np.frombuffer(b"".join(parts), self.id_type)
         if len(ids) != lengths.sum():

@@ -1,8 +1,8 @@
 """Exact counts of all tokens of a corpus, and looking them up for every token of other texts.
 
 Tokens are the words of a text, with A to Z lower-cased, and then one end. The table of counts grows
-with the corpus and stays in Spark. Its frequent part, of bounded size, is sent to the tasks, so only
-rare words have to be joined and no frequent word can make a partition hot.
+with the corpus and stays in Spark. Its frequent part, of bounded size, is sent to the tasks, so
+only rare words have to be joined and no frequent word can make a partition hot.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.llm.batches import slices, split_words
-from stillroom.llm.frames import TEXT, staged
+from stillroom.llm.frames import TEXT
+from stillroom.sources.files import staged
 
 # No word is empty, so the empty string can stand for the end of a text.
 END_WORD = ""
@@ -28,7 +29,7 @@ _WORDS_PER_MERGE = 1_000_000
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in order, without the ends, and the offsets of the texts among them."""
+    """The words of all texts, without the ends, and the offsets of the texts among them."""
     return split_words(pc.ascii_lower(texts))
 
 
