@@ -7,10 +7,13 @@ but the last return the columns that they were given, and an empty table passes
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillroom.llm import packing, personal_data, quality_rules, queries, simhash
+from stillroom.session import build_session
 from stillroom.sources import files, stored
 from stillroom.sources.tables import read_table
 
@@ -34,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by tags and count ``n_chars`` anew. All rows stay; null text turns empty."""
+    """Replace identifiers by tags and recount ``n_chars``. All rows stay; null turns empty."""
     return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = stored.store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--out", required=True, help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.out)
