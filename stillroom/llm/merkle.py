@@ -1,9 +1,10 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, in SQL functions alone.
 
-A paragraph is what lies between line feeds. A section ends at an empty paragraph, or at one whose
-hash starts with 0 or 1. Its end thus depends on content and not on position, so that inserting a
-paragraph leaves the other sections as they were. All hashes are SHA-256 and tagged by level:
-equal roots mean equal texts, and branches that differ lead to the edits.
+A paragraph is what lies between line feeds. Its leaves are its sentences, so that a long paragraph
+is not all or nothing. A section ends at an empty paragraph, or at one whose hash starts with 0 or
+1. Its end thus depends on content and not on position, and inserting a paragraph leaves the other
+sections as they were. All hashes are SHA-256 and tagged by level: equal roots mean equal texts, and
+branches that differ lead to the edits.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stillroom.llm.frames import let, with_fields
 
 _HEX_DIGITS = 64
+_AFTER_SENTENCE = "'(?<=[.!?] )'"
 
 
 def _hash(level: str, content: str) -> str:
@@ -27,20 +29,26 @@ def _parent_hash(level: str, children: str) -> str:
 def tree(text: str) -> str:
     """SQL for the tree of a text: its ``root`` and its ``sections``.
 
-    A section has a ``hash`` and ``paragraphs``, each with ``paragraph_no`` (from 0, through the
-    whole text), ``hash`` and ``n_chars``. A null or empty text is one empty paragraph.
+    Sections hold ``paragraphs`` and those hold ``sentences``; each has a ``hash``. A paragraph also
+    has its ``paragraph_no``, from 0 through the whole text, and a sentence its ``n_chars``. A null
+    or empty text is one empty paragraph.
     """
-    leaves = f"""transform(split(coalesce(string({text}), ''), chr(10)), (line, i) -> struct(
-        i AS paragraph_no, {_hash("paragraph", "line")} AS hash, length(line) AS n_chars))"""
-    ends = """filter(sequence(1, size(leaves)),
-        i -> i = size(leaves) OR leaves[i - 1].n_chars = 0 OR leaves[i - 1].hash < '2')"""
+    sentences = f"""transform(split(line, {_AFTER_SENTENCE}),
+        sentence -> struct({_hash("sentence", "sentence")} AS hash, length(sentence) AS n_chars))"""
+    node = f"""struct(
+        i AS paragraph_no, {_parent_hash("paragraph", "own")} AS hash, own AS sentences)"""
+    lines = f"split(coalesce(string({text}), ''), chr(10))"
+    paragraphs = f"transform({lines}, (line, i) -> {let('own', sentences, node)})"
+    ends = """filter(sequence(1, size(nodes)),
+        i -> i = size(nodes) OR nodes[i - 1].sentences[0].n_chars = 0 OR nodes[i - 1].hash < '2')"""
     begin = "coalesce(get(ends, k - 1), 0)"
     section = let(
         "members",
-        f"slice(leaves, {begin} + 1, stop - {begin})",
+        f"slice(nodes, {begin} + 1, stop - {begin})",
         f"struct({_parent_hash('section', 'members')} AS hash, members AS paragraphs)",
     )
-    sections = let("leaves", leaves, let("ends", ends, f"transform(ends, (stop, k) -> {section})"))
+    grouped = let("ends", ends, f"transform(ends, (stop, k) -> {section})")
+    sections = let("nodes", paragraphs, grouped)
     top = f"struct({_parent_hash('document', 'branches')} AS root, branches AS sections)"
     return let("branches", sections, top)
 
@@ -48,13 +56,14 @@ def tree(text: str) -> str:
 def likeness(left: str, right: str) -> str:
     """SQL for how alike the trees in two columns are: 1 for equal roots, otherwise less.
 
-    It is the Jaccard similarity of their distinct paragraphs, each weighted by its length. A root
-    that differs weighs one character, so that merely reordered paragraphs stay just below 1.
+    It is the Jaccard similarity of their distinct leaves, each weighted by its length. A root that
+    differs weighs one character, so that a text that was merely reordered stays below 1.
     """
 
     def leaves(side: str) -> str:
         # Set operations hash strings, but compare structs pair by pair.
-        return f"transform(flatten({side}.sections.paragraphs), p -> concat(p.hash, p.n_chars))"
+        sentences = f"flatten(flatten({side}.sections.paragraphs).sentences)"
+        return f"transform({sentences}, leaf -> concat(leaf.hash, leaf.n_chars))"
 
     def weight(operation: str) -> str:
         return f"""aggregate({operation}({leaves(left)}, {leaves(right)}), 0L,
@@ -73,17 +82,18 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The paragraphs that differ between two fingerprinted versions of a corpus.
+    """The places where two fingerprinted versions of a corpus differ.
 
-    Returns ``doc_id``, ``change`` ('removed' or 'added'), and ``section_no``, ``paragraph_no`` and
-    ``n_chars`` in the version that has the paragraph. No text is read, and each level opens only
-    the branches whose hashes differ. A paragraph that merely moved is no edit. A document in one
-    version only is removed or added whole. Repeated rows count once; rows without an id cannot be
-    paired and are left out.
+    Returns ``doc_id``, ``change`` ('removed' or 'added'), and the ``section_no``, ``paragraph_no``,
+    ``sentence_no`` and ``n_chars`` of a sentence in the version that has it. No text is read, and
+    each level opens only the branches whose hashes differ. What merely moved is no edit. A document
+    in one version only is removed or added whole. Repeated rows count once; rows without an id
+    cannot be paired and are left out.
     """
     descents = (
         ("posexplode(sections) AS (section_no, node)",),
         ("section_no", "explode(node.paragraphs) AS node"),
+        ("section_no", "node.paragraph_no", "posexplode(node.sentences) AS (sentence_no, node)"),
     )
     keys = ["doc_id", "hash"]
 
@@ -98,10 +108,9 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     for descent in descents:
         opened = (side.selectExpr("doc_id", *descent) for side in sides)
         sides = differing(*(nodes.selectExpr("*", "node.hash") for nodes in opened))
+    place = ("section_no", "paragraph_no", "sentence_no", "node.n_chars")
     removed, added = (
-        side.selectExpr(
-            "doc_id", f"'{change}' AS change", "section_no", "node.paragraph_no", "node.n_chars"
-        )
+        side.selectExpr("doc_id", f"'{change}' AS change", *place)
         for side, change in zip(sides, ("removed", "added"))
     )
     return removed.unionByName(added)

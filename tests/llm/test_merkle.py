@@ -1,6 +1,7 @@
 """Trees against a plain implementation, and the edits that they locate."""
 
 import hashlib
+import re
 
 import pytest
 
@@ -15,9 +16,10 @@ def digest(level, content):
 def plain_root(text):
     sections, open_section = [], ""
     for line in (text or "").split("\n"):
-        leaf = digest("paragraph", line)
-        open_section += leaf
-        if not line or leaf[0] in "01":
+        leaves = (digest("sentence", sentence) for sentence in re.split("(?<=[.!?] )", line))
+        paragraph = digest("paragraph", "".join(leaves))
+        open_section += paragraph
+        if not line or paragraph[0] in "01":
             sections.append(open_section)
             open_section = ""
     hashes = [digest("section", section) for section in (*sections, open_section) if section]
@@ -25,7 +27,7 @@ def plain_root(text):
 
 
 def test_roots_of_odd_rows(spark):
-    docs = [*corpus.ODD_DOCS, *corpus.UNRULY_DOCS]
+    docs = [*corpus.ODD_DOCS, *corpus.UNRULY_DOCS, (70, "A. B! C? "), (71, "A. B. C? ")]
     found = merkle.fingerprint(corpus.frame(spark, docs))
     expected = [(doc_id, plain_root(text)) for doc_id, text in docs]
     assert corpus.rows(found, "doc_id", "root") == corpus.ordered(expected)
@@ -45,6 +47,7 @@ def test_fingerprinting_needs_no_shuffle_and_no_python(spark, tiny):
         ("abc\nde", "xyz", 0),
         ("abcd\nef", "abcd\nxyz", 4 / 10),
         ("abcd\nefghi", "efghi\nabcd", 9 / 10),
+        ("One. Two. Three", "One. Two. Six", 10 / 19),
         ("", "\n", 0),
     ],
 )
@@ -56,7 +59,8 @@ def test_likeness_by_hand(spark, left, right, expected):
 
 def test_an_insertion_changes_few_sections_and_all_edits_are_located(spark):
     lines = corpus.prose(4, 2400).split("\n")
-    edited = ["new first", *lines[:50], "changed", *lines[51:]]
+    edited = ["new first", *lines[:50], "Kept. New", *lines[51:]]
+    lines[50] = "Kept. Changed"
     same = [(2, "same"), (2, "same"), (None, "no id")]
     old, new = (
         merkle.fingerprint(corpus.frame(spark, [(1, "\n".join(text)), *same, extra]))
@@ -66,12 +70,12 @@ def test_an_insertion_changes_few_sections_and_all_edits_are_located(spark):
     assert len(before) > 15 and len(before - after) <= 3
 
     edits = merkle.locate_edits(old, new)
-    assert corpus.rows(edits, "doc_id", "change", "paragraph_no", "n_chars") == [
-        (1, "added", 0, 9),
-        (1, "added", 51, 7),
-        (1, "removed", 50, len(lines[50])),
-        (3, "removed", 0, 4),
-        (4, "added", 0, 0),
+    assert corpus.rows(edits, "doc_id", "change", "paragraph_no", "sentence_no", "n_chars") == [
+        (1, "added", 0, 0, 9),
+        (1, "added", 51, 1, 3),
+        (1, "removed", 50, 1, 7),
+        (3, "removed", 0, 0, 4),
+        (4, "added", 0, 0, 0),
     ]
 
 
