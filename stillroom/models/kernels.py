@@ -4,7 +4,9 @@ On unit-length vectors every supported kernel is a function of the inner product
 little, so a straight line through that function carries most of the signal, and the features for
 the line are the sparse vectors themselves. What the line leaves over is approximated through a
 fixed number of landmark rows (the Nystroem method). With all rows as landmarks the features
-reproduce a positive kernel up to a constant, which the intercept absorbs.
+reproduce a positive kernel up to a constant, which the intercept absorbs. What fewer landmarks, or
+the negative part of the sigmoid kernel, leave out is measured on other rows and saved with the
+student.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from stillroom.models.sparse import SparseRows, extended_vectors, sum_by
 from stillroom.options import StudentOptions
 from stillroom.sources.files import checkpointed
 
+N_PROBES = 128
+
 
 def _inner_products(rows: SparseRows, landmarks: SparseRows) -> Iterator[np.ndarray]:
     for start, stop in zip(landmarks.row_bounds, landmarks.row_bounds[1:]):
@@ -101,17 +105,29 @@ class KernelFeatures:
     kernel: Kernel
     landmarks: SparseRows
     whitening: np.ndarray
+    error: float = 0.0
 
     @classmethod
     def fit(cls, training: TrainingSet, kernel: Kernel, options: StudentOptions) -> KernelFeatures:
         """Draw the landmarks by seeded hash and keep the positive part of their kernel matrix."""
         shuffled = training.rows.orderBy(*exprs(f"xxhash64(review_id, {literal(options.seed)})"))
-        drawn = shuffled.limit(options.n_landmarks).toArrow()["features"].combine_chunks()
-        landmarks = SparseRows.of(drawn)
+        drawn = shuffled.limit(options.n_landmarks + N_PROBES).toArrow()["features"]
+        landmarks = SparseRows.of(drawn[: options.n_landmarks].combine_chunks())
         kernel = kernel.fitted_to(landmarks)
         strengths, directions = np.linalg.eigh(list(kernel.higher_terms(landmarks, landmarks)))
         kept = strengths > 1e-6 * max(np.abs(strengths).max(), 1e-9)
-        return cls(kernel, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
+        features = cls(kernel, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
+        return replace(features, error=features._error_on(drawn[-N_PROBES:].combine_chunks()))
+
+    def _error_on(self, probes: pa.StructArray) -> float:
+        """The root mean square error between different rows, as a share of the kernel's range."""
+        rows, mapped = SparseRows.of(probes), SparseRows.of(self.vectors(probes))
+        products, approximate = (np.array(list(_inner_products(x, x))) for x in (rows, mapped))
+        has_terms = products.diagonal() > 0
+        apart = (products < 0.99) & has_terms & has_terms[:, None]
+        errors = (self.kernel.of_products(products) - approximate)[apart]
+        span = abs(self.kernel.of_products(1.0) - self.kernel.of_products(0.0))
+        return float(errors.std() / span) if len(errors) and span else 0.0
 
     def vectors(self, vectors: pa.StructArray) -> pa.StructArray:
         """Map an Arrow column of sparse vectors."""

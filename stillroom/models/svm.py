@@ -32,6 +32,7 @@ class SvmStudent(Student):
     landmarks: SparseRows | None = None
     landmark_coef: np.ndarray = field(default_factory=lambda: np.zeros(0))
     curve: tuple[float, float] = (1.0, 0.0)
+    kernel_error: float = 0.0
     converged: bool = True
     model_type: str = "svm"
 
@@ -50,6 +51,7 @@ class SvmStudent(Student):
             landmarks=SparseRows(positions, values, len(saved["coef"])) if len(values) else None,
             landmark_coef=np.array(saved["landmark_coef"]),
             curve=tuple(saved["curve"]),
+            kernel_error=saved.get("kernel_error", 0.0),
         )
 
     def predict(self, rows: SparseRows) -> dict[str, np.ndarray]:
@@ -81,12 +83,13 @@ class SvmStudent(Student):
             "landmark_values": pa.array([values], pa.list_(pa.list_(pa.float64()))),
             "landmark_coef": [self.landmark_coef],
             "curve": [list(self.curve)],
+            "kernel_error": [self.kernel_error],
         }
         return {"saved_machine": pa.table(machine)}
 
     def info(self) -> dict[str, Any]:
-        n_landmarks = len(self.landmark_coef)
-        return {"kernel": self.kernel.name, "gamma": self.kernel.gamma, "n_landmarks": n_landmarks}
+        approximation = {"n_landmarks": len(self.landmark_coef), "kernel_error": self.kernel_error}
+        return {"kernel": self.kernel.name, "gamma": self.kernel.gamma, **approximation}
 
     def importances(self, n_features: int) -> np.ndarray | None:
         return np.abs(self.coef) if self.kernel.name == "linear" else None
@@ -141,6 +144,7 @@ def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStu
             emptiness_coef=float(coef[n_terms]),
             landmarks=features.landmarks,
             landmark_coef=features.whitening @ coef[n_terms + 1 :],
+            kernel_error=features.error,
             converged=converged,
         )
     if task == "regression":

@@ -57,7 +57,9 @@ def as_predictions(scores: DataFrame) -> DataFrame:
 
 def current_predictions(student_scores: DataFrame) -> DataFrame:
     """Each model's latest logged score per review as a prediction, unless that score is null."""
-    return as_predictions(latest(student_scores, ["model_id", "review_id"], "scored_at"))
+    # With a flag in place of the task's name, the aggregation needs no sort.
+    flagged = student_scores.selectExpr("*", "task_type = 'regression' AS is_regression")
+    return as_predictions(latest(flagged, ["model_id", "review_id"], "scored_at"))
 
 
 def classification_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:

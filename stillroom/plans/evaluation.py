@@ -59,7 +59,7 @@ def regression_metrics(
 ) -> DataFrame:
     """Compute each regression student's rmse and r2 against the teacher's softened probability."""
     counts = ("count(*) AS n", "count_if(score != prob_1) AS n_clipped")
-    pairs = _with_teacher(Inputs(spark, data_dir, options)).where("task_type = 'regression'")
+    pairs = _with_teacher(Inputs(spark, data_dir, options)).where("is_regression")
     return pairs.groupBy("model_id").agg(*exprs(*counts, *fidelity.REGRESSION_FIGURES))
 
 

@@ -47,10 +47,12 @@ def test_a_student_learns_and_scores_alike_once_reloaded(runs, job):
     np.testing.assert_allclose(scores.prob_1, reloaded.prob_1, atol=1e-12)
 
 
-def test_the_polynomial_and_sigmoid_kernels_learn(spark, small):
-    scores = by_id(students.student_svm_other_kernels(spark, small), ["kernel", "review_id"])
+def test_the_polynomial_and_sigmoid_kernels_learn_and_are_close_to_exact(spark, small, tmp_path):
+    result = students.student_svm_other_kernels(spark, small, str(tmp_path))
+    scores = by_id(result, ["kernel", "review_id"])
     for kernel, least in {"poly": 0.8, "sigmoid": 0.85}.items():
         assert brute_force.auc(scores.label[kernel], scores.margin[kernel]) >= least
+        assert 0 < TextModel.load(spark, f"{tmp_path}/{kernel}").student.kernel_error < 0.01
 
 
 def test_single_trees_learn_enough(spark, small):
