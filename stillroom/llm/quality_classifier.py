@@ -24,6 +24,8 @@ from stillroom.sources import files, stored
 
 THRESHOLD = 0.7
 MAX_ROWS = 10_000
+# Up to this many labels are sent to the texts. Beyond it the texts are shuffled to the labels.
+MAX_BROADCAST_LABELS = 2_000_000
 # A feature of fewer texts says more about those texts' labels than about quality.
 MIN_TEXTS = 3
 
@@ -192,9 +194,10 @@ def fit(
     bad. Without any label every text scores 0.5. The model does not depend on partitioning.
     """
     labels = labels.where("quality IN (0, 1)").groupBy("doc_id")
-    labels = labels.agg(F.min("quality").cast("int").alias("label"))
+    labels = files.checkpointed(labels.agg(F.min("quality").cast("int").alias("label")))
+    join_side = labels.hint("broadcast" if labels.count() <= MAX_BROADCAST_LABELS else "merge")
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text")
-    ratios = log_count_ratios(texts.where(f"NOT {_CALIBRATES}").join(labels, "doc_id"))
+    ratios = log_count_ratios(texts.where(f"NOT {_CALIBRATES}").join(join_side, "doc_id"))
 
     sample = _sample(texts, labels, max_rows)
     by_id = np.argsort(sample["doc_id"].to_numpy())
