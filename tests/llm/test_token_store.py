@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from stillroom.llm import queries
 from stillroom.llm.perfect_hash import PerfectHash
@@ -63,6 +64,20 @@ def test_keyed_access_with_unruly_rows_and_many_buckets(spark, tokenizer, tmp_pa
         store.get(-(2**63))
 
 
+def test_a_task_that_dies_halfway_leaves_no_trace_in_the_store(spark, tokenizer, tmp_path):
+    class Flaky(DocumentTokenizer):
+        def __call__(self, texts):
+            if TaskContext.get().attemptNumber() == 0 and "text 399" in texts.to_pylist():
+                raise InterruptedError("stopped by the test")
+            return super().__call__(texts)
+
+    docs = [(doc_id, f"text {doc_id}") for doc_id in range(400)]
+    store = TokenStore.write(corpus.frame(spark, docs), str(tmp_path), Flaky(**vars(tokenizer)), 1)
+    assert len(list(tmp_path.glob("*/shards/*.unfinished"))) == 1
+    written = np.fromfile(local(f"{store.folder}/shards/000000.ids"), "<u2")
+    assert written.tolist() == [token for _, text in docs for token in corpus.library_ids(text)]
+
+
 def test_wide_ids_and_a_second_version(spark, tokenizer, tmp_path):
     first = TokenStore.write(corpus.frame(spark, [(1, "old")]), str(tmp_path), tokenizer)
     path = str(corpus.vocabulary_file(queries.TOKENIZER_FILE))
