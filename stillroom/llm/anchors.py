@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.llm.frames import constant_array
+from stillroom.sources.files import staged
 
 CHECK_BITS = 5
 CODE_BITS = 2**CHECK_BITS - 1
@@ -60,12 +61,23 @@ def _replicated(fingerprints: DataFrame, reaches: list[int]) -> DataFrame:
     return fingerprints.select(F.explode(anchors).alias("anchor"), "fingerprint")
 
 
-def _tiles(residents: DataFrame, tile_size: int) -> DataFrame:
-    """Each anchor's residents as lists of about ``tile_size``; a crowded anchor gets many."""
+def _meetings(residents: DataFrame, visitors: DataFrame, tile_size: int) -> DataFrame:
+    """Each visit with the anchor's ``residents``, in lists of about ``tile_size`` at most.
+
+    A crowded anchor is split into tiles, which count as anchors of their own and so go to different
+    tasks. A resident belongs to one tile, and a visitor calls on them all.
+    """
     sizes = residents.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    tile = F.expr("pmod(xxhash64(fingerprint), n_tiles) AS tile")
-    tiled = residents.join(sizes, "anchor").groupBy("anchor", tile)
-    return tiled.agg(F.collect_list("fingerprint").alias("residents")).drop("tile")
+    crowded = staged(sizes.where("n_tiles > 1"))
+
+    def tiled(rows: DataFrame, tile: str) -> DataFrame:
+        sized = rows.join(crowded, "anchor", "left").fillna({"n_tiles": 1})
+        own_anchor = f"anchor + shiftleft(tile, {HALF_BITS}) AS anchor"
+        return sized.selectExpr("*", f"{tile} AS tile").selectExpr(own_anchor, "fingerprint")
+
+    homes = tiled(residents, "pmod(xxhash64(fingerprint), n_tiles)").groupBy("anchor")
+    lists = homes.agg(F.collect_list("fingerprint").alias("residents"))
+    return tiled(visitors, "explode(sequence(0L, n_tiles - 1))").join(lists, "anchor")
 
 
 def _thinned(neighbours: str, max_distance: int) -> str:
@@ -90,12 +102,12 @@ def spanning_links(
     # The rows are tiny but about to multiply, so they must not be gathered into few partitions.
     n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint")
-    tiles = _tiles(_replicated(spread, [1 for _ in thresholds]), tile_size)
+    residents = _replicated(spread, [1 for _ in thresholds])
     visitors = _replicated(spread, [1 + threshold for threshold in thresholds])
 
     close = f"""filter(residents,
         other -> other < fingerprint AND bit_count(other ^ fingerprint) <= {max_distance})"""
-    compared = visitors.join(tiles, "anchor").selectExpr(
+    compared = _meetings(residents, visitors, tile_size).selectExpr(
         "fingerprint AS high", f"{_thinned(close, max_distance)} AS found"
     )
     gathered = compared.groupBy("high").agg(F.flatten(F.collect_set("found")).alias("found"))

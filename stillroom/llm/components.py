@@ -2,30 +2,47 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of links never grows, and even a long chain needs only a logarithmic number of steps. Each
-node's least neighbour is an aggregate that is joined back, so no list of neighbours is ever formed.
+node's least neighbour is a salted aggregate that is joined back, so no list of neighbours is ever
+formed and the links of a hub stay spread over the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillroom.sources.files import checkpointed
 
+N_SALTS = 1024
 
-def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+
+def salted(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add a ``salt`` by which the rows of a hot key can be spread."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*columns), F.lit(N_SALTS)))
+
+
+def least_per_key(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's ``least`` value, once for every salt that its rows have."""
+    cells = rows.groupBy(key, "salt").agg(F.min(value).alias("least"))
+    return cells.withColumn("least", F.min("least").over(Window.partitionBy(key)))
+
+
+def _with_least_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add ``least``, the least among one end of each link and that node's neighbours."""
+    links = salted(links, "high", "low")
+    ends = links.selectExpr("explode(array(high, low)) AS node", "salt", "low")
+    least = least_per_key(ends, "node", "low").withColumnRenamed("node", end)
+    return links.join(least, [end, "salt"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours over to its least one."""
-    joined = links.join(_least_neighbours(links, "low"), "low", "left")
-    return joined.selectExpr("high", "coalesce(least, low) AS low")
+    return _with_least_neighbour(links, "low").selectExpr("high", "least AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node ties itself and its lesser neighbours to the least of them."""
-    joined = links.join(_least_neighbours(links, "high"), "high")
+    joined = _with_least_neighbour(links, "high")
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -23,7 +23,6 @@ from stillroom.sources.files import staged
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
-_SALTS = 1024
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -52,16 +51,15 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Give rows of ``doc_id`` and ``fingerprint`` the least id they reach, as ``component_id``."""
-    salt = f"pmod(xxhash64(doc_id), {_SALTS}) AS salt"
-    salted = staged(rows.select("doc_id", "fingerprint")).selectExpr("*", salt)
-    cells = salted.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("least_id"))
-    links = anchors.spanning_links(salted.select("fingerprint").distinct(), max_distance)
+    docs = components.salted(staged(rows.select("doc_id", "fingerprint")), "doc_id")
+    cells = docs.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("first_id"))
+    links = anchors.spanning_links(docs.select("fingerprint").distinct(), max_distance)
     roots = components.roots(links).withColumnRenamed("node", "fingerprint")
     rooted = cells.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
-    grouped = salted.join(named, ["fingerprint", "salt"])
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(components.least_per_key(rooted, "root", "first_id"), ["root", "salt"])
+    grouped = docs.join(named, ["fingerprint", "salt"])
+    return grouped.selectExpr("doc_id", "fingerprint", "least AS component_id")
 
 
 def near_duplicates(
