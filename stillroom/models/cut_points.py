@@ -15,7 +15,7 @@ from stillroom.models.base import TrainingSet
 from stillroom.models.sparse import SparseRows
 
 # Unit-length features lie in [0, 1]. With a power of two, scaling them to the grid is exact.
-GRID = 2**14
+GRID = 2**10
 
 
 @dataclass(frozen=True, eq=False)

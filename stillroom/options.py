@@ -101,7 +101,7 @@ class TeacherOptions:
 
     max_epochs: int = 10
     patience: int = 2
-    steps_per_epoch: int = 4
+    steps_per_epoch: int = 3
     batch_size: int = 64
     learning_rate: float = 0.6
     tuning_learning_rate: float = 0.015
