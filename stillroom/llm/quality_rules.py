@@ -58,16 +58,28 @@ _BULLET = literal(r"^\s*+[-*•‣◦▪]")
 _ELLIPSIS = literal(r"(\.\.\.|…)\s*+\z")
 
 
+def _like_a_neighbour(values: str, key: str) -> str:
+    """The sorted ``values`` whose ``key``, with {} for a value, equals that of the next or last."""
+    own, last, following = map(key.format, ("x", "get(sorted, k - 1)", "get(sorted, k + 1)"))
+    alike = f"filter(sorted, (x, k) -> {own} = {last} OR {own} = {following})"
+    return let("sorted", f"sort_array({values})", alike)
+
+
 def _repeat_words() -> str:
-    """How many words lie in a phrase that occurs twice. Sorting puts equal phrases side by side."""
+    """How many words lie in a phrase that occurs twice.
+
+    Numbers of half a phrase's hash and half its position sort cheaply and leave few suspects, whose
+    words are then compared exactly.
+    """
     phrase = ", ".join(f"words[i + {k}]" for k in range(PHRASE_WORDS))
-    phrases = f"""sort_array(transform(sequence(0, size(words) - {PHRASE_WORDS}),
-        i -> named_struct('phrase', concat_ws(' ', {phrase}), 'start', i)))"""
-    repeated = """filter(phrases,
-        (p, k) -> p.phrase = get(phrases, k - 1).phrase OR p.phrase = get(phrases, k + 1).phrase)"""
-    places = f"flatten(transform({repeated}, p -> sequence(p.start, p.start + {PHRASE_WORDS - 1})))"
-    covered = let("phrases", phrases, f"size(array_distinct({places}))")
-    return f"if(size(words) > {PHRASE_WORDS}, {covered}, 0)"
+    numbers = f"""transform(sequence(0, size(words) - {PHRASE_WORDS}),
+        i -> shiftleft(xxhash64({phrase}), 32) | i)"""
+    starts = f"transform({_like_a_neighbour(numbers, 'shiftright({}, 32)')}, x -> x & {2**31 - 1})"
+    suspects = f"""transform(cast({starts} AS array<int>),
+        i -> struct(concat_ws(' ', {phrase}) AS phrase, i AS start))"""
+    places = f"""flatten(transform({_like_a_neighbour(suspects, "{}.phrase")},
+        x -> sequence(x.start, x.start + {PHRASE_WORDS - 1})))"""
+    return f"if(size(words) > {PHRASE_WORDS}, size(array_distinct({places})), 0)"
 
 
 def _counts(stop_words: Iterable[str]) -> dict[str, str]:
