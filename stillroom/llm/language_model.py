@@ -139,7 +139,8 @@ class LanguageModel:
             tokens, offsets = data.view(TOKEN_TYPE), offsets // TOKEN_TYPE.itemsize
             return pa.array(network.get().log_likelihoods(tokens, offsets) / log(10))
 
-        others = encoded.selectExpr("row_no", "explode(others) AS word")
+        # Spark underrates the size of exploded rows and might broadcast them.
+        others = encoded.selectExpr("row_no", "explode(others) AS word").hint("merge")
         sums = exprs("count(*) AS more_known", "sum(log10(n + 1)) AS more_logs")
         looked_up = others.join(self.counts.table, "word").groupBy("row_no").agg(*sums)
         predicted = encoded.withColumns(

@@ -98,7 +98,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     keys = ["doc_id", "hash"]
 
     def differing(old: DataFrame, new: DataFrame) -> list[DataFrame]:
-        return [old.join(new, keys, "left_anti"), new.join(old, keys, "left_anti")]
+        # Spark underrates the size of exploded rows and might broadcast them.
+        return [a.join(b.hint("merge"), keys, "left_anti") for a, b in ((old, new), (new, old))]
 
     def roots(version: DataFrame) -> DataFrame:
         rows = version.where("doc_id IS NOT NULL").selectExpr("doc_id", "root AS hash", "sections")
