@@ -77,7 +77,9 @@ def _meetings(residents: DataFrame, visitors: DataFrame, tile_size: int) -> Data
 
     homes = tiled(residents, "pmod(xxhash64(fingerprint), n_tiles)").groupBy("anchor")
     lists = homes.agg(F.collect_list("fingerprint").alias("residents"))
-    return tiled(visitors, "explode(sequence(0L, n_tiles - 1))").join(lists, "anchor")
+    calls = tiled(visitors, "explode(sequence(0L, n_tiles - 1))")
+    # Spark's estimate of size overlooks the replication, so it might broadcast the visitors.
+    return calls.join(lists.hint("merge"), "anchor")
 
 
 def _thinned(neighbours: str, max_distance: int) -> str:
@@ -101,7 +103,7 @@ def spanning_links(
     thresholds = [t for t in (max_distance // 2, (max_distance - 1) // 2) if t >= 0]
     # The rows are tiny but about to multiply, so they must not be gathered into few partitions.
     n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint")
+    spread = fingerprints.select("fingerprint").repartition(n_tasks, F.xxhash64("fingerprint"))
     residents = _replicated(spread, [1 for _ in thresholds])
     visitors = _replicated(spread, [1 + threshold for threshold in thresholds])
 
