@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Any, Generic, TypeVar
 
@@ -66,6 +67,13 @@ def slices(values: pa.Array, max_size: int = SLICE_SIZE) -> Iterator[slice]:
     return stretches(length(values).to_numpy(), max_size)
 
 
+def release_memory() -> None:
+    """Return a task's freed memory to the system; an idle worker would keep hundreds of MB."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def computed(
     compute: Callable[[pa.Array], pa.Array],
     data_type: str,
@@ -79,6 +87,8 @@ def computed(
         for values in batches:
             for rows in slices(values, slice_size):
                 yield compute(values[rows])
+            del values
+        release_memory()
 
     return by_slice(F.expr(of))
 
