@@ -14,7 +14,7 @@ stay in Spark; what is gathered is one count per range and size.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.sources.files import checkpointed
+from stillroom.llm.frames import compact_checkpoint
 
 # An entry is a gap, whose id is its sequence's, or an item. Gaps go before items of their size.
 _ENTRY = ("is_gap", "size", "id")
@@ -57,7 +57,7 @@ def _ranged(entries: DataFrame) -> DataFrame:
     order = [F.desc("size"), F.desc("is_gap"), "id"]
     ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
     numbers = ("spark_partition_id() AS range_no", "monotonically_increasing_id() AS place")
-    return checkpointed(ordered.selectExpr(*_ENTRY, *numbers))
+    return ordered.selectExpr(*_ENTRY, *numbers)
 
 
 def _plan(ranged: DataFrame, capacity: int) -> _Step | None:
@@ -112,7 +112,7 @@ def _sweep(ranged: DataFrame, step: _Step, n_opened: int, capacity: int) -> Data
     # spread by their place.
     level = "PARTITION BY level, if(level IS NULL, place, 0) ORDER BY place"
     owner = f"if(is_gap, id, lag(id) OVER ({level})) AS sequence_id"
-    return checkpointed(stacked.selectExpr(*_ENTRY, owner))
+    return stacked.selectExpr(*_ENTRY, owner)
 
 
 def _remaining(swept: DataFrame) -> DataFrame:
@@ -134,8 +134,9 @@ def place(items: DataFrame, capacity: int) -> DataFrame:
     entries = items.select(F.lit(False), size.cast("int"), F.col("item_id").cast("long"))
     entries, n_opened = entries.toDF(*_ENTRY), 0
     placed = [entries.selectExpr(*_ENTRY, "id AS sequence_id").limit(0)]
-    while step := _plan(ranged := _ranged(entries), capacity):
-        swept = _sweep(ranged, step, n_opened, capacity)
+    keep = partial(compact_checkpoint, expected_rows=items.count())
+    while step := _plan(ranged := keep(_ranged(entries)), capacity):
+        swept = keep(_sweep(ranged, step, n_opened, capacity))
         placed.append(swept.where("NOT is_gap AND sequence_id IS NOT NULL"))
         if step.places_all:
             break

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stillroom.sources.files import checkpointed
+from stillroom.llm.frames import compact_checkpoint
 
 N_SALTS = 1024
 
@@ -53,12 +53,13 @@ def _only_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").count() == 0
 
 
-def roots(links: DataFrame) -> DataFrame:
+def roots(links: DataFrame, expected_links: int) -> DataFrame:
     """For links from ``high`` to a lesser ``low``: each ``node`` and the least one it can reach.
 
-    That least node is its ``root``. Roots have no row of their own.
+    That least node is its ``root``. Roots have no row of their own. ``expected_links`` only sizes
+    the checkpoints.
     """
-    links = checkpointed(links.select("high", "low"))
+    links = compact_checkpoint(links.select("high", "low"), expected_links)
     while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = compact_checkpoint(_small_star(_large_star(links)), expected_links)
     return links.toDF("node", "root")

@@ -9,7 +9,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.sources.files import checkpointed
+
 TEXT = "coalesce(string(text), '')"
+ROWS_PER_CHECKPOINT_FILE = 100_000
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -33,3 +36,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     held = rows.withColumn(holder, struct)
     fields = {name: F.col(holder)[name] for name in held.schema[holder].dataType.names}
     return held.withColumns(fields).drop(holder)
+
+
+def compact_checkpoint(rows: DataFrame, expected_rows: int) -> DataFrame:
+    """Checkpoint narrow rows in few files; a loop would otherwise spend its time creating them."""
+    return checkpointed(rows.coalesce(1 + expected_rows // ROWS_PER_CHECKPOINT_FILE))

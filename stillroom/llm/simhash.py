@@ -54,7 +54,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     docs = components.salted(staged(rows.select("doc_id", "fingerprint")), "doc_id")
     cells = docs.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("first_id"))
     links = anchors.spanning_links(docs.select("fingerprint").distinct(), max_distance)
-    roots = components.roots(links).withColumnRenamed("node", "fingerprint")
+    roots = components.roots(links, docs.count()).withColumnRenamed("node", "fingerprint")
     rooted = cells.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     named = rooted.join(components.least_per_key(rooted, "root", "first_id"), ["root", "salt"])

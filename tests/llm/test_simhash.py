@@ -82,7 +82,7 @@ def test_a_long_shuffled_chain_and_a_star_are_each_one_component(spark):
     pairs = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1100))]
     links = pa.table({"high": list(map(max, pairs)), "low": list(map(min, pairs))})
     expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 1100), 5000], 1000)
-    assert dict(components.roots(spark.createDataFrame(links)).collect()) == expected
+    assert dict(components.roots(spark.createDataFrame(links), 10**6).collect()) == expected
 
 
 def test_null_ids_and_repeated_rows(spark):
