@@ -85,7 +85,8 @@ def _train_phase(
         return _copy(shard["shard"][0].as_py(), len(tokens), network.parameters)
 
     dealt = docs.selectExpr("tokens", "draw", f"int(pmod(xxhash64(draw), {n_shards})) AS shard")
-    copies = dealt.repartition(n_shards, "shard").groupBy("shard").applyInArrow(train_copy, _COPIES)
+    one_per_task = dealt.repartitionById(n_shards, "shard")
+    copies = one_per_task.groupBy("shard").applyInArrow(train_copy, _COPIES)
     while n_shards > 1:
         siblings = copies.selectExpr("*", f"shard DIV {_FAN_IN} AS parent").groupBy("parent")
         copies, n_shards = siblings.applyInArrow(_average, _COPIES), ceil(n_shards / _FAN_IN)
