@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 
@@ -29,15 +31,24 @@ DIGIT_NAMES = {
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES.values() for digit, name in enumerate(names)}
 _ANY_NAME = f"(?:{'|'.join(_DIGITS)})"
 _ENGLISH_NAME = f"(?:{'|'.join(DIGIT_NAMES['en'])})"
+_REPEATS = {"double": 2, "triple": 3}
+# ASCII letters that pass for digits inside a number.
+_AS_DIGITS = str.maketrans("OolI", "0011")
 
+# Character references of HTML, and the escapes of + . and @ in web addresses.
+_ESCAPE = r"(?i:&#(?:[0-9]{1,7}|x[0-9a-f]{1,6});|%(?:2B|2E|40))|&(?:commat|period|plus|nbsp);"
+
+# Between brackets, the German, French and Spanish names of the two signs count too.
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot )"
+_AT = rf"(?: ?{_OPEN}(?:at|ät|arobase|arroba|@){_CLOSE} ?| @ )"
+_DOT = rf"(?: ?{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE} ?|_dot_| dot )"
 _LABEL = "[a-z0-9-]{1,63}+"
 # A bare "at" is an everyday word. It counts only before a disguised dot, or between a name that
-# is no ordinary word and a domain.
+# is no ordinary word and a domain. File names hold "_at_", so that needs a dot in the same style.
 _BARE_AT = (
     rf" at (?=(?:{_LABEL}\.){{0,8}}{_LABEL}{_DOT}[a-z])"
     rf"| at (?<=[a-z][._0-9][a-z0-9]{{1,63}} at )(?={_LABEL}\.[a-z])"
+    rf"|_at_(?={_LABEL}_dot_[a-z])"
 )
 
 # Digits that are complete in themselves: an unbroken card number, or an IP address.
@@ -45,8 +56,8 @@ _WHOLE_NUMBER = r"\b(?:[0-9]{16,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})\b"
 
 # Without a digit or an @, only a text that matches this RE2 pattern can hide an identifier.
 HINT = (
-    rf"[^\x00-\x7F\xC0-\xFF]"
-    rf"|(?i:{_OPEN}at{_CLOSE}|{_DOT}| at [a-z-]+\.[a-z]"
+    rf"[^\x00-\x7F\xC0-\xFF]|{_ESCAPE}"
+    rf"|(?i:{_AT}|{_DOT}| at [a-z-]+\.[a-z]"
     rf"|\b{_ENGLISH_NAME}\b|\b{_ANY_NAME}[ -]{_ANY_NAME}\b)"
 )
 
@@ -111,11 +122,19 @@ def _digits(names: str) -> str:
     return "".join(_DIGITS.get(name, name) for name in names.casefold().replace("-", " ").split())
 
 
+def _repeated(phrase: str) -> str:
+    word, digit = phrase.casefold().split()
+    return digit * _REPEATS[word] if word in _REPEATS else phrase
+
+
 TRANSDUCERS = (
+    Transducer(_ESCAPE, lambda escape: html.unescape(unquote(escape))),
     Transducer(r"[^\x00-\x7F\xC0-\xFF]", _plain_character),
     # Outside English a lone digit name is too often an ordinary word, such as "un".
     Transducer(rf"(?i)\b(?:{_ANY_NAME}(?:[ -]{_ANY_NAME}\b)+|{_ENGLISH_NAME}\b)", _digits),
-    Transducer(rf"(?i) ?{_OPEN}(?:at|@){_CLOSE} ?| @ |{_BARE_AT}", lambda _: "@"),
+    Transducer(rf"(?i)(?:(?<=[0-9]) )?\b(?:{'|'.join(_REPEATS)}) [0-9]", _repeated),
+    Transducer(r"(?<=[0-9])[OolI]{1,3}(?=[0-9])", lambda letters: letters.translate(_AS_DIGITS)),
+    Transducer(rf"(?i){_AT}|{_BARE_AT}", lambda _: "@"),
     Transducer(rf"(?i){_DOT}", lambda _: "."),
     Transducer(r"(?i)(?:\bplus|\+) (?=[0-9])", lambda _: "+"),
     # A neighbouring number would otherwise run into an identifier and make it fail its check.

@@ -27,6 +27,18 @@ DISGUISED = [
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "jо@еxаmple.org"),
     ("email", "oﬃce​@​example.org"),
+    ("email", "&#106;&#x6F;&#64;example&period;or&#103;"),
+    ("email", "jo&commat;example.org"),
+    ("email", "jo%40example%2Eorg"),
+    ("email", "jo_at_example_dot_org"),
+    ("email", "jo (ät) example (Punkt) org"),
+    ("email", "jo [arobase] example [point] org"),
+    ("email", "jo{arroba}example{punto}org"),
+    ("ip", "10.1O2.1l7.5"),
+    ("ip", "one double nine dot 0 dot 2 dot triple one"),
+    ("card", "4l11 1II1 1111 1111"),
+    ("phone", "%2B1&nbsp;202 555 0143"),
+    ("phone", "plus one two zero two triple five zero one double four"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot seven"),
@@ -43,9 +55,12 @@ HARMLESS = [
     "Version 1.2.3 costs 2 + 2 dollars, see 300.1.1.1",
     "Привет, это обычный текст. Точка.",
     "It is one of these: one 4111111111111114.",
+    "Sort by created_at_utc.desc, or open look_at_me.png (point) by (point).",
+    "Fish &#38; chips at 40% off: a double 7 and a triple one, &#9999999; 1o1.",
 ]
 FRAGMENTS = [*"ab1.@+- ()é", "255", "256", "0", "b.c", CARD, "1.2.3", "+1 202", " at ", " dot "]
 FRAGMENTS += ["one", "two ", "un ", "[at]", "(.)", "​", "＠", "plus ", "_", "Fünf "]
+FRAGMENTS += ["&#64;", "&commat;", "&period;", "&#1;", "%40", "_at_", "_dot_", "(ÄT)", "double ", "O"]
 fragment_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join)
 
 
@@ -97,6 +112,12 @@ def test_overlapping_identifiers_share_a_tag():
     assert personal_data.redacted(f"to jo@192.0.2.17, {CARD}.") == "to [EMAIL], [CARD]."
 
 
+def test_a_plain_part_of_a_disguised_identifier_stays_reported():
+    text = "1O2.0.2.1l7"
+    assert personal_data.spans_in(text) == [("ip", 0, 11, True), ("ip", 2, 9, False)]
+    assert personal_data.redacted(text) == "[IP]"
+
+
 def test_a_number_next_door_does_not_hide_an_identifier():
     card = CARD.replace(" ", "")
     text = f"+1 (202) 555-0143 {card} 7 and +1 202 555 0143 192.0.2.17 {card}"
