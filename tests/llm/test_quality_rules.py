@@ -4,9 +4,10 @@ from collections import Counter
 
 import pytest
 
-from stillroom.llm import quality_rules, queries
+from stillroom.llm import quality_rules, queries, queries_sql
 from stillroom.llm.quality_rules import Rule
 from tests.llm import corpus
+from tests.support import assert_same_rows, sql_result
 
 CLEAN = corpus.prose(7, 240)
 LINES = CLEAN.split("\n")
@@ -48,6 +49,13 @@ def test_counts_of_odd_and_borderline_texts(spark, tiny, tmp_path):
     assert not {"Exchange", "Generate", "ArrowEvalPython"} & set(corpus.plan(result).split())
 
 
+def test_verdicts_equal_those_of_plain_sql(spark, small, tmp_path):
+    docs = [*corpus.ODD_DOCS, *corpus.UNRULY_DOCS, *enumerate(BROKEN.values())]
+    folder = corpus.data_folder(tmp_path, docs + corpus.shared_docs(small))
+    expected = sql_result(folder, queries_sql.QUALITY_VERDICTS)
+    assert_same_rows(queries.quality_verdicts(spark, folder), expected)
+
+
 def test_each_rule_catches_its_own_fault_only(spark):
     docs = corpus.frame(spark, list(enumerate([CLEAN, *BROKEN.values()])))
     found = quality_rules.judge(docs).orderBy("doc_id").collect()
