@@ -175,11 +175,11 @@ def registrations(run_files: DataFrame, runs_dir: str) -> DataFrame:
         f"{in_run(CONFIG)} AS config_path",
     )
     last_runs = complete.groupBy("model_id").agg(
-        *exprs("max_by(run_id, struct(created_at, run_id)) AS last_run")
-    )
-    accepted = complete.join(last_runs, "model_id").selectExpr(
-        "* EXCEPT (last_run)", "if(run_id = last_run, 'registered', 'replaced') AS status"
+        *exprs("max_by(run_id, struct(created_at, run_id)) AS run_id")
     )
+    # Run ids are unique, whereas any number of runs may share a model id.
+    winners = last_runs.selectExpr("run_id", "'registered' AS status")
+    accepted = complete.join(winners, "run_id", "left").fillna({"status": "replaced"})
     rejected = parsed.where("config IS NULL OR NOT has_artifacts").selectExpr(
         "run_id", "if(config IS NULL, 'no_config', 'no_artifacts') AS status"
     )
