@@ -39,5 +39,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def compact_checkpoint(rows: DataFrame, expected_rows: int) -> DataFrame:
-    """Checkpoint narrow rows in few files; a loop would otherwise spend its time creating them."""
-    return checkpointed(rows.coalesce(1 + expected_rows // ROWS_PER_CHECKPOINT_FILE))
+    """Checkpoint narrow rows in few files; a loop would otherwise spend its time creating them.
+
+    The tasks that write the files also compute the rows, so each core is left one of its own.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return checkpointed(rows.coalesce(max(n_cores, 1 + expected_rows // ROWS_PER_CHECKPOINT_FILE)))

@@ -85,6 +85,12 @@ def test_a_long_shuffled_chain_and_a_star_are_each_one_component(spark):
     assert dict(components.roots(spark.createDataFrame(links), 10**6).collect()) == expected
 
 
+def test_few_links_are_still_worked_on_by_several_tasks(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    star = spark.range(1, 1000, numPartitions=3 * n_cores).selectExpr("id AS high", "0L AS low")
+    assert components.roots(star, 1000).rdd.getNumPartitions() == n_cores
+
+
 def test_null_ids_and_repeated_rows(spark):
     docs = corpus.frame(spark, [*corpus.UNRULY_DOCS, (7, ""), (950, "TWICE")])
     found = corpus.rows(simhash.near_duplicates(docs), "doc_id", "component_id")
