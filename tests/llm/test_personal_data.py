@@ -60,7 +60,8 @@ HARMLESS = [
 ]
 FRAGMENTS = [*"ab1.@+- ()é", "255", "256", "0", "b.c", CARD, "1.2.3", "+1 202", " at ", " dot "]
 FRAGMENTS += ["one", "two ", "un ", "[at]", "(.)", "​", "＠", "plus ", "_", "Fünf "]
-FRAGMENTS += ["&#64;", "&commat;", "&period;", "&#1;", "%40", "_at_", "_dot_", "(ÄT)", "double ", "O"]
+FRAGMENTS += ["&#64;", "&commat;", "&period;", "&#1;", "%40", "_at_", "_dot_", "(ÄT)"]
+FRAGMENTS += ["double ", "O"]
 fragment_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join)
 
 
