@@ -45,6 +45,14 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums * (np.diff(offsets) > 0)
 
 
+def tally(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sum of the amounts of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[firsts], np.add.reduceat(amounts[order], firsts, dtype=np.int64)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all texts, and the offsets of the texts among them."""
     parts = pc.ascii_split_whitespace(texts)

@@ -23,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHE_BYTES = 24 << 20
 _CHUNKS_PER_CALL = 32
 
+Cuts = Callable[[np.ndarray], np.ndarray]
+
 # Bytes with which no white space character begins in UTF-8, and those that are a whole letter.
 _STARTS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -38,19 +40,19 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: pa.Array, safe_cuts: Cuts) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts in order, and the offsets of the texts among them."""
     data, offsets = byte_view(texts)
-    is_cut = _safe_cuts(data)
+    is_cut = safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _joined(chunks: pa.Array) -> list[str]:
+def _joined(chunks: pa.Array, safe_cuts: Cuts) -> list[str]:
     """The chunks run together into fewer strings, wherever the seam is itself a safe cut."""
     data, offsets = byte_view(chunks)
-    is_break = ~_safe_cuts(data)[offsets]
+    is_break = ~safe_cuts(data)[offsets]
     is_break[::_CHUNKS_PER_CALL] = True
     return binary_array(data, offsets[is_break]).view(pa.large_string()).to_pylist()
 
@@ -59,7 +61,8 @@ class ChunkEncoder:
     """Turns texts into lists of ids, asking ``encode`` only about chunks that it does not know.
 
     ``token_bytes`` has the length of each token, by which the ids of joined chunks are told apart.
-    When the cache outgrows ``max_bytes`` it keeps the chunks that were of use most often.
+    When the cache outgrows ``max_bytes`` it keeps the chunks that were of use most often. A
+    tokenizer that splits texts in another way brings its own ``safe_cuts``.
     """
 
     def __init__(
@@ -67,7 +70,9 @@ class ChunkEncoder:
         encode: Callable[[str], list[int]],
         token_bytes: Sequence[int],
         max_bytes: int = CACHE_BYTES,
+        safe_cuts: Cuts = _safe_cuts,
     ):
+        self._safe_cuts = safe_cuts
         self._encode = encode
         self._token_bytes = np.array(token_bytes)
         self._max_bytes = max_bytes
@@ -76,7 +81,7 @@ class ChunkEncoder:
         self._uses = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks, text_offsets = _split(texts)
+        chunks, text_offsets = _split(texts, self._safe_cuts)
         coded = chunks.dictionary_encode()
         entries = self._entries_of(coded.dictionary)
         ids = self._ids.take(entries[coded.indices.to_numpy()])
@@ -99,7 +104,8 @@ class ChunkEncoder:
         return entries
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        ids = np.fromiter(chain.from_iterable(map(self._encode, _joined(chunks))), np.int32)
+        joined = _joined(chunks, self._safe_cuts)
+        ids = np.fromiter(chain.from_iterable(map(self._encode, joined)), np.int32)
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_view(chunks)[1])
         return pa.ListArray.from_arrays(offsets, ids)
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.sql import literal
 from stillroom.llm import (
+    collocations,
+    licenses,
     packing,
     personal_data,
     quality_classifier,
@@ -16,6 +18,8 @@ from stillroom.llm import (
 from stillroom.llm.byte_bpe import ByteBpe
 from stillroom.llm.frames import TEXT
 from stillroom.llm.language_model import LanguageModel
+from stillroom.llm.license_rules import BASE_RULES, RULES
+from stillroom.llm.token_alignment import Alignment, load_tokenizers
 from stillroom.llm.token_store import TokenStore
 from stillroom.llm.tokenizer import DocumentTokenizer, vocabulary_path
 from stillroom.sources import files
@@ -23,6 +27,7 @@ from stillroom.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 N_SHARDS = 24
 
 
@@ -144,3 +149,34 @@ def shard_assignments(
         "virtual_slot",
         f"{slot_map.version} AS map_version",
     )
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document states. Three plain phrases always count as found."""
+    base_numbers = ", ".join(str(RULES.index(rule)) for rule in BASE_RULES)
+    base = f"filter(detections, found -> found.rule_no IN ({base_numbers})) AS base"
+    return licenses.scan(_documents(spark, data_dir)).selectExpr("*", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(array_sort(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each language the frequent phrases whose words belong together most firmly."""
+    return collocations.mine(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every text, and say how usual its links are across the corpus."""
+    paths = (vocabulary_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECES_FILE))
+    digest = "if(groups = '', '', sha2(groups, 256))"
+    aligned = Alignment.of(_documents(spark, data_dir), load_tokenizers(spark, *paths), digest)
+    return aligned.documents().withColumnRenamed("groups", "groups_sha256")

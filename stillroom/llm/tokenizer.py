@@ -62,6 +62,11 @@ def _text_encoder(definition: str, by_chunk: bool) -> Callable[[pa.Array], pa.Li
     return ChunkEncoder(encode, [len(token or "") for token in tokens])
 
 
+def text_encoder(definition: dict) -> Callable[[pa.Array], pa.ListArray]:
+    """What turns texts into ids without special tokens, from a tokenizer file's content."""
+    return _text_encoder(json.dumps(definition), _splits_before_words(definition))
+
+
 @dataclass(frozen=True)
 class DocumentTokenizer:
     """Encodes whole texts inside tasks and closes each with ``end_id``.

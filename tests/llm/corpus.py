@@ -49,6 +49,7 @@ ODD_TEXTS = [
     prose(1, 60),
     prose(2, 12_000),
 ]
+VERY_LONG = prose(5, 60_000)
 ODD_DOCS = [(3 * place - 7, text) for place, text in enumerate(ODD_TEXTS)]
 # Rows that break the usual promises: no id, the same row twice, and one id with two texts.
 UNRULY_DOCS = [(None, prose(3, 70)), (None, None), (900, "twice"), (900, "twice")]
@@ -56,7 +57,8 @@ UNRULY_DOCS += [(901, "zebra"), (901, "aardvark"), (2**63 - 1, "last"), (-(2**63
 
 _CLASHING = """fingerprint component_id salt score predicted kept n_words ids decoded spans root
     sections size shard position virtual_slot length offset piece sequence_id tokens words lines
-    body counts leaves label held_out row_no bucket""".split()
+    body counts leaves label held_out row_no bucket detections labels rule own found line spill
+    groups radix""".split()
 
 
 def table(docs: list[tuple]) -> pa.Table:
@@ -73,7 +75,8 @@ def frame(spark: SparkSession, docs: list[tuple]) -> DataFrame:
 def data_folder(folder: Path, docs: list[tuple], labels: dict[int, int] | None = None) -> str:
     """Write the tables ``documents`` and ``labels``."""
     lengths = pa.array([text and len(text) or 0 for _, text in docs], pa.int64())
-    pq.write_table(table(docs).append_column("n_chars", lengths), folder / "documents.parquet")
+    documents = table(docs).append_column("lang", pa.repeat("en", len(docs)))
+    pq.write_table(documents.append_column("n_chars", lengths), folder / "documents.parquet")
     labels = labels or {}
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
     labelled = pa.table([list(labels), list(labels.values())], schema=schema)

@@ -18,6 +18,9 @@ QUERIES = [
     queries.packing_plan,
     queries.personal_data_spans,
     queries.shard_assignments,
+    queries.license_statements,
+    queries.top_collocations,
+    queries.tokenizer_agreement,
     corpus_pipeline.run,
 ]
 
@@ -38,7 +41,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     expected = [[*kept, *copies, *spam, 2, None], [*kept, *copies, 2, None], kept, kept]
     for (name, _), doc_ids in zip(corpus_pipeline.STAGES, expected):
         stage = StoredTable(spark, f"{tmp_path}/out/{name}").read()
-        assert stage.dtypes == [("doc_id", "bigint"), ("text", "string"), ("n_chars", "bigint")]
+        assert stage.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
         assert corpus.rows(stage, "doc_id") == corpus.ordered((doc_id,) for doc_id in doc_ids)
         assert stage.where("n_chars != length(text)").isEmpty()
 
