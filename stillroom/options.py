@@ -35,6 +35,8 @@ class DataOptions:
     Without ``n_train`` or ``n_test`` the whole split does. ``teacher_dir`` is the folder of a job
     that trained or ran a teacher, or of another ``teacher_logits`` table than the data folder's.
     With a ``checkpoint_name``, the rows of all other checkpoints in that table are ignored.
+    ``corpus_dir`` is the folder of an ingest, whose bucketed corpus is then read in place of the
+    raw reviews.
     """
 
     seed: int = 42
@@ -43,6 +45,7 @@ class DataOptions:
     n_test: int | None = None
     teacher_dir: str | None = None
     checkpoint_name: str | None = None
+    corpus_dir: str | None = None
 
     def __post_init__(self) -> None:
         _between(self, "val_percent", 0, 100)
@@ -95,6 +98,7 @@ class EncodingOptions:
 class TeacherOptions:
     """Training and running a teacher.
 
+    An epoch has ``steps_per_epoch`` steps, or more if a step would exceed ``max_step_rows``.
     ``warmup_epochs`` is how long the learning rate takes to peak. ``batch_size`` is the number of
     texts that a supplied teacher is asked about at once.
     """
@@ -102,6 +106,7 @@ class TeacherOptions:
     max_epochs: int = 10
     patience: int = 2
     steps_per_epoch: int = 3
+    max_step_rows: int = 50_000
     batch_size: int = 64
     learning_rate: float = 0.6
     tuning_learning_rate: float = 0.015
@@ -113,12 +118,30 @@ class TeacherOptions:
 
     def __post_init__(self) -> None:
         _positive(self, "max_epochs", "patience", "steps_per_epoch", "batch_size", "max_grad_norm")
-        _positive(self, "learning_rate", "tuning_learning_rate")
+        _positive(self, "learning_rate", "tuning_learning_rate", "max_step_rows")
         _between(self, "warmup_epochs", 0, self.max_epochs)
         _between(self, "weight_decay", 0, 1)
         _between(self, "hash_bits", 4, 22)
 
 
+@dataclass(frozen=True)
+class BoostingOptions:
+    """A boosted teacher. ``step_size`` is the share of each round's Newton step that is taken."""
+
+    max_rounds: int = 10
+    patience: int = 2
+    trees_per_round: int = 48
+    max_depth: int = 3
+    min_samples_leaf: int = 5
+    max_features: str | float | None = "sqrt"
+    step_size: float = 0.5
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        _positive(self, "max_rounds", "patience", "trees_per_round", "max_depth")
+        _positive(self, "min_samples_leaf", "step_size")
+
+
 @dataclass(frozen=True)
 class DistillOptions:
     """What the student learns: ``alpha`` parts softened teacher, the rest true label."""
@@ -165,6 +188,10 @@ class StudentOptions:
     coef0: float = 0.0
     epsilon: float = 0.1
     n_landmarks: int = 128
+    # A classifier's probabilities are fitted on the margins of held-out folds; with one fold, on
+    # its own margins. Without rising_curve they may fall as the margin rises, if that fits better.
+    calibration_folds: int = 5
+    rising_curve: bool = True
     # Naive Bayes.
     var_smoothing: float = 1e-9
 
@@ -180,6 +207,7 @@ class StudentOptions:
         _between(self, "epsilon", 0, 1)
         _between(self, "ridge_alpha", 0, float("inf"))
         _between(self, "n_landmarks", 1, 4096)
+        _between(self, "calibration_folds", 1, 100)
         _positive(self, "min_samples_split", "min_samples_leaf", "n_estimators", "c", "max_iter")
         _positive(self, "degree", "var_smoothing")
         if self.max_features not in ("sqrt", "log2"):
@@ -195,9 +223,11 @@ class ExecutionOptions:
     files_per_batch: int = 1000
     concurrent_fits: int = 6
     run_id: int = 0
+    # Of a new corpus table; by default the session's number of shuffle partitions.
+    n_buckets: int | None = None
 
     def __post_init__(self) -> None:
-        _positive(self, "files_per_batch", "concurrent_fits")
+        _positive(self, "files_per_batch", "concurrent_fits", "n_buckets")
 
 
 @dataclass(frozen=True)
@@ -209,6 +239,7 @@ class Options:
     vectorizer: VectorizerOptions = VectorizerOptions()
     encoding: EncodingOptions = EncodingOptions()
     teacher: TeacherOptions = TeacherOptions()
+    boosting: BoostingOptions = BoostingOptions()
     distill: DistillOptions = DistillOptions()
     student: StudentOptions = StudentOptions()
     execution: ExecutionOptions = ExecutionOptions()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stillroom.functions.sql import literal
 from stillroom.operators import run_folders
 from stillroom.operators.metrics import classification_metrics
+from stillroom.operators.periods import quarters
 from stillroom.options import Options
 from stillroom.plans.evaluation import binary_metrics
 from stillroom.plans.inputs import Inputs
@@ -32,6 +33,7 @@ from stillroom.registry.entries import (
 from stillroom.registry.export import export_best
 from stillroom.registry.metrics_file import write_metrics_file
 from stillroom.registry.store import Registry
+from stillroom.session import concurrently
 from stillroom.sources import files
 from stillroom.sources.records import write_records
 from stillroom.sources.stored import StoredTable, current_version, new_version, store
@@ -74,6 +76,40 @@ def registry_apply_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def registry_parallel_writers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_writers: int = 3
+) -> DataFrame:
+    """Send the log to one registry through several writers at once, and list the stored history.
+
+    Events are dealt to the writers by id. Each writer has a registry object of its own, commits its
+    events quarter by quarter and then publishes, as a separate run would.
+    """
+    path = f"{files.output_dir(spark, out_dir)}/registry"
+    commands = read_table(spark, data_dir, "registry_log")
+    periods, writer_no = quarters(commands, "created_at"), f"int(pmod(event_id, {n_writers}))"
+
+    def write(number: int) -> None:
+        registry, own = Registry(spark, path), commands.where(f"{writer_no} = {number}")
+        for quarter in periods:
+            registry.apply(own.where(quarter.holds("created_at")))
+        registry.publish()
+
+    concurrently(spark, write, range(n_writers), n_writers)
+    history = Registry(spark, path).history()
+    entries = live_entries(history)
+    winners = ranking.best_slots(entries).selectExpr("event_id", "true AS wins").distinct()
+    return (
+        history.where("revision = 0")
+        .join(entries.selectExpr("event_id", "true AS stands"), "event_id", "left")
+        .join(winners, "event_id", "left")
+        .selectExpr(
+            *("event_id", "model_id", "event_kind", f"{writer_no} AS writer_no", "commit_no"),
+            "stands IS NOT NULL AS is_entry",
+            "wins IS NOT NULL AS is_best",
+        )
+    )
+
+
 def registry_register_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs_dir: str = "outputs"
 ) -> DataFrame:

@@ -117,6 +117,14 @@ BEST_MODELS = f"""
 WITH {WINNERS}
 SELECT task_type, slot, model_id, primary_value, secondary_value, n_candidates FROM winners"""
 
+# All but commit_no, which depends on how the writers interleave.
+STORED_HISTORY = f"""
+WITH {WINNERS}
+SELECT event_id, model_id, event_kind, ((event_id % 3 + 3) % 3)::int AS writer_no,
+    event_id IN (SELECT event_id FROM live) AS is_entry,
+    event_id IN (SELECT event_id FROM winners) AS is_best
+FROM events"""
+
 BEST_EXPORTS = f"""
 WITH {WINNERS}
 SELECT task_type, model_type, model_id, model_path, vectorizer_path, config_path,

@@ -57,7 +57,7 @@ def write_index(entries: DataFrame, path: str) -> DataFrame:
     index: dict[str, dict[str, str]] = {task: {} for task in TASKS}
     for winner in winners.sort_by("slot").to_pylist():
         index[winner["task_type"]][winner["slot"]] = winner["model_id"]
-    files.write_json(spark, path, index)
+    files.replace_json(spark, path, index)
     return spark.createDataFrame(winners)
 
 

@@ -1,25 +1,31 @@
-"""The stored registry. Changes only append events; entries and winners are computed on read."""
+"""The stored registry. Changes only append events; entries and winners are computed on read.
+
+Any number of runs may write at once. Each change is one commit, and one that turns out to concern
+the same events as another writer's is worked out again from what that writer left.
+"""
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.functions.sql import literal
+from stillroom.functions.sql import literal, literals
 from stillroom.models.catalog import require_saved_model
 from stillroom.operators.ordering import latest, with_next
 from stillroom.operators.run_folders import LOCAL_OPTIONS
 from stillroom.registry.entries import EVENT_ORDER, as_events, id_table, live_entries
 from stillroom.registry.metrics_file import write_metrics_file
-from stillroom.registry.ranking import write_index
+from stillroom.registry.ranking import MAX_SLOTS, best_slots, write_index
 from stillroom.sources import files
-from stillroom.sources.stored import StoredTable, new_version
+from stillroom.sources.commits import CommitLog
+from stillroom.sources.stored import new_version
+from stillroom.sources.tables import collect_bounded
 
 _TEXT_FIELDS = (
     "model_type",
@@ -43,6 +49,8 @@ _CONTENT = f"md5(to_json(struct({', '.join(_TEXT_FIELDS)}, sort_array(map_entrie
 # Events that come from no log get a hash as their id, so the same event made twice is one event.
 _OWN_EVENT_ID = "xxhash64(event_kind, model_id, created_at) AS event_id"
 
+_FromHistory = Callable[[DataFrame], DataFrame]
+
 
 class Registry:
     """A registry in a folder, which need not exist yet."""
@@ -50,67 +58,96 @@ class Registry:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, str(path)
         schema = ", ".join(f"{name} {kind}" for name, kind in _EVENT_COLUMNS.items())
-        self._events = StoredTable(spark, f"{path}/events", schema, lambda x: x, key="model_id")
+        self._events = CommitLog(spark, f"{path}/events", schema, key="event_id")
         self._index_path = f"{path}/best_models.json"
         self._winners: DataFrame | None = None
+        self._ranked_head = 0
+
+    def history(self) -> DataFrame:
+        """All stored events, each with the ``commit_no`` that brought it."""
+        return self._events.read()
 
     def entries(self) -> DataFrame:
         """The live models as they are now; later changes do not show in the result."""
-        return live_entries(self._events.read())
+        return _entries(self.history())
 
     def get(self, model_id: str) -> Row | None:
         """One live model's entry, if there is one."""
         return self.entries().where(f"model_id = {literal(model_id)}").first()
 
     def publish(self) -> DataFrame:
-        """Bring the metrics table and ``best_models.json`` up to date, and return the winners."""
-        entries = files.checkpointed(self.entries())
-        write_metrics_file(entries, f"{self.path}/model_metrics")
-        return write_index(entries, self._index_path)
+        """Bring the metrics table and ``best_models.json`` up to date, and return the winners.
+
+        They are written again if a commit came in meanwhile, so the last writer leaves them right.
+        """
+        while True:
+            head = self._events.head()
+            entries = files.checkpointed(self.entries())
+            write_metrics_file(entries, f"{self.path}/model_metrics")
+            winners = write_index(entries, self._index_path)
+            if self._events.head() == head:
+                return winners
+
+    def apply(self, registry_log: DataFrame) -> int | None:
+        """Take in logged commands, in any portions and order. Known ones are ignored.
+
+        Returns the number of the commit, if any command was new.
+        """
+        # Ids mostly rise with time, so this lets the scan skip nearly all of a long history.
+        ends = registry_log.selectExpr("nvl(min(event_id), 0)", "nvl(max(event_id), 0)").first()
+
+        def unknown(history: DataFrame) -> DataFrame:
+            near = history.where(F.col("event_id").between(*ends))
+            return as_events(registry_log).join(near, "event_id", "left_anti")
 
-    def apply(self, registry_log: DataFrame) -> None:
-        """Take in logged commands, in any portions and order. Known ones are ignored."""
-        known = self._events.touched_by(registry_log)
-        self._append(as_events(registry_log).join(known, "event_id", "left_anti"))
+        return self._append(unknown)
 
     def follow(self, commands: DataFrame) -> None:
-        """Apply a stream's next commands and update the index, reading only the models they name.
+        """Apply a stream's next commands and update the index, looking up only a few models.
 
-        Those compete with the standing winners. All models are ranked only at the start, and when a
-        command names a winner, whose place may then be open.
+        The best of the commands compete with the standing winners. All models are ranked only at
+        the start, after another writer's commit, when a command names a winner, whose place may
+        then be open, or when one of the best commands came too late to count.
         """
-        if self._winners is None:
-            self._events.owned()
-        self.apply(commands)
+        n_own = int(self.apply(commands) is not None)
+        head = self._events.head()
+        is_current, self._ranked_head = head == self._ranked_head + n_own, head
+        contenders = self._contenders(commands) if is_current else None
+        ranked = self.entries() if contenders is None else contenders
+        self._winners = write_index(ranked, self._index_path)
+
+    def _contenders(self, commands: DataFrame) -> DataFrame | None:
         if self._winners is None or not commands.join(self._winners, "model_id").isEmpty():
-            contenders = self.entries()
-        else:
-            named = commands.select("model_id").union(self._winners.select("model_id"))
-            contenders = live_entries(self._events.touched_by(named))
-        self._winners = write_index(contenders, self._index_path)
+            return None
+        challengers = best_slots(live_entries(as_events(commands))).select("model_id", "event_id")
+        both = challengers.union(self._winners.select("model_id", "event_id"))
+        named = collect_bounded(both, "slots", 2 * MAX_SLOTS).to_pydict()
+        wanted = f"model_id IN ({literals(named['model_id'])})" if named["model_id"] else "false"
+        entries = files.checkpointed(_entries(self.history().where(wanted)))
+        standing = {row.event_id for row in entries.select("event_id").collect()}
+        return entries if standing == set(named["event_id"]) else None
 
     def unknown_deletes(self) -> DataFrame:
         """The delete commands whose model was not live at that moment."""
-        events = self._events.read().select("model_id", "event_kind", *EVENT_ORDER)
+        events = self.history().select("model_id", "event_kind", *EVENT_ORDER)
         backwards = with_next(events, ["model_id"], list(map(F.desc, EVENT_ORDER)), "event_kind")
         unknown = backwards.where("event_kind = 'delete' AND NOT (next <=> 'register')")
         return unknown.select("event_id", "model_id", "created_at")
 
     def upsert(self, entries: DataFrame) -> None:
         """Register one entry per model as of its ``created_at``. A repeat changes nothing."""
-        self._revise(entries.selectExpr("*", "'register' AS event_kind", _OWN_EVENT_ID))
+        self._revise(lambda _: entries.selectExpr("*", "'register' AS event_kind", _OWN_EVENT_ID))
 
     def merge_metrics(self, measured: DataFrame) -> None:
         """Add or replace metrics of live models, given as one ``measured`` map per ``model_id``."""
         kept = "map_filter(metrics, (name, value) -> NOT map_contains_key(measured, name))"
-        revised = self.entries().join(measured.selectExpr("model_id", "measured"), "model_id")
-        self._revise(
-            revised.selectExpr(
-                "* EXCEPT (metrics)",
-                f"map_concat({kept}, measured) AS metrics",
-                "'register' AS event_kind",
-            )
-        )
+        merged = (f"map_concat({kept}, measured) AS metrics", "'register' AS event_kind")
+
+        def revised(history: DataFrame) -> DataFrame:
+            live = _entries(history).join(measured.select("model_id", "measured"), "model_id")
+            return live.selectExpr("* EXCEPT (metrics)", *merged)
+
+        self._revise(revised)
 
     def delete(self, model_ids: Sequence[str] | DataFrame) -> DataFrame:
         """Withdraw models, leaving their files. Returns the ids that were not live."""
@@ -121,7 +158,7 @@ class Registry:
             "'delete' AS event_kind",
             "greatest(current_timestamp(), created_at + INTERVAL 1 MICROSECOND) AS created_at",
         )
-        self._append(tombstones.selectExpr("*", _OWN_EVENT_ID, "0 AS revision"))
+        self._append(lambda _: tombstones.selectExpr("*", _OWN_EVENT_ID, "0 AS revision"))
         return ids.join(live, "model_id", "left_anti")
 
     def register_run(
@@ -162,31 +199,44 @@ class Registry:
             "event_kind": "register",
         }
         pairs = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in metrics.items())
-        event = self._events.read().selectExpr(
+        event = (
             *(f"{literal(value)} AS {name}" for name, value in entry.items()),
             f"map({pairs}) AS metrics",
             "greatest(current_timestamp(), max(created_at) + INTERVAL 1 MICROSECOND) AS created_at",
+            "0 AS revision",
         )
-        self._append(event.selectExpr("*", _OWN_EVENT_ID, "0 AS revision"))
+        self._append(lambda history: history.selectExpr(*event).selectExpr("*", _OWN_EVENT_ID))
         return model_id
 
-    def _revise(self, events: DataFrame) -> None:
+    def _revise(self, make_events: _FromHistory) -> None:
         """Store the events that are new, and as their next revision those that have changed."""
-        revisions = self._events.read().selectExpr("event_id", "revision", f"{_CONTENT} AS stored")
-        changed = (
-            events.join(latest(revisions, ["event_id"], "revision"), "event_id", "left")
-            .where(f"NOT (stored <=> {_CONTENT})")
-            .selectExpr("* EXCEPT (revision)", "coalesce(revision + 1, 0) AS revision")
-        )
+
+        def changed(history: DataFrame) -> DataFrame:
+            revisions = history.selectExpr("event_id", "revision", f"{_CONTENT} AS stored")
+            return (
+                make_events(history)
+                .join(latest(revisions, ["event_id"], "revision"), "event_id", "left")
+                .where(f"NOT (stored <=> {_CONTENT})")
+                .selectExpr("* EXCEPT (revision)", "coalesce(revision + 1, 0) AS revision")
+            )
+
         self._append(changed)
 
-    def _append(self, events: DataFrame) -> None:
-        given = events.columns
-        columns = (
-            f"cast({name if name in given else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in _EVENT_COLUMNS.items()
-        )
-        self._events.append(events.selectExpr(*columns))
+    def _append(self, make_events: _FromHistory) -> int | None:
+        def in_layout(history: DataFrame) -> DataFrame:
+            events = make_events(history)
+            given = events.columns
+            columns = (
+                f"cast({name if name in given else 'NULL'} AS {kind}) AS {name}"
+                for name, kind in _EVENT_COLUMNS.items()
+            )
+            return events.selectExpr(*columns).sortWithinPartitions("model_id")
+
+        return self._events.commit(in_layout)
+
+
+def _entries(history: DataFrame) -> DataFrame:
+    return live_entries(history.drop("commit_no"))
 
 
 def _metrics_in(figures: dict[str, Any]) -> dict[str, float]:

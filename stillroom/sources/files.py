@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import tempfile
@@ -55,10 +56,31 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def _json_text(document: Any) -> bytes:
+    return f"{json.dumps(document, indent=2, ensure_ascii=False, default=str)}\n".encode()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a report, index or manifest as one JSON document."""
-    text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
-    write_bytes(spark, path, f"{text}\n".encode())
+    write_bytes(spark, path, _json_text(document))
+
+
+def replace_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Like ``write_json``, for a file that others may be reading or replacing at that moment."""
+    file_system, target = _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # A checksum file could not be renamed in the same step.
+        file_system = file_system.getRawFileSystem()
+    draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")[1]
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(_json_text(document))
+    if not file_system.rename(draft, target):
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, target, overwrite)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -89,6 +111,29 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def digest(spark: SparkSession, path: str) -> str:
+    """A SHA-256 over the content of a file, or of all files below a folder, read by executors."""
+    contents = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    each = sorted(row[0] for row in contents.selectExpr("sha2(content, 256)").collect())
+    return hashlib.sha256("".join(each).encode()).hexdigest()
+
+
+def claim(spark: SparkSession, own: str, target: str) -> str:
+    """Rename a folder that this run made, unless the target is taken. Returns where it is then."""
+    file_system, location = _locate(spark, own)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        return own
+    # Hadoop moves a folder into a target that has appeared in the meantime.
+    inside = f"{target}/{location.getName()}"
+    return inside if exists(spark, inside) else target
+
+
+def discard_own(spark: SparkSession, own: str) -> None:
+    """Remove a folder that this run made and that no reader has been shown."""
+    file_system, location = _locate(spark, own)
+    file_system.delete(location, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -109,11 +154,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Like ``checkpointed``, but compressed and readable by column, for wide or bulky rows."""
     spark = rows.sparkSession
     path = f"{output_dir(spark, None)}/rows"
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
