@@ -58,10 +58,15 @@ def coverage(documents: DataFrame, vectorizer: Vectorizer, group: str) -> DataFr
     )
 
 
-def document_counts(documents: DataFrame, vectorizer: Vectorizer) -> DataFrame:
-    """In how many distinct documents each vector ``position`` occurs; position -1 counts all."""
-    vectors = vectorizer.transform(documents).select(F.unwrap_udt("features").alias("features"))
-    held = vectors.selectExpr("explode(array_append(features.indices, -1)) AS position")
+def held_positions(documents: DataFrame, vectorizer: Vectorizer) -> DataFrame:
+    """Replace ``text`` by the vector ``positions`` of the vocabulary terms that it holds."""
+    vectors = vectorizer.transform(documents)
+    return vectors.withColumn("positions", F.unwrap_udt("features")["indices"]).drop("features")
+
+
+def document_counts(documents: DataFrame) -> DataFrame:
+    """How many distinct documents hold each ``position``; position -1 counts all of them."""
+    held = documents.selectExpr("explode(array_append(positions, -1)) AS position")
     return held.groupBy("position").agg(*exprs("count(*) AS doc_count"))
 
 

@@ -1,4 +1,4 @@
-"""Streams of arriving reviews."""
+"""Streams of arriving reviews. Texts are read where they lie; only results meet the seen ids."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ from stillroom.models.catalog import SavedModels
 from stillroom.operators.corpus import labelled
 from stillroom.operators.ordering import summed
 from stillroom.operators.vectorizer import Vectorizer
-from stillroom.operators.vocabulary import document_counts
+from stillroom.operators.vocabulary import document_counts, held_positions
 from stillroom.options import DEFAULTS, Options
 from stillroom.sources.files import checkpointed, output_dir
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import read_stream
-from stillroom.streaming.runner import first_arrivals, for_each_batch, run_available
+from stillroom.streaming.runner import for_each_batch, run_available
 
 
 def stream_score_reviews(
@@ -31,10 +31,10 @@ def stream_score_reviews(
     out_dir = output_dir(spark, out_dir)
     saved = SavedModels.open(spark, model_dir or data_dir)
     arriving = read_stream(spark, data_dir, "reviews", options.execution.files_per_batch)
-    reviews = first_arrivals(arriving.selectExpr("review_id", "posted_at", "text"))
-    trees = saved.trees("decision_tree")
-    scored = score_each(saved.vectorizer.transform(reviews), trees, "leaf_id")
-    predictions = scored.selectExpr("model_id", "* EXCEPT (model_id)")
+    reviews = saved.vectorizer.transform(arriving.selectExpr("review_id", "posted_at", "text"))
+    scored = score_each(reviews, saved.trees("decision_tree"), "leaf_id")
+    first_arrivals = scored.dropDuplicates(["model_id", "review_id"])
+    predictions = first_arrivals.selectExpr("model_id", "* EXCEPT (model_id)")
     target = f"{out_dir}/scores"
     run_available(predictions.writeStream.format("parquet").option("path", target), out_dir)
     return spark.read.schema(predictions.schema).parquet(target)
@@ -57,10 +57,10 @@ def stream_idf_refresh(
 
     def add_counts(batch: DataFrame, number: int) -> None:
         # The seen ids are recorded only if the batch is computed, even when its part is stored.
-        counts.append(checkpointed(document_counts(batch, vectorizer)), number)
+        counts.append(checkpointed(document_counts(batch)), number)
 
-    train = first_arrivals(labelled(arriving, "train").selectExpr("review_id", "text"))
-    for_each_batch(train, out_dir, add_counts)
+    train = held_positions(labelled(arriving, "train").select("review_id", "text"), vectorizer)
+    for_each_batch(train.dropDuplicates(["review_id"]), out_dir, add_counts)
     total = counts.read().where("position = -1").first()
     n_reviews = literal(total.doc_count if total else 0)
     terms = vectorizer.lookup(spark).join(counts.read(), "position", "left")

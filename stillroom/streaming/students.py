@@ -11,22 +11,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import logit_margin, softened, surprise
-from stillroom.functions.sql import exprs, literal
+from stillroom.functions.sql import exprs
 from stillroom.operators.corpus import distinct_reviews, labelled
 from stillroom.operators.metrics import as_predictions
-from stillroom.operators.ordering import latest, summed
+from stillroom.operators.ordering import summed
 from stillroom.operators.time_pairs import new_pair_sums
 from stillroom.options import DEFAULTS, Options
-from stillroom.sources.files import checkpointed, output_dir
+from stillroom.sources.files import output_dir, staged
 from stillroom.sources.stored import StoredTable
 from stillroom.sources.tables import read_stream, read_table
 from stillroom.streaming.runner import for_each_batch
+from stillroom.streaming.state import for_each_changed_key
 
-_SCORES_SCHEMA = """model_id string, review_id bigint, scored_at timestamp, score double,
-    split string, label int"""
 _ACCURACY_SCHEMA = "model_id string, split string, n bigint, n_correct bigint, loss double"
 # Outputs of students and of the teacher share a layout; the teacher's have no model_id.
-_OUTPUTS_SCHEMA = "model_id string, review_id bigint, micros bigint, prob double, class int"
+_OUTPUTS_SCHEMA = """model_id string, review_id bigint, micros bigint, prob double, class int,
+    period bigint"""
 _DAILY_SCHEMA = """model_id string, score_day date, n_pairs bigint, n_agreeing bigint,
     squared_error double"""
 
@@ -34,43 +34,34 @@ _DAILY_SCHEMA = """model_id string, score_day date, n_pairs bigint, n_agreeing b
 def stream_running_accuracy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Keep each student's accuracy and loss per split, taking back scores that are superseded."""
+    """Keep each student's accuracy and loss per split, taking back scores that are superseded.
+
+    The state store holds the scores of each model and review, so no batch rereads a history.
+    """
     out_dir = output_dir(spark, out_dir)
-    pair = ["model_id", "review_id"]
-    group = ["model_id", "split"]
-    newest = partial(latest, keys=pair, order="scored_at")
-    added_up = partial(summed, keys=group)
-    scores = StoredTable(
-        spark, f"{out_dir}/scores", _SCORES_SCHEMA, newest, key="review_id"
-    ).owned()
+    added_up = partial(summed, keys=["model_id", "split"])
     sums = StoredTable(spark, f"{out_dir}/sums", _ACCURACY_SCHEMA, added_up).owned()
-    # The reviews are read once per start, into a table in which batches can look labels up.
     reviews = labelled(read_table(spark, data_dir, "reviews"), "train", "test")
-    labels = StoredTable(spark, f"{output_dir(spark, None)}/labels", key="review_id").owned()
-    labels.replace(distinct_reviews(reviews, "split", "label"))
+    labels = staged(distinct_reviews(reviews, "split", "label"))
 
-    def update(batch: DataFrame, number: int) -> None:
-        before = scores.touched_by(batch, before=number)
-        old = before.selectExpr(*pair, "scored_at AS old_at", "score AS old_score")
-        changes = checkpointed(
-            newest(batch)
-            .join(old, pair, "left")
-            .where("old_at IS NULL OR old_at < scored_at")
-            .join(labels.touched_by(batch), "review_id")
-        )
-        in_and_out = "stack(2, 1, score, -1, old_score) AS (n, score)"
-        signed = changes.selectExpr(*group, "label", in_and_out)
+    def update(changed: DataFrame, number: int) -> None:
+        ends = ("array_max(seen) AS newest", "array_max(seen_before) AS superseded")
+        in_and_out = "stack(2, 1, newest, -1, superseded) AS (n, output)"
+        changes = changed.selectExpr("model_id", *ends).where("NOT (newest <=> superseded)")
+        signed = changes.selectExpr("model_id", in_and_out).select("model_id", "n", "output.*")
         effects = as_predictions(signed).selectExpr(
-            *group,
+            "model_id",
+            "split",
             "n",
             "n * int(student_class = label) AS n_correct",
             f"n * {surprise('if(label = 1, prob_1, 1D - prob_1)')} AS loss",
         )
         sums.append(added_up(effects), number)
-        scores.append(changes.drop("old_at", "old_score"), number)
 
+    pair = ["model_id", "review_id"]
     arriving = read_stream(spark, data_dir, "student_scores", options.execution.files_per_batch)
-    for_each_batch(arriving.drop("task_type"), out_dir, update)
+    scores = arriving.select(*pair, "scored_at", "score").join(labels, "review_id")
+    for_each_changed_key(scores, pair, out_dir, update)
     counted = sums.read().where("n > 0")
     means = ("n_correct / n AS accuracy", "loss / n AS log_loss")
     return counted.selectExpr("* EXCEPT (loss)", *means)
@@ -99,27 +90,32 @@ def stream_fidelity_daily(
     options: Options = DEFAULTS,
     max_gap_hours: int = 72,
 ) -> DataFrame:
-    """Track per day how students agree with the teacher outputs made around the same time."""
+    """Track per day how students agree with the teacher outputs made around the same time.
+
+    One review may have a great many outputs, too many for one key of a state store. So they are
+    stored in order of time, and a batch reads only the periods next to its own.
+    """
     out_dir = output_dir(spark, out_dir)
     reach = max_gap_hours * 3_600_000_000
     added_up = partial(summed, keys=["model_id", "score_day"])
     seen = StoredTable(
-        spark, f"{out_dir}/outputs", _OUTPUTS_SCHEMA, DataFrame.distinct, key="review_id"
+        spark, f"{out_dir}/outputs", _OUTPUTS_SCHEMA, DataFrame.distinct, key="period"
     ).owned()
     daily = StoredTable(spark, f"{out_dir}/daily", _DAILY_SCHEMA, added_up).owned()
 
     def update(batch: DataFrame, number: int) -> None:
         outputs = batch.selectExpr("*", "true AS is_new")
         if number > 0:
-            first, last = batch.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
-            in_reach = f"micros BETWEEN {literal(first - reach)} AND {literal(last + reach)}"
-            earlier = seen.touched_by(batch, before=number).where(in_reach)
+            near = batch.selectExpr("explode(sequence(period - 1, period + 1)) AS period")
+            earlier = seen.touched_by(near, before=number).join(batch, "review_id", "left_semi")
             outputs = outputs.unionByName(earlier.selectExpr("*", "false AS is_new"))
         once = outputs.groupBy(*batch.columns).agg(*exprs("bool_and(is_new) AS is_new"))
         daily.append(added_up(new_pair_sums(once, reach)), number)
         seen.append(batch.distinct(), number)
 
-    for_each_batch(_output_stream(spark, data_dir, options), out_dir, update)
+    arriving = _output_stream(spark, data_dir, options)
+    period = f"micros DIV {max(reach, 1)}L AS period"
+    for_each_batch(arriving.selectExpr("*", period), out_dir, update)
     return daily.read().selectExpr(
         "model_id",
         "score_day",

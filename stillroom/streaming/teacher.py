@@ -13,8 +13,9 @@ from stillroom.operators.training_logs import stop_decisions, validation_losses
 from stillroom.options import DEFAULTS, Options
 from stillroom.sources.files import output_dir
 from stillroom.sources.stored import StoredTable
-from stillroom.sources.tables import SCHEMAS, read_stream
+from stillroom.sources.tables import read_stream
 from stillroom.streaming.runner import for_each_batch
+from stillroom.streaming.state import for_each_changed_key
 
 _TARGETS_SCHEMA = """review_id bigint, checkpoint_name string, scored_at timestamp, usable boolean,
     soft_prob_1 double, teacher_class int"""
@@ -52,17 +53,14 @@ def stream_early_stopping(
 ) -> DataFrame:
     """Follow the logs of running teacher jobs and keep each run's stop decision current."""
     out_dir = output_dir(spark, out_dir)
-    losses = StoredTable(
-        spark, f"{out_dir}/losses", SCHEMAS["scalar_logs"], validation_losses, key="run_id"
-    ).owned()
     newest = partial(latest, keys=["run_id"], order="batch_no")
     decisions = StoredTable(spark, f"{out_dir}/decisions", _DECISIONS_SCHEMA, newest).owned()
 
-    def reconsider(batch: DataFrame, number: int) -> None:
-        touched = losses.append(validation_losses(batch), number).touched_by(batch)
-        decided = stop_decisions(touched, options.teacher).drop("n_walked")
+    def reconsider(runs: DataFrame, number: int) -> None:
+        losses = validation_losses(runs.selectExpr("run_id", "tag", "inline(seen)"))
+        decided = stop_decisions(losses, options.teacher).drop("n_walked")
         decisions.append(decided.selectExpr("*", f"{literal(number)} AS batch_no"), number)
 
     arriving = read_stream(spark, data_dir, "scalar_logs", options.execution.files_per_batch)
-    for_each_batch(arriving.where("tag = 'val/loss'"), out_dir, reconsider)
+    for_each_changed_key(arriving.where("tag = 'val/loss'"), ["run_id", "tag"], out_dir, reconsider)
     return decisions.read().drop("batch_no")

@@ -1,12 +1,13 @@
 """However the input is cut into batches, and through a crash, a stream ends at the batch result."""
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from stillroom.registry.store import Registry
 from stillroom.sources.tables import SCHEMAS, local_table
 from stillroom.streaming import registry, results_sql, reviews, students, teacher
 from tests import awkward
-from tests.support import add_file, assert_same_rows, load_json, selected, sql_result
+from tests.support import add_file, assert_same_rows, at, load_json, selected, sql_result
 from tests.test_registry import delete, register
 
 STREAMS = {
@@ -56,6 +57,44 @@ def test_a_long_registry_stream_keeps_its_index_without_ranking_everything(
         assert len(rankings) == n_rankings
 
 
+@pytest.fixture
+def finished(monkeypatch):
+    """The streaming queries that a test's jobs have run."""
+    queries, start = [], DataStreamWriter.start
+
+    def recorded(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", recorded)
+    return queries
+
+
+def test_a_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path, finished):
+    def scores(review_ids, score, hour):
+        output = {"model_id": "m", "task_type": "classification", "scored_at": at(hour)}
+        return [{**output, "review_id": k, "score": score} for k in review_ids]
+
+    positives = [{"review_id": k, "split": "test", "label": 1} for k in range(9000)]
+    add_file(tmp_path, "reviews", positives)
+    scattered = [*scores(range(0, 9000, 10), 0.1, 2), *scores(range(1, 9000, 90), 0.1, 0)]
+    for batch in (scores(range(9000), 0.9, 1), scattered):
+        folder = add_file(tmp_path, "student_scores", batch)
+        result = students.stream_running_accuracy(spark, folder, f"{tmp_path}/out").first()
+    assert (result.n, result.n_correct) == (9000, 8100)
+    [state] = finished[-1].lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (9000, 1000)
+
+
+@pytest.mark.parametrize("job", [reviews.stream_score_reviews, reviews.stream_idf_refresh])
+def test_no_stream_shuffles_text(spark, awkward_dir, finished, job):
+    job(spark, awkward_dir)
+    node = finished[-1]._jsq.streamingQuery().lastExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert not {"text", "features"} & set(node.schema().fieldNames())
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, pool, tiny, tmp_path_factory):
     def both(job, feed, scratch):
