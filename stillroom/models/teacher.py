@@ -1,14 +1,16 @@
 """A teacher that trains on Spark in epochs, with early stopping and resumable checkpoints.
 
-It is a wide linear classifier over hashed words or over sub-word pieces. A hash of its id deals
-each review to one step of an epoch. Spark sums the gradient over all reviews of the step, and AdamW
-turns that sum into one update, so the result depends on neither partitioning nor Arrow batch size.
+It is a wide linear classifier over hashed words or over sub-word pieces. Reviews are encoded once
+and stored in buckets by a hash of their id. Each epoch deals the buckets to its steps anew, and a
+step reads only its own. Spark sums the gradient over all reviews of the step, and AdamW turns that
+sum into one update, so the result depends on neither partitioning nor Arrow batch size.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -33,6 +35,7 @@ from stillroom.sources.tables import collect_bounded, read_table, table_path
 log = logging.getLogger(__name__)
 
 _SPREAD_FLOOR = 3e-4
+_BUCKETS_PER_STEP = 2
 
 
 @dataclass(frozen=True)
@@ -199,6 +202,33 @@ def learning_rate(epochs_done: float, options: TeacherOptions) -> float:
     return options.learning_rate * max(remaining, 0.0)
 
 
+@dataclass(frozen=True)
+class MiniBatches:
+    """Encoded reviews in shared storage, with a folder for each fold and bucket."""
+
+    table: DataFrame
+    n_steps: int
+    seed: int
+
+    @classmethod
+    def of(cls, reviews: DataFrame, teacher: Teacher, options: TeacherOptions) -> MiniBatches:
+        """Encode and store distinct reviews. More of them make more steps, not larger ones."""
+        if not (n_fit := reviews.where("fold = 'fit'").count()):
+            raise ValueError("there are no labelled reviews to train the teacher on")
+        n_steps = max(options.steps_per_epoch, math.ceil(n_fit / options.max_step_rows))
+        n_buckets = n_steps * _BUCKETS_PER_STEP
+        bucket = f"int(pmod(xxhash64(review_id, {literal(options.seed)}), {n_buckets})) AS bucket"
+        encoded = teacher.encoder.transform(reviews).selectExpr("label", "features", "fold", bucket)
+        table = files.staged(encoded.repartitionById(n_buckets, "bucket"), ["fold", "bucket"])
+        return cls(table, n_steps, options.seed)
+
+    def steps(self, epoch: int) -> Iterator[DataFrame]:
+        """The fit rows of each step of an epoch. Together they are read once."""
+        deal = np.random.default_rng([self.seed, epoch])
+        for own in deal.permutation(self.n_steps * _BUCKETS_PER_STEP).reshape(self.n_steps, -1):
+            yield self.table.where(f"fold = 'fit' AND bucket IN ({', '.join(map(str, own))})")
+
+
 def _mean_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
     """The gradient of the mean log loss of some rows; all zero if there are none."""
     size = len(weights)
@@ -220,14 +250,13 @@ def _mean_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def _train_epoch(
-    rows: DataFrame, weights: np.ndarray, epoch: int, options: TeacherOptions
+    batches: MiniBatches, weights: np.ndarray, epoch: int, options: TeacherOptions
 ) -> np.ndarray:
     """AdamW, whose moments start anew in each epoch so that the weights alone are a checkpoint."""
-    n_steps = options.steps_per_epoch
-    dealt_to = f"pmod(xxhash64(review_id, {literal(options.seed)}, {epoch}), {n_steps})"
+    n_steps = batches.n_steps
     mean = square = np.zeros_like(weights)
-    for step in range(n_steps):
-        gradient = _mean_gradient(rows.where(f"{dealt_to} = {step}"), weights)
+    for step, rows in enumerate(batches.steps(epoch)):
+        gradient = _mean_gradient(rows, weights)
         gradient /= max(1.0, np.linalg.norm(gradient) / options.max_grad_norm)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         # The large floor keeps a word seen once from moving as far as one seen in every review.
@@ -258,17 +287,14 @@ def train_teacher(
         teacher = start
         settings = {"kind": type(start.encoder).__name__, **vars(start.encoder)}
         files.write_json(spark, f"{folder}/encoder.json", settings)
-    encoded = files.checkpointed(teacher.encoder.transform(reviews))
-    fit = encoded.where("fold = 'fit'")
-    if fit.isEmpty():
-        raise ValueError("there are no labelled reviews to train the teacher on")
+    batches = MiniBatches.of(reviews, teacher, options)
 
     while not progress.is_finished(options):
         epoch = len(progress.epochs)
-        weights = _train_epoch(fit, teacher.weights, epoch, options)
+        weights = _train_epoch(batches, teacher.weights, epoch, options)
         teacher = replace(teacher, weights=weights)
         figures = {}
-        for fold in loss_and_accuracy(teacher.margins(encoded), ["fold"]).collect():
+        for fold in loss_and_accuracy(teacher.margins(batches.table), ["fold"]).collect():
             name = "train" if fold.fold == "fit" else fold.fold
             figures |= {f"{name}/loss": fold.log_loss, f"{name}/acc": fold.accuracy}
         log.info("epoch %d: %s", epoch, figures)

@@ -38,6 +38,16 @@ def current_margins(teacher_logits: DataFrame, keys: Sequence[str] = ("review_id
     return latest(outputs, keys, "scored_at").where("margin IS NOT NULL").drop("scored_at")
 
 
+def as_logged(scored: DataFrame, name: str) -> DataFrame:
+    """Rows with ``logits`` as rows of ``teacher_logits``. Copies go now that rows are narrow."""
+    return scored.dropDuplicates(["review_id"]).selectExpr(
+        "* EXCEPT (logits)",
+        f"{literal(name)} AS checkpoint_name",
+        "logits",
+        "current_timestamp() AS scored_at",
+    )
+
+
 def of_checkpoint(teacher_logits: DataFrame, name: str) -> DataFrame:
     """The outputs of one checkpoint. An unknown name is an error that lists the known ones."""
     own = teacher_logits.where(f"checkpoint_name = {literal(name)}")

@@ -7,10 +7,11 @@ import json
 from dataclasses import asdict, replace
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import sigmoid
-from stillroom.functions.sql import literal, quoted
+from stillroom.functions.sql import quoted
 from stillroom.models.onnx_teacher import onnx_teacher
 from stillroom.models.teacher import Progress, Teacher, load_teacher, train_teacher
 from stillroom.operators import teacher_outputs
@@ -42,13 +43,16 @@ _N_PROBES = 64
 
 
 def _as_logged(scored: DataFrame, name: str) -> DataFrame:
-    """Scored rows in the layout of ``teacher_logits``. Copies go only now that rows are narrow."""
-    return scored.dropDuplicates(["review_id"]).selectExpr(
-        "* EXCEPT (logit_0, logit_1)",
-        f"{literal(name)} AS checkpoint_name",
-        "array(logit_0, logit_1) AS logits",
-        "current_timestamp() AS scored_at",
-    )
+    paired = scored.selectExpr("* EXCEPT (logit_0, logit_1)", "array(logit_0, logit_1) AS logits")
+    return teacher_outputs.as_logged(paired, name)
+
+
+def write_test_results(scored: DataFrame, folder: str) -> None:
+    """Write the loss and accuracy of the rows of fold 'test', from ``label`` and ``logits``."""
+    margins = scored.where("fold = 'test'").selectExpr("*", *teacher_outputs.MARGIN_COLUMNS)
+    test = teacher_outputs.loss_and_accuracy(margins, ["fold"]).first()
+    figures = {"test/loss": test.log_loss, "test/acc": test.accuracy} if test else {}
+    files.write_json(scored.sparkSession, f"{folder}/test_results.json", figures)
 
 
 def teacher_score(
@@ -82,10 +86,7 @@ def train_and_test(start: Teacher, inputs: Inputs, folded: DataFrame, folder: st
     train_teacher(start, reviews, folder, options.teacher, options.execution.run_id)
     logits = teacher_score(spark, inputs.data_dir, folder, folder)
     labelled = distinct_reviews(folded, "fold", "label").join(logits, "review_id")
-    margins = labelled.where("fold = 'test'").selectExpr("*", *teacher_outputs.MARGIN_COLUMNS)
-    test = teacher_outputs.loss_and_accuracy(margins, ["fold"]).first()
-    figures = {"test/loss": test.log_loss, "test/acc": test.accuracy} if test else {}
-    files.write_json(spark, f"{folder}/test_results.json", figures)
+    write_test_results(labelled, folder)
     return labelled
 
 
@@ -114,47 +115,61 @@ def teacher_tune_pieces(
     return _training_report(Teacher.pretrained(inputs.word_pieces()), inputs, out_dir)
 
 
-def _pin_teacher(spark: SparkSession, path: str, identity: dict, answers: DataFrame) -> None:
-    """Record a teacher by its inputs and its answers to fixed texts, and refuse any other later."""
-    logits = [list(row[1:]) for row in sorted(answers.collect())]
+def _pin_teacher(spark: SparkSession, path: str, identity: dict, answers: list) -> None:
+    """Record what a teacher is and how it answers to fixed texts, and refuse any other later."""
     if not files.exists(spark, path):
-        files.write_json(spark, path, {**identity, "probe_logits": logits})
+        files.write_json(spark, path, {**identity, "probe_logits": answers})
     pinned = files.read_json(spark, path)
-    answers_alike = np.allclose(pinned.pop("probe_logits"), logits, 1e-4, 1e-5, equal_nan=True)
-    if pinned != identity or not answers_alike:
+    earlier = pinned.pop("probe_logits")
+    if pinned != identity or not np.allclose(earlier, answers, 1e-4, 1e-5, equal_nan=True):
         raise ValueError(f"{path} records another teacher, vocabulary or encoding")
 
 
+def _sha256(facts: object) -> str:
+    return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
+
+
 def teacher_batch_score(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     options: Options = DEFAULTS,
     teacher: BatchTeacher | str | None = None,
+    teacher_version: str | None = None,
 ) -> DataFrame:
     """Run a teacher over every review once and store its logits.
 
     ``teacher`` is any function of piece ids and masks, or the path of an ONNX model; by default it
     is the one in the word piece weights. The input files are read as a stream, which commits each
     portion and records it as finished, so a later run scores only new files and rereads no output.
+
+    A later run must bring the same teacher, which is known by a digest of all its weights. A
+    function is known by its pickled code and data, or by ``teacher_version`` if that is given;
+    give it for one that fetches its weights from elsewhere.
     """
     out_dir = files.output_dir(spark, out_dir)
     word_pieces = Inputs(spark, data_dir).word_pieces()
-    vocabulary = WordPieces.from_table(word_pieces)
-    if isinstance(teacher, str):
-        teacher = onnx_teacher(spark, teacher)
-    teacher = teacher or piece_weight_teacher(word_pieces)
+    vocabulary, is_function = WordPieces.from_table(word_pieces), callable(teacher)
+    if is_function:
+        version = teacher_version or hashlib.sha256(cloudpickle.dumps(teacher)).hexdigest()
+    elif teacher is None:
+        teacher = piece_weight_teacher(word_pieces)
+        version = _sha256(word_pieces.sort_by("piece_id").to_pydict())
+    else:
+        teacher, version = onnx_teacher(spark, teacher), files.digest(spark, teacher)
 
     def score(rows: DataFrame) -> DataFrame:
         batch_size = options.teacher.batch_size
         return score_batches(rows, vocabulary, teacher, options.encoding, batch_size)
 
-    pieces = sorted(vocabulary.ids)
-    probes = [{"number": k, "text": " ".join(pieces[k::_N_PROBES][::-1])} for k in range(_N_PROBES)]
-    digest = hashlib.sha256(json.dumps(vocabulary.ids, sort_keys=True).encode()).hexdigest()
-    identity = {"vocabulary_sha256": digest, "encoding": asdict(options.encoding)}
-    answers = score(local_table(spark, probes, "number int, text string").coalesce(1))
-    _pin_teacher(spark, f"{out_dir}/teacher.json", identity, answers)
+    answers = []
+    if is_function:
+        pieces = sorted(vocabulary.ids)
+        probes = [{"no": k, "text": " ".join(pieces[k::_N_PROBES][::-1])} for k in range(_N_PROBES)]
+        probed = score(local_table(spark, probes, "no int, text string").coalesce(1))
+        answers = [list(row[1:]) for row in sorted(probed.collect())]
+    reading = {"vocabulary_sha256": _sha256(vocabulary.ids), "encoding": asdict(options.encoding)}
+    _pin_teacher(spark, f"{out_dir}/teacher.json", {"version": version, **reading}, answers)
 
     stored = StoredTable(
         spark, f"{out_dir}/logits", _BATCH_SCHEMA, lambda rows: rows.dropDuplicates(["review_id"])

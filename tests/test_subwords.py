@@ -107,6 +107,18 @@ def test_a_rerun_scores_only_new_files_and_refuses_another_teacher(spark, tmp_pa
         teacher_batch_score(spark, folder, out, shorter, counting)
 
 
+def test_a_change_to_any_one_weight_is_refused(spark, tiny, tmp_path):
+    pieces, out = pq.read_table(f"{tiny}/word_pieces.parquet"), f"{tmp_path}/out"
+    folder = add_file(tmp_path, "reviews", [{"review_id": 1, "text": "a"}])
+    pq.write_table(pieces, tmp_path / "word_pieces.parquet")
+    teacher_batch_score(spark, folder, out)
+    nudged = pieces["weight_1"].to_numpy() + 1e-9 * (np.arange(len(pieces)) == 777)
+    changed = pieces.drop_columns("weight_1").append_column("weight_1", [nudged])
+    pq.write_table(changed, tmp_path / "word_pieces.parquet")
+    with pytest.raises(ValueError, match="another teacher"):
+        teacher_batch_score(spark, folder, out)
+
+
 def test_a_teacher_of_three_classes_is_refused(spark, tmp_path):
     with pytest.raises(PythonException, match="two logits each"):
         teacher_batch_score(spark, with_pieces(tmp_path, ["a"]), teacher=lambda ids, _: ids[:, :3])
