@@ -10,6 +10,15 @@ def seeded_digest(row_id: str, seed: int | str) -> str:
     return f"md5(concat(string({row_id}), {literal(f':{seed}')}))"
 
 
+def _first_bits(row_id: str, seed: int | str) -> str:
+    return f"bigint(conv(left({seeded_digest(row_id, seed)}, 8), 16, 10))"
+
+
 def seeded_fraction(row_id: str, seed: int | str) -> str:
     """A uniform number in [0, 1) from the digest's first 32 bits."""
-    return f"(bigint(conv(left({seeded_digest(row_id, seed)}, 8), 16, 10)) / 4294967296D)"
+    return f"({_first_bits(row_id, seed)} / 4294967296D)"
+
+
+def seeded_fold(row_id: str, seed: int | str, n_folds: int) -> str:
+    """One of ``n_folds`` numbers from 0, from the same bits."""
+    return f"int({_first_bits(row_id, seed)} % {n_folds})"

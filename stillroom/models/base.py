@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from stillroom.functions.sql import exprs, literal
+from stillroom.functions.sql import exprs, literal, literals
 from stillroom.models.sparse import SparseRows, map_features, sum_by
 
 # With fewer rows than this, starting a task costs more than one pass of a fit over them.
@@ -22,6 +23,7 @@ MIN_ROWS_PER_TASK = 3000
 
 OUTPUT_TYPES = {
     "prob_1": "double",
+    "probs": "array<double>",
     "student_class": "int",
     "raw_score": "double",
     "leaf_id": "bigint",
@@ -32,41 +34,66 @@ OUTPUT_TYPES = {
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``review_id``, ``features``, ``target`` in [0, 1] and ``sample_weight``."""
+    """Rows of ``review_id``, ``features``, ``target`` and ``sample_weight``.
+
+    With two classes the target is the probability of class 1. Otherwise it is an array of class
+    shares, and ``mean_target`` has one entry for each.
+    """
 
     rows: DataFrame
     n_features: int
     n_rows: int
     weight: float
-    mean_target: float
+    mean_target: float | np.ndarray
 
     @classmethod
     def of(cls, frame: DataFrame, n_features: int) -> TrainingSet:
         """Measure a frame. Fits read it many times, so its features should be checkpointed."""
-        rows = frame.selectExpr("review_id", "features", "double(target)", "double(sample_weight)")
-        n_rows, weight, positive = rows.selectExpr(
-            "count(*)", "sum(sample_weight)", "sum(sample_weight * target)"
-        ).first()
+        target, weighted = "double(target)", "sum(sample_weight * target)"
+        if isinstance(frame.schema["target"].dataType, ArrayType):
+            fewest, n_classes = frame.selectExpr("min(size(target))", "max(size(target))").first()
+            if fewest != n_classes:
+                raise ValueError(f"targets have from {fewest} to {n_classes} classes")
+            if n_classes in (2, None):
+                target = "double(target[1])"
+            else:
+                sums = (f"sum(sample_weight * target[{place}])" for place in range(n_classes))
+                target, weighted = "cast(target AS array<double>)", f"array({', '.join(sums)})"
+        columns = ("review_id", "features", f"{target} AS target", "double(sample_weight)")
+        rows = frame.selectExpr(*columns)
+        n_rows, weight, totals = rows.selectExpr("count(*)", "sum(sample_weight)", weighted).first()
         if not n_rows:
             raise ValueError("no training review has a usable teacher output")
         if not n_features:
             raise ValueError("the training reviews hold no terms")
         rows = rows.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        return cls(rows, n_features, n_rows, weight, positive / weight)
+        mean = np.array(totals) / weight if isinstance(totals, list) else totals / weight
+        return cls(rows, n_features, n_rows, weight, mean)
+
+    @property
+    def n_classes(self) -> int:
+        """The number of classes."""
+        return len(self.mean_target) if np.ndim(self.mean_target) else 2
 
     def balanced(self) -> TrainingSet:
-        """Reweigh both sides of every soft target so that the classes have equal total weight."""
-        if not 0 < self.mean_target < 1:
+        """Reweigh all shares of every soft target so that the classes have equal total weight."""
+        if self.n_classes != 2:
+            is_there = self.mean_target > 0
+            mean = is_there / is_there.sum()
+            factors = literals(mean / np.where(is_there, self.mean_target, 1))
+            scaled = f"zip_with(target, array({factors}), (share, factor) -> share * factor)"
+            total = f"aggregate({scaled}, 0D, (a, b) -> a + b)"
+            target = f"transform({scaled}, share -> share / total)"
+        elif 0 < self.mean_target < 1:
+            positive = f"target * {literal(0.5 / self.mean_target)}"
+            total = f"{positive} + (1D - target) * {literal(0.5 / (1 - self.mean_target))}"
+            target, mean = f"{positive} / total", 0.5
+        else:
             return self
-        positive = f"target * {literal(0.5 / self.mean_target)}"
-        both = f"({positive} + (1D - target) * {literal(0.5 / (1 - self.mean_target))})"
-        rows = self.rows.selectExpr(
-            "review_id",
-            "features",
-            f"{positive} / {both} AS target",
-            f"sample_weight * {both} AS sample_weight",
+        rows = self.rows.selectExpr("*", f"{total} AS total").selectExpr(
+            "review_id", "features", f"{target} AS target", "sample_weight * total AS sample_weight"
         )
-        return TrainingSet(rows, self.n_features, self.n_rows, self.weight, 0.5)
+        return TrainingSet(rows, self.n_features, self.n_rows, self.weight, mean)
 
     def feature_sums(self, *terms: str) -> list[np.ndarray]:
         """Per feature, the sum of each SQL term over its non-zero values, which are named ``x``."""
@@ -88,10 +115,29 @@ class Student(ABC):
     # The options that shaped the fit, and whether its solver reached its tolerance.
     settings: Mapping[str, Any] = MappingProxyType({})
     converged: bool = True
+    # The names of the classes, if they have any.
+    classes: tuple[str, ...] = ()
+
+    @property
+    def n_classes(self) -> int:
+        """The number of classes."""
+        return 2
 
     @abstractmethod
     def predict(self, rows: SparseRows) -> dict[str, np.ndarray]:
-        """``prob_1``, ``student_class`` and those other ``OUTPUT_TYPES`` that the model has."""
+        """A ``verdict`` and those other ``OUTPUT_TYPES`` that the model has."""
+
+    def outputs(self, rows: SparseRows) -> dict[str, np.ndarray]:
+        """The prediction, with ``probs`` for two classes as well."""
+        found = self.predict(rows)
+        if "probs" not in found:
+            found["probs"] = np.column_stack([1 - found["prob_1"], found["prob_1"]])
+        return found
+
+    @staticmethod
+    def schema(*names: str) -> str:
+        """The columns of some outputs."""
+        return ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in dict.fromkeys(names))
 
     @abstractmethod
     def tables(self, model_id: str, feature_ids: np.ndarray) -> dict[str, pa.Table]:
@@ -104,32 +150,35 @@ class Student(ABC):
     def describe(self) -> dict[str, Any]:
         """The model's type, task, settings, size and shape."""
         fit = {"settings": dict(self.settings), "converged": self.converged}
+        if self.classes or self.n_classes != 2:
+            fit |= {"n_classes": self.n_classes, "classes": list(self.classes)}
         return {"model_type": self.model_type, "task": self.task, **fit, **self.info()}
 
     def score(self, documents: DataFrame, *extras: str) -> DataFrame:
-        """Replace ``features`` by the ``extras``, ``prob_1`` and ``student_class``."""
-        return map_features(documents, lambda rows: [self.predict(rows)], _schema(extras))
+        """Replace ``features`` by the ``extras`` and the columns of a ``verdict``."""
+        names = (*extras, "prob_1" if self.n_classes == 2 else "probs", "student_class")
+        return map_features(documents, lambda rows: [self.outputs(rows)], self.schema(*names))
 
     def importances(self, n_features: int) -> np.ndarray | None:
         """How much each feature matters, or None where the model cannot tell."""
         return None
 
 
-def verdict(prob_1: np.ndarray) -> dict[str, np.ndarray]:
-    """A probability with the class that follows from it."""
-    return {"prob_1": prob_1, "student_class": (prob_1 > 0.5).astype(np.int32)}
-
-
-def _schema(extras: tuple[str, ...]) -> str:
-    outputs = (*extras, "prob_1", "student_class")
-    return ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
+def verdict(probability: np.ndarray) -> dict[str, np.ndarray]:
+    """``prob_1``, or ``probs`` with a column per class, and the ``student_class`` that follows."""
+    if probability.ndim == 2:
+        return {"probs": probability, "student_class": probability.argmax(axis=1).astype(np.int32)}
+    return {"prob_1": probability, "student_class": (probability > 0.5).astype(np.int32)}
 
 
 def score_each(documents: DataFrame, students: Mapping[str, Student], *extras: str) -> DataFrame:
     """Like ``Student.score``, with one row per document and ``model_id``, in one pass."""
+    if any(student.n_classes != 2 for student in students.values()):
+        raise ValueError("only students of two classes can be scored side by side")
 
     def predict(rows: SparseRows) -> Iterator[dict[str, Any]]:
         for model_id, student in students.items():
             yield {"model_id": model_id, **student.predict(rows)}
 
-    return map_features(documents, predict, f"model_id string, {_schema(extras)}")
+    added = Student.schema(*extras, "prob_1", "student_class")
+    return map_features(documents, predict, f"model_id string, {added}")

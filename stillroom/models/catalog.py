@@ -1,11 +1,13 @@
 """Fitting a student by type, and the folder in which it is saved with its vectorizer.
 
 Trees and linear models are saved as the tables ``saved_nodes`` and ``saved_weights``, so the jobs
-that score and inspect saved students take a new student's folder like any other.
+that score and inspect saved students take a new student's folder like any other. With other than
+two classes they are ``class_nodes`` and ``class_weights``, which hold a list per node or term.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -21,6 +23,7 @@ from stillroom.functions.sql import literals
 from stillroom.models.base import Student, TrainingSet, score_each
 from stillroom.models.forest import Forest, TreeStudent
 from stillroom.models.linear import LinearStudent, fit_logistic, fit_ridge
+from stillroom.models.multinomial import MultinomialStudent, fit_multinomial
 from stillroom.models.naive_bayes import BayesStudent, fit_naive_bayes
 from stillroom.models.svm import SvmStudent, fit_svm
 from stillroom.models.tree_growth import grow_forests
@@ -37,7 +40,7 @@ TREE_TYPES = ("decision_tree", "random_forest")
 OWN_ID = "student"
 
 
-def _settings(options: StudentOptions, task: str) -> dict[str, Any]:
+def settings_of(options: StudentOptions, task: str) -> dict[str, Any]:
     """Those of the options that a student of their type reads."""
     trees = "max_depth min_samples_split min_samples_leaf max_features max_bins seed"
     machines = "c kernel gamma degree coef0 n_landmarks max_iter seed"
@@ -45,7 +48,7 @@ def _settings(options: StudentOptions, task: str) -> dict[str, Any]:
         "decision_tree": (f"{trees} criterion", trees),
         "random_forest": (f"n_estimators {trees} criterion", f"n_estimators {trees}"),
         "linear": ("c penalty l1_ratio max_iter", "ridge_alpha max_iter"),
-        "svm": (machines, f"{machines} epsilon"),
+        "svm": (f"{machines} calibration_folds", f"{machines} epsilon"),
         "naive_bayes": ("var_smoothing", ""),
     }[options.model_type]
     names = f"{for_classifier} class_weight" if task == "classification" else for_regressor
@@ -55,7 +58,7 @@ def _settings(options: StudentOptions, task: str) -> dict[str, Any]:
 def fit_student(training: TrainingSet, options: StudentOptions, task: str) -> Student:
     """Fit the student that the options describe. Class weights apply to classifiers only."""
     student = _fit(training, options, task)
-    student.settings = _settings(options, task)
+    student.settings = settings_of(options, task)
     if not student.converged:
         log.warning("the %s fit ran into max_iter=%d", options.model_type, options.max_iter)
     return student
@@ -63,12 +66,17 @@ def fit_student(training: TrainingSet, options: StudentOptions, task: str) -> St
 
 def _fit(training: TrainingSet, options: StudentOptions, task: str) -> Student:
     is_classifier = task == "classification"
+    takes_any_classes = is_classifier and options.model_type in (*TREE_TYPES, "linear")
+    if training.n_classes != 2 and not takes_any_classes:
+        raise ValueError("only tree, forest and linear classifiers take other than two classes")
     if is_classifier and options.class_weight == "balanced":
         training = training.balanced()
     if options.model_type in TREE_TYPES:
         criterion = options.criterion if is_classifier else "gini"
         [forest] = grow_forests(training, [replace(options, criterion=criterion)])
         return TreeStudent(options.model_type, task, forest)
+    if training.n_classes != 2:
+        return fit_multinomial(training, options)
     if options.model_type == "linear":
         return fit_logistic(training, options) if is_classifier else fit_ridge(training, options)
     if options.model_type == "svm":
@@ -78,6 +86,47 @@ def _fit(training: TrainingSet, options: StudentOptions, task: str) -> Student:
     return fit_naive_bayes(training, options)
 
 
+def save_student(
+    spark: SparkSession, folder: str, student: Student, feature_ids: np.ndarray
+) -> None:
+    """Write a student's tables and its description. ``feature_ids`` go by vector position."""
+    for name, table in student.tables(OWN_ID, feature_ids).items():
+        files.write_small_table(spark, table_path(folder, name), table)
+    files.write_json(spark, f"{folder}/student.json", student.describe())
+
+
+def load_student(spark: SparkSession, folder: str, feature_ids: np.ndarray) -> Student:
+    """Read what ``save_student`` wrote."""
+    manifest = files.read_json(spark, f"{folder}/student.json")
+    model_type, task = manifest["model_type"], manifest["task"]
+    is_binary = manifest.get("n_classes", 2) == 2
+
+    def table(name: str) -> pa.Table:
+        return collect_bounded(read_table(spark, folder, name), "model parameters")
+
+    def placed(name: str) -> tuple[pa.Table, np.ndarray]:
+        rows = table(name)
+        return rows, pc.index_in(rows["feature_id"], pa.array(feature_ids)).fill_null(-1).to_numpy()
+
+    if model_type in TREE_TYPES:
+        forest = Forest.from_nodes(*placed("saved_nodes" if is_binary else "class_nodes"))
+        student = TreeStudent(model_type, task, forest)
+    elif model_type == "linear" and is_binary:
+        student = LinearStudent.from_weights(*placed("saved_weights"), len(feature_ids))
+    elif model_type == "linear":
+        student = MultinomialStudent.from_weights(*placed("class_weights"))
+    elif model_type == "svm":
+        student = SvmStudent.from_machine(table("saved_machine"), task)
+    elif model_type == "naive_bayes":
+        student = BayesStudent.from_moments(*placed("saved_moments"), manifest["prior_1"])
+    else:
+        raise ValueError(f"{folder} holds a student of the unknown type {model_type!r}")
+    student.settings = manifest.get("settings", {})
+    student.converged = manifest.get("converged", True)
+    student.classes = tuple(manifest.get("classes", ()))
+    return student
+
+
 @dataclass(frozen=True)
 class SavedModels:
     """A folder of saved students and their vectorizer. Students are returned by model id."""
@@ -121,11 +170,7 @@ class SavedModels:
         """The student of any type that ``TextModel.save`` put here, if the folder is its work."""
         if not files.exists(self.spark, f"{self.folder}/student.json"):
             return {}
-        manifest = files.read_json(self.spark, f"{self.folder}/student.json")
-        student = self._of_type(manifest)
-        student.settings = manifest.get("settings", {})
-        student.converged = manifest.get("converged", True)
-        return {OWN_ID: student}
+        return {OWN_ID: load_student(self.spark, self.folder, self.vectorizer.feature_ids)}
 
     def all_students(self) -> dict[str, Student]:
         """Every student in the folder."""
@@ -137,23 +182,6 @@ class SavedModels:
             students |= self.linear()
         return students
 
-    def _of_type(self, manifest: dict[str, Any]) -> Student:
-        model_type = manifest["model_type"]
-        if model_type in TREE_TYPES:
-            return self.trees(model_type)[OWN_ID]
-        if model_type == "linear":
-            return self.linear()[OWN_ID]
-        if model_type == "svm":
-            return SvmStudent.from_machine(self._table("saved_machine"), manifest["task"])
-        if model_type != "naive_bayes":
-            raise ValueError(f"{self.folder} holds a student of the unknown type {model_type!r}")
-        moments = self._table("saved_moments")
-        positions = self.vectorizer.positions(moments["feature_id"])
-        return BayesStudent.from_moments(moments, positions, manifest["prior_1"])
-
-    def _table(self, name: str) -> pa.Table:
-        return collect_bounded(read_table(self.spark, self.folder, name), "model parameters")
-
 
 def _by_model(rows: DataFrame) -> Iterator[tuple[str, pa.Table]]:
     table = collect_bounded(rows, "model parameters").sort_by("model_id")
@@ -171,7 +199,7 @@ class TextModel:
     student: Student
 
     def score(self, documents: DataFrame, *extras: str) -> DataFrame:
-        """Replace ``text`` by the ``extras``, ``prob_1`` and ``student_class``."""
+        """Replace ``text`` by the ``extras`` and the student's probabilities and class."""
         return self.student.score(self.vectorizer.transform(documents), *extras)
 
     def term_importances(self) -> pa.Table | None:
@@ -183,21 +211,24 @@ class TextModel:
         terms = self.vectorizer.vocabulary["term"]
         return pa.table({"term": terms.take(order), "importance": importances[order]})
 
+    def digest(self) -> str:
+        """A SHA-256 that changes with any setting, term or parameter that shapes the scores."""
+        tables = self.student.tables(OWN_ID, self.vectorizer.feature_ids)
+        contents = [table.to_pydict() for table in (self.vectorizer.vocabulary, *tables.values())]
+        facts = self.vectorizer.options, self.student.describe(), contents
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
+
     def save(self, spark: SparkSession, path: str) -> str:
         """Save as the new version under a path, with readable summaries. Returns its folder."""
         student = self.student
-        feature_ids = self.vectorizer.vocabulary["feature_id"].to_numpy()
-        tables = student.tables(OWN_ID, feature_ids)
-        if (importances := self.term_importances()) is not None:
-            tables["term_importances"] = importances
         with new_version(spark, path) as folder:
             self.vectorizer.save(spark, folder)
-            for name, table in tables.items():
-                files.write_small_table(spark, table_path(folder, name), table)
+            if (importances := self.term_importances()) is not None:
+                files.write_small_table(spark, table_path(folder, "term_importances"), importances)
             if student.model_type == "decision_tree":
-                text = student.forest.text(self.vectorizer.terms)
+                text = student.forest.text(self.vectorizer.terms, student.classes)
                 files.write_bytes(spark, f"{folder}/tree.txt", f"{text}\n".encode())
-            files.write_json(spark, f"{folder}/student.json", student.describe())
+            save_student(spark, folder, student, self.vectorizer.feature_ids)
         return folder
 
     @classmethod

@@ -12,6 +12,7 @@ from stillroom.models.catalog import TextModel, fit_student
 from stillroom.operators.frame import Pairing, distillation_frame, pair_with_teacher
 from stillroom.operators.vectorizer import Vectorizer, with_tokens
 from stillroom.options import Options
+from stillroom.session import together
 from stillroom.sources.files import checkpointed, staged
 from stillroom.sources.run_options import save_options
 
@@ -51,9 +52,13 @@ class Material:
         pairs = pair_with_teacher(reviews.selectExpr("review_id", "label", "text", *kept), margins)
         tokenized = with_tokens(pairs, options.vectorizer)
         pairs = staged(tokenized.withColumnRenamed("kept_text", "text"))
-        vectorizer, featured = Vectorizer.fit_and_weigh(pairs.drop("text"), options.vectorizer)
+        (vectorizer, featured), pairing = together(
+            reviews.sparkSession,
+            lambda: Vectorizer.fit_and_weigh(pairs.drop("text"), options.vectorizer),
+            lambda: Pairing.of(pairs),
+        )
         featured = checkpointed(featured.where("margin IS NOT NULL"))
-        return cls(vectorizer, pairs.drop("tokens"), featured, Pairing.of(pairs))
+        return cls(vectorizer, pairs.drop("tokens"), featured, pairing)
 
     def distil(self, options: Options) -> Distilled:
         """Fit the student that the options describe on the reviews that have a margin."""

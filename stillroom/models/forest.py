@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from stillroom.models.base import Student, verdict
-from stillroom.models.sparse import SparseRows, sum_by
+from stillroom.models.sparse import SparseRows, as_column, as_matrix, sum_by
 
 # Tasks work on this many trees at a time, which bounds their temporary arrays.
 TREES_PER_GROUP = 16
@@ -32,7 +32,8 @@ class Forest:
     """The nodes of one or more trees, numbered from 0 in ``tree``.
 
     ``left`` and ``right`` are positions in these arrays, -1 in leaves. Values up to ``threshold``
-    go left. ``value`` is the weighted mean target of the training rows that reached the node.
+    go left. ``value`` is the weighted mean target of the training rows that reached the node:
+    the probability of class 1, or with other than two classes a row of class shares.
     """
 
     node_id: np.ndarray
@@ -85,7 +86,7 @@ class Forest:
             impurity=nodes["impurity"].to_numpy(),
             n_samples=nodes["n_samples"].to_numpy(),
             weight=nodes["weight"].to_numpy(),
-            value=nodes["mean_target"].to_numpy(),
+            value=as_matrix(nodes["mean_target"]),
         )
 
     @property
@@ -93,6 +94,11 @@ class Forest:
         """The number of trees."""
         return len(self.roots)
 
+    @property
+    def sums(self) -> np.ndarray:
+        """Each node's count, weight and weighted shares (first axis)."""
+        return np.vstack([self.n_samples, self.weight, self.weight * self.value.T])
+
     def arrays(self) -> dict[str, np.ndarray]:
         """The arrays that define the forest, by field name."""
         return {field.name: getattr(self, field.name) for field in fields(self)}
@@ -180,7 +186,7 @@ class Forest:
             }
         )
 
-    def text(self, terms: Sequence[str]) -> str:
+    def text(self, terms: Sequence[str], classes: Sequence[str] = ()) -> str:
         """The trees as indented text, with the class weights of every leaf."""
         lines = []
         for node, above, turns in self._walk():
@@ -190,9 +196,11 @@ class Forest:
                 test = f"{term} {'<=' if turns[-1] == 'L' else '> '} {threshold:.4f}"
                 lines.append(f"{'|   ' * (len(above) - 1)}|--- {test}")
             if self.is_leaf[node]:
-                weight, share = self.weight[node], self.value[node]
-                weights = f"weights: [{weight * (1 - share):.2f}, {weight * share:.2f}]"
-                lines.append(f"{'|   ' * len(above)}|--- {weights} class: {int(share > 0.5)}")
+                value = self.value[node]
+                shares = value if np.ndim(value) else np.array([1 - value, value])
+                weights = ", ".join(f"{weight:.2f}" for weight in self.weight[node] * shares)
+                winner = classes[shares.argmax()] if classes else shares.argmax()
+                lines.append(f"{'|   ' * len(above)}|--- weights: [{weights}] class: {winner}")
         return "\n".join(lines)
 
 
@@ -207,6 +215,10 @@ class TreeStudent(Student):
     def __post_init__(self) -> None:
         self._groups = self.forest.groups()
 
+    @property
+    def n_classes(self) -> int:
+        return self.forest.value.shape[1] if self.forest.value.ndim == 2 else 2
+
     def predict(self, rows: SparseRows) -> dict[str, np.ndarray]:
         if self.model_type == "decision_tree":
             [leaf] = self.forest.leaves(rows)
@@ -215,8 +227,8 @@ class TreeStudent(Student):
                 "leaf_id": self.forest.node_id[leaf],
                 "path_length": self.forest.depth[leaf] + 1,
             }
-        total = np.zeros(rows.n_rows)
-        votes = np.zeros(rows.n_rows, np.int32)
+        total = np.zeros((rows.n_rows, *self.forest.value.shape[1:]))
+        votes = np.zeros(total.shape, np.int32)
         for group in self._groups:
             for shares in group.value[group.leaves(rows)]:
                 total += shares
@@ -240,9 +252,9 @@ class TreeStudent(Student):
             "impurity": forest.impurity,
             "n_samples": forest.n_samples,
             "weight": forest.weight,
-            "mean_target": forest.value,
+            "mean_target": as_column(forest.value),
         }
-        return {"saved_nodes": pa.table(nodes)}
+        return {"saved_nodes" if self.n_classes == 2 else "class_nodes": pa.table(nodes)}
 
     def info(self) -> dict[str, Any]:
         return {

@@ -130,6 +130,7 @@ def score_linear(
         documents.select(*carried, F.expr(f"{stacked} AS (scored_by, is_logistic, raw_score)"))
         .where("scored_by IS NOT NULL")
         .withColumn("prob_1", F.expr(f"if(is_logistic, {', '.join(links)})"))
+        .withColumn("probs", F.expr("array(1D - prob_1, prob_1)"))
         .select(*carried, "scored_by", *extras, "prob_1")
         .selectExpr("*", "int(prob_1 > 0.5D) AS student_class")
     )
@@ -141,7 +142,8 @@ def solution(model: Any, n_iterations: int, options: StudentOptions) -> Solution
     return model.coefficients.toArray(), model.intercept, n_iterations < options.max_iter
 
 
-def _l1_share(options: StudentOptions) -> float:
+def l1_share(options: StudentOptions) -> float:
+    """How much of the penalty is on the sizes of the coefficients rather than on their squares."""
     return {"l1": 1.0, "elasticnet": float(options.l1_ratio)}.get(options.penalty, 0.0)
 
 
@@ -149,8 +151,8 @@ def penalty(coef: np.ndarray, options: StudentOptions) -> float:
     """The part of the logistic objective that is added to ``c`` times the weighted log loss."""
     if options.penalty == "none":
         return 0.0
-    l1_share = _l1_share(options)
-    return float(l1_share * np.abs(coef).sum() + (1 - l1_share) * (coef @ coef) / 2)
+    share = l1_share(options)
+    return float(share * np.abs(coef).sum() + (1 - share) * (coef @ coef) / 2)
 
 
 def _with_spread(rows: DataFrame, vectors: DataFrame, squares: float, label: float) -> DataFrame:
@@ -183,11 +185,11 @@ def fit_logistic(training: TrainingSet, options: StudentOptions) -> LinearStuden
         weightCol="weight",
         standardization=False,
         regParam=strength / training.weight,
-        elasticNetParam=_l1_share(options),
+        elasticNetParam=l1_share(options),
         maxIter=options.max_iter,
-        tol=L1_TOLERANCE if _l1_share(options) else SMOOTH_TOLERANCE,
+        tol=L1_TOLERANCE if l1_share(options) else SMOOTH_TOLERANCE,
     )
-    model = estimator.fit(classifier_rows(training, strength * (1 - _l1_share(options))))
+    model = estimator.fit(classifier_rows(training, strength * (1 - l1_share(options))))
     return LinearStudent("classification", *solution(model, model.summary.totalIterations, options))
 
 

@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,21 @@ def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     return np.bincount(groups, values, n_groups).astype(np.float64, copy=False)
 
 
+def as_column(values: np.ndarray) -> pa.Array:
+    """An array as an Arrow column; the rows of a matrix become lists."""
+    if np.ndim(values) == 1:
+        return pa.array(values)
+    bounds = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(bounds, values.ravel())
+
+
+def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The array that ``as_column`` was given."""
+    if not pa.types.is_nested(column.type):
+        return column.to_numpy()
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+
+
 def _spans(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every index inside the chosen spans of ``bounds``, after which choice it belongs to."""
     starts = bounds[chosen]
@@ -115,7 +131,7 @@ def map_features(
                         length = batch.num_rows if rows is None else len(rows)
                         columns.append(pa.repeat(pa.scalar(values, field.type), length))
                     else:
-                        columns.append(pa.array(values, field.type))
+                        columns.append(as_column(values).cast(field.type))
                 yield pa.record_batch(columns, names=names)
 
     return documents.mapInArrow(convert, schema)

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from stillroom.functions.hashing import seeded_fold
 from stillroom.functions.sql import exprs
 from stillroom.models.base import Student, TrainingSet, verdict
 from stillroom.models.hinge import fit_hinge, fit_tube
 from stillroom.models.kernels import Kernel, KernelFeatures
-from stillroom.models.sparse import SparseRows, sigmoid
+from stillroom.models.sparse import SparseRows, map_features, sigmoid
+from stillroom.operators.frame import soft_label_rows
 from stillroom.options import StudentOptions
+from stillroom.session import concurrently
+
+_FITS_AT_ONCE = 6
+_LEAST_RISE = 1e-3
 
 
 @dataclass(eq=False)
@@ -95,48 +103,44 @@ class SvmStudent(Student):
         return np.abs(self.coef) if self.kernel.name == "linear" else None
 
 
-def _fit_curve(training: TrainingSet, student: SvmStudent) -> tuple[float, float]:
-    """Platt scaling: the rising logistic curve from margins to targets.
+def _fit_curve(margins: DataFrame) -> tuple[float, float]:
+    """Platt scaling: the logistic curve from ``raw_score`` that best fits the weighted targets.
 
     Spark pools the rows into at most 4,001 narrow bins of margin, on which Newton's method runs.
     """
-    bins = (
-        student.score(training.rows, "raw_score")
-        .groupBy(*exprs("rint(2000 * raw_score / (1 + abs(raw_score))) AS bin"))
-        .agg(
-            *exprs(
-                "avg(raw_score) AS margin",
-                "sum(sample_weight) AS weight",
-                "sum(sample_weight * target) AS positive",
-            )
-        )
-        .toArrow()
-    )
-    margin, weight, positive = (bins[name].to_numpy() for name in ("margin", "weight", "positive"))
-    inputs = np.array([margin, np.ones(len(margin))])
-    curve = np.zeros(2)
-    # A light penalty keeps the curve finite when the margins separate the classes.
-    ridge = 0.01
+    sums = (f"sum(sample_weight * {x})" for x in ("1D", "raw_score", "target"))
+    bins = margins.groupBy(*exprs("rint(2000 * raw_score / (1 + abs(raw_score)))"))
+    _, weight, moment, positive = (x.to_numpy() for x in bins.agg(*exprs(*sums)).toArrow().columns)
+    inputs = np.array([moment / np.where(weight > 0, weight, 1), np.ones(len(weight))])
+    # A slight penalty keeps the curve finite when the margins separate the classes.
+    ridge, curve = 1e-9 * weight.sum(), np.zeros(2)
+
+    def loss(point: np.ndarray) -> float:
+        odds = point @ inputs
+        return weight @ np.logaddexp(0, odds) - positive @ odds + ridge * (point @ point) / 2
+
     for _ in range(50):
         fitted = sigmoid(curve @ inputs)
         gradient = inputs @ (weight * fitted - positive) + ridge * curve
         hessian = (inputs * weight * fitted * (1 - fitted)) @ inputs.T + ridge * np.eye(2)
-        curve -= np.linalg.solve(hessian, gradient)
-    return max(float(curve[0]), 1e-3), float(curve[1])
+        step = np.linalg.solve(hessian, gradient)
+        curve = min((curve - step * share for share in (1, 0.5, 0.1, 0.01, 0)), key=loss)
+    return float(curve[0]), float(curve[1])
 
 
-def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStudent:
-    """Fit a linear machine, on the kernel's explicit features unless the kernel is linear."""
+def _linear_problem(
+    training: TrainingSet, options: StudentOptions, task: str
+) -> tuple[TrainingSet, Callable[[TrainingSet], SvmStudent]]:
+    """The rows with the kernel's explicit features, and what fits a machine to any part of them."""
     fit_linear = fit_hinge if task == "classification" else fit_tube
-    kernel = Kernel.for_training(training, options)
-    if kernel.name == "linear":
-        coef, intercept, converged = fit_linear(training, options)
-        student = SvmStudent(task, coef, intercept, converged=converged)
-    else:
-        features = KernelFeatures.fit(training, kernel, options)
-        n_terms = training.n_features
-        coef, intercept, converged = fit_linear(features.transform(training), options)
-        student = SvmStudent(
+    kernel, n_terms = Kernel.for_training(training, options), training.n_features
+    features = None if kernel.name == "linear" else KernelFeatures.fit(training, kernel, options)
+
+    def fit(rows: TrainingSet) -> SvmStudent:
+        coef, intercept, converged = fit_linear(rows, options)
+        if features is None:
+            return SvmStudent(task, coef, intercept, converged=converged)
+        return SvmStudent(
             task=task,
             coef=math.sqrt(features.kernel.slope) * coef[:n_terms],
             intercept=intercept,
@@ -147,6 +151,66 @@ def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStu
             kernel_error=features.error,
             converged=converged,
         )
-    if task == "regression":
-        return student
-    return replace(student, curve=_fit_curve(training, student))
+
+    return (features.transform(training) if features else training), fit
+
+
+@dataclass(frozen=True)
+class CrossFit:
+    """A classifier fitted on all rows, and for each fold one that has not seen that fold."""
+
+    student: SvmStudent
+    without_fold: list[SvmStudent]
+    fold_no: str
+
+    def held_out(self, rows: DataFrame) -> DataFrame:
+        """Replace ``features`` by ``fold_no`` and the margin ``raw_score`` of the other folds."""
+        machines = self.without_fold
+
+        def margins(sparse: SparseRows) -> list[dict]:
+            each = [machine.predict(sparse)["raw_score"] for machine in machines]
+            return [{"by_fold": np.column_stack(each)}]
+
+        folded = rows.selectExpr("*", f"{self.fold_no} AS fold_no")
+        scored = map_features(folded, margins, "by_fold array<double>")
+        return scored.selectExpr("* EXCEPT (by_fold)", "by_fold[fold_no] AS raw_score")
+
+
+def cross_fit(
+    training: TrainingSet, options: StudentOptions, labels: DataFrame | None = None
+) -> CrossFit:
+    """Fit a classifier, and its probabilities to margins of rows that their machine never saw.
+
+    A machine is surer of its own rows than of new ones, so a curve fitted on those is too steep.
+    One whose rows lack either label gives margin 0. ``labels`` has ``review_id`` and ``label``; by
+    default a row has every label in which its target has a share.
+    """
+    n_folds, spark = options.calibration_folds, training.rows.sparkSession
+    fold_no = seeded_fold("review_id", options.seed, n_folds)
+    mapped, fit = _linear_problem(training, options, "classification")
+    sums = exprs("count(*)", "sum(sample_weight)", "sum(sample_weight * target)")
+    sizes = training.rows.groupBy(*exprs(fold_no)).agg(*sums).collect()
+    labels = soft_label_rows(training.rows) if labels is None else labels
+    present = labels.selectExpr(fold_no, "label").distinct().collect()
+
+    def fit_without(left_out: int) -> SvmStudent:
+        if len({label for fold, label in present if fold != left_out}) < 2:
+            return SvmStudent("classification", np.zeros(training.n_features), 0.0)
+        n_rows, weight, positive = np.sum([row[1:] for row in sizes if row[0] != left_out], axis=0)
+        rows = mapped.rows.where(f"{fold_no} != {left_out}")
+        return fit(TrainingSet(rows, mapped.n_features, int(n_rows), weight, positive / weight))
+
+    folds = range(-1, n_folds if n_folds > 1 else 0)
+    student, *others = concurrently(spark, fit_without, folds, _FITS_AT_ONCE)
+    fitted = CrossFit(student, others or [student], fold_no)
+    slope, offset = _fit_curve(fitted.held_out(training.rows))
+    student.curve = (max(slope, _LEAST_RISE) if options.rising_curve else slope, offset)
+    return fitted
+
+
+def fit_svm(training: TrainingSet, options: StudentOptions, task: str) -> SvmStudent:
+    """Fit a linear machine, on the kernel's explicit features unless the kernel is linear."""
+    if task == "classification":
+        return cross_fit(training, options).student
+    mapped, fit = _linear_problem(training, options, task)
+    return fit(mapped)

@@ -5,8 +5,9 @@ size to split, take entropy only over hard labels, and merge sibling leaves that
 class, which discards the very probabilities being distilled.
 
 Tasks add up the non-zero entries of their rows into histogram cells per node, feature and bin.
-Spark merges the cells, accumulates them over the bins and picks each node's best split. Zeros are
-never counted: they are whatever remains of the node.
+One shuffle brings equal cells together, and the tasks that merge them pick the best splits. Zeros
+are never counted: they are whatever remains of the node. A cell has a sum for each class, or with
+two classes only that of class 1.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stillroom.functions.sql import exprs, literal
-from stillroom.models.base import TrainingSet
-from stillroom.models.cut_points import CutPoints
+from stillroom.functions.sql import literal
+from stillroom.models.base import MIN_ROWS_PER_TASK, TrainingSet
+from stillroom.models.cut_points import GRID, CutPoints
 from stillroom.models.forest import TREES_PER_GROUP, Forest
+from stillroom.models.sparse import as_matrix
 from stillroom.models.tree_histograms import (
     Candidates,
     Frontier,
@@ -29,17 +31,24 @@ from stillroom.models.tree_histograms import (
     scrambled,
     times_drawn,
 )
+from stillroom.models.tree_splits import (
+    CELLS_SCHEMA,
+    CHOSEN,
+    Cells,
+    Lots,
+    Search,
+    cells_in,
+    cheapest,
+    impurity,
+    joined,
+)
 from stillroom.operators.ordering import summed
 from stillroom.options import StudentOptions
+from stillroom.sources.files import checkpointed
 from stillroom.sources.tables import MAX_MODEL_ROWS
 
-# Impurity of a node whose share of class 1 is {0}. A fall in Gini impurity is exactly twice the
-# fall in squared error, so Gini serves regression trees as well.
-_IMPURITY = {
-    "gini": "2D * {0} * (1D - {0})",
-    "entropy": "if({0} > 0 AND {0} < 1, -{0} * log2({0}) - (1D - {0}) * log2(1D - {0}), 0D)",
-}
-_SUMS = ("n", "w", "wy")
+# How many of the tasks' histograms of one node and feature are enough work for a lot.
+_HISTOGRAMS_PER_LOT = 100_000
 _TREE_PLAN = [
     ("key", np.uint64),
     ("bootstrap", bool),
@@ -64,93 +73,68 @@ def n_candidates(max_features: str | float | None, n_features: int) -> int:
     return min(max(int(wanted), 1), n_features)
 
 
-def _impurity(criterion: str, share: np.ndarray) -> np.ndarray:
-    if criterion == "gini":
-        return 2 * share * (1 - share)
-    return sum(-part * np.log2(np.where(part > 0, part, 1)) for part in (share, 1 - share))
-
-
-def _best_splits(cells: DataFrame, criterion: str) -> dict[str, np.ndarray]:
-    """Per node that can gain by a split: feature, threshold bin and the sums of the right side."""
-
-    def mass(weight: str, positive: str) -> str:
-        return f"({weight}) * {_IMPURITY[criterion].format(f'try_divide({positive}, {weight})')}"
-
-    from_top = "PARTITION BY node, feature ORDER BY bin DESC"
-    left = mass("node_w - w", "node_w * node_share - wy")
-    gain = f"{_IMPURITY[criterion].format('node_share')} - ({left} + {mass('w', 'wy')}) / node_w"
-    # Gains are compared to twelve places, so the order of additions cannot decide a tie.
-    candidate = f"struct(-rint(({gain}) * 1e12) AS cost, feature, lowest_bin, n, w, wy)"
-    node_facts = ("node_n", "node_w", "node_share", "min_leaf")
-    best = (
-        summed(cells.repartition("node", "feature"), ["node", "feature", "bin", *node_facts])
-        .selectExpr(
-            "* EXCEPT (n, w, wy)",
-            f"lead(bin, 1, -1) OVER ({from_top}) + 1 AS lowest_bin",
-            *(f"sum({x}) OVER ({from_top} ROWS UNBOUNDED PRECEDING) AS {x}" for x in _SUMS),
-        )
-        .where("n >= min_leaf AND node_n - n >= min_leaf AND w > 0 AND node_w > w")
-        .groupBy("node")
-        .agg(*exprs(f"min({candidate}) AS best"))
-        .where("best.cost < 0")
-        .selectExpr("node", "best.*")
-    )
-    table = best.toArrow().sort_by("node")
-    return {name: table[name].to_numpy() for name in table.column_names}
-
-
 def _root_sums(rows: DataFrame, training: TrainingSet, plans: np.ndarray) -> np.ndarray:
-    """Count, weight and weighted target (first axis) of each tree's sample."""
+    """Count, weight and weighted shares (first axis) of each tree's sample."""
+    whole = np.append([training.n_rows, training.weight], training.weight * training.mean_target)
     if not plans["bootstrap"].any():
-        whole = [training.n_rows, training.weight, training.weight * training.mean_target]
         return np.outer(whole, np.ones(len(plans)))
     groups = np.array_split(plans, math.ceil(len(plans) / TREES_PER_GROUP))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, len(plans)))
+        sums = np.zeros((len(plans), len(whole)))
         for batch in batches:
-            weight = batch["sample_weight"].to_numpy()
-            positive = weight * batch["target"].to_numpy()
+            shares = np.column_stack([np.ones(batch.num_rows), as_matrix(batch["target"])])
+            weighted = batch["sample_weight"].to_numpy()[:, None] * shares
             drawn = (times_drawn(group, batch["row_hash"]) for group in groups)
-            sums += np.hstack([[(x > 0).sum(axis=1), x @ weight, x @ positive] for x in drawn])
-        yield pa.record_batch([np.arange(len(plans)), *sums], names=["tree", *_SUMS])
-
-    partial = rows.drop("features").mapInArrow(add_up, "tree bigint, n double, w double, wy double")
-    table = summed(partial, ["tree"]).toArrow().sort_by("tree")
-    return np.array([table[name].to_numpy() for name in _SUMS])
-
-
-def _new_leaves(first_id: int, tree: np.ndarray, sums: np.ndarray, criterion: str) -> dict:
-    count, weight, positive = sums
-    share = np.divide(positive, weight, out=np.zeros(len(tree)), where=weight > 0).clip(0, 1)
+            sums += np.vstack([np.column_stack([(x > 0).sum(axis=1), x @ weighted]) for x in drawn])
+        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
+
+    partial = rows.drop("features").mapInArrow(add_up, "place bigint, total double")
+    totals = summed(partial, ["place"]).toArrow().sort_by("place")["total"]
+    return totals.to_numpy().reshape(len(plans), -1).T
+
+
+def _new_leaves(
+    first_id: int, tree: np.ndarray, sums: np.ndarray, criterion: str, mean: float | np.ndarray
+) -> dict:
+    """Leaves with these sums. One that no row reaches predicts the ``mean`` of all rows."""
+    count, weight = sums[:2]
+    shares = (sums[2:] / np.where(weight > 0, weight, 1)).clip(0, 1)
+    value = shares.T.reshape(len(tree), *np.shape(mean))
+    value[weight == 0] = mean
     return {
         "node_id": first_id + np.arange(len(tree)),
         "tree": tree,
         **{name: np.full(len(tree), -1) for name in ("left", "right", "feature")},
         "threshold": np.zeros(len(tree)),
-        "impurity": _impurity(criterion, share),
+        "impurity": impurity(criterion, sums),
         "n_samples": count.astype(np.int64),
         "weight": weight,
-        "value": share,
+        "value": value,
     }
 
 
-def _with_splits(
-    forest: Forest, splits: dict[str, np.ndarray], criterion: str, cuts: CutPoints
-) -> Forest:
+def _with_splits(forest: Forest, splits: Cells, criterion: str, cuts: CutPoints) -> Forest:
     """The forest with all new left children appended, and then all new right children."""
-    parents, n_old = splits["node"], len(forest.tree)
-    whole = np.array([forest.n_samples, forest.weight, forest.weight * forest.value])[:, parents]
-    right = np.array([splits[name] for name in _SUMS])
-    sums = np.hstack([whole - right, right])
-    children = _new_leaves(n_old, np.tile(forest.tree[parents], 2), sums, criterion)
-    nodes = {name: np.append(old, children[name]) for name, old in forest.arrays().items()}
+    parents, right = splits.node, splits.sums[:-1]
+    sums, trees = np.hstack([forest.sums[:, parents] - right, right]), forest.tree[parents]
+    children = _new_leaves(len(forest.tree), np.tile(trees, 2), sums, criterion, forest.value[0])
+    nodes = {name: np.concatenate([old, children[name]]) for name, old in forest.arrays().items()}
     nodes["left"][parents], nodes["right"][parents] = children["node_id"].reshape(2, len(parents))
-    nodes["feature"][parents] = splits["feature"]
-    nodes["threshold"][parents] = cuts.thresholds(splits["feature"], splits["lowest_bin"])
+    nodes["feature"][parents] = splits.feature
+    nodes["threshold"][parents] = cuts.thresholds(splits.feature, splits.keys % GRID)
     return Forest(**nodes)
 
 
+def _sparing_the_larger(forest: Forest, is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which nodes to count if the larger of two siblings is inferred, and that child or -1."""
+    has_more = forest.n_samples[forest.left] >= forest.n_samples[forest.right]
+    larger, smaller = np.where(has_more, [forest.left, forest.right], [forest.right, forest.left])
+    spares, is_counted = ~forest.is_leaf & is_open[larger], is_open.copy()
+    is_counted[larger[spares]], is_counted[smaller[spares]] = False, True
+    return is_counted, np.where(spares, larger, -1)
+
+
 def _tree_plans(options: StudentOptions) -> list[tuple]:
     numbers = np.arange(n_trees(options), dtype=np.uint64)
     keys = scrambled(numbers ^ scrambled(np.array([options.seed])))
@@ -169,46 +153,67 @@ def grow_forests(
     training: TrainingSet,
     students: Sequence[StudentOptions],
     on_level: Callable[[], None] = lambda: None,
+    cuts: CutPoints | None = None,
 ) -> list[Forest]:
     """Grow the trees of several students in the same passes over the data.
 
     Each comes out as if it were grown alone. ``on_level`` is called when the roots stand, and again
-    after each search for splits.
+    after each search for splits. Fits on the same features can share their ``cuts``.
     """
     shared = set(map(shared_settings, students))
     if len(shared) != 1:
         raise ValueError("students grown together must share criterion, features, bins and seed")
     [(criterion, max_features, max_bins, seed)] = shared
-    cuts = CutPoints.of(training, max_bins)
+    cuts = cuts or CutPoints.of(training, max_bins)
     n_features = training.n_features
     width = n_candidates(max_features, n_features)
     plans = np.array([plan for options in students for plan in _tree_plans(options)], _TREE_PLAN)
     row_hash = f"xxhash64(review_id, {literal(seed)}) AS row_hash"
     rows = training.rows.selectExpr("* EXCEPT (review_id)", row_hash)
+    max_lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots_per_node = math.ceil(training.n_rows / MIN_ROWS_PER_TASK) * width / _HISTOGRAMS_PER_LOT
 
-    roots = _new_leaves(0, np.arange(len(plans)), _root_sums(rows, training, plans), criterion)
-    roots["value"][roots["weight"] == 0] = training.mean_target
-    forest, path_hash = Forest(**roots), plans["key"]
+    family, sums = np.arange(len(plans)), _root_sums(rows, training, plans)
+    forest = Forest(**_new_leaves(0, family, sums, criterion, training.mean_target))
+    path_hash, n_levels, parents_cells, lots = plans["key"], plans["max_depth"].max(), None, None
     on_level()
-    for depth in range(plans["max_depth"].max()):
+    for depth in range(n_levels):
         plan = plans[forest.tree]
         is_open = (forest.depth == depth) & (depth < plan["max_depth"])
         is_open &= (forest.n_samples >= plan["min_split"]) & (forest.impurity > 1e-12)
-        if not is_open.any():
+        if not (n_open := int(is_open.sum())):
             break
-        if len(forest.tree) + 2 * is_open.sum() > MAX_MODEL_ROWS:
+        if len(forest.tree) + 2 * n_open > MAX_MODEL_ROWS:
             raise ValueError(f"the trees would exceed {MAX_MODEL_ROWS:,} nodes; set lower limits")
+        is_counted, larger_child = is_open, np.full(len(is_open), -1)
+        if parents_cells is not None:
+            is_counted, larger_child = _sparing_the_larger(forest, is_open)
         candidates = Candidates(np.random.default_rng([seed, depth]).permutation(n_features), width)
         first_slot = (path_hash % np.uint64(n_features)).astype(np.int64)
         frontiers = [
-            Frontier(part, plan[ids[part.roots]], is_open[ids], first_slot[ids], candidates)
+            Frontier(part, plan[ids[part.roots]], is_counted[ids], first_slot[ids], candidates)
             for part in forest.groups()
-            if is_open[ids := part.node_id].any()
+            if is_counted[ids := part.node_id].any()
         ]
-        splits = _best_splits(histogram_cells(rows, frontiers, cuts), criterion)
-        forest = _with_splits(forest, splits, criterion, cuts)
-        parents = path_hash[splits["node"]]
-        path_hash = np.concatenate([path_hash, scrambled(parents), scrambled(~parents)])
+        own_lots = Lots.for_families(n_open, lots_per_node, max_lots)
+        lots = lots or own_lots
+        cells = histogram_cells(rows, frontiers, cuts, family, lots)
+        cells = cells if parents_cells is None else cells.union(parents_cells)
+        dealt = cells.repartitionById(lots.n, "lot")
+
+        # Only a histogram over all features holds those that the node's children will test.
+        lots = own_lots if width == n_features and depth + 1 < n_levels else None
+        facts = (forest.sums, plan["min_leaf"], is_open, family, larger_child)
+        found = dealt.mapInArrow(Search(criterion, *facts, lots).in_lot, CELLS_SCHEMA)
+        if lots:
+            found = checkpointed(found)
+            parents_cells = found.where(f"lot != {CHOSEN}")
+        if chosen := list(cells_in(found.where(f"lot = {CHOSEN}").toArrow())):
+            splits = cheapest(joined(chosen))
+            forest = _with_splits(forest, splits, criterion, cuts)
+            parents = path_hash[splits.node]
+            path_hash = np.concatenate([path_hash, scrambled(parents), scrambled(~parents)])
+            family = np.concatenate([family, splits.node, splits.node])
         on_level()
 
     ends = np.cumsum([n_trees(options) for options in students])

@@ -14,15 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stillroom.models.cut_points import GRID, CutPoints
+from stillroom.models.cut_points import CutPoints
 from stillroom.models.forest import Forest
-from stillroom.models.sparse import SparseRows
+from stillroom.models.sparse import SparseRows, as_matrix
+from stillroom.models.tree_splits import CELLS_SCHEMA, Cells, Lots, added, cell_keys
 
 # How many cells a task may hold before it hands them to the shuffle.
 MAX_CELLS_PER_TASK = 4_000_000
 
-_CELL_SCHEMA = """node bigint, feature bigint, bin bigint, n double, w double, wy double,
-    node_n bigint, node_w double, node_share double, min_leaf bigint"""
 # The Poisson(1) count that each uniform 16-bit number stands for.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]),
@@ -74,24 +73,24 @@ class Candidates:
 
 @dataclass(eq=False)
 class Frontier:
-    """Some trees with their plans, and per node whether and from which slot it seeks a split."""
+    """Some trees with their plans, and per node whether to count it, and from which slot."""
 
     forest: Forest
     plans: np.ndarray
-    is_open: np.ndarray
+    is_counted: np.ndarray
     first_slot: np.ndarray
     candidates: Candidates
 
     def entries(self, rows: SparseRows, is_drawn: np.ndarray) -> np.ndarray:
-        """Pairs (first axis) of an open node and an entry of its rows in one of its candidates."""
-        undrawn = len(self.is_open)
+        """Pairs (first axis) of a counted node and an entry of its rows among its candidates."""
+        undrawn = len(self.is_counted)
         at = np.where(is_drawn, self.forest.leaves(rows), undrawn)
         # Reading the candidates' columns is cheaper for a large node, reading its rows for a small.
         sizes = np.bincount(at.ravel(), minlength=undrawn + 1)
         is_large = sizes * rows.n_features > rows.n_rows * self.candidates.width
-        is_open = np.append(self.is_open, False)
-        by_column = self._through_columns(rows, at, np.flatnonzero(is_open & is_large))
-        return np.hstack([by_column, self._through_rows(rows, at, is_open & ~is_large)])
+        is_counted = np.append(self.is_counted, False)
+        by_column = self._through_columns(rows, at, np.flatnonzero(is_counted & is_large))
+        return np.hstack([by_column, self._through_rows(rows, at, is_counted & ~is_large)])
 
     def _through_columns(self, rows: SparseRows, at: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         which, entry = rows.in_columns(self.candidates.of(self.first_slot[nodes]).ravel())
@@ -110,48 +109,37 @@ class Frontier:
 
 
 class _Histogram:
-    """One task's sums of count, weight and weighted target per cell of a frontier."""
+    """One task's cells of a frontier."""
 
     def __init__(self, frontier: Frontier) -> None:
         self.frontier = frontier
-        self.keys = np.zeros(0, np.int64)
-        self.sums = np.zeros((3, 0))
-        self._shape = len(frontier.is_open), len(frontier.candidates.feature_at), GRID
+        self._held: list[Cells] = []
+
+    @property
+    def keys(self) -> np.ndarray:
+        return self._held[0].keys if self._held else np.zeros(0, np.int64)
 
     def add(self, batch: pa.RecordBatch, rows: SparseRows, bins: np.ndarray) -> None:
+        forest = self.frontier.forest
         times = times_drawn(self.frontier.plans, batch["row_hash"])
         node, entry = self.frontier.entries(rows, times > 0)
         row = rows.row[entry]
-        tree = self.frontier.forest.tree[node]
-        weight = batch["sample_weight"].to_numpy()[row] * times[tree, row]
-        added = [np.ones(len(row)), weight, weight * batch["target"].to_numpy()[row]]
-        keys = np.ravel_multi_index((node, rows.feature[entry], bins[entry]), self._shape)
-        self.keys, cell = np.unique(np.append(self.keys, keys), return_inverse=True)
-        self.sums = np.array([np.bincount(cell, x) for x in np.hstack([self.sums, added])], float)
-
-    def drain(self) -> pa.RecordBatch:
-        forest = self.frontier.forest
-        node, feature, bin_no = np.unravel_index(self.keys, self._shape)
-        cells = {
-            "node": forest.node_id[node],
-            "feature": feature,
-            "bin": bin_no,
-            **dict(zip(("n", "w", "wy"), self.sums)),
-            "node_n": forest.n_samples[node],
-            "node_w": forest.weight[node],
-            "node_share": forest.value[node],
-            "min_leaf": self.frontier.plans["min_leaf"][forest.tree[node]],
-        }
-        self.keys = np.zeros(0, np.int64)
-        self.sums = np.zeros((3, 0))
-        return pa.record_batch(cells)
-
-
-def histogram_cells(rows: DataFrame, frontiers: list[Frontier], cuts: CutPoints) -> DataFrame:
-    """Each task's count ``n``, weight ``w`` and weighted target ``wy`` per node, feature and bin.
-
-    A cell also carries its node's totals, which saves the search for splits a join.
-    """
+        weight = batch["sample_weight"].to_numpy()[row] * times[forest.tree[node], row]
+        sums = np.vstack([np.ones(len(row)), weight, weight * as_matrix(batch["target"])[row].T])
+        keys = cell_keys(forest.node_id[node], rows.feature[entry], bins[entry])
+        self._held = [added([*self._held, Cells(keys, sums)])]
+
+    def drain(self, family: np.ndarray, lots: Lots) -> Iterator[pa.RecordBatch]:
+        if self._held:
+            cells = self._held.pop()
+            yield from cells.rows(lots.of(family[cells.node], cells.feature))
+
+
+def histogram_cells(
+    rows: DataFrame, frontiers: list[Frontier], cuts: CutPoints, family: np.ndarray, lots: Lots
+) -> DataFrame:
+    """Each task's sums per node, feature and bin, packed into rows by lot."""
+    room = MAX_CELLS_PER_TASK / len(frontiers) / frontiers[0].forest.value[0].size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms = [_Histogram(frontier) for frontier in frontiers]
@@ -160,8 +148,9 @@ def histogram_cells(rows: DataFrame, frontiers: list[Frontier], cuts: CutPoints)
             bins = cuts.bins(sparse)
             for histogram in histograms:
                 histogram.add(batch, sparse, bins)
-                if len(histogram.keys) * len(histograms) > MAX_CELLS_PER_TASK:
-                    yield histogram.drain()
-        yield from (histogram.drain() for histogram in histograms if len(histogram.keys))
+                if len(histogram.keys) > room:
+                    yield from histogram.drain(family, lots)
+        for histogram in histograms:
+            yield from histogram.drain(family, lots)
 
-    return rows.mapInArrow(count, _CELL_SCHEMA)
+    return rows.mapInArrow(count, CELLS_SCHEMA)

@@ -8,6 +8,8 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -70,15 +72,18 @@ def term_statistics(documents: DataFrame) -> DataFrame:
     )
 
 
-def count_terms(documents: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace ``terms`` by ``term_counts``, a sparse vector in the order of the vocabulary."""
+def _term_counter(vocabulary: Sequence[str], terms: str, counts: str) -> CountVectorizerModel:
     # CountVectorizerModel.from_vocabulary calls the JVM once per term, which takes seconds.
     # No term holds a line feed, so one string can carry them all.
-    jvm = documents.sparkSession._jvm
-    terms = getattr(jvm, "org.apache.commons.lang3.StringUtils").split("\n".join(vocabulary), "\n")
-    model = getattr(jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(terms)
-    counter = CountVectorizerModel(model.setInputCol("terms").setOutputCol("term_counts"))
-    return counter.transform(documents).drop("terms")
+    jvm = SparkContext._jvm
+    known = getattr(jvm, "org.apache.commons.lang3.StringUtils").split("\n".join(vocabulary), "\n")
+    model = getattr(jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(known)
+    return CountVectorizerModel(model).setInputCol(terms).setOutputCol(counts)
+
+
+def count_terms(documents: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Replace ``terms`` by ``term_counts``, a sparse vector in the order of the vocabulary."""
+    return _term_counter(vocabulary, "terms", "term_counts").transform(documents).drop("terms")
 
 
 @dataclass(frozen=True)
@@ -99,11 +104,11 @@ class Vectorizer:
 
     @classmethod
     def fit_and_weigh(
-        cls, tokenized: DataFrame, options: VectorizerOptions
+        cls, tokenized: DataFrame, options: VectorizerOptions, condition: str = "true"
     ) -> tuple[Vectorizer, DataFrame]:
-        """Learn from stored rows with ``tokens``, and give the same rows their ``features``."""
+        """Learn from the stored ``tokens`` that meet a condition; give all rows ``features``."""
         terms = terms_of_tokens(tokenized, options)
-        vectorizer = cls.from_statistics(term_statistics(terms), options)
+        vectorizer = cls.from_statistics(term_statistics(terms.where(condition)), options)
         return vectorizer, vectorizer.weigh(terms)
 
     @classmethod
@@ -142,6 +147,11 @@ class Vectorizer:
         """The terms by position."""
         return self.vocabulary["term"].to_pylist()
 
+    @property
+    def feature_ids(self) -> np.ndarray:
+        """The ids by position."""
+        return self.vocabulary["feature_id"].to_numpy()
+
     @property
     def size(self) -> int:
         """The number of features."""
@@ -162,14 +172,19 @@ class Vectorizer:
 
     def weigh(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by ``features``."""
+        working = ("terms", "term_counts", "raw_values")
+        stages = self.weighing_stages(*working, "features")
+        return PipelineModel(stages).transform(documents).drop(*working)
+
+    def weighing_stages(self, terms: str, counts: str, raw: str, scaled: str) -> list[Transformer]:
+        """The Spark ML stages that lead from the first of these columns to the last."""
         # Spark ML refuses an empty vocabulary, so a term that never occurs stands in for one.
-        terms = self.terms or [" "]
         idf = Vectors.dense(self.vocabulary["idf"].to_numpy() if self.size else [1.0])
-        scale = ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="raw_values")
-        normalize = Normalizer(inputCol="raw_values", outputCol="features")
-        counted = count_terms(documents, terms)
-        weighed = normalize.transform(scale.transform(counted))
-        return weighed.drop("term_counts", "raw_values")
+        return [
+            _term_counter(self.terms or [" "], terms, counts),
+            ElementwiseProduct(scalingVec=idf, inputCol=counts, outputCol=raw),
+            Normalizer(inputCol=raw, outputCol=scaled),
+        ]
 
     def long_form(self, documents: DataFrame) -> DataFrame:
         """One row per document and vocabulary term, with its ``tfidf``.

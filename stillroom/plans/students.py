@@ -11,12 +11,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stillroom.functions.probability import margin_loss
+from stillroom.functions.probability import margin_loss, sigmoid, surprise
 from stillroom.functions.sql import literal
-from stillroom.models.catalog import TextModel, score_with_each
+from stillroom.models.base import TrainingSet
+from stillroom.models.catalog import TextModel, score_with_each, settings_of
 from stillroom.models.distillation import Distilled, Material, save_run
 from stillroom.models.linear import penalty
+from stillroom.models.svm import cross_fit
 from stillroom.operators.fidelity import REGRESSION_FIGURES, with_teacher
+from stillroom.operators.frame import distillation_frame
+from stillroom.operators.metrics import calibration
 from stillroom.options import DEFAULTS, Options
 from stillroom.plans.inputs import Inputs
 from stillroom.session import concurrently
@@ -36,6 +40,7 @@ LASSO = LOGISTIC.override(student={"penalty": "l1", "c": 10.0})
 RIDGE = _REGRESSION.override(student={"model_type": "linear"})
 RBF_SVM = DEFAULTS.override(student={"model_type": "svm"})
 LINEAR_SVM = RBF_SVM.override(student={"kernel": "linear"})
+CALIBRATED_SVM = LINEAR_SVM.override(student={"rising_curve": False})
 SOFT_SVM = _REGRESSION.override(student={"model_type": "svm"})
 BAYES = DEFAULTS.override(student={"model_type": "naive_bayes"})
 
@@ -204,6 +209,40 @@ def student_svm_other_kernels(
     )
 
 
+def svm_cross_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: Options = CALIBRATED_SVM,
+) -> DataFrame:
+    """Cross-validate a support vector student, and fit its probabilities on the held-out margins.
+
+    Training reviews are listed with the margin of the other folds, test reviews with the student's.
+    """
+    inputs, out_dir = Inputs(spark, data_dir, options), files.output_dir(spark, out_dir)
+    options = inputs.with_stop_words()
+    material = Material.of(inputs.labelled("train"), inputs.margins(), options)
+    frame = distillation_frame(material.featured, material.pairing, options.distill)
+    labelled = frame.selectExpr("review_id", "'train' AS split", "hard_label AS label", "features")
+    fitted = cross_fit(TrainingSet.of(frame, material.vectorizer.size), options.student, labelled)
+    fitted.student.settings = settings_of(options.student, "classification")
+    model = TextModel(material.vectorizer, fitted.student)
+    save_run(spark, out_dir, model, options)
+
+    tested = files.checkpointed(model.score(inputs.labelled("test"), "raw_score"))
+    [loss] = tested.selectExpr(f"avg({surprise('if(label = 1, prob_1, 1D - prob_1)')})").first()
+    [error] = calibration(tested, ["split"]).selectExpr("max(ece)").first()
+    files.write_json(spark, f"{out_dir}/metrics.json", {"log_loss": loss, "ece": error})
+
+    slope, intercept = map(literal, fitted.student.curve)
+    return fitted.held_out(labelled).unionByName(tested, allowMissingColumns=True).selectExpr(
+        *("review_id", "split", "label", "fold_no", "raw_score AS margin"),
+        f"{sigmoid(f'{slope} * raw_score + {intercept}')} AS prob_1",
+        f"{slope} AS slope",
+        f"{intercept} AS intercept",
+    )
+
+
 def student_naive_bayes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = BAYES
 ) -> DataFrame:

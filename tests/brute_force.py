@@ -24,6 +24,12 @@ def sigmoid(margins):
     return 0.5 + 0.5 * np.tanh(np.asarray(margins) / 2)
 
 
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """The probabilities of each row of logits."""
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def auc(labels, scores) -> float:
     """ROC AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -80,7 +80,7 @@ def test_with_all_rows_as_landmarks_the_features_reproduce_the_kernel(training,
 
 @pytest.mark.parametrize("kernel", ["linear", "rbf"])
 def test_a_classifier_comes_close_to_the_exact_machine(fit, kernel):
-    student = fit("svm", kernel=kernel)
+    student = fit("svm", kernel=kernel, calibration_folds=1)
     found, ones = student.predict(PROBLEM.rows), np.ones(len(X))
     exact = brute_force.kernel_machine(
         GRAMS[kernel], ones, WEIGHTS * TARGETS, -ones, WEIGHTS * (1 - TARGETS)

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.ml.linalg import Vectors
 
-from stillroom.models import tree_histograms
+from stillroom.models import tree_growth, tree_histograms
 from stillroom.models.base import TrainingSet
 from stillroom.models.cut_points import GRID, CutPoints
 from stillroom.models.forest import TreeStudent
@@ -71,6 +71,27 @@ def test_every_node_has_the_right_figures_and_the_best_split(training, criterion
         pending += zip((tree.left[node], tree.right[node]), taken)
 
 
+def test_subtraction_counts_only_smaller_children_and_changes_no_tree(training, monkeypatch):
+    options, counted = replace(FOREST, n_estimators=3, max_depth=3, max_features=None), []
+
+    def recorded(rows, frontiers, *others):
+        counted.append(sum(x.forest.n_samples[x.is_counted].sum() for x in frontiers))
+        return tree_histograms.histogram_cells(rows, frontiers, *others)
+
+    def sparing_none(forest, is_open):
+        return is_open, np.full(len(is_open), -1)
+
+    monkeypatch.setattr(tree_growth, "histogram_cells", recorded)
+    with monkeypatch.context() as patched:
+        patched.setattr(tree_growth, "_HISTOGRAMS_PER_LOT", 7)
+        [inferred] = grow_forests(training, [options])
+    monkeypatch.setattr(tree_growth, "_sparing_the_larger", sparing_none)
+    [plain] = grow_forests(training, [options])
+    assert sum(counted[1:3]) < sum(counted[4:]) / 2
+    for name, values in plain.arrays().items():
+        np.testing.assert_allclose(getattr(inferred, name), values, atol=1e-9, err_msg=name)
+
+
 def test_cut_points_are_quantiles_of_each_features_own_values(training):
     features, steps = np.divmod(CutPoints.of(training, 5).keys, GRID)
     assert list(steps[features == 29]) == [0]
