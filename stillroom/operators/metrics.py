@@ -62,9 +62,9 @@ def current_predictions(student_scores: DataFrame) -> DataFrame:
     return as_predictions(latest(flagged, ["model_id", "review_id"], "scored_at"))
 
 
-def classification_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall and F1 of class 1, and macro F1."""
-    counts = predictions.groupBy(*keys).agg(*exprs("count(*) AS n", *_counts(CONFUSION)))
+def classification_metrics(predictions: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall and F1 of class 1, macro F1, and ``more``."""
+    counts = predictions.groupBy(*keys).agg(*exprs("count(*) AS n", *_counts(CONFUSION), *more))
     macro_f1 = f"({_f1('true_negatives')} + {_f1('true_positives')}) / 2 AS macro_f1"
     return counts.selectExpr("*", *_RATIOS, macro_f1)
 

@@ -10,6 +10,8 @@ from stillroom.operators.subwords import WordPieces, encode
 from stillroom.operators.vectorizer import Vectorizer
 from stillroom.options import DEFAULTS, Options
 from stillroom.plans.inputs import Inputs
+from stillroom.session import together
+from stillroom.sources.corpus_table import CorpusTable
 from stillroom.sources.files import output_dir
 from stillroom.sources.stored import new_version, store
 from stillroom.sources.tables import read_checked_table, read_table
@@ -18,14 +20,25 @@ from stillroom.sources.tables import read_checked_table, read_table
 SAMPLE = DEFAULTS.override(data={"n_train": 11_000, "n_test": 1_000})
 
 
-def corpus_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load raw reviews into a corpus table by split, and quarantine those that cannot be used."""
+def corpus_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """Load raw reviews into a corpus table by split, and quarantine those that cannot be used.
+
+    The table is bucketed by id. Jobs that are given ``out_dir`` as ``data.corpus_dir`` read it in
+    place of the raw reviews, and then shuffle no text.
+    """
     out_dir = output_dir(spark, out_dir)
     reviews = corpus.with_status(read_checked_table(spark, data_dir, "reviews"))
     accepted = corpus.counting_copies(reviews.where(corpus.ACCEPTED))
     rejected = corpus.counting_copies(reviews.where(f"NOT {corpus.ACCEPTED}"))
-    written = store(accepted, f"{out_dir}/corpus", partition_by=["split"])
-    return written.unionByName(store(rejected, f"{out_dir}/quarantine")).selectExpr(
+    table = CorpusTable(spark, f"{out_dir}/corpus", n_buckets=options.execution.n_buckets)
+    written, quarantined = together(
+        spark,
+        lambda: table.replace(accepted).read(),
+        lambda: store(rejected, f"{out_dir}/quarantine"),
+    )
+    return written.drop("delivery").unionByName(quarantined).selectExpr(
         "review_id", "split", "label", "status", "copies", "coalesce(length(text), 0L) AS n_chars"
     )
 

@@ -12,6 +12,7 @@ from stillroom.operators.metrics import current_predictions
 from stillroom.operators.teacher_outputs import current_margins, of_checkpoint
 from stillroom.operators.vectorizer import with_stop_words
 from stillroom.options import DEFAULTS, Options
+from stillroom.sources.corpus_table import CorpusTable
 from stillroom.sources.stored import StoredTable, current_version
 from stillroom.sources.tables import collect_bounded, read_table
 
@@ -25,7 +26,9 @@ class Inputs:
     options: Options = DEFAULTS
 
     def table(self, name: str) -> DataFrame:
-        """A table as it lies there."""
+        """A table as it lies there; for the reviews, the stored corpus if the options name one."""
+        if name == "reviews" and (folder := self.options.data.corpus_dir):
+            return CorpusTable.existing(self.spark, f"{folder}/corpus").read()
         return read_table(self.spark, self.data_dir, name)
 
     def reviews(self, *columns: str) -> DataFrame:
@@ -43,12 +46,16 @@ class Inputs:
 
     def margins(self) -> DataFrame:
         """The chosen teacher's margin for each review whose latest output is usable."""
+        return current_margins(self.logits())
+
+    def logits(self) -> DataFrame:
+        """All outputs of the chosen teacher."""
         folder, name = self.options.data.teacher_dir, self.options.data.checkpoint_name
         if folder and current_version(self.spark, f"{folder}/logits"):
             logits = StoredTable(self.spark, f"{folder}/logits").read()
         else:
             logits = read_table(self.spark, folder or self.data_dir, "teacher_logits")
-        return current_margins(logits if name is None else of_checkpoint(logits, name))
+        return logits if name is None else of_checkpoint(logits, name)
 
     def taught_by(self, teacher_dir: str | None) -> Inputs:
         """The same inputs with the teacher outputs of another folder, if one is given."""

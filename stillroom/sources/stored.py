@@ -176,8 +176,7 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been stored at {self.path}")
             return empty_table(self.spark, self.schema)
-        folders, options = [v.folder for v in versions], READ_OPTIONS.get(self.file_format, {})
-        rows = wanted(self.spark.read.load(folders, self.file_format, self.schema, **options))
+        rows = wanted(self._load([version.folder for version in versions]))
         return self.merge(rows) if self.merge and len(versions) > 1 else rows
 
     def _write(
@@ -189,10 +188,17 @@ class StoredTable:
             rows = rows if kind == "part" else rows.repartitionByRange(self.key)
             rows, options = rows.sortWithinPartitions(self.key), options | _SMALL_PAGES
         version = _Version(number, kind, _new_folder(self.path, number, kind))
-        rows.write.save(version.folder, self.file_format, partitionBy=partition_by, **options)
+        self._save(rows, version.folder, partitionBy=partition_by, **options)
         if self._remembered is not None:
             self._remembered = list(_live([version, *self._remembered]))
 
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        options = READ_OPTIONS.get(self.file_format, {})
+        return self.spark.read.load(list(folders), self.file_format, self.schema, **options)
+
+    def _save(self, rows: DataFrame, folder: str, **options: object) -> None:
+        rows.write.save(folder, self.file_format, **options)
+
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write rows as the new content of a Parquet table and return what was written."""

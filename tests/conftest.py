@@ -12,7 +12,7 @@ from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC that keeps small shuffles in several partitions and retries tasks."""
     settings = {
         "spark.driver.memory": "4g",
@@ -22,6 +22,7 @@ def spark():
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "150",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)
