@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.plans import (
     corpus,
+    deliveries,
     distillation,
     evaluation,
     features,
     full_run,
+    multiclass,
+    ready_models,
     registry,
     runs,
     scoring,
@@ -43,6 +46,9 @@ _JOB_MODULES = (
     features,
     teacher,
     distillation,
+    ready_models,
+    multiclass,
+    deliveries,
     full_run,
     students,
     scoring,
