@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stillroom.llm import anchors, components
 from stillroom.llm.batches import computed
-from stillroom.llm.frames import spare_name
+from stillroom.llm.frames import TEXT, spare_name
 from stillroom.sources.files import staged
 
 SHINGLE_WORDS = 4
@@ -70,6 +70,7 @@ def near_duplicates(
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and a component is
     named after the least id that links lead to. Null and empty texts have fingerprint 0 and link
     like any other. Repeated rows are all returned. A null id links too but names no component.
+    Every shingle of a text counts, however long it is.
     """
     rows = docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint"))
     return group_fingerprints(rows, max_distance)
@@ -78,14 +79,17 @@ def near_duplicates(
 def deduplicate(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep of each component the document with the least id, with its columns unchanged.
+    """Keep exactly one row of each component, with its columns unchanged.
 
-    Of several rows with that id the one with the least text stays. Rows without an id go.
+    That is the row with the least id. Null ids come last, and of different texts under one id that
+    with the least MD5 comes first. Ids need not be unique: a row is known by its id and its text,
+    so unrelated texts always stay, and of repeated rows one does.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    winners = groups.where("doc_id = component_id").select("doc_id")
-    place = spare_name()
-    numbered = docs.join(winners, "doc_id", "left_semi").withColumn(
-        place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text)")
-    )
-    return numbered.where(f"{place} = 1").drop(place)
+    key = spare_name()
+    identity = f"struct(doc_id IS NULL AS unnamed, doc_id, unhex(md5({TEXT})) AS digest)"
+    keyed = docs.withColumn(key, F.expr(identity))
+    rows = keyed.select(F.col(key).alias("doc_id"), fingerprint(shingle_words).alias("fingerprint"))
+    winners = group_fingerprints(rows, max_distance).where("doc_id = component_id")
+    # Tasks drop their repeated rows before the one shuffle that the join needs anyway.
+    kept = keyed.dropDuplicates([key]).join(winners.selectExpr(f"doc_id AS {key}"), key, "semi")
+    return kept.drop(key)

@@ -73,10 +73,12 @@ def frame(spark: SparkSession, docs: list[tuple]) -> DataFrame:
 
 
 def data_folder(folder: Path, docs: list[tuple], labels: dict[int, int] | None = None) -> str:
-    """Write the tables ``documents`` and ``labels``."""
+    """Write the tables ``labels`` and ``documents``, which has clashing extra columns too."""
     lengths = pa.array([text and len(text) or 0 for _, text in docs], pa.int64())
-    documents = table(docs).append_column("lang", pa.repeat("en", len(docs)))
-    pq.write_table(documents.append_column("n_chars", lengths), folder / "documents.parquet")
+    documents = table(docs).append_column("n_chars", lengths)
+    for name in ("lang", *_CLASHING):
+        documents = documents.append_column(name, pa.repeat("en", len(docs)))
+    pq.write_table(documents, folder / "documents.parquet")
     labels = labels or {}
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
     labelled = pa.table([list(labels), list(labels.values())], schema=schema)

@@ -1,5 +1,7 @@
 """The stages together, on planted cases, and every query on an empty corpus."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,8 @@ from stillroom.llm import queries
 from stillroom.sources.stored import StoredTable
 from tests.llm import corpus
 
+# The address at the end is made up for the test.
+LONGEST = f"{corpus.VERY_LONG} {'y' * 50_000} jo@example.org"
 QUERIES = [
     queries.near_duplicate_groups,
     queries.quality_scores,
@@ -32,13 +36,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     copies = {200: clean[1], 201: clean[60] + " more"}
     private = {300: corpus.prose(300, 150) + " Write to jo [at] example [dot] org."}
     unfit = {400: None, 401: "", 402: "la " * 400}
-    texts = clean | spam | copies | private | unfit
-    docs = [*texts.items(), (2, clean[2]), (None, corpus.prose(500, 150))]
+    texts = clean | spam | copies | private | unfit | {None: corpus.prose(500, 150)}
+    docs = [*texts.items(), (2, clean[2])]
     folder = corpus.data_folder(tmp_path, docs, dict.fromkeys(clean, 1) | dict.fromkeys(spam, 0))
     packed = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
 
-    kept = [*clean, *private]
-    expected = [[*kept, *copies, *spam, 2, None], [*kept, *copies, 2, None], kept, kept]
+    kept = [*clean, *private, None]
+    expected = [[*kept, *copies, *spam, 2], [*kept, *copies, 2], kept, kept]
     for (name, _), doc_ids in zip(corpus_pipeline.STAGES, expected):
         stage = StoredTable(spark, f"{tmp_path}/out/{name}").read()
         assert stage.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
@@ -55,3 +59,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 @pytest.mark.parametrize("query", QUERIES)
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
     assert query(spark, corpus.data_folder(tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("query", "measure", "expected"),
+    [
+        (queries.quality_scores, "score", 0.5),
+        (queries.bpe_round_trip, "decoded_sha256", hashlib.sha256(LONGEST.encode()).hexdigest()),
+        (queries.quality_verdicts, "n_words", 60_002),
+        (queries.language_model_scores, "n_tokens", 60_003),
+        (queries.packing_plan, "max(start + length)", len(corpus.library_ids(LONGEST))),
+        (queries.personal_data_spans, "spans", f"email:{len(LONGEST) - 14}:{len(LONGEST)}"),
+        (queries.shard_assignments, "size", len(LONGEST.encode()) + 8),
+    ],
+)
+def test_a_very_long_text_is_read_to_its_end(spark, tmp_path, query, measure, expected):
+    found = query(spark, corpus.data_folder(tmp_path, [(1, LONGEST)]))
+    assert found.selectExpr(measure).collect() == [(expected,)]

@@ -99,7 +99,18 @@ def test_null_ids_and_repeated_rows(spark):
 
     kept = simhash.deduplicate(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.text for row in kept.collect()) == ["", "aardvark", "first", "last", "twice"]
+    losers = [(None, None), (900, "twice")]
+    survivors = [doc for doc in corpus.UNRULY_DOCS if doc not in losers] + [(900, "twice"), (7, "")]
+    assert corpus.rows(kept, "doc_id", "text") == corpus.ordered(survivors)
+
+
+def test_every_component_keeps_exactly_one_row_whatever_the_ids(spark):
+    a, b, c, d = (corpus.prose(seed, 40) for seed in range(4))
+    docs = [(1, a), (2, a), (2, b), *[(None, c)] * 300, (None, c.upper().replace("É", "é"))]
+    kept = simhash.deduplicate(corpus.frame(spark, [*docs, (None, d), (3, corpus.VERY_LONG)]))
+    found = [(doc_id, text.lower()) for doc_id, text in corpus.rows(kept, "doc_id", "text")]
+    expected = [(1, a), (2, b), (None, c), (None, d), (3, corpus.VERY_LONG)]
+    assert corpus.ordered(found) == corpus.ordered((k, text.lower()) for k, text in expected)
 
 
 def test_an_impossible_distance_is_refused(spark):
