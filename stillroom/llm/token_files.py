@@ -2,8 +2,8 @@
 
 A *shard* is nothing but little-endian ids, so a data loader can map it into memory. An *index*
 holds the 8-byte length of a minimal perfect hash function, the function, and one fixed-size record
-for each key in the function's order. The record's fingerprint tells a stored key from a foreign
-one.
+for each key in the function's order. The record points to the key's run of documents, and its
+fingerprint tells a stored key from a foreign one.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ import pyarrow as pa
 from stillroom.llm.perfect_hash import PerfectHash, mix
 from stillroom.sources.arrow_files import opened, published
 
-# Offset and length are counted in ids.
-RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("length", "<i4")])
+# Offset and length are counted in ids. A run of several documents may go on in the next shards.
+_RUN = ("shard", "offset", "length", "n_docs")
+RECORD = np.dtype([("fingerprint", "<u8"), *((name, "<i8") for name in _RUN)])
 
 _HEADER_BYTES = 8
 _FINGERPRINT_SEED, _BUCKET_SEED = -2, -3
@@ -37,7 +38,7 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def write_index(path: str, entries: pa.Table) -> None:
-    """Index rows of a distinct ``doc_id``, its ``shard``, ``offset`` and ``length``."""
+    """Index rows of a distinct ``doc_id`` and the other fields of its record."""
     keys = entries["doc_id"].to_numpy()
     function, records = PerfectHash.build(keys), np.zeros(len(keys), RECORD)
     numbers = function(keys)

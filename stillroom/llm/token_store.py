@@ -27,6 +27,7 @@ from stillroom.sources import arrow_files, files, stored
 KEYS_PER_INDEX = 250_000
 
 _ENTRIES = "doc_id bigint, shard int, offset bigint, length int"
+_RUNS = "doc_id bigint, shard bigint, offset bigint, length bigint, n_docs bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _MANIFEST = "manifest.json"
 _IDS_PER_BATCH = 1 << 20
@@ -50,15 +51,12 @@ def _with_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
 def _write_shard(
     folder: str, id_type: str, tokenize: DocumentTokenizer, batches: Batches
 ) -> Batches:
-    """Write a task's sorted documents, each key once, and yield their entries."""
+    """Write a task's sorted documents and yield their entries."""
     if (first := next(batches, None)) is None:
         return
-    shard, written, last_key = TaskContext.get().partitionId(), 0, None
+    shard, written = TaskContext.get().partitionId(), 0
     with arrow_files.published(token_files.shard_path(folder, shard)) as stream:
         for batch in chain([first], batches):
-            keys = batch["doc_id"].to_numpy()
-            batch = batch.filter(np.append(keys[0] != last_key, keys[1:] != keys[:-1]))
-            last_key = keys[-1]
             for rows in slices(batch["text"]):
                 ids, offsets = tokenize(batch["text"][rows])
                 stream.write(ids.astype(id_type))
@@ -81,7 +79,11 @@ def _write_indexes(entries: DataFrame, folder: str, n_buckets: int) -> list[int]
         token_files.write_index(token_files.index_path(folder, bucket["bucket"][0].as_py()), bucket)
         return bucket.select(["bucket"]).slice(0, 1)
 
-    built = _with_bucket(entries, n_buckets).groupBy("bucket").applyInArrow(build, "bucket int")
+    first = F.min(F.struct("shard", "offset")).alias("first")
+    sizes = F.sum("length").alias("length"), F.count("*").alias("n_docs")
+    runs = entries.dropna().groupBy("doc_id").agg(first, *sizes)
+    runs = runs.select("doc_id", "first.*", "length", "n_docs")
+    built = _with_bucket(runs, n_buckets).groupBy("bucket").applyInArrow(build, "bucket int")
     return sorted(set(range(n_buckets)) - {row.bucket for row in built.collect()})
 
 
@@ -108,14 +110,17 @@ class TokenStore:
         """Tokenise the documents into a new version under ``path``, in ascending ``doc_id``.
 
         There are as many shards as shuffle partitions unless ``n_shards`` is given. A null or empty
-        text is stored as the end id alone. A key is stored once, with the least of its texts; rows
-        without a key are left out, and other columns are ignored. An empty table gives an empty
-        store.
+        text is stored as the end id alone, and a long one whole. Every row is stored: those without
+        an id come first, and rows that share one follow each other in the order of a hash of their
+        texts. Other columns are ignored. An empty table gives an empty store.
         """
         spark, id_type = docs.sparkSession, "<u2" if tokenizer.n_ids <= 1 << 16 else "<u4"
         n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        keyed = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").dropna()
-        ranged = keyed.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+        keyed = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+        # The last two keys let even a great many equal rows be split between shards.
+        keyed = keyed.selectExpr("*", "xxhash64(text) AS digest", "spark_partition_id() AS origin")
+        order = ("doc_id", "digest", "origin")
+        ranged = keyed.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
         with stored.new_version(spark, files.qualified(spark, path)) as folder:
             writing = ranged.mapInArrow(partial(_write_shard, folder, id_type, tokenizer), _ENTRIES)
             writing.write.parquet(f"{folder}/entries")
@@ -141,7 +146,7 @@ class TokenStore:
         return cls(folder, **files.read_json(spark, f"{folder}/{_MANIFEST}"))
 
     def get(self, doc_id: int) -> np.ndarray | None:
-        """One document's ids, or None, from one record and one stretch of a shard."""
+        """The ids of a key's documents end to end, or None, from one record and one stretch."""
         key = np.array([doc_id], np.int64)
         bucket = int(token_files.bucket_of(key, self.n_buckets)[0])
         if bucket in self.empty_buckets:
@@ -149,7 +154,8 @@ class TokenStore:
         if bucket not in self._open_indexes:
             self._open_indexes[bucket] = self._index(bucket)
         for record in self._open_indexes[bucket].find(key)[1]:
-            return self._read(record["shard"], record["offset"][None], record["length"][None])
+            start = self.shard_starts[record["shard"]] + record["offset"]
+            return np.concatenate(list(self._stretch(record["shard"], start, record["length"])))
         return None
 
     def fetch(self, keys: DataFrame) -> DataFrame:
@@ -158,24 +164,43 @@ class TokenStore:
         Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, and
         ``ids`` as little-endian unsigned 32-bit integers.
         """
+        return self._documents(self._places(keys))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All documents, as ``fetch`` returns them, and those without an id as well."""
+        entries = self._entries(spark)
+        return self._documents(self._places(entries).union(entries.where("doc_id IS NULL")))
+
+    def _places(self, keys: DataFrame) -> DataFrame:
         wanted = keys.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
         by_bucket = _with_bucket(wanted, self.n_buckets).repartition("bucket")
-        found = by_bucket.sortWithinPartitions("bucket").mapInArrow(self._look_up, _ENTRIES)
-        by_shard = found.repartitionById(len(self.shard_starts) - 1, "shard")
+        runs = files.staged(by_bucket.sortWithinPartitions("bucket").mapInArrow(self._find, _RUNS))
+        # Only the entries tell where the documents of a longer run begin.
+        several = self._entries(keys.sparkSession).join(runs.where("n_docs > 1"), "doc_id", "semi")
+        return runs.where("n_docs = 1").drop("n_docs").union(several)
+
+    def _entries(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_ENTRIES).parquet(f"{self.folder}/entries")
+
+    def _documents(self, places: DataFrame) -> DataFrame:
+        by_shard = places.repartitionById(len(self.shard_starts) - 1, F.col("shard").cast("int"))
         return by_shard.sortWithinPartitions("shard", "offset").mapInArrow(self._load, _DOCUMENTS)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All documents, as ``fetch`` returns them."""
-        return self.fetch(spark.read.schema(_ENTRIES).parquet(f"{self.folder}/entries"))
+    def _stretch(self, shard: int, start: int, length: int) -> Iterator[np.ndarray]:
+        while length:
+            if taken := min(length, self.shard_starts[shard + 1] - start):
+                offset = start - self.shard_starts[shard]
+                yield self._read(shard, np.array([offset]), np.array([taken]))
+            shard, start, length = shard + 1, start + taken, length - taken
 
     def _index(self, bucket: int) -> token_files.Index:
         return token_files.Index(token_files.index_path(self.folder, bucket))
 
-    def _look_up(self, batches: Batches) -> Batches:
+    def _find(self, batches: Batches) -> Batches:
         for bucket, rows in (run for batch in batches for run in _runs(batch, "bucket")):
             if bucket not in self.empty_buckets:
                 keys, records = self._index(bucket).find(rows["doc_id"].to_numpy())
-                places = {name: records[name].copy() for name in ("shard", "offset", "length")}
+                places = {name: records[name].copy() for name in records.dtype.names[1:]}
                 yield pa.record_batch({"doc_id": keys, **places})
 
     def _load(self, batches: Batches) -> Batches:

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark import TaskContext
 
 from stillroom.llm import queries
@@ -20,6 +21,14 @@ def tokenizer(spark):
     return queries.corpus_tokenizer(spark)
 
 
+def in_stored_order(docs):
+    def place(doc):
+        digest = int.from_bytes(xxhash.xxh64_digest((doc[1] or "").encode(), 42), signed=True)
+        return doc[0] is not None, doc[0], digest
+
+    return sorted(docs, key=place)
+
+
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 63, 20_000])
 def test_the_hash_is_minimal_and_perfect(n_keys):
     keys = np.arange(n_keys) * 2**40 - 2**62
@@ -31,33 +40,36 @@ def test_the_hash_is_minimal_and_perfect(n_keys):
 
 def test_documents_come_back_in_place(spark, tiny, tmp_path):
     docs = [*corpus.ODD_DOCS, *((5000 - doc_id, text) for doc_id, text in corpus.shared_docs(tiny))]
+    docs += [*corpus.UNRULY_DOCS, (800, corpus.VERY_LONG)]
     folder = corpus.data_folder(tmp_path, docs)
     found = queries.stored_token_ids(spark, folder, str(tmp_path / "out dir"))
     expected, stream = [], []
-    for doc_id, text in sorted(docs):
+    for doc_id, text in in_stored_order(docs):
         ids = corpus.library_ids(text)
         expected.append((doc_id, len(stream), len(ids), zlib.crc32(np.array(ids, "<u4"))))
         stream += ids
-    assert sorted(map(tuple, found.collect())) == expected
+    assert corpus.rows(found, "*") == corpus.ordered(expected)
     shards = sorted(tmp_path.glob("out dir/tokens/*/shards/*"))
     assert len(shards) > 1
     assert np.concatenate([np.fromfile(shard, "<u2") for shard in shards]).tolist() == stream
 
 
 def test_keyed_access_with_unruly_rows_and_many_buckets(spark, tokenizer, tmp_path):
-    docs = corpus.frame(spark, [*corpus.UNRULY_DOCS, *[(5, "copy")] * 400])
-    TokenStore.write(docs, str(tmp_path), tokenizer, n_shards=2, keys_per_index=1)
+    docs = in_stored_order([*corpus.UNRULY_DOCS, *[(5, "copy")] * 400])
+    spread = corpus.frame(spark, docs).repartition(4)
+    TokenStore.write(spread, str(tmp_path), tokenizer, n_shards=2, keys_per_index=40)
     store = TokenStore.open(spark, str(tmp_path))
-    stored = {5: "copy", 900: "twice", 901: "aardvark", 2**63 - 1: "last", -(2**63): "first"}
-    assert store.empty_buckets
-    for doc_id, text in stored.items():
-        assert store.get(doc_id).tolist() == corpus.library_ids(text)
+    assert store.empty_buckets and min(np.diff(store.shard_starts)) > 150
+    for key in {doc_id for doc_id, _ in docs} - {None}:
+        run = [token for k, text in docs if k == key for token in corpus.library_ids(text)]
+        assert store.get(key).tolist() == run
     assert all(store.get(doc_id) is None for doc_id in range(1000, 3000))
 
     wanted = spark.range(-500, 901).selectExpr("explode(array(id, id, NULL)) AS doc_id")
-    payloads = [(k, np.array(corpus.library_ids(stored[k]), "<u4").tobytes()) for k in (5, 900)]
-    assert corpus.rows(store.fetch(wanted), "doc_id", "ids") == payloads
-    assert store.read(spark).count() == len(stored)
+    payloads = [(k, np.array(corpus.library_ids(text), "<u4").tobytes()) for k, text in docs]
+    expected = [payload for payload in payloads if payload[0] in (5, 900)]
+    assert corpus.rows(store.fetch(wanted), "doc_id", "ids") == expected
+    assert store.read(spark).count() == len(docs)
 
     local(f"{store.folder}/shards/000000.ids").write_bytes(b"")
     with pytest.raises(OSError, match="shorter"):
