@@ -43,14 +43,16 @@ _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _AT = rf"(?: ?{_OPEN}(?:at|ät|arobase|arroba|@){_CLOSE} ?| @ )"
 _DOT = rf"(?: ?{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE} ?|_dot_| dot )"
 _LABEL = "[a-z0-9-]{1,63}+"
-# A bare "at" is an everyday word. It counts only before a disguised dot, or between a name that
-# is no ordinary word and a domain. File names hold "_at_", so that needs a dot in the same style.
+# A bare "at" is an everyday word. It counts only before a disguised dot, or between a dotted
+# name and a domain. File names hold "_at_", so that needs a dot in the same style.
 _BARE_AT = (
     rf" at (?=(?:{_LABEL}\.){{0,8}}{_LABEL}{_DOT}[a-z])"
-    rf"| at (?<=[a-z][._0-9][a-z0-9]{{1,63}} at )(?={_LABEL}\.[a-z])"
+    rf"| at (?<=[a-z]\.[a-z][a-z0-9]{{0,63}} at )(?={_LABEL}\.[a-z])"
     rf"|_at_(?={_LABEL}_dot_[a-z])"
 )
 
+_ACCENTED = r"[\xC0-\xD6\xD8-\xF6\xF8-\u024F\u0300-\u036F]"
+
 # Digits that are complete in themselves: an unbroken card number, or an IP address.
 _WHOLE_NUMBER = r"\b(?:[0-9]{16,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})\b"
 
@@ -118,6 +120,12 @@ def _plain_character(character: str) -> str:
     return folded if folded.isascii() else character
 
 
+def _without_accent(letter: str) -> str:
+    """The ASCII letter under an accent. Any letter will do for those that have none."""
+    base = unicodedata.normalize("NFD", letter)[0]
+    return base if base.isascii() else "x"
+
+
 def _digits(names: str) -> str:
     return "".join(_DIGITS.get(name, name) for name in names.casefold().replace("-", " ").split())
 
@@ -136,7 +144,9 @@ TRANSDUCERS = (
     Transducer(r"(?<=[0-9])[OolI]{1,3}(?=[0-9])", lambda letters: letters.translate(_AS_DIGITS)),
     Transducer(rf"(?i){_AT}|{_BARE_AT}", lambda _: "@"),
     Transducer(rf"(?i){_DOT}", lambda _: "."),
-    Transducer(r"(?i)(?:\bplus|\+) (?=[0-9])", lambda _: "+"),
+    Transducer(rf"{_ACCENTED}(?:(?=[\w.%+-]{{0,64}}@)|(?<=@[\w.-]{{1,255}}))", _without_accent),
+    # After a number or a variable, a plus between spaces is a sum.
+    Transducer(r"(?i)(?:\bplus|\+) (?=[0-9])(?<!(?:[0-9)]|\b[b-z]) ?(?:plus|\+) )", lambda _: "+"),
     # A neighbouring number would otherwise run into an identifier and make it fail its check.
     Transducer(rf" (?<=[0-9] )(?={_WHOLE_NUMBER})| (?=[0-9])(?<={_WHOLE_NUMBER} )", lambda _: ";"),
 )

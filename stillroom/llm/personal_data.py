@@ -1,8 +1,8 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Each text is searched as it is written, and again with its disguises undone. What only the second
-search finds is mapped back to the characters of the source. One vectorised scan first sets aside
-the texts that cannot hold an identifier, and nothing is shuffled.
+search finds must pass stricter checks, and is mapped back to the characters of the source. One
+vectorised scan first sets aside the texts that cannot hold an identifier, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +24,19 @@ _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
 )
 
+# Disguises that are also ordinary prose, and what tells the two apart: the generic top-level
+# domains in wide use, words that name neither a person nor a domain, and endings of file names.
+_EVERYDAY_DISGUISE = regex.compile(r"(?i)\w (?:at|dot|@) \w")
+_GENERIC_DOMAINS = frozenset(
+    """app biz blog cloud com dev edu email example gov info int mil name net online org pro shop
+    site store tech xyz""".split()
+)
+_FUNCTION_WORDS = frozenset(
+    """a an and any are as at be by do each every for he her his if in is it its me my no of on one
+    or our she so some that the their these they this those to up us was we with you your""".split()
+)
+_FILE_ENDINGS = tuple(f".{x}" for x in "csv doc exe gz html jpg js md pdf png py txt zip".split())
+
 
 class Span(NamedTuple):
     """An identifier's place in code points; the end is exclusive."""
@@ -70,13 +83,27 @@ def _detect(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _is_likely_email(unmasked: str, written: str) -> bool:
+    name, _, domain = unmasked.lower().partition("@")
+    *labels, top = domain.split(".")
+    if not (top.isalpha() and len(top) > 1):
+        return False
+    if not _EVERYDAY_DISGUISE.search(written):
+        return True
+    is_country = len(top) == 2 and (top not in _FUNCTION_WORDS or len(labels) > 1 or "." in name)
+    is_named = _FUNCTION_WORDS.isdisjoint([name, *labels]) and not name.endswith(_FILE_ENDINGS)
+    return is_named and (is_country or top in _GENERIC_DOMAINS)
+
+
 def spans_in(text: str) -> list[Span]:
     """The identifiers of one text, by kind in the order of ``KINDS`` and then by start."""
     disguised = dict.fromkeys(_detect(text), False)
     unmasked = disguises.Unmasked(text)
     if unmasked.text != text:
         for kind, start, end in _detect(unmasked.text):
-            disguised.setdefault((kind, *unmasked.source_span(start, end)), True)
+            source = unmasked.source_span(start, end)
+            if kind != "email" or _is_likely_email(unmasked.text[start:end], text[slice(*source)]):
+                disguised.setdefault((kind, *source), True)
     spans = [Span(*place, flag) for place, flag in disguised.items()]
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
@@ -116,7 +143,7 @@ def find(docs: DataFrame) -> DataFrame:
     Plainly written identifiers are the leftmost matches of each kind that do not overlap; a match
     that fails its check is dropped without trying a part of it. They are always reported, and the
     ``disguised`` ones come on top. Every row is handled alone, repeated rows and null ids included.
-    A null or empty text has no spans.
+    A null or empty text has no spans, and a long one is searched whole, in linear time.
     """
     return docs.withColumn("spans", computed(_span_lists, SPANS_TYPE))
 

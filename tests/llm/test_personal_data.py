@@ -34,6 +34,9 @@ DISGUISED = [
     ("email", "jo (ät) example (Punkt) org"),
     ("email", "jo [arobase] example [point] org"),
     ("email", "jo{arroba}example{punto}org"),
+    ("email", "josé@example.com"),
+    ("email", "jörg.weiß [at] bücher.example"),
+    ("email", "jo at example dot de"),
     ("ip", "10.1O2.1l7.5"),
     ("ip", "one double nine dot 0 dot 2 dot triple one"),
     ("card", "4l11 1II1 1111 1111"),
@@ -49,6 +52,12 @@ DISGUISED = [
     ("phone", "＋1 202‑555‑0143"),
 ]
 HARMLESS = [
+    "She looked at the dot on the map",
+    "We met at the dot com boom",
+    "Buy 3 @ 4.99 each",
+    "Download file_1 at example.org",
+    "2 + 1234 5678 = x",
+    "Get report.pdf at example.org; x + 12345678 is large; aim at red dot in front.",
     "We met at noon. Look at example.org or stay at home.",
     "One or two of the nine came; plus, the dot was red.",
     "un 4111111111111112 et deux",
