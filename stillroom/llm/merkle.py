@@ -1,10 +1,11 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, in SQL functions alone.
 
 A paragraph is what lies between line feeds. Its leaves are its sentences, so that a long paragraph
-is not all or nothing. A section ends at an empty paragraph, or at one whose hash starts with 0 or
-1. Its end thus depends on content and not on position, and inserting a paragraph leaves the other
-sections as they were. All hashes are SHA-256 and tagged by level: equal roots mean equal texts, and
-branches that differ lead to the edits.
+is not all or nothing; a sentence that is long or has no stop is cut further, wherever the checksum
+of the last three characters says so. A section ends at an empty paragraph, or at one whose hash
+starts with 0 or 1. All ends thus depend on content and not on position, and an insertion leaves the
+other branches as they were. All hashes are SHA-256 and tagged by level: equal roots mean equal
+texts, and branches that differ lead to the edits.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from stillroom.llm.frames import let, with_fields
 
 _HEX_DIGITS = 64
 _AFTER_SENTENCE = "'(?<=[.!?] )'"
+# The longest leaves that stay whole with and without a stop, and the mean length of the others.
+_MAX_SENTENCE, _MAX_FRAGMENT, _MEAN_PART = 200, 32, 16
 
 
 def _hash(level: str, content: str) -> str:
@@ -26,6 +29,18 @@ def _parent_hash(level: str, children: str) -> str:
     return _hash(level, f"array_join({children}.hash, '')")
 
 
+def _leaves(sentence: str) -> str:
+    ending = "concat(chars[i - 3], chars[i - 2], chars[i - 1])"
+    cuts = f"""filter(sequence(3, size(chars)), i -> i = size(chars)
+        OR chars[i - 1] != chars[i - 2] AND crc32({ending}) % {_MEAN_PART} = 0)"""
+    begin = "coalesce(get(cuts, k - 1), 0)"
+    parts = f"transform(cuts, (cut, k) -> array_join(slice(chars, {begin} + 1, cut - {begin}), ''))"
+    has_stop = f"right(rtrim({sentence}), 1) IN ('.', '!', '?')"
+    is_short = f"length({sentence}) <= if({has_stop}, {_MAX_SENTENCE}, {_MAX_FRAGMENT})"
+    cut_up = let("chars", f"split({sentence}, '')", let("cuts", cuts, parts))
+    return f"if({is_short}, array({sentence}), {cut_up})"
+
+
 def tree(text: str) -> str:
     """SQL for the tree of a text: its ``root`` and its ``sections``.
 
@@ -33,7 +48,8 @@ def tree(text: str) -> str:
     has its ``paragraph_no``, from 0 through the whole text, and a sentence its ``n_chars``. A null
     or empty text is one empty paragraph.
     """
-    sentences = f"""transform(split(line, {_AFTER_SENTENCE}),
+    leaves = f"flatten(transform(split(line, {_AFTER_SENTENCE}), whole -> {_leaves('whole')}))"
+    sentences = f"""transform({leaves},
         sentence -> struct({_hash("sentence", "sentence")} AS hash, length(sentence) AS n_chars))"""
     node = f"""struct(
         i AS paragraph_no, {_parent_hash("paragraph", "own")} AS hash, own AS sentences)"""
@@ -73,10 +89,38 @@ def likeness(left: str, right: str) -> str:
     return f"if({left}.root = {right}.root, 1D, {shared})"
 
 
+def first_edit(left: str, right: str) -> str:
+    """SQL for where the trees in two columns first part; null for equal roots.
+
+    From the root down, only the first branch that differs is opened. The result has its
+    ``section_no``, ``paragraph_no`` and ``sentence_no``, and ``start``, the characters before it.
+    """
+
+    def n_equal(nodes: str) -> str:
+        hashes = (f"{nodes.format(side)}.hash" for side in (left, right))
+        alike = f"array_append(zip_with({', '.join(hashes)}, (a, b) -> a <=> b), false)"
+        return f"int(coalesce(array_position({alike}, false) - 1, 0))"
+
+    sections = "{}.sections"
+    paragraphs = f"get({sections}, s).paragraphs"
+    sentences = f"get({paragraphs}, p).sentences"
+    passed = f"""concat(flatten(slice({sections.format(left)}, 1, s).paragraphs),
+        coalesce(slice({paragraphs.format(left)}, 1, p), array()))"""
+    leaves = f"""concat(flatten(passed.sentences),
+        coalesce(slice({sentences.format(left)}, 1, n), array()))"""
+    place = f"""struct(s AS section_no, size(passed) AS paragraph_no, n AS sentence_no,
+        aggregate({leaves}, size(passed), (total, leaf) -> total + leaf.n_chars) AS start)"""
+    descent = let("passed", passed, place)
+    for name, nodes in (("n", sentences), ("p", paragraphs), ("s", sections)):
+        descent = let(name, n_equal(nodes), descent)
+    return f"if({left}.root = {right}.root, NULL, {descent})"
+
+
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add the ``root`` and the ``sections`` of each text's tree, in place of columns so named.
 
-    Every row is handled alone, repeated rows and null ids included; null text is empty text.
+    Every row is handled alone, repeated rows and null ids included; null text is empty text, and a
+    long text only has more branches.
     """
     return with_fields(docs, F.expr(tree("text")))
 

@@ -2,6 +2,9 @@
 
 import hashlib
 import re
+import zlib
+from itertools import pairwise
+from os.path import commonprefix
 
 import pytest
 
@@ -13,10 +16,33 @@ def digest(level, content):
     return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
 
 
+def plain_leaves(line):
+    for whole in re.split("(?<=[.!?] )", line):
+        is_short = len(whole) <= (200 if whole.rstrip(" ").endswith(tuple(".!?")) else 32)
+        endings = {} if is_short else {i: whole[i - 3 : i] for i in range(3, len(whole))}
+        cuts = [i for i, x in endings.items() if x[1] != x[2] and zlib.crc32(x.encode()) % 16 == 0]
+        yield from (whole[start:stop] for start, stop in pairwise([0, *cuts, len(whole)]))
+
+
+def plain_likeness(left, right):
+    a, b = ({x for line in text.split("\n") for x in plain_leaves(line)} for text in (left, right))
+    return 1.0 if left == right else sum(map(len, a & b)) / (sum(map(len, a | b)) + 1)
+
+
+def plain_first_edit(left, right):
+    """The number of equal paragraphs, and of characters up to the first leaf that differs."""
+    if left == right:
+        return None, None
+    sides = [[list(plain_leaves(line)) for line in text.split("\n")] for text in (left, right)]
+    passed = commonprefix(sides)
+    leaves = commonprefix([[*side, []][len(passed)] for side in sides])
+    return len(passed), len(passed) + sum(len(x) for line in (*passed, leaves) for x in line)
+
+
 def plain_root(text):
     sections, open_section = [], ""
     for line in (text or "").split("\n"):
-        leaves = (digest("sentence", sentence) for sentence in re.split("(?<=[.!?] )", line))
+        leaves = (digest("sentence", sentence) for sentence in plain_leaves(line))
         paragraph = digest("paragraph", "".join(leaves))
         open_section += paragraph
         if not line or paragraph[0] in "01":
@@ -57,6 +83,21 @@ def test_likeness_by_hand(spark, left, right, expected):
     assert trees.selectExpr(merkle.likeness("a", "b")).first()[0] == pytest.approx(expected)
 
 
+def test_edits_are_found_in_texts_without_stops_or_spaces(spark):
+    prose, japanese = corpus.prose(6, 600), "".join(chr(0x3042 + k * k % 83) for k in range(300))
+    texts = [prose, re.sub("[.\n]", " ", prose), japanese, corpus.VERY_LONG]
+    pairs = [(text, text[: len(text) // 2] + "changed " * 9) for text in texts]
+    pairs += [("a", "a"), ("a", "a\nb"), ("a\nb", "a"), ("", "x"), ("A. B", "A. B. C")]
+    trees = spark.createDataFrame(pairs, "x string, y string")
+    trees = trees.selectExpr("*", f"{merkle.tree('x')} AS a", f"{merkle.tree('y')} AS b")
+    compared = (f"{merkle.likeness('a', 'b')} AS near", f"{merkle.first_edit('a', 'b')} AS edit")
+    columns = ("x", "y", "near", "edit.paragraph_no", "edit.start")
+    for x, y, near, *edit in trees.selectExpr("*", *compared).select(*columns).collect():
+        assert (near, tuple(edit)) == (plain_likeness(x, y), plain_first_edit(x, y))
+        if x in texts:
+            assert near > 0.2 and 0 <= len(x) // 2 - edit[1] < 200
+
+
 def test_an_insertion_changes_few_sections_and_all_edits_are_located(spark):
     lines = corpus.prose(4, 2400).split("\n")
     edited = ["new first", *lines[:50], "Kept. New", *lines[51:]]
