@@ -1,9 +1,9 @@
 """A gated recurrent network that predicts the next token, in NumPy.
 
-The output is factored: first the token's class, then the token within it. Tokens are numbered by
-falling frequency and each ``class_size`` of them form a class, so a prediction costs about twice
-the square root of the vocabulary. The last token is a class of its own and stands for all rare
-words. Arrays have one column per token, which keeps every reduction along a short axis vectorised.
+The output is factored: first a unit's class, then the unit within it, so a prediction costs about
+twice the square root of the number of units. A token is a unit plus a multiple of that number; the
+multiple is not predicted, but picks a second embedding that is added to the unit's as an input.
+Arrays have one column per token, which keeps every reduction along a short axis vectorised.
 """
 
 from __future__ import annotations
@@ -25,28 +25,44 @@ SCORING_WINDOW_TOKENS = 4096
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network, which say how to read its one flat vector of parameters."""
+    """The sizes of a network, which say how to read its one flat vector of parameters.
+
+    Each unit of the first ``n_classes`` is one word. All other words share the units of the
+    ``n_rare_classes``, and each of them has one of ``n_hashed`` embeddings as well.
+    """
 
     n_classes: int = 64
     class_size: int = 64
     n_hidden: int = 16
+    n_rare_classes: int = 32
+    n_hashed: int = 2048
+
+    def __post_init__(self) -> None:
+        if self.n_units * (1 + self.n_hashed) > 1 << 32:
+            raise ValueError("the network's tokens must fit into 32 bits; lower n_hashed")
 
     @property
-    def rare(self) -> int:
-        """The token that stands for every word outside the classes."""
+    def n_named(self) -> int:
+        """The number of units that stand for one word each."""
         return self.n_classes * self.class_size
 
+    @property
+    def n_units(self) -> int:
+        """The number of outcomes that the network tells apart."""
+        return self.n_named + self.n_rare_classes * self.class_size
+
     @property
     def layout(self) -> dict[str, tuple[int, ...]]:
         """The arrays in the vector. Gates come in the order update, reset, candidate."""
-        width = self.n_hidden
+        width, n_classes = self.n_hidden, self.n_classes + self.n_rare_classes
         return {
-            "embedding": (self.rare + 1, width),
+            "embedding": (self.n_units, width),
+            "hashed": (1 + self.n_hashed, width),
             "from_input": (3 * width, width),
             "from_state": (3 * width, width),
             "gate_bias": (3 * width, 1),
-            "to_class": (self.n_classes + 1, width + 1),
-            "to_token": (self.n_classes, self.class_size, width + 1),
+            "to_class": (n_classes, width + 1),
+            "to_token": (n_classes, self.class_size, width + 1),
         }
 
     @property
@@ -61,17 +77,17 @@ class Shape:
         return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in named})
 
     def initial(self, frequencies: np.ndarray, seed: int = 0) -> np.ndarray:
-        """Parameters that predict tokens by their frequencies, whatever came before."""
+        """Parameters that predict units by their frequencies, whatever came before."""
         vector, random = np.zeros(self.n_parameters, np.float32), np.random.default_rng(seed)
         p = self.views(vector)
         p.embedding[:] = random.normal(0, 0.1, p.embedding.shape)
         for weights in (p.from_input, p.from_state):
             weights[:] = random.normal(0, self.n_hidden**-0.5, weights.shape)
-        # Tokens that no word was assigned to must stay finite, but take next to no probability.
+        # Units that no word was assigned to must stay finite, but take next to no probability.
         frequencies = np.maximum(frequencies, 1e-12)
-        by_class = frequencies[:-1].reshape(self.n_classes, self.class_size)
+        by_class = frequencies.reshape(-1, self.class_size)
         p.to_token[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
-        p.to_class[:, -1] = np.log(np.append(by_class.sum(axis=1), frequencies[-1]))
+        p.to_class[:, -1] = np.log(by_class.sum(axis=1))
         return vector
 
 
@@ -143,7 +159,8 @@ class Network:
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         p, width = self._p, self.shape.n_hidden
-        embedded = p.embedding.take(inputs, axis=0)
+        hashed, units = np.divmod(inputs, self.shape.n_units)
+        embedded = p.embedding.take(units, axis=0) + p.hashed.take(hashed, axis=0)
         gates = p.from_input @ embedded.transpose(0, 2, 1)
         gates += p.gate_bias
         goes_on = (inputs != END).astype(state.dtype)
@@ -171,9 +188,10 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log probabilities and, if it fills ``slopes``, the states' slopes."""
         p, shape = self._p, self.shape
-        order = np.argsort(targets, axis=None, kind="stable")
-        classes, places = np.divmod(targets.ravel()[order], shape.class_size)
-        bounds = offsets_of(np.bincount(classes, minlength=shape.n_classes + 1)[:-1]).tolist()
+        classes, places = np.divmod(targets.ravel() % shape.n_units, shape.class_size)
+        order = np.argsort(classes.astype(np.min_scalar_type(len(p.to_class))), kind="stable")
+        classes, places = classes[order], places[order]
+        bounds = offsets_of(np.bincount(classes)).tolist()
         groups = [(k, slice(*span)) for k, span in enumerate(pairwise(bounds)) if span[0] < span[1]]
         features = np.ones((shape.n_hidden + 1, len(order)), states.dtype)
         features[:-1] = states.transpose(1, 0, 2).reshape(shape.n_hidden, -1).take(order, axis=1)
@@ -182,8 +200,7 @@ class Network:
         within_class = np.empty((shape.class_size, bounds[-1]), states.dtype)
         for k, members in groups:
             np.matmul(p.to_token[k], features[:, members], out=within_class[:, members])
-        found = _softmax(among_classes, classes)
-        found[: bounds[-1]] += _softmax(within_class, places[: bounds[-1]])
+        found = _softmax(among_classes, classes) + _softmax(within_class, places)
         unsorted = np.empty_like(order)
         unsorted[order] = np.arange(len(order))
         if slopes is None:
@@ -223,7 +240,9 @@ class Network:
         at_gates[:, 2 * width :] = by_candidate
         slopes.from_input[:] = (at_gates @ trace.embedded).sum(axis=0)
         slopes.gate_bias[:, 0] = at_gates.sum(axis=0).sum(axis=1)
-        at_inputs, rows = p.from_input.T @ at_gates, inputs.ravel().astype(np.intp)
-        for unit in range(width):
-            sums = np.bincount(rows, at_inputs[:, unit].ravel(), len(slopes.embedding))
-            slopes.embedding[:, unit] = sums
+        at_inputs = p.from_input.T @ at_gates
+        used = np.divmod(inputs.ravel().astype(np.intp), self.shape.n_units)
+        for column in range(width):
+            amounts = at_inputs[:, column].ravel().astype(float)
+            for table, rows in zip((slopes.hashed, slopes.embedding), used):
+                table[:, column] = np.bincount(rows, amounts, len(table))

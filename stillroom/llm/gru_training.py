@@ -4,7 +4,8 @@ A hash of its tokens deals each document to one phase, and within it to one shar
 In a phase every shard trains its own copy of the current network by truncated backpropagation, and
 a tree of aggregations averages the copies. More data means more shards, never larger tasks. A
 shard depends only on its documents, so a retried task, other partitioning or another Arrow batch
-size gives the same network.
+size gives the same network. Only rows that are repeated so often that they would fill a shard are
+dealt by their position.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from stillroom.llm.batches import byte_view
 from stillroom.llm.gru import Network, Shape
+from stillroom.sources.files import staged
 
-TOKEN_TYPE = np.dtype("<u2")
+TOKEN_TYPE = np.dtype("<u4")
 
 _COPIES = "shard bigint, n_tokens bigint, parameters binary"
 _FAN_IN = 32
@@ -94,13 +96,19 @@ def _train_phase(
 
 
 def train(docs: DataFrame, shape: Shape, parameters: np.ndarray, schedule: Schedule) -> np.ndarray:
-    """The parameters after one pass over rows of ``doc_id`` and ``tokens``, which are read often.
+    """The parameters after one pass over stored rows of ``doc_id``, ``row_no`` and ``tokens``.
 
     The id takes part in the dealing, so that a large group of copies is spread over the shards.
     """
-    drawn = docs.selectExpr("tokens", "xxhash64(doc_id, tokens) AS draw")
+    drawn = docs.selectExpr("tokens", "row_no", "xxhash64(doc_id, tokens) AS draw")
     drawn = drawn.selectExpr("*", f"pmod(draw, {schedule.n_phases}) AS phase")
-    for phase, n_bytes in sorted(drawn.groupBy("phase").agg(F.sum(F.length("tokens"))).collect()):
+    amounts = F.count("*").alias("copies"), F.sum(F.length("tokens")).alias("n_bytes")
+    sizes = staged(drawn.groupBy("phase", "draw").agg(*amounts))
+    crowds = sizes.where(f"copies > 1 AND n_bytes > {schedule.shard_tokens * TOKEN_TYPE.itemsize}")
+    if not crowds.isEmpty():
+        scattered = F.expr("if(copies IS NULL, draw, xxhash64(draw, row_no))")
+        drawn = drawn.join(crowds, ["phase", "draw"], "left").withColumn("draw", scattered)
+    for phase, n_bytes in sorted(sizes.groupBy("phase").sum("n_bytes").collect()):
         n_shards = ceil(n_bytes / TOKEN_TYPE.itemsize / schedule.shard_tokens)
         rate = schedule.learning_rate * (1 - phase / schedule.n_phases)
         own = drawn.where(f"phase = {phase}")

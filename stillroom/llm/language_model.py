@@ -1,13 +1,16 @@
 """Scoring whole documents with a gated recurrent language model trained on the corpus.
 
-The network knows the commonest words by name. All others form its last class, within which a word's
-probability is its add-one smoothed share of their counts, so that every text has a probability.
-Each text also gets the score of the plain add-one unigram model, as a yardstick.
+The network knows the commonest words by name, and every other word by its spelling: the last two
+bytes choose its class, the first three its unit there, and its length and last five bytes a second
+input embedding. So rare and even unseen words have inputs of their own and are predicted from
+context. Among the words of a unit, each has its add-one smoothed share of their counts, with one
+share for unseen words. Each text also gets the score of the add-one unigram model, as a yardstick.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from math import log, log10
 
 import numpy as np
@@ -22,24 +25,42 @@ from stillroom.llm.batches import PerWorker, binary_array, byte_view, computed,
 from stillroom.llm.frames import with_fields
 from stillroom.llm.gru import END, Network, Shape
 from stillroom.llm.gru_training import TOKEN_TYPE, Schedule
+from stillroom.llm.perfect_hash import mix
 from stillroom.llm.word_counts import MAX_FREQUENT_BYTES, WordCounts, words_of
 from stillroom.sources import files, stored
 
-_ENCODED = """tokens binary, n_rare bigint, n_known bigint, logs double, rare_logs double,
-    others array<string>"""
+_ENCODED = "tokens binary, n_known bigint, logs double, rare_logs double, others array<string>"
+
+
+def rare_tokens(words: pa.Array, shape: Shape) -> np.ndarray:
+    """The tokens of words that have no unit of their own."""
+    data, offsets = byte_view(words)
+    starts, lasts = offsets[:-1], offsets[1:] - 1
+
+    def bucket(n_buckets: int, places: list[np.ndarray], extra: np.ndarray | int = 0) -> np.ndarray:
+        for place in places:
+            extra = extra << 8 | data[place.clip(starts, lasts)].astype(np.int64)
+        return (mix(extra) % np.uint64(n_buckets)).astype(np.int64)
+
+    classes = shape.n_classes + bucket(shape.n_rare_classes, [lasts - 1, lasts])
+    places = bucket(shape.class_size, [starts + skip for skip in range(3)])
+    hashed = 1 + bucket(shape.n_hashed, [lasts - skip for skip in range(5)], lasts - starts)
+    return hashed * shape.n_units + classes * shape.class_size + places
 
 
 @dataclass(frozen=True)
 class _Encoder:
     """Turns texts into the network's tokens, and looks up the counts that tasks hold.
 
-    ``logs`` adds up log10(count + 1) over a text's tokens, and ``rare_logs`` over those of the
-    network's last class. The words whose counts are not at hand are returned as ``others``.
+    ``logs`` adds up log10(count + 1) over a text's tokens, and ``rare_logs`` the log10 of each
+    rare word's share of its unit. The words whose counts are not at hand count 0 for now, and are
+    returned as ``others``.
     """
 
     named: pa.Table
     frequent: pa.Table
-    rare: int
+    unit_totals: np.ndarray
+    shape: Shape
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, offsets = words_of(texts)
@@ -48,33 +69,46 @@ class _Encoder:
         counts = np.append(held["n"].to_numpy(), 0)
         logs = np.log10(counts + 1.0)
         is_rare, is_other = entry >= len(self.named), entry == len(held)
-        tokens = np.insert(np.where(is_rare, self.rare, entry).astype(TOKEN_TYPE), offsets[1:], END)
+        tokens = entry.astype(TOKEN_TYPE)
+        tokens[is_rare] = rare_tokens(words.filter(is_rare), self.shape)
+        shares = logs[entry] - np.log10(self.unit_totals.clip(1))[tokens % self.shape.n_units]
+        tokens = np.insert(tokens, offsets[1:], END)
         n_others = row_sums(is_other, offsets)
         fields = {
             "tokens": binary_array(tokens, offsets + np.arange(len(offsets))).cast(pa.binary()),
-            "n_rare": row_sums(is_rare, offsets),
             "n_known": np.diff(offsets) - n_others + (counts[END] > 0),
             "logs": row_sums(logs[entry], offsets) + logs[END],
-            "rare_logs": row_sums(logs[entry] * is_rare, offsets),
+            "rare_logs": row_sums(shares * is_rare, offsets),
             "others": pa.ListArray.from_arrays(offsets_of(n_others), words.filter(is_other)),
         }
         return pa.record_batch(fields).to_struct_array()
 
 
 class LanguageModel:
-    """Word counts and a network. Untrained, it is the add-one unigram model of the counts."""
+    """Word counts and a network. Untrained, it is an add-one unigram model of the counts."""
 
     def __init__(self, counts: WordCounts, shape: Shape = Shape()):
-        if shape.rare > np.iinfo(TOKEN_TYPE).max:
-            raise ValueError("the network's vocabulary must fit into 16 bits")
         self.counts, self.shape = counts, shape
-        self._named = counts.commonest(shape.rare)
-        smoothed = np.zeros(shape.rare + 1, np.int64)
-        smoothed[: len(self._named)] = self._named["n"].to_numpy() + 1
+        self._named = counts.commonest(shape.n_named).combine_chunks()
         # One share more than there are distinct tokens is kept for an unknown word.
         self._total = counts.n_tokens + counts.n_distinct + 1
-        self._rare_total = smoothed[-1] = max(self._total - int(smoothed.sum()), 1)
-        self.parameters = shape.initial(smoothed / smoothed.sum())
+        self._unit_totals = self._smoothed_units()
+        self.parameters = shape.initial(self._unit_totals / self._unit_totals.sum())
+
+    def _smoothed_units(self) -> np.ndarray:
+        shape, named = self.shape, self._named
+
+        def units(words: pa.Array) -> pa.Array:
+            found = pc.index_in(words, named["word"]).fill_null(-1).to_numpy().astype(np.int64)
+            found[found < 0] = rare_tokens(words.filter(found < 0), shape) % shape.n_units
+            return pa.array(found)
+
+        placed = self.counts.table.withColumn("unit", computed(units, "bigint", "word"))
+        unit, total = placed.groupBy("unit").agg(F.expr("sum(n + 1)")).toArrow().columns
+        totals = (np.arange(shape.n_units) >= shape.n_named).astype(np.int64)
+        totals[unit.to_numpy()] += total.to_numpy()
+        totals[END] = max(totals[END], 1)
+        return totals
 
     @classmethod
     def fit_and_score(
@@ -102,7 +136,7 @@ class LanguageModel:
 
         The scores are log10 probabilities of the whole text, under the unigram model and under this
         one. A null or empty text is the end token alone. Repeated rows and null ids are scored like
-        any other, and other columns are ignored.
+        any other, and other columns are ignored. The state is carried through a text of any length.
         """
         return self._scored(self._encoded(docs.select("doc_id", "text")), "doc_id")
 
@@ -126,7 +160,8 @@ class LanguageModel:
 
     def _encoded(self, docs: DataFrame) -> DataFrame:
         tables = (self._named, self.counts.frequent.combine_chunks())
-        encoder = PerWorker(docs.sparkSession, _Encoder, *tables, self.shape.rare)
+        build = partial(_Encoder, shape=self.shape)
+        encoder = PerWorker(docs.sparkSession, build, *tables, self._unit_totals)
         encoded = with_fields(docs, computed(lambda texts: encoder.get()(texts), _ENCODED))
         numbered = encoded.drop("text").withColumn("row_no", F.monotonically_increasing_id())
         return files.staged(numbered)
@@ -139,10 +174,9 @@ class LanguageModel:
             tokens, offsets = data.view(TOKEN_TYPE), offsets // TOKEN_TYPE.itemsize
             return pa.array(network.get().log_likelihoods(tokens, offsets) / log(10))
 
-        # Spark underrates the size of exploded rows and might broadcast them.
-        others = encoded.selectExpr("row_no", "explode(others) AS word").hint("merge")
+        others = encoded.selectExpr("row_no", "explode(others) AS word")
         sums = exprs("count(*) AS more_known", "sum(log10(n + 1)) AS more_logs")
-        looked_up = others.join(self.counts.table, "word").groupBy("row_no").agg(*sums)
+        looked_up = self.counts.looked_up(others).groupBy("row_no").agg(*sums)
         predicted = encoded.withColumns(
             {
                 "network_score": computed(log10_likelihoods, "double", "tokens"),
@@ -155,8 +189,7 @@ class LanguageModel:
             "n_tokens",
             "n_known + more_known AS n_known",
             f"logs + more_logs - n_tokens * {literal(log10(self._total))} AS base_score",
-            f"network_score + rare_logs + more_logs - n_rare * {literal(log10(self._rare_total))}"
-            " AS score",
+            "network_score + rare_logs + more_logs AS score",
         )
 
 

@@ -2,7 +2,7 @@
 
 Tokens are the words of a text, with A to Z lower-cased, and then one end. The table of counts grows
 with the corpus and stays in Spark. Its frequent part, of bounded size, is sent to the tasks, so
-only rare words have to be joined and no frequent word can make a partition hot.
+only rare words have to be joined. One of those that is common in the other texts is salted.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.functions.sql import literals
 from stillroom.llm.batches import slices, split_words
 from stillroom.llm.frames import TEXT
 from stillroom.sources.files import staged
@@ -26,6 +27,8 @@ MAX_FREQUENT_BYTES = 8 << 20
 
 _ENTRY_BYTES = 12
 _WORDS_PER_MERGE = 1_000_000
+# A word with this share of all lookups is spread over this many salts.
+_HOT_SHARE, _N_SALTS = 0.002, 256
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -78,6 +81,16 @@ class WordCounts:
         frequent = table.where(F.col("n") > int(too_rare)).toArrow()
         return cls(table, int(n @ words), int(words.sum()), frequent)
 
+    def looked_up(self, occurrences: DataFrame) -> DataFrame:
+        """The rows of ``row_no`` and ``word`` whose word is known, with its count ``n``."""
+        digests = occurrences.selectExpr("xxhash64(word) AS digest")
+        [hot] = digests.freqItems(["digest"], _HOT_SHARE).first()
+        n_salts = f"if(xxhash64(word) IN ({literals(hot or [0])}), {_N_SALTS}, 1)"
+        wanted = occurrences.selectExpr("*", f"int(pmod(xxhash64(row_no), {n_salts})) AS salt")
+        known = self.table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
+        # Spark underrates the size of exploded rows and might broadcast them.
+        return wanted.hint("merge").join(known, ["word", "salt"])
+
     def commonest(self, n_words: int) -> pa.Table:
         """The end and then the most frequent words, with ties in the order of their bytes."""
         ranked = self.table.orderBy(F.col("word") != END_WORD, F.desc("n"), "word")

@@ -5,17 +5,18 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stillroom.llm import queries
+from stillroom.llm import gru_training, queries
 from stillroom.llm.batches import offsets_of
 from stillroom.llm.gru import END, Network, Shape
 from stillroom.llm.gru_training import Schedule, train_shard
-from stillroom.llm.language_model import LanguageModel
+from stillroom.llm.language_model import LanguageModel, rare_tokens
 from stillroom.llm.word_counts import WordCounts
 from tests.llm import corpus
 
-SMALL = Shape(n_classes=3, class_size=4, n_hidden=5)
+SMALL = Shape(n_classes=3, class_size=4, n_hidden=5, n_rare_classes=2, n_hashed=3)
 BRIEF = Schedule(n_phases=2, shard_tokens=40, steps_per_shard=3)
 
 
@@ -25,7 +26,7 @@ def network():
 
 
 def likelihoods(network, documents, **options):
-    tokens = np.concatenate(documents).astype(np.uint16)
+    tokens = np.concatenate(documents).astype(np.uint32)
     return network.log_likelihoods(tokens, offsets_of(list(map(len, documents))), **options)
 
 
@@ -39,7 +40,7 @@ def unigram_rows(docs, training):
 
 def test_the_gradient_matches_finite_differences(network):
     random = np.random.default_rng(1)
-    inputs, targets = random.integers(0, SMALL.rare + 1, (2, 6, 5))
+    inputs, targets = random.integers(0, 4 * SMALL.n_units, (2, 6, 5))
     inputs[3, 0], state = END, random.normal(size=(5, 5))
     gradient = network.gradient(inputs, targets, state)[1]
 
@@ -51,10 +52,10 @@ def test_the_gradient_matches_finite_differences(network):
 
 
 def test_the_factored_probabilities_sum_to_one(network):
-    continued = likelihoods(network, [[5, 12, 3, last, END] for last in range(SMALL.rare + 1)])
+    continued = likelihoods(network, [[5, 12, 3, last, END] for last in range(SMALL.n_units)])
     state, prefix = network.blank_state(1), np.array([[END], [5], [12], [3]])
     shares = []
-    for last in range(SMALL.rare + 1):
+    for last in range(SMALL.n_units):
         loss, _, after = network.gradient(prefix, np.append(prefix[1:], [[last]], axis=0), state)
         shares.append(np.exp(network.gradient(prefix[:3], prefix[1:], state)[0] - loss))
         ending = network.gradient(np.array([[last]]), np.array([[END]]), after)[0]
@@ -64,7 +65,7 @@ def test_the_factored_probabilities_sum_to_one(network):
 
 def test_windows_and_neighbours_do_not_show_in_a_score(network):
     random = np.random.default_rng(2)
-    documents = [[*random.integers(1, SMALL.rare + 1, n), END] for n in (0, 300, 7, 0, 41, 41)]
+    documents = [[*random.integers(1, SMALL.n_units, n), END] for n in (0, 300, 7, 0, 41, 41)]
     alone = [likelihoods(network, [document])[0] for document in documents]
     for window_tokens in (1, 10, 5000):
         found = likelihoods(network, documents, window_tokens=window_tokens)
@@ -72,10 +73,10 @@ def test_windows_and_neighbours_do_not_show_in_a_score(network):
 
 
 def test_training_learns_to_remember():
-    shape = Shape(n_classes=2, class_size=4, n_hidden=8)
+    shape = Shape(n_classes=2, class_size=4, n_hidden=8, n_rare_classes=1, n_hashed=1)
     documents = [[first, 3, first + 5, END] for first in (1, 2)]
     stream = np.array(documents)[np.random.default_rng(3).integers(0, 2, 4000)].ravel()
-    learner = Network(shape, shape.initial(np.ones(shape.rare + 1)))
+    learner = Network(shape, shape.initial(np.ones(shape.n_units)))
     train_shard(learner, stream, Schedule(steps_per_shard=300), 0.05)
     right, wrong = np.exp(likelihoods(learner, [documents[0], [1, 3, 7, END]]))
     assert right > 0.4 and wrong < 0.02
@@ -102,7 +103,65 @@ def test_untrained_it_is_the_unigram_model_however_few_counts_are_sent(spark, ma
     assert len(model.counts.frequent) < model.counts.n_distinct / 10
     found = model.score(corpus.frame(spark, docs)).toPandas().sort_values("doc_id")
     np.testing.assert_allclose(found.iloc[:, :4], sorted(unigram_rows(docs, training)))
-    np.testing.assert_allclose(found.score, found.base_score, rtol=1e-5)
+    # Each of the eight rare units keeps a share for unseen words, where the yardstick keeps one.
+    total = counts.n_tokens + counts.n_distinct
+    expected = found.base_score - found.n_tokens * log10((total + 8) / (total + 1))
+    np.testing.assert_allclose(found.score, expected, rtol=1e-5)
+
+
+def step_by_step_score(text, training, shape, parameters):
+    counts = Counter(word for own in training for word in [*corpus.words(own, True), ""])
+    named = sorted(counts, key=lambda x: (x != "", -counts[x], x.encode()))[: shape.n_named]
+
+    def token(word):
+        return named.index(word) if word in named else rare_tokens(pa.array([word]), shape)[0]
+
+    def softmax(weights, state):
+        odds = np.exp(weights @ np.append(state, 1))
+        return odds / odds.sum()
+
+    totals = Counter(range(shape.n_named, shape.n_units))
+    for word, n in counts.items():
+        totals[token(word) % shape.n_units] += n + 1
+    p, state, last, score = shape.views(parameters.astype(float)), np.zeros(shape.n_hidden), END, 0
+    for word in [*corpus.words(text, True), ""]:
+        embedded = p.embedding[last % shape.n_units] + p.hashed[last // shape.n_units]
+        given = (p.from_input @ embedded + p.gate_bias[:, 0]).reshape(3, -1)
+        recalled = (p.from_state @ state).reshape(3, -1)
+        update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+        state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+        last = token(word)
+        k, place = divmod(last % shape.n_units, shape.class_size)
+        share = (counts[word] + 1) / totals[last % shape.n_units]
+        score += log10(softmax(p.to_class, state)[k] * softmax(p.to_token[k], state)[place] * share)
+    return score
+
+
+def test_a_plain_network_gives_the_same_scores_and_equal_rows_fill_no_shard(spark, monkeypatch):
+    def checked_shard(network, tokens, *settings):
+        if len(tokens) > 2500:
+            raise MemoryError("a shard has grown with the copies")
+        train_shard(network, tokens, *settings)
+
+    monkeypatch.setattr(gru_training, "train_shard", checked_shard)
+    docs = [*((k, corpus.prose(k, 25)) for k in range(30)), *[(7, corpus.prose(7, 25))] * 200]
+    docs += [(-1, corpus.prose(99, 300)), (-2, None), (-3, "unseen " * 50 + "é")]
+    schedule = Schedule(n_phases=2, shard_tokens=1000, steps_per_shard=8)
+    model, scores = LanguageModel.fit_and_score(
+        corpus.frame(spark, docs), "doc_id < 0", SMALL, schedule, max_frequent_bytes=300
+    )
+    found = dict(scores.select("doc_id", "score").collect())
+    training = [text for doc_id, text in docs if doc_id >= 0]
+    for doc_id, text in docs[:3] + docs[-4:]:
+        expected = step_by_step_score(text, training, SMALL, model.parameters)
+        assert found[doc_id] == pytest.approx(expected, rel=1e-5)
+
+
+def test_rare_words_have_inputs_of_their_own_and_many_units():
+    words = pa.array(sorted(set(corpus.words(corpus.VERY_LONG, True))))
+    tokens = rare_tokens(words, Shape())
+    assert len(set(tokens)) > 0.8 * len(words) and len(set(tokens % Shape().n_units)) > 300
+    assert Shape(n_classes=1024, class_size=1024).n_named > 10**6
 
 
 def test_partitioning_and_saving_leave_the_model_as_it_is(spark, tmp_path):
