@@ -48,7 +48,7 @@ class ByteBpe:
         return cls(spark, parse_ranks(files.read_bytes(spark, path)))
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids``, the tokens of ``text``."""
+        """Add ``ids``, the tokens of a ``text`` of any length; none if it is null or empty."""
         encoder = self._encoder
         return docs.withColumn("ids", computed(lambda texts: encoder.get()(texts), "array<int>"))
 

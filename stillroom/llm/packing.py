@@ -60,7 +60,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    Null and repeated ids are listed as they are, and other columns are ignored. The capacity bounds
+    each sequence however long its documents are, and an empty table has none.
+    """
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
     return (
         packed.groupBy("sequence_id")

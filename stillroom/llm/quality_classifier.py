@@ -44,7 +44,7 @@ class QualityClassifier:
     """A fitted model. Only the text is an input, and every row is scored alone.
 
     A null or empty text has no features and gets the score of the bias. Repeated rows and null ids
-    are scored like any other.
+    are scored like any other, and a very long text by all its n-grams.
     """
 
     ratios: np.ndarray

@@ -130,7 +130,7 @@ def judge(
 
     Every row is judged alone, repeated rows and null ids included. A value on a bound passes, and
     so does a ratio with nothing to divide by: a null or empty text fails on length alone. Columns
-    with the names of the results are replaced.
+    with the names of the results are replaced. A very long text is measured whole.
     """
     return with_fields(docs, F.expr(compile_rules(rules, stop_words)))
 

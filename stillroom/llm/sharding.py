@@ -112,7 +112,8 @@ def rebalance(
 
     Nothing moves while every shard is within ``tolerance`` of its fair share. Records with equal
     keys share a shard: hashing ``doc_id`` spreads a large group of copies, while ``key="text"``
-    keeps copies together at the price of balance. An empty table gives evenly dealt slots.
+    keeps copies together at the price of balance. An empty table gives evenly dealt slots. A record
+    is never split, so one that exceeds a fair share makes its shard larger than the others.
     """
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"n_shards must be between 1 and the {n_slots} slots")

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from stillroom.llm import queries, sharding
 from stillroom.llm.sharding import SlotMap
@@ -41,6 +42,19 @@ def test_even_shards_although_a_third_of_the_rows_are_copies(spark, small, tmp_p
     assert "Python" not in corpus.plan(result) and corpus.plan(result).count("Exchange") == 1
 
 
+def test_the_map_deals_the_heaviest_slots_first_to_the_lightest_shard(records, tmp_path):
+    slots, totals, loads, owners = {}, Counter(), [0] * 5, {}
+    for doc_id, size in records.collect():
+        slots[doc_id] = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42) % sharding.N_SLOTS
+        totals[slots[doc_id]] += size
+    for slot in sorted(totals, key=lambda slot: (-totals[slot], slot)):
+        owners[slot] = loads.index(min(loads))
+        loads[owners[slot]] += totals[slot]
+    routed = sharding.route(records, sharding.rebalance(records, str(tmp_path), 5))
+    expected = [(doc_id, slot, owners[slot]) for doc_id, slot in slots.items()]
+    assert routed.select("doc_id", "virtual_slot", "shard").collect() == expected
+
+
 def test_growing_and_shrinking_move_only_what_they_must(spark, records, tmp_path):
     eight = sharding.rebalance(records, str(tmp_path), 8)
     assert sharding.rebalance(records, str(tmp_path), 8) == eight
