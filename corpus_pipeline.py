@@ -3,6 +3,7 @@
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
 read again, so a lost executor never sends the work back further than the current stage. All stages
 but the last return the columns that they were given, and an empty table passes through them all.
+Extra columns may have any names, and every stage reads texts whole, however long they are.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: that with the least id, never null."""
+    """Keep one row of each group of copies and near copies: that with the least id, nulls last."""
     return simhash.deduplicate(docs)
 
 
@@ -42,7 +43,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row into pieces, each with its ids and its place in a training sequence."""
+    """Tokenise every row into pieces, each with its ids and its place in a training sequence.
+
+    A null or empty text is the end id alone, and a long one many pieces. Repeated rows and null ids
+    are packed like any other; the other columns are left behind.
+    """
     packed = packing.pack(packing.cut(docs, queries.corpus_tokenizer(spark)))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
