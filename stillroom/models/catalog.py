@@ -98,7 +98,7 @@ def save_student(
 def load_student(spark: SparkSession, folder: str, feature_ids: np.ndarray) -> Student:
     """Read what ``save_student`` wrote."""
     manifest = files.read_json(spark, f"{folder}/student.json")
-    model_type, task = manifest["model_type"], manifest["task"]
+    model_type, task = manifest["model_type"], manifest.get("task")
     is_binary = manifest.get("n_classes", 2) == 2
 
     def table(name: str) -> pa.Table:
