@@ -18,7 +18,7 @@ from stillroom.llm.frames import let, with_fields
 _HEX_DIGITS = 64
 _AFTER_SENTENCE = "'(?<=[.!?] )'"
 # The longest leaves that stay whole with and without a stop, and the mean length of the others.
-_MAX_SENTENCE, _MAX_FRAGMENT, _MEAN_PART = 200, 32, 16
+_MAX_SENTENCE, _MAX_FRAGMENT, _MEAN_PART = 1000, 32, 16
 
 
 def _hash(level: str, content: str) -> str:

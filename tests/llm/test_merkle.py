@@ -18,7 +18,7 @@ def digest(level, content):
 
 def plain_leaves(line):
     for whole in re.split("(?<=[.!?] )", line):
-        is_short = len(whole) <= (200 if whole.rstrip(" ").endswith(tuple(".!?")) else 32)
+        is_short = len(whole) <= (1000 if whole.rstrip(" ").endswith(tuple(".!?")) else 32)
         endings = {} if is_short else {i: whole[i - 3 : i] for i in range(3, len(whole))}
         cuts = [i for i, x in endings.items() if x[1] != x[2] and zlib.crc32(x.encode()) % 16 == 0]
         yield from (whole[start:stop] for start, stop in pairwise([0, *cuts, len(whole)]))
