@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -27,7 +27,7 @@ from stillroom.operators.ordering import summed
 from stillroom.operators.subwords import WordPieces, encode
 from stillroom.operators.teacher_outputs import loss_and_accuracy
 from stillroom.operators.vectorizer import count_terms, with_terms
-from stillroom.options import EncodingOptions, TeacherOptions, VectorizerOptions
+from stillroom.options import EncodingOptions, FinetuneOptions, TeacherOptions, VectorizerOptions
 from stillroom.sources import files
 from stillroom.sources.stored import current_version, new_version
 from stillroom.sources.tables import collect_bounded, read_table, table_path
@@ -99,7 +99,7 @@ class Teacher:
     @property
     def name(self) -> str:
         """A checkpoint name that no teacher with other weights has."""
-        return f"teacher-{_digest(self.weights)[:16]}"
+        return f"teacher-{weights_digest(self.weights)[:16]}"
 
     def margins(self, encoded: DataFrame) -> DataFrame:
         """Replace ``features`` by ``margin``, the second logit minus the first."""
@@ -133,7 +133,14 @@ class Progress:
         losses = [epoch["figures"].get("val/loss") for epoch in self.epochs]
         return len(losses) - 1 if None in losses else losses.index(min(losses))
 
-    def is_finished(self, options: TeacherOptions) -> bool:
+    def checkpoint(self, folder: str, epoch: int | None = None) -> tuple[str, str]:
+        """Where the weights of an epoch are, by default of the best, and their digest."""
+        if not self.epochs:
+            raise FileNotFoundError(f"no teacher checkpoint in {folder}")
+        record = self.epochs[self.best_epoch if epoch is None else epoch]
+        return f"{folder}/checkpoints/{record['checkpoint']}", record["sha256"]
+
+    def is_finished(self, options: TeacherOptions | FinetuneOptions) -> bool:
         """Whether the epochs or the patience have run out."""
         if not self.epochs:
             return False
@@ -156,44 +163,54 @@ class Progress:
         return pa.Table.from_pylist(points)
 
 
-def _digest(weights: np.ndarray) -> str:
+def weights_digest(weights: np.ndarray) -> str:
+    """A SHA-256 of the weights, to which the sign of a zero makes no difference."""
     return hashlib.sha256((weights + 0.0).tobytes()).hexdigest()
 
 
 def load_teacher(spark: SparkSession, folder: str, epoch: int | None = None) -> Teacher:
     """The teacher after an epoch, by default the best. Fails if it is missing or damaged."""
-    progress = Progress.load(spark, folder)
-    if not progress.epochs:
-        raise FileNotFoundError(f"no teacher checkpoint in {folder}")
+    checkpoint, digest = Progress.load(spark, folder).checkpoint(folder, epoch)
     settings = files.read_json(spark, f"{folder}/encoder.json")
     encoder = _ENCODERS[settings.pop("kind")](**settings)
-    record = progress.epochs[progress.best_epoch if epoch is None else epoch]
-    checkpoint = f"{folder}/checkpoints/{record['checkpoint']}"
     saved = collect_bounded(read_table(spark, checkpoint, "weights"), "teacher weights")
     weights = sum_by(saved["position"].to_numpy(), saved["weight"].to_numpy(), encoder.size + 1)
-    if _digest(weights) != record["sha256"]:
+    if weights_digest(weights) != digest:
         raise ValueError(f"the teacher checkpoint {checkpoint} is damaged")
     return Teacher(encoder, weights)
 
 
-def _save_epoch(
-    spark: SparkSession, folder: str, teacher: Teacher, earlier: Progress, figures: dict
+def record_epoch(
+    spark: SparkSession,
+    folder: str,
+    earlier: Progress,
+    figures: dict,
+    weights: np.ndarray,
+    tables: Mapping[str, pa.Table],
 ) -> Progress:
-    used = np.flatnonzero(teacher.weights).astype(np.int32)
+    """Add a checkpoint with the tables that hold an epoch's weights. It counts only when whole."""
     with new_version(spark, f"{folder}/checkpoints") as checkpoint:
         record = {
             "figures": figures,
             "checkpoint": checkpoint.rpartition("/")[2],
-            "sha256": _digest(teacher.weights),
+            "sha256": weights_digest(weights),
             "finished_at": datetime.now(UTC).isoformat(),
         }
         progress = Progress((*earlier.epochs, record))
-        weights = pa.table({"position": used, "weight": teacher.weights[used].astype(np.float32)})
-        files.write_small_table(spark, table_path(checkpoint, "weights"), weights)
+        for name, table in tables.items():
+            files.write_small_table(spark, table_path(checkpoint, name), table)
         files.write_json(spark, f"{checkpoint}/epochs.json", progress.epochs)
     return progress
 
 
+def _save_epoch(
+    spark: SparkSession, folder: str, teacher: Teacher, earlier: Progress, figures: dict
+) -> Progress:
+    used = np.flatnonzero(teacher.weights).astype(np.int32)
+    weights = pa.table({"position": used, "weight": teacher.weights[used].astype(np.float32)})
+    return record_epoch(spark, folder, earlier, figures, teacher.weights, {"weights": weights})
+
+
 def learning_rate(epochs_done: float, options: TeacherOptions) -> float:
     """A linear rise over the warm-up, then a linear fall to zero at ``max_epochs``."""
     if epochs_done < options.warmup_epochs:

@@ -67,6 +67,10 @@ class WordPieces:
             raise ValueError(f"the sub-word vocabulary lacks {', '.join(missing)}")
         return cls(ids)
 
+    def table(self) -> pa.Table:
+        """The rows that ``from_table`` reads."""
+        return pa.table({"piece_id": list(self.ids.values()), "piece": list(self.ids)})
+
     def cut(self, word: str) -> tuple[int, ...]:
         """A word's pieces, longest first from the left, or a single [UNK]."""
         pieces, start = [], 0
@@ -113,6 +117,14 @@ class WordPieces:
         ids = np.insert(ids, np.repeat(offsets, 2)[1:-1], marks)
         return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets)), ids)
 
+    def padded(self, sequences: pa.ListArray, width: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and attention masks, padded to the longest sequence and at least to ``width``."""
+        lengths = sequences.value_lengths().to_numpy()
+        mask = np.arange(max(width, lengths.max())) < lengths[:, None]
+        ids = np.full(mask.shape, self.ids["[PAD]"], np.int64)
+        ids[mask] = sequences.flatten()
+        return ids, mask.astype(np.int32)
+
 
 def _from_pieces(
     documents: DataFrame,
@@ -176,11 +188,8 @@ def score_batches(
     least_width = options.max_length if options.padding == "max_length" else 0
 
     def ask(sequences: pa.ListArray) -> np.ndarray:
-        lengths = sequences.value_lengths().to_numpy()
-        mask = np.arange(max(least_width, lengths.max())) < lengths[:, None]
-        ids = np.full(mask.shape, vocabulary.ids["[PAD]"], np.int64)
-        ids[mask] = sequences.flatten()
-        answer = np.asarray(teacher(ids, mask.astype(np.int32)), np.float64)
+        ids, mask = vocabulary.padded(sequences, least_width)
+        answer = np.asarray(teacher(ids, mask), np.float64)
         if answer.shape != (len(ids), 2):
             raise ValueError(f"{len(ids)} texts need two logits each, not {answer.shape}")
         return answer

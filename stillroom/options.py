@@ -124,6 +124,36 @@ class TeacherOptions:
         _between(self, "hash_bits", 4, 22)
 
 
+@dataclass(frozen=True)
+class FinetuneOptions:
+    """Fine-tuning a pretrained transformer, whose tables lie in ``model_dir`` or the data folder.
+
+    Up to ``max_replicas`` replicas each take ``batch_size`` reviews per step, and are averaged
+    after about ``steps_per_round`` steps; a single replica is plain sequential AdamW. Rate and
+    warm-up are given for that case. Each of n replicas takes an n-th of the steps, so its warm-up
+    is n times as short and its rate n times as high, but at most ``max_rate_scale`` times.
+    """
+
+    max_epochs: int = 10
+    patience: int = 2
+    batch_size: int = 16
+    learning_rate: float = 1e-5
+    warmup_steps: int = 500
+    weight_decay: float = 0.1
+    max_replicas: int = 1024
+    max_rate_scale: float = 64
+    steps_per_round: int = 64
+    n_heads: int = 2
+    model_dir: str | None = None
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        _positive(self, "max_epochs", "patience", "batch_size", "learning_rate")
+        _positive(self, "max_replicas", "max_rate_scale", "steps_per_round", "n_heads")
+        _between(self, "warmup_steps", 0, float("inf"))
+        _between(self, "weight_decay", 0, 1)
+
+
 @dataclass(frozen=True)
 class BoostingOptions:
     """A boosted teacher. ``step_size`` is the share of each round's Newton step that is taken."""
@@ -239,6 +269,7 @@ class Options:
     vectorizer: VectorizerOptions = VectorizerOptions()
     encoding: EncodingOptions = EncodingOptions()
     teacher: TeacherOptions = TeacherOptions()
+    finetune: FinetuneOptions = FinetuneOptions()
     boosting: BoostingOptions = BoostingOptions()
     distill: DistillOptions = DistillOptions()
     student: StudentOptions = StudentOptions()

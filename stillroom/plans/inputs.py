@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from stillroom.models.finetuning import TransformerTeacher
 from stillroom.operators.corpus import chosen, distinct_reviews, with_folds
 from stillroom.operators.metrics import current_predictions
 from stillroom.operators.teacher_outputs import current_margins, of_checkpoint
@@ -71,6 +72,12 @@ class Inputs:
         """The sub-word vocabulary with its weights."""
         return collect_bounded(self.table("word_pieces"), "word pieces")
 
+    def transformer(self) -> TransformerTeacher:
+        """The pretrained transformer of the data folder, or of the one that the options name."""
+        tuning, encoding = self.options.finetune, self.options.encoding
+        folder = tuning.model_dir or self.data_dir
+        return TransformerTeacher.pretrained(self.spark, folder, encoding, tuning.n_heads)
+
     def with_stop_words(self) -> Options:
         """The options with the vectorizer's stop list filled in."""
         vectorizer = with_stop_words(self.spark, self.data_dir, self.options.vectorizer)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.probability import sigmoid
 from stillroom.functions.sql import quoted
+from stillroom.models.finetuning import TransformerTeacher, finetune
 from stillroom.models.onnx_teacher import onnx_teacher
 from stillroom.models.teacher import Progress, Teacher, load_teacher, train_teacher
 from stillroom.operators import teacher_outputs
@@ -55,6 +56,12 @@ def write_test_results(scored: DataFrame, folder: str) -> None:
     files.write_json(scored.sparkSession, f"{folder}/test_results.json", figures)
 
 
+def saved_teacher(spark: SparkSession, folder: str) -> Teacher | TransformerTeacher:
+    """The best checkpoint in the folder of a training or fine-tuning run."""
+    is_transformer = TransformerTeacher.is_saved_in(spark, folder)
+    return (TransformerTeacher.load if is_transformer else load_teacher)(spark, folder)
+
+
 def teacher_score(
     spark: SparkSession,
     data_dir: str,
@@ -68,13 +75,20 @@ def teacher_score(
 
     The logits replace those in ``out_dir`` as a whole, so two teachers' outputs never mix.
     """
-    teacher = load_teacher(spark, teacher_dir)
+    teacher = saved_teacher(spark, teacher_dir)
     columns = (f"{quoted(id_column)} AS review_id", f"{quoted(text_column)} AS text")
     scored = teacher.score(read_table(spark, data_dir, table).selectExpr(*columns))
     logits = _as_logged(scored, teacher.name).withColumnRenamed("review_id", id_column)
     return store(logits, f"{files.output_dir(spark, out_dir)}/logits")
 
 
+def _score_and_test(inputs: Inputs, folded: DataFrame, folder: str) -> DataFrame:
+    logits = teacher_score(inputs.spark, inputs.data_dir, folder, folder)
+    labelled = distinct_reviews(folded, "fold", "label").join(logits, "review_id")
+    write_test_results(labelled, folder)
+    return labelled
+
+
 def train_and_test(start: Teacher, inputs: Inputs, folded: DataFrame, folder: str) -> DataFrame:
     """Train into a folder, store there the logits of all reviews, and report on the test fold.
 
@@ -84,17 +98,28 @@ def train_and_test(start: Teacher, inputs: Inputs, folded: DataFrame, folder: st
     pin_options(spark, folder, options)
     reviews = fold_reviews(folded, "fit", "val")
     train_teacher(start, reviews, folder, options.teacher, options.execution.run_id)
-    logits = teacher_score(spark, inputs.data_dir, folder, folder)
-    labelled = distinct_reviews(folded, "fold", "label").join(logits, "review_id")
-    write_test_results(labelled, folder)
-    return labelled
+    return _score_and_test(inputs, folded, folder)
+
+
+def finetune_and_test(
+    start: TransformerTeacher, inputs: Inputs, folded: DataFrame, folder: str
+) -> DataFrame:
+    """Like ``train_and_test``, for a pretrained transformer."""
+    spark, options = inputs.spark, inputs.options
+    pin_options(spark, folder, options)
+    reviews = fold_reviews(folded, "fit", "val")
+    finetune(start, reviews, folder, options.finetune, options.execution.run_id)
+    return _score_and_test(inputs, folded, folder)
+
+
+def _epoch_columns(progress: Progress) -> tuple[str, str]:
+    return f"{progress.best_epoch} AS best_epoch", f"{len(progress.epochs)} AS epochs_run"
 
 
 def _training_report(start: Teacher, inputs: Inputs, out_dir: str | None) -> DataFrame:
     folder = files.output_dir(inputs.spark, out_dir)
     labelled = train_and_test(start, inputs, inputs.folded(), folder)
-    progress = Progress.load(inputs.spark, folder)
-    epochs = (f"{progress.best_epoch} AS best_epoch", f"{len(progress.epochs)} AS epochs_run")
+    epochs = _epoch_columns(Progress.load(inputs.spark, folder))
     return labelled.selectExpr("review_id", "fold", "label", *LOGIT_COLUMNS, *epochs)
 
 
@@ -115,6 +140,24 @@ def teacher_tune_pieces(
     return _training_report(Teacher.pretrained(inputs.word_pieces()), inputs, out_dir)
 
 
+def teacher_finetune(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """Fine-tune a pretrained transformer, and score the labelled reviews before and after.
+
+    Training stops early on the validation loss; run again, it resumes where it stopped. The folder
+    gets the checkpoints, the log of each epoch, the test results and the best checkpoint's logits
+    for every review, so it can be the ``data.teacher_dir`` of any distillation.
+    """
+    inputs, folder = Inputs(spark, data_dir, options), files.output_dir(spark, out_dir)
+    start, folded = inputs.transformer(), inputs.folded()
+    tuned = finetune_and_test(start, inputs, folded, folder)
+    untuned = start.logits(folded.select("review_id", "text"))
+    before = distinct_reviews(untuned, f"{sigmoid('(logit_1 - logit_0)')} AS start_prob_1")
+    outputs = ("start_prob_1", *LOGIT_COLUMNS, *_epoch_columns(Progress.load(spark, folder)))
+    return tuned.join(before, "review_id").selectExpr("review_id", "fold", "label", *outputs)
+
+
 def _pin_teacher(spark: SparkSession, path: str, identity: dict, answers: list) -> None:
     """Record what a teacher is and how it answers to fixed texts, and refuse any other later."""
     if not files.exists(spark, path):
@@ -139,16 +182,22 @@ def teacher_batch_score(
 ) -> DataFrame:
     """Run a teacher over every review once and store its logits.
 
-    ``teacher`` is any function of piece ids and masks, or the path of an ONNX model; by default it
-    is the one in the word piece weights. The input files are read as a stream, which commits each
-    portion and records it as finished, so a later run scores only new files and rereads no output.
+    ``teacher`` is any function of piece ids and masks, the folder of a fine-tuning run, which
+    brings its own encoder, or the path of an ONNX model; by default it is the one in the word piece
+    weights. The input files are read as a stream, which commits each portion and records it as
+    finished, so a later run scores only new files and rereads no output.
 
     A later run must bring the same teacher, which is known by a digest of all its weights. A
     function is known by its pickled code and data, or by ``teacher_version`` if that is given;
     give it for one that fetches its weights from elsewhere.
     """
     out_dir = files.output_dir(spark, out_dir)
-    word_pieces = Inputs(spark, data_dir).word_pieces()
+    if isinstance(teacher, str) and TransformerTeacher.is_saved_in(spark, teacher):
+        tuned = TransformerTeacher.load(spark, teacher)
+        teacher, teacher_version, word_pieces = tuned.network, tuned.name, tuned.vocabulary.table()
+        options = replace(options, encoding=tuned.encoding)
+    else:
+        word_pieces = Inputs(spark, data_dir).word_pieces()
     vocabulary, is_function = WordPieces.from_table(word_pieces), callable(teacher)
     if is_function:
         version = teacher_version or hashlib.sha256(cloudpickle.dumps(teacher)).hexdigest()

@@ -33,6 +33,8 @@ SCHEMAS = {
         config_path string, metrics string, created_at timestamp""",
     "stop_words": "word string",
     "word_pieces": "piece_id bigint, piece string, weight_0 double, weight_1 double",
+    "piece_vectors": "piece_id bigint, vector array<float>",
+    "transformer_weights": "row_id bigint, tensor_name string, row_no int, row_values array<float>",
     "saved_terms": "feature_id bigint, term string, idf double",
     "saved_nodes": """node_id bigint, model_id string, model_type string, task_type string,
         tree_no int, is_leaf boolean, left_id bigint, right_id bigint, feature_id bigint,
