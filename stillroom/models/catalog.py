@@ -21,10 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.sql import literals
 from stillroom.models.base import Student, TrainingSet, score_each
+from stillroom.models.class_svm import ClassSvmStudent, fit_class_svm
 from stillroom.models.forest import Forest, TreeStudent
 from stillroom.models.linear import LinearStudent, fit_logistic, fit_ridge
 from stillroom.models.multinomial import MultinomialStudent, fit_multinomial
-from stillroom.models.naive_bayes import BayesStudent, fit_naive_bayes
+from stillroom.models.naive_bayes import (
+    BayesStudent,
+    ClassBayesStudent,
+    fit_class_bayes,
+    fit_naive_bayes,
+)
 from stillroom.models.svm import SvmStudent, fit_svm
 from stillroom.models.tree_growth import grow_forests
 from stillroom.operators.vectorizer import Vectorizer
@@ -66,9 +72,8 @@ def fit_student(training: TrainingSet, options: StudentOptions, task: str) -> St
 
 def _fit(training: TrainingSet, options: StudentOptions, task: str) -> Student:
     is_classifier = task == "classification"
-    takes_any_classes = is_classifier and options.model_type in (*TREE_TYPES, "linear")
-    if training.n_classes != 2 and not takes_any_classes:
-        raise ValueError("only tree, forest and linear classifiers take other than two classes")
+    if training.n_classes != 2 and not is_classifier:
+        raise ValueError("only classifiers take other than two classes")
     if is_classifier and options.class_weight == "balanced":
         training = training.balanced()
     if options.model_type in TREE_TYPES:
@@ -76,7 +81,8 @@ def _fit(training: TrainingSet, options: StudentOptions, task: str) -> Student:
         [forest] = grow_forests(training, [replace(options, criterion=criterion)])
         return TreeStudent(options.model_type, task, forest)
     if training.n_classes != 2:
-        return fit_multinomial(training, options)
+        fits = {"linear": fit_multinomial, "svm": fit_class_svm, "naive_bayes": fit_class_bayes}
+        return fits[options.model_type](training, options)
     if options.model_type == "linear":
         return fit_logistic(training, options) if is_classifier else fit_ridge(training, options)
     if options.model_type == "svm":
@@ -115,10 +121,15 @@ def load_student(spark: SparkSession, folder: str, feature_ids: np.ndarray) -> S
         student = LinearStudent.from_weights(*placed("saved_weights"), len(feature_ids))
     elif model_type == "linear":
         student = MultinomialStudent.from_weights(*placed("class_weights"))
-    elif model_type == "svm":
+    elif model_type == "svm" and is_binary:
         student = SvmStudent.from_machine(table("saved_machine"), task)
-    elif model_type == "naive_bayes":
+    elif model_type == "svm":
+        student = ClassSvmStudent.from_machines(table("class_machines"))
+    elif model_type == "naive_bayes" and is_binary:
         student = BayesStudent.from_moments(*placed("saved_moments"), manifest["prior_1"])
+    elif model_type == "naive_bayes":
+        priors = [manifest[f"prior_{place}"] for place in range(manifest["n_classes"])]
+        student = ClassBayesStudent.from_moments(*placed("class_moments"), priors)
     else:
         raise ValueError(f"{folder} holds a student of the unknown type {model_type!r}")
     student.settings = manifest.get("settings", {})

@@ -12,8 +12,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-from stillroom.models.base import Student, TrainingSet
-from stillroom.models.sparse import SparseRows, sigmoid, sum_by
+from stillroom.models.base import Student, TrainingSet, verdict
+from stillroom.models.sparse import (
+    SparseRows,
+    as_column,
+    as_matrix,
+    log_softmax,
+    matrix_sum,
+    sigmoid,
+    sum_by,
+)
 from stillroom.options import StudentOptions
 
 
@@ -69,3 +77,60 @@ def fit_naive_bayes(training: TrainingSet, options: StudentOptions) -> BayesStud
     variances = np.maximum(squares - means**2, 0)
     smoothing = options.var_smoothing * (variances[2].max() or 1.0)
     return BayesStudent(prior_1, means[:2], variances[:2] + smoothing)
+
+
+@dataclass(eq=False)
+class ClassBayesStudent(Student):
+    """For any number of classes (first axis), the prior and every feature's mean and variance."""
+
+    priors: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+    model_type: str = "naive_bayes"
+    task: str = "classification"
+
+    @classmethod
+    def from_moments(
+        cls, moments: pa.Table, positions: np.ndarray, priors: list[float]
+    ) -> ClassBayesStudent:
+        """Build from the saved table and the vector position of each row's feature."""
+        moments = moments.take(np.argsort(positions))
+        return cls(np.array(priors), *(as_matrix(moments[x]).T for x in ("means", "variances")))
+
+    @property
+    def n_classes(self) -> int:
+        return len(self.priors)
+
+    def predict(self, rows: SparseRows) -> dict[str, np.ndarray]:
+        """Start from the likelihood of a row of zeros, and correct it for the entries there are."""
+        at_zero = -0.5 * (self.means**2 / self.variances + np.log(self.variances)).sum(axis=1)
+        logits = np.full((rows.n_rows, self.n_classes), -np.inf)
+        for place in np.flatnonzero(self.priors):
+            mean, variance = self.means[place, rows.feature], self.variances[place, rows.feature]
+            change = sum_by(rows.row, rows.value * (mean - rows.value / 2) / variance, rows.n_rows)
+            logits[:, place] = math.log(self.priors[place]) + at_zero[place] + change
+        return verdict(np.exp(log_softmax(logits)))
+
+    def tables(self, model_id: str, feature_ids: np.ndarray) -> dict[str, pa.Table]:
+        moments = {"means": as_column(self.means.T), "variances": as_column(self.variances.T)}
+        return {"class_moments": pa.table({"feature_id": feature_ids, **moments})}
+
+    def info(self) -> dict[str, Any]:
+        return {f"prior_{place}": float(prior) for place, prior in enumerate(self.priors)}
+
+
+def fit_class_bayes(training: TrainingSet, options: StudentOptions) -> ClassBayesStudent:
+    """Take the moments of all classes in one pass. A class without weight is never predicted."""
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        rows = SparseRows.of(batch["features"])
+        by_class = as_matrix(batch["target"]).T * batch["sample_weight"].to_numpy()
+        weights = [*by_class, np.ones(rows.n_rows)]
+        return np.array([rows.column_sums(own, power) for power in (1, 2) for own in weights])
+
+    totals = np.append(training.weight * training.mean_target, training.n_rows)
+    sums = matrix_sum(training.rows, of_batch).reshape(2, len(totals), -1)
+    means, squares = sums / np.where(totals > 0, totals, 1)[:, None]
+    variances = np.maximum(squares - means**2, 0)
+    smoothing = options.var_smoothing * (variances[-1].max() or 1.0)
+    return ClassBayesStudent(training.mean_target, means[:-1], variances[:-1] + smoothing)

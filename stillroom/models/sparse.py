@@ -8,6 +8,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.where(margins >= 0, 1.0, odds) / (1.0 + odds)
 
 
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    """The log probabilities that belong to each row of logits."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
 def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of the values in each of ``n_groups`` numbered groups."""
     return np.bincount(groups, values, n_groups).astype(np.float64, copy=False)
@@ -72,6 +80,10 @@ class SparseRows:
         """Each row's inner product with a dense vector."""
         return sum_by(self.row, self.value * weights[self.feature], self.n_rows)
 
+    def column_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
+        """Each feature's sum of a power of its values, given one weight per row."""
+        return sum_by(self.feature, self.value**power * weights[self.row], self.n_features)
+
     def in_rows(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For all entries of the given rows: which of them it is in, and the entry's number."""
         return _spans(self.row_bounds, rows)
@@ -135,3 +147,16 @@ def map_features(
                 yield pa.record_batch(columns, names=names)
 
     return documents.mapInArrow(convert, schema)
+
+
+def matrix_sum(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of one matrix per batch. Executors do all the adding, so only one is collected."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(of_batch, batches))
+        if np.ndim(total):
+            yield pa.record_batch({"row_no": np.arange(len(total)), "sums": as_column(total)})
+
+    partial = rows.mapInArrow(add_up, "row_no bigint, sums array<double>")
+    sums = vector_to_array(Summarizer.sum(array_to_vector(partial["sums"]))).alias("sums")
+    return as_matrix(partial.groupBy("row_no").agg(sums).toArrow().sort_by("row_no")["sums"])

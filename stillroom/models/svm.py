@@ -16,6 +16,7 @@ from stillroom.functions.sql import exprs
 from stillroom.models.base import Student, TrainingSet, verdict
 from stillroom.models.hinge import fit_hinge, fit_tube
 from stillroom.models.kernels import Kernel, KernelFeatures
+from stillroom.models.linear import Solution
 from stillroom.models.sparse import SparseRows, map_features, sigmoid
 from stillroom.operators.frame import soft_label_rows
 from stillroom.options import StudentOptions
@@ -128,29 +129,35 @@ def _fit_curve(margins: DataFrame) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
+def as_machine(task: str, solution: Solution, features: KernelFeatures | None) -> SvmStudent:
+    """The machine that a linear solution stands for, on a kernel's explicit features or on none."""
+    coef, intercept, converged = solution
+    if features is None:
+        return SvmStudent(task, coef, intercept, converged=converged)
+    n_terms = features.landmarks.n_features
+    return SvmStudent(
+        task=task,
+        coef=math.sqrt(features.kernel.slope) * coef[:n_terms],
+        intercept=intercept,
+        kernel=features.kernel,
+        emptiness_coef=float(coef[n_terms]),
+        landmarks=features.landmarks,
+        landmark_coef=features.whitening @ coef[n_terms + 1 :],
+        kernel_error=features.error,
+        converged=converged,
+    )
+
+
 def _linear_problem(
     training: TrainingSet, options: StudentOptions, task: str
 ) -> tuple[TrainingSet, Callable[[TrainingSet], SvmStudent]]:
     """The rows with the kernel's explicit features, and what fits a machine to any part of them."""
     fit_linear = fit_hinge if task == "classification" else fit_tube
-    kernel, n_terms = Kernel.for_training(training, options), training.n_features
+    kernel = Kernel.for_training(training, options)
     features = None if kernel.name == "linear" else KernelFeatures.fit(training, kernel, options)
 
     def fit(rows: TrainingSet) -> SvmStudent:
-        coef, intercept, converged = fit_linear(rows, options)
-        if features is None:
-            return SvmStudent(task, coef, intercept, converged=converged)
-        return SvmStudent(
-            task=task,
-            coef=math.sqrt(features.kernel.slope) * coef[:n_terms],
-            intercept=intercept,
-            kernel=features.kernel,
-            emptiness_coef=float(coef[n_terms]),
-            landmarks=features.landmarks,
-            landmark_coef=features.whitening @ coef[n_terms + 1 :],
-            kernel_error=features.error,
-            converged=converged,
-        )
+        return as_machine(task, fit_linear(rows, options), features)
 
     return (features.transform(training) if features else training), fit
 

@@ -58,13 +58,13 @@ def test_a_tree_of_four_classes_takes_the_best_splits(training, criterion):
             pending += zip((tree.left[node], tree.right[node]), taken)
 
 
-def test_forests_and_class_weights_take_four_classes_and_other_students_refuse(training):
+def test_forests_and_class_weights_take_four_classes_and_regressors_refuse(training):
     options = StudentOptions("random_forest", "balanced", n_estimators=40, max_depth=1)
     student = fit_student(training, options, "classification")
     np.testing.assert_allclose(student.predict(PROBLEM.rows)["probs"].sum(axis=1), 1)
     np.testing.assert_allclose(student.forest.value[:40].mean(axis=0), 0.25, atol=0.01)
     with pytest.raises(ValueError, match="two classes"):
-        fit_student(training, replace(options, model_type="svm"), "classification")
+        fit_student(training, replace(options, model_type="svm"), "regression")
 
 
 @pytest.mark.parametrize(("l1", "l2"), [(0, 1), (0, 0), (0.5, 0), (0.3, 0.3)])
