@@ -90,6 +90,8 @@ def deduplicate(
     keyed = docs.withColumn(key, F.expr(identity))
     rows = keyed.select(F.col(key).alias("doc_id"), fingerprint(shingle_words).alias("fingerprint"))
     winners = group_fingerprints(rows, max_distance).where("doc_id = component_id")
+    # Stored keys come back with nullable fields, and a join that had to cast would shuffle again.
+    keyed = keyed.withColumn(key, F.col(key).cast(winners.schema["doc_id"].dataType))
     # Tasks drop their repeated rows before the one shuffle that the join needs anyway.
     kept = keyed.dropDuplicates([key]).join(winners.selectExpr(f"doc_id AS {key}"), key, "semi")
     return kept.drop(key)

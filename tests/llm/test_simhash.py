@@ -113,6 +113,20 @@ def test_every_component_keeps_exactly_one_row_whatever_the_ids(spark):
     assert corpus.ordered(found) == corpus.ordered((k, text.lower()) for k, text in expected)
 
 
+def test_deduplication_shuffles_the_texts_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = simhash.deduplicate(corpus.frame(spark, [(1, "one text"), (2, "one text")]))
+        step = kept._jdf.queryExecution().executedPlan().initialPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    way_of_the_texts = []
+    while step.children().nonEmpty():
+        way_of_the_texts.append(step.nodeName())
+        step = step.children().head()
+    assert way_of_the_texts.count("Exchange") == 1
+
+
 def test_an_impossible_distance_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         linked(spark, [1], 20)
