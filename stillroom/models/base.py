@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from types import MappingProxyType
 from typing import Any
 
@@ -47,8 +47,13 @@ class TrainingSet:
     mean_target: float | np.ndarray
 
     @classmethod
-    def of(cls, frame: DataFrame, n_features: int) -> TrainingSet:
-        """Measure a frame. Fits read it many times, so its features should be checkpointed."""
+    def of(
+        cls, frame: DataFrame, n_features: int, known: tuple[int, float, float] | None = None
+    ) -> TrainingSet:
+        """Measure a frame, unless its rows, weight and weighted sum of targets are ``known``.
+
+        Fits read it many times, so its features should be checkpointed.
+        """
         target, weighted = "double(target)", "sum(sample_weight * target)"
         if isinstance(frame.schema["target"].dataType, ArrayType):
             fewest, n_classes = frame.selectExpr("min(size(target))", "max(size(target))").first()
@@ -61,7 +66,8 @@ class TrainingSet:
                 target, weighted = "cast(target AS array<double>)", f"array({', '.join(sums)})"
         columns = ("review_id", "features", f"{target} AS target", "double(sample_weight)")
         rows = frame.selectExpr(*columns)
-        n_rows, weight, totals = rows.selectExpr("count(*)", "sum(sample_weight)", weighted).first()
+        measures = ("count(*)", "sum(sample_weight)", weighted)
+        n_rows, weight, totals = known or rows.selectExpr(*measures).first()
         if not n_rows:
             raise ValueError("no training review has a usable teacher output")
         if not n_features:
@@ -93,7 +99,7 @@ class TrainingSet:
         rows = self.rows.selectExpr("*", f"{total} AS total").selectExpr(
             "review_id", "features", f"{target} AS target", "sample_weight * total AS sample_weight"
         )
-        return TrainingSet(rows, self.n_features, self.n_rows, self.weight, mean)
+        return replace(self, rows=rows, mean_target=mean)
 
     def feature_sums(self, *terms: str) -> list[np.ndarray]:
         """Per feature, the sum of each SQL term over its non-zero values, which are named ``x``."""

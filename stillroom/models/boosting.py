@@ -2,7 +2,8 @@
 
 A pass over the data costs little more for many trees than for one, so every round grows a batch of
 them, each on its own resample and candidate features, towards the Newton step of the log loss. They
-find different terms, and one more Newton step says how much of their sum to add.
+find different terms, and one more Newton step says how much of their sum to add. The features are
+binned before the first round, and all rounds grow and apply their trees on the bins.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from stillroom.functions.probability import sigmoid
 from stillroom.functions.sql import literal
 from stillroom.models.base import TrainingSet
+from stillroom.models.binned_rows import BinnedRows, BinnedSet, with_bins
 from stillroom.models.cut_points import CutPoints
 from stillroom.models.forest import Forest
-from stillroom.models.sparse import SparseRows
 from stillroom.models.tree_growth import grow_forests
 from stillroom.operators.teacher_outputs import loss_and_accuracy
 from stillroom.options import BoostingOptions, StudentOptions
@@ -66,14 +67,20 @@ def _tree_options(options: BoostingOptions, round_no: int) -> StudentOptions:
     )
 
 
-def _with_lift(rows: DataFrame, forest: Forest) -> DataFrame:
+def _with_lift(rows: DataFrame, forest: Forest, n_features: int) -> DataFrame:
     groups = forest.groups()
 
-    def summed_leaves(vectors: pa.Array) -> pa.Array:
-        sparse = SparseRows.of(vectors)
+    def summed_leaves(packed: pa.Array) -> pa.Array:
+        sparse = BinnedRows(packed, n_features)
         return pa.array(sum(group.value[group.leaves(sparse)].sum(axis=0) for group in groups))
 
-    return rows.withColumn("lift", F.arrow_udf(summed_leaves, "double")(F.unwrap_udt("features")))
+    return rows.withColumn("lift", F.arrow_udf(summed_leaves, "double")("features"))
+
+
+def _steps(rows: DataFrame, n_features: int) -> TrainingSet:
+    """The rows to fit, each with its Newton step as target and its curvature as weight."""
+    steps = rows.selectExpr("*", f"{_TARGET} AS target", f"{_CURVATURE} AS sample_weight")
+    return TrainingSet.of(steps.where("NOT is_val"), n_features)
 
 
 def _newton_step(lifted: DataFrame) -> np.ndarray:
@@ -92,15 +99,13 @@ def boost(rows: DataFrame, n_features: int, options: BoostingOptions) -> Boosted
     rows = rows.selectExpr("review_id", "features", "label", "is_val", "0D AS margin")
     if rows.select("is_val").distinct().count() < 2:
         raise ValueError("boosting needs both rows to fit and rows to validate on")
-    boosted, cuts = Boosted(), None
+    cuts = CutPoints.of(_steps(rows, n_features), _tree_options(options, 0).max_bins)
+    boosted, rows = Boosted(), checkpointed(with_bins(rows, cuts))
     while not boosted.is_finished(options):
-        steps = rows.selectExpr("*", f"{_TARGET} AS target", f"{_CURVATURE} AS sample_weight")
-        training = TrainingSet.of(steps.where("NOT is_val"), n_features)
-        settings = _tree_options(options, len(boosted.forests))
-        cuts = cuts or CutPoints.of(training, settings.max_bins)
-        [forest] = grow_forests(training, [settings], cuts=cuts)
+        training = BinnedSet(**vars(_steps(rows, n_features)), cuts=cuts)
+        [forest] = grow_forests(training, [_tree_options(options, len(boosted.forests))])
         forest = replace(forest, value=forest.value - forest.value[forest.roots][forest.tree])
-        lifted = checkpointed(_with_lift(rows, forest))
+        lifted = checkpointed(_with_lift(rows, forest, n_features))
         scale, shift = options.step_size * _newton_step(lifted.where("NOT is_val"))
         moved = f"margin + {literal(scale)} * lift + {literal(shift)} AS margin"
         rows = lifted.selectExpr("* EXCEPT (margin, lift)", moved)

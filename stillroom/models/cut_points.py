@@ -18,12 +18,17 @@ from stillroom.models.sparse import SparseRows
 GRID = 2**10
 
 
+def key_type(n_features: int) -> np.dtype:
+    """The narrowest little-endian type that holds the key of any cut."""
+    return np.min_scalar_type(n_features * GRID).newbyteorder("<")
+
+
 @dataclass(frozen=True, eq=False)
 class CutPoints:
-    """All cuts as ascending ``keys`` of feature * GRID + step, and where each feature's start."""
+    """All cuts as ascending ``keys`` of feature * GRID + step."""
 
     keys: np.ndarray
-    starts: np.ndarray
+    max_bins: int
 
     @classmethod
     def of(cls, training: TrainingSet, max_bins: int) -> CutPoints:
@@ -31,7 +36,8 @@ class CutPoints:
         entries = training.rows.select(F.unwrap_udt("features").alias("x")).selectExpr(
             "inline(arrays_zip(x.indices, x.values)) AS (feature, value)"
         )
-        counts = entries.groupBy("feature", F.ceil(F.col("value") * GRID).alias("step")).count()
+        step = F.ceil(F.col("value") * GRID).alias("step")
+        counts = entries.where("value > 0").groupBy("feature", step).count()
         ranked = counts.selectExpr(
             "*",
             "sum(count) OVER (PARTITION BY feature ORDER BY step) AS n_up_to",
@@ -42,15 +48,14 @@ class CutPoints:
         cuts = ranked.where(f"n_up_to < n AND step < {GRID} AND {fills_a_bin}")
         found = cuts.selectExpr(f"feature * {GRID}L + step AS key").toArrow()["key"].to_numpy()
         zeros = np.arange(training.n_features) * GRID
-        keys = np.union1d(found, zeros).astype(np.min_scalar_type(training.n_features * GRID))
-        return cls(keys, np.searchsorted(keys, zeros))
+        return cls(np.union1d(found, zeros).astype(key_type(training.n_features)), max_bins)
 
-    def bins(self, rows: SparseRows) -> np.ndarray:
-        """For each entry, the number of its feature's last cut below its value."""
+    def below(self, rows: SparseRows) -> np.ndarray:
+        """For each positive entry, the key of its feature's last cut below its value."""
         steps = np.ceil(rows.value * GRID).clip(1, GRID).astype(np.int64)
         keys = (rows.feature * GRID + steps).astype(self.keys.dtype)
-        return np.searchsorted(self.keys, keys) - 1 - self.starts[rows.feature]
+        return self.keys[np.searchsorted(self.keys, keys) - 1]
 
-    def thresholds(self, features: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """The cuts with these numbers. Values in that bin or a higher one exceed the cut."""
-        return self.keys[self.starts[features] + bins] % GRID / GRID
+    def thresholds(self, features: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Each feature's first cut from that step of the grid upwards."""
+        return self.keys[np.searchsorted(self.keys, features * GRID + steps)] % GRID / GRID

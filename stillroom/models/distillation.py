@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stillroom.functions.probability import softened
 from stillroom.models.base import TrainingSet
 from stillroom.models.catalog import TextModel, fit_student
-from stillroom.operators.frame import Pairing, distillation_frame, pair_with_teacher
+from stillroom.operators.frame import Pairing, Tally, distillation_frame, pair_with_teacher
 from stillroom.operators.vectorizer import Vectorizer, with_tokens
 from stillroom.options import Options
 from stillroom.session import together
@@ -41,29 +42,44 @@ class Material:
     vectorizer: Vectorizer
     pairs: DataFrame
     featured: DataFrame
-    pairing: Pairing
+    tally: Tally
+
+    @property
+    def pairing(self) -> Pairing:
+        """How the reviews and the margins came together."""
+        return self.tally.pairing
 
     @classmethod
     def of(
-        cls, reviews: DataFrame, margins: DataFrame, options: Options, keep_text: bool = False
+        cls,
+        reviews: DataFrame,
+        margins: DataFrame,
+        options: Options,
+        keep_text: bool = False,
+        temperatures: Sequence[float] = (),
     ) -> Material:
-        """Tokenise distinct labelled reviews once, and fit the vectorizer on all of them."""
+        """Tokenise distinct labelled reviews once, and fit the vectorizer on all of them.
+
+        One count serves all fits at the temperature of the options and at ``temperatures``.
+        """
         kept = ["text AS kept_text"] if keep_text else []
         pairs = pair_with_teacher(reviews.selectExpr("review_id", "label", "text", *kept), margins)
         tokenized = with_tokens(pairs, options.vectorizer)
         pairs = staged(tokenized.withColumnRenamed("kept_text", "text"))
-        (vectorizer, featured), pairing = together(
+        (vectorizer, featured), tally = together(
             reviews.sparkSession,
             lambda: Vectorizer.fit_and_weigh(pairs.drop("text"), options.vectorizer),
-            lambda: Pairing.of(pairs),
+            lambda: Tally.of(pairs, (options.distill.temperature, *temperatures)),
         )
         featured = checkpointed(featured.where("margin IS NOT NULL"))
-        return cls(vectorizer, pairs.drop("tokens"), featured, pairing)
+        return cls(vectorizer, pairs.drop("tokens"), featured, tally)
 
     def distil(self, options: Options) -> Distilled:
         """Fit the student that the options describe on the reviews that have a margin."""
         frame = distillation_frame(self.featured, self.pairing, options.distill)
-        training = TrainingSet.of(frame, self.vectorizer.size)
+        is_tallied = options.distill.temperature in self.tally.soft_sums
+        totals = self.tally.totals(options.distill) if is_tallied else None
+        training = TrainingSet.of(frame, self.vectorizer.size, totals)
         student = fit_student(training, options.student, options.distill.task)
         return Distilled(TextModel(self.vectorizer, student), frame, self.pairing)
 

@@ -4,10 +4,10 @@ Spark ML's trees do not fit this job: they expand every sparse row to all featur
 size to split, take entropy only over hard labels, and merge sibling leaves that favour the same
 class, which discards the very probabilities being distilled.
 
-Tasks add up the non-zero entries of their rows into histogram cells per node, feature and bin.
-One shuffle brings equal cells together, and the tasks that merge them pick the best splits. Zeros
-are never counted: they are whatever remains of the node. A cell has a sum for each class, or with
-two classes only that of class 1.
+Values are binned once. Tasks then add up the non-zero entries of their rows into histogram cells
+per node, feature and bin. One shuffle brings equal cells together, and the tasks that merge them
+pick the best splits. Zeros are never counted: they are whatever remains of the node. A cell has a
+sum for each class, or with two classes only that of class 1.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from stillroom.functions.sql import literal
 from stillroom.models.base import MIN_ROWS_PER_TASK, TrainingSet
+from stillroom.models.binned_rows import binned
 from stillroom.models.cut_points import GRID, CutPoints
 from stillroom.models.forest import TREES_PER_GROUP, Forest
 from stillroom.models.sparse import as_matrix
@@ -153,18 +154,17 @@ def grow_forests(
     training: TrainingSet,
     students: Sequence[StudentOptions],
     on_level: Callable[[], None] = lambda: None,
-    cuts: CutPoints | None = None,
 ) -> list[Forest]:
     """Grow the trees of several students in the same passes over the data.
 
     Each comes out as if it were grown alone. ``on_level`` is called when the roots stand, and again
-    after each search for splits. Fits on the same features can share their ``cuts``.
+    after each search for splits. Fits on the same features can share one ``binned`` set.
     """
     shared = set(map(shared_settings, students))
     if len(shared) != 1:
         raise ValueError("students grown together must share criterion, features, bins and seed")
     [(criterion, max_features, max_bins, seed)] = shared
-    cuts = cuts or CutPoints.of(training, max_bins)
+    training = binned(training, max_bins)
     n_features = training.n_features
     width = n_candidates(max_features, n_features)
     plans = np.array([plan for options in students for plan in _tree_plans(options)], _TREE_PLAN)
@@ -197,7 +197,7 @@ def grow_forests(
         ]
         own_lots = Lots.for_families(n_open, lots_per_node, max_lots)
         lots = lots or own_lots
-        cells = histogram_cells(rows, frontiers, cuts, family, lots)
+        cells = histogram_cells(rows, frontiers, n_features, family, lots)
         cells = cells if parents_cells is None else cells.union(parents_cells)
         dealt = cells.repartitionById(lots.n, "lot")
 
@@ -210,7 +210,7 @@ def grow_forests(
             parents_cells = found.where(f"lot != {CHOSEN}")
         if chosen := list(cells_in(found.where(f"lot = {CHOSEN}").toArrow())):
             splits = cheapest(joined(chosen))
-            forest = _with_splits(forest, splits, criterion, cuts)
+            forest = _with_splits(forest, splits, criterion, training.cuts)
             parents = path_hash[splits.node]
             path_hash = np.concatenate([path_hash, scrambled(parents), scrambled(~parents)])
             family = np.concatenate([family, splits.node, splits.node])

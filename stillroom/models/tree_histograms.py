@@ -1,4 +1,4 @@
-"""The task side of tree growth: adding up sparse rows into histogram cells.
+"""The task side of tree growth: adding up binned rows into histogram cells.
 
 All randomness comes from hashes of row ids and of paths in the tree. Tasks therefore keep nothing
 between levels, a lost one is simply run again, and the partitioning does not show in the result.
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stillroom.models.cut_points import CutPoints
+from stillroom.models.binned_rows import BinnedRows
 from stillroom.models.forest import Forest
 from stillroom.models.sparse import SparseRows, as_matrix
 from stillroom.models.tree_splits import CELLS_SCHEMA, Cells, Lots, added, cell_keys
@@ -119,14 +119,14 @@ class _Histogram:
     def keys(self) -> np.ndarray:
         return self._held[0].keys if self._held else np.zeros(0, np.int64)
 
-    def add(self, batch: pa.RecordBatch, rows: SparseRows, bins: np.ndarray) -> None:
+    def add(self, batch: pa.RecordBatch, rows: BinnedRows) -> None:
         forest = self.frontier.forest
         times = times_drawn(self.frontier.plans, batch["row_hash"])
         node, entry = self.frontier.entries(rows, times > 0)
         row = rows.row[entry]
         weight = batch["sample_weight"].to_numpy()[row] * times[forest.tree[node], row]
         sums = np.vstack([np.ones(len(row)), weight, weight * as_matrix(batch["target"])[row].T])
-        keys = cell_keys(forest.node_id[node], rows.feature[entry], bins[entry])
+        keys = cell_keys(forest.node_id[node], rows.feature[entry], rows.step[entry])
         self._held = [added([*self._held, Cells(keys, sums)])]
 
     def drain(self, family: np.ndarray, lots: Lots) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ class _Histogram:
 
 
 def histogram_cells(
-    rows: DataFrame, frontiers: list[Frontier], cuts: CutPoints, family: np.ndarray, lots: Lots
+    rows: DataFrame, frontiers: list[Frontier], n_features: int, family: np.ndarray, lots: Lots
 ) -> DataFrame:
     """Each task's sums per node, feature and bin, packed into rows by lot."""
     room = MAX_CELLS_PER_TASK / len(frontiers) / frontiers[0].forest.value[0].size
@@ -144,10 +144,9 @@ def histogram_cells(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms = [_Histogram(frontier) for frontier in frontiers]
         for batch in batches:
-            sparse = SparseRows.of(batch["features"])
-            bins = cuts.bins(sparse)
+            entries = BinnedRows(batch["features"], n_features)
             for histogram in histograms:
-                histogram.add(batch, sparse, bins)
+                histogram.add(batch, entries)
                 if len(histogram.keys) > room:
                     yield from histogram.drain(family, lots)
         for histogram in histograms:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,13 @@ from stillroom.options import DistillOptions
 
 log = logging.getLogger(__name__)
 
+_PAIRING_COUNTS = (
+    "count_if(margin IS NOT NULL AND label = 0)",
+    "count_if(margin IS NOT NULL AND label = 1)",
+    "count_if(repaired)",
+    "count_if(margin IS NULL)",
+)
+
 
 @dataclass(frozen=True)
 class Pairing:
@@ -31,24 +39,48 @@ class Pairing:
     @classmethod
     def of(cls, pairs: DataFrame) -> Pairing:
         """Count the rows of ``pair_with_teacher``."""
-        counts = pairs.agg(
-            *exprs(
-                "count_if(margin IS NOT NULL AND label = 0)",
-                "count_if(margin IS NOT NULL AND label = 1)",
-                "count_if(repaired)",
-                "count_if(margin IS NULL)",
-            )
-        )
-        pairing = cls(*counts.first())
+        return Tally.of(pairs, ()).pairing
+
+    def weights(self, options: DistillOptions) -> tuple[float, float]:
+        """The weights of labels 0 and 1. Balanced ones give every label present the same total."""
+        if not (options.balanced_weights and self.n_negative and self.n_positive):
+            return 1.0, 1.0
+        return self.n_paired / (2 * self.n_negative), self.n_paired / (2 * self.n_positive)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A pairing, and per temperature and label the sum of the teacher's softened probabilities.
+
+    The totals of a frame follow from these at any mix and weighting, without reading it.
+    """
+
+    pairing: Pairing
+    soft_sums: Mapping[float, Sequence[float]]
+
+    @classmethod
+    def of(cls, pairs: DataFrame, temperatures: Sequence[float]) -> Tally:
+        """Count and sum the rows of ``pair_with_teacher`` in one pass."""
+
+        def soft_sum(temperature: float, label: int) -> str:
+            wanted = f"FILTER (WHERE margin IS NOT NULL AND label = {label})"
+            return f"coalesce(sum({softened('margin', temperature)}) {wanted}, 0D)"
+
+        sums = (f"array({soft_sum(t, 0)}, {soft_sum(t, 1)})" for t in temperatures)
+        totals = pairs.agg(*exprs(f"array({', '.join(_PAIRING_COUNTS)})", *sums))
+        counts, *soft_sums = totals.first()
+        pairing = Pairing(*counts)
         log.info("%s", pairing)
-        return pairing
+        return cls(pairing, dict(zip(temperatures, soft_sums)))
 
-    def balanced_weight(self, label: str) -> str:
-        """SQL for the weight that gives every label present the same total."""
-        if not (self.n_negative and self.n_positive):
-            return "1D"
-        negative, positive = (self.n_paired / (2 * n) for n in (self.n_negative, self.n_positive))
-        return f"if({label} = 1, {literal(positive)}, {literal(negative)})"
+    def totals(self, options: DistillOptions) -> tuple[int, float, float]:
+        """A frame's number of rows, their weight, and the weighted sum of their targets."""
+        counts, share = (self.pairing.n_negative, self.pairing.n_positive), _soft_share(options)
+        soft_sums, weight, targets = self.soft_sums[options.temperature], 0.0, 0.0
+        for label, each in enumerate(self.pairing.weights(options)):
+            weight += each * counts[label]
+            targets += each * (share * soft_sums[label] + (1 - share) * label * counts[label])
+        return self.pairing.n_paired, weight, targets
 
 
 def pair_with_teacher(reviews: DataFrame, margins: DataFrame) -> DataFrame:
@@ -56,16 +88,20 @@ def pair_with_teacher(reviews: DataFrame, margins: DataFrame) -> DataFrame:
     return reviews.join(margins, "review_id", "left")
 
 
-def _target(options: DistillOptions) -> str:
+def _soft_share(options: DistillOptions) -> float:
     if options.task == "regression":
-        return "soft_prob_1"
-    alpha = float(options.alpha) if options.use_proba else 0.0
-    return f"{literal(alpha)} * soft_prob_1 + {literal(1 - alpha)} * hard_label"
+        return 1.0
+    return float(options.alpha) if options.use_proba else 0.0
+
+
+def _target(options: DistillOptions) -> str:
+    share = _soft_share(options)
+    return f"{literal(share)} * soft_prob_1 + {literal(1 - share)} * hard_label"
 
 
 def distillation_frame(pairs: DataFrame, pairing: Pairing, options: DistillOptions) -> DataFrame:
     """Turn the pairs that have a margin into training rows. Other columns are carried along."""
-    weight = pairing.balanced_weight("label") if options.balanced_weights else "1D"
+    negative, positive = map(literal, pairing.weights(options))
     return (
         pairs.where("margin IS NOT NULL")
         .selectExpr(
@@ -73,7 +109,7 @@ def distillation_frame(pairs: DataFrame, pairing: Pairing, options: DistillOptio
             "label AS hard_label",
             f"{softened('-margin', options.temperature)} AS soft_prob_0",
             f"{softened('margin', options.temperature)} AS soft_prob_1",
-            f"{weight} AS sample_weight",
+            f"if(label = 1, {positive}, {negative}) AS sample_weight",
         )
         .selectExpr("*", f"{_target(options)} AS target")
     )

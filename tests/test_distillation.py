@@ -5,10 +5,12 @@ import pyarrow as pa
 import pytest
 
 from stillroom.models.catalog import TextModel
+from stillroom.operators.frame import Tally, distillation_frame, pair_with_teacher
 from stillroom.options import DEFAULTS
 from stillroom.plans import distillation, full_run, teacher
 from stillroom.plans.inputs import Inputs
 from stillroom.plans.students import LOGISTIC
+from stillroom.sources.files import checkpointed
 from stillroom.sources.stored import StoredTable, current_version
 from tests import awkward, brute_force
 from tests.support import add_file, at, by_id, data_dir, load_json
@@ -36,6 +38,22 @@ def test_the_options_decide_the_target(spark, awkward_dir, settings, temperature
     assert set(frame.sample_weight) == {1} and "text" not in frame
 
 
+@pytest.mark.parametrize("kept", ["true", "label = 1", "margin IS NULL"])
+def test_one_tally_gives_the_totals_of_every_frame(spark, awkward_dir, kept):
+    inputs = Inputs(spark, awkward_dir)
+    pairs = checkpointed(pair_with_teacher(inputs.labelled("train"), inputs.margins()).where(kept))
+    tally = Tally.of(pairs, (4, 2))
+    for settings in (
+        {"temperature": 2, "alpha": 0.3},
+        {"use_proba": False},
+        {"task": "regression", "balanced_weights": False},
+    ):
+        options = DEFAULTS.override(distill=settings).distill
+        frame = by_id(distillation_frame(pairs, tally.pairing, options))
+        expected = (len(frame), frame.sample_weight.sum(), frame.sample_weight @ frame.target)
+        assert tally.totals(options) == pytest.approx(expected, rel=1e-12)
+
+
 def test_repairs_and_mismatches_are_reported(spark, tmp_path):
     logits = {0: [0.0, 1.0], 1: [None, 1.0], 2: [1.0], 9: [0.0, 1.0]}
     common = {"checkpoint_name": "only", "scored_at": at()}

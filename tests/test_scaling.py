@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stillroom.models.distillation import Material
 from stillroom.operators import fidelity, metrics, ordering, vectorizer
-from stillroom.plans import corpus, evaluation, features, scoring
+from stillroom.plans import corpus, distillation, evaluation, features, scoring
 from stillroom.plans.inputs import Inputs
 from tests import brute_force
 from tests.support import by_id
@@ -108,6 +108,10 @@ def test_a_distillation_tokenises_once_and_fits_without_text(spark, tiny, monkey
     assert material.featured.columns == ["review_id", "label", "margin", "repaired", "features"]
 
 
+def test_reading_the_result_of_a_distillation_scores_nothing_again(spark, tiny, capsys):
+    assert not re.search("Arrow|features#", plan_of(distillation.distill_run(spark, tiny), capsys))
+
+
 @pytest.mark.parametrize(
     "job", [features.term_counts, features.tfidf_saved_apply, features.encode_subwords]
 )

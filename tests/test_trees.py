@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from stillroom.models import tree_growth, tree_histograms
 from stillroom.models.base import TrainingSet
+from stillroom.models.binned_rows import BinnedRows, binned
 from stillroom.models.cut_points import GRID, CutPoints
 from stillroom.models.forest import TreeStudent
 from stillroom.models.tree_growth import grow_forests, n_candidates
@@ -101,6 +102,44 @@ def test_cut_points_are_quantiles_of_each_features_own_values(training):
         np.testing.assert_allclose(below, [0, 0.25, 0.5, 0.75], atol=0.03)
 
 
+def test_stored_bins_hold_the_last_cut_below_each_value_and_route_alike(training, forest):
+    cuts = CutPoints.of(training, FOREST.max_bins).keys.astype(int)
+    stored = binned(training, FOREST.max_bins).rows.toArrow().sort_by("review_id")
+    packed = stored["features"].combine_chunks()
+    assert sum(map(len, packed.to_pylist())) == 2 * np.count_nonzero(PROBLEM.features)
+    rows = BinnedRows(packed, training.n_features)
+    expected = [
+        (row, feature, cuts[cuts < (feature + PROBLEM.features[row, feature]) * GRID].max() % GRID)
+        for row, feature in zip(*PROBLEM.features.nonzero())
+    ]
+    assert list(zip(rows.row, rows.feature, rows.step)) == expected
+    leaves = forest.leaves(PROBLEM.rows)
+    for part in (slice(None), slice(1, 3), slice(5, 200)):
+        reached = forest.leaves(BinnedRows(packed[part], training.n_features))
+        np.testing.assert_array_equal(reached, leaves[:, part])
+
+
+def test_fits_on_stored_bins_never_look_at_the_cuts_again(training, monkeypatch):
+    stump = replace(TREE, max_depth=1)
+    [expected] = grow_forests(training.balanced(), [stump])
+    stored = binned(training, TREE.max_bins)
+    monkeypatch.delattr(CutPoints, "of")
+    [tree] = grow_forests(stored.balanced(), [stump])
+    for name, values in expected.arrays().items():
+        np.testing.assert_allclose(getattr(tree, name), values, atol=1e-9, err_msg=name)
+    with pytest.raises(ValueError, match="32 bins, not 4"):
+        grow_forests(stored, [replace(stump, max_bins=4)])
+
+
+def test_listed_zeros_and_negative_values_go_the_way_of_absent_terms(spark):
+    values = [-0.5, -0.25, 0.0, 0.5, 3.0] * 8
+    rows = [(k, Vectors.sparse(100, [99], [x]), float(x > 0), 1.0) for k, x in enumerate(values)]
+    frame = spark.createDataFrame(rows, ["review_id", "features", "target", "sample_weight"])
+    [tree] = grow_forests(TrainingSet.of(frame, 100), [replace(TREE, min_samples_split=2)])
+    assert (tree.feature[0], tree.threshold[0]) == (99, 0)
+    assert list(tree.n_samples) == [40, 24, 16] and list(tree.value[1:]) == [0, 1]
+
+
 def test_a_split_near_the_top_of_the_range_is_found(spark):
     values = np.linspace(0.8, 0.99, 20).tolist()
     rows = [(k, Vectors.sparse(1, [0], [x]), float(x > 0.905), 1.0) for k, x in enumerate(values)]
