@@ -51,9 +51,17 @@ def test_balanced_class_weights_scale_both_sides_of_a_soft_target(fit):
     assert_is_model(fit("linear", class_weight="balanced"), expected)
 
 
-def test_ridge_regression_reaches_the_closed_form(fit):
-    student = fit("linear", "regression", ridge_alpha=2.5)
-    assert_is_model(student, brute_force.ridge(X, TARGETS, WEIGHTS, 2.5))
+@pytest.mark.parametrize("alpha", [0.1, 2.5, 100.0])
+def test_ridge_regression_reaches_the_closed_form(fit, alpha):
+    student = fit("linear", "regression", ridge_alpha=alpha)
+    assert_is_model(student, brute_force.ridge(X, TARGETS, WEIGHTS, alpha))
+
+
+def test_ridge_regression_gives_a_constant_target_to_the_intercept(training):
+    rows = training.rows.withColumn("target", F.lit(0.3))
+    constant = replace(training, rows=rows, mean_target=0.3)
+    student = fit_student(constant, StudentOptions("linear"), "regression")
+    assert_is_model(student, (np.zeros(X.shape[1]), 0.3))
 
 
 @pytest.mark.parametrize(
