@@ -3,8 +3,8 @@
 Following Wang and Manning (2012), each n-gram indicator is scaled by the log ratio of its counts in
 good and in bad texts, and a linear hinge-loss model is fitted to the scaled vectors by dual
 coordinate descent (Hsieh et al., 2008). Spark takes the counts over all labelled texts. The descent
-is sequential, so it sees a sample of at most ``max_rows`` of them. A fifth of the texts are kept
-from both steps and serve to turn margins into probabilities.
+is sequential, so it sees a sample of at most ``max_rows`` of them, whose features take at most
+``max_bytes``. A fifth of the texts are kept from both steps and turn margins into probabilities.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ from stillroom.sources import files, stored
 
 THRESHOLD = 0.7
 MAX_ROWS = 10_000
+MAX_BYTES = 128 << 20
 # Up to this many labels are sent to the texts. Beyond it the texts are shuffled to the labels.
 MAX_BROADCAST_LABELS = 2_000_000
 # A feature of fewer texts says more about those texts' labels than about quality.
 MIN_TEXTS = 3
 
 _SLICE_SIZE = 1 << 20
+_FEATURE_BYTES = 4
 # Chosen by content, so that copies of a text fall on the same side.
 _CALIBRATES = "pmod(xxhash64(text), 5) = 0"
 _MODEL_FILE = "classifier.json"
@@ -174,24 +176,34 @@ def _calibrated(model: QualityClassifier, held_back: pa.Table) -> QualityClassif
         curve = curve - np.linalg.solve(curvature, gradient)
 
 
-def _sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> pa.Table:
-    """The features of at most ``max_rows`` labelled texts, chosen by a hash of their ids."""
+def _sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """The features of the first labelled texts by a hash of their ids, up to either bound."""
     present = labels.join(texts.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = texts.join(F.broadcast(chosen), "doc_id")
     once = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     features = computed(indicators, "array<int>", slice_size=_SLICE_SIZE).alias("features")
     calibrates = F.expr(_CALIBRATES).alias("calibrates")
-    return once.select("doc_id", "label", calibrates, features).toArrow()
+    sample = files.checkpointed(once.select("doc_id", "label", calibrates, features))
+    sizes = sample.selectExpr("xxhash64(doc_id) AS place", "size(features) AS n").toArrow()
+    places, n_features = (column.to_numpy() for column in sizes.sort_by("place").columns)
+    if len(beyond := places[np.cumsum(n_features) * _FEATURE_BYTES > max_bytes]):
+        sample = sample.where(F.xxhash64("doc_id") < int(beyond[0]))
+    return sample.toArrow()
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, cost: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_ROWS,
+    cost: float = 1.0,
+    max_bytes: int = MAX_BYTES,
 ) -> QualityClassifier:
     """Learn from the documents to which ``labels`` gives a ``quality`` of 0 or 1.
 
     Other labels, and labels without a document, are ignored; an id labelled both ways counts as
-    bad. Without any label every text scores 0.5. The model does not depend on partitioning.
+    bad. Without any label every text scores 0.5. The model does not depend on partitioning. Very
+    long texts make the sample end sooner; none is cut, and the counts still cover them all.
     """
     labels = labels.where("quality IN (0, 1)").groupBy("doc_id")
     labels = files.checkpointed(labels.agg(F.min("quality").cast("int").alias("label")))
@@ -199,7 +211,7 @@ def fit(
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text")
     ratios = log_count_ratios(texts.where(f"NOT {_CALIBRATES}").join(join_side, "doc_id"))
 
-    sample = _sample(texts, labels, max_rows)
+    sample = _sample(texts, labels, max_rows, max_bytes)
     by_id = np.argsort(sample["doc_id"].to_numpy())
     fitted = by_id[~sample["calibrates"].to_numpy()[by_id]]
     examples = [sample["features"][row].values.to_numpy() for row in fitted]

@@ -49,6 +49,13 @@ def test_nearly_as_few_sequences_as_one_machine_finds(spark, name):
     assert sequences_used(packed, 100) <= 1.01 * sequential_best_fit(LENGTHS[name], 100)
 
 
+def test_lengths_near_a_quarter_of_the_capacity_cost_few_more_sequences(spark):
+    lengths = np.random.default_rng(1).integers(150, 401, 20_000)
+    packed = packed_lengths(spark, lengths, 1024)
+    assert sorted(row.length for row in packed) == sorted(lengths)
+    assert sequences_used(packed, 1024) <= 1.025 * sequential_best_fit(lengths, 1024)
+
+
 def test_rivals_for_a_gap_get_the_tightest_ones_by_rank(spark):
     groups = defaultdict(list)
     for row in packed_lengths(spark, [51, 60, 70, 80, 29, 28], 100):
