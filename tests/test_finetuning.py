@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from stillroom.models import transformer
 from stillroom.models.finetuning import Schedule, TransformerTeacher, Tuning, finetune
 from stillroom.models.teacher import Progress
 from stillroom.models.transformer import Transformer, tensor_shapes
@@ -91,6 +92,15 @@ def test_logits_equal_the_plain_version_and_ignore_padding(start):
     np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
+def test_padding_is_computed_neither_in_training_nor_in_scoring(start, monkeypatch):
+    sizes, gelu = [], transformer._gelu
+    monkeypatch.setattr(transformer, "_gelu", lambda u: sizes.append(u.size) or gelu(u))
+    ids, mask = start.vocabulary.padded(some_sequences(start))
+    start.network.gradient(ids, mask, np.array([0, 1, 0]))
+    start.network(ids, mask)
+    assert mask.sum() < mask.size and sizes == 2 * [5 * mask.sum(), 5 * mask.sum(), 5 * 3]
+
+
 def test_the_gradient_by_every_weight_equals_finite_differences(start):
     batch, labels = start.vocabulary.padded(some_sequences(start)), np.array([0, 1, 0])
     weights = start.network.weights.astype(np.float64)
