@@ -13,7 +13,7 @@ from stillroom.operators import fidelity, metrics, ordering, vectorizer
 from stillroom.plans import corpus, distillation, evaluation, features, scoring
 from stillroom.plans.inputs import Inputs
 from tests import brute_force
-from tests.support import by_id
+from tests.support import assert_same_rows, by_id
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,18 @@ def test_exact_and_sketched_auc_against_all_pairs(predictions, scores):
     assert sketched.n_positive.equals(exact.n_positive)
 
 
+def test_packed_predictions_give_the_same_metrics_from_far_fewer_rows(spark, scores):
+    own = scores.assign(student_class=1 * (scores.prob_1 > 0.5), teacher_class=scores.row_no % 2)
+    parts, names = [], ("prob_1", "student_class", "label", "teacher_class")
+    for (model_id, _), batch in own.groupby(["model_id", own.row_no % 3]):
+        part = pa.table(metrics.packed_predictions(*(batch[x].to_numpy() for x in names), 7))
+        parts.append(part.append_column("model_id", pa.repeat(model_id, len(part))))
+    packed, plain = pa.concat_tables(parts), spark.createDataFrame(pa.Table.from_pandas(own))
+    found = metrics.packed_metrics(spark.createDataFrame(packed), ["model_id"])
+    assert_same_rows(found, metrics.full_metrics(plain, ["model_id"]), 1e-12)
+    assert len(packed) < len(scores) / 100
+
+
 def test_gap_quantiles_are_gaps_of_nearly_the_right_rank(predictions, scores):
     pairs = predictions.selectExpr("*", "0.25D AS teacher_prob_1")
     for model_id, found in by_id(fidelity.gap_quantiles(pairs), "model_id").iterrows():

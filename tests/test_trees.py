@@ -93,6 +93,23 @@ def test_subtraction_counts_only_smaller_children_and_changes_no_tree(training,
         np.testing.assert_allclose(getattr(inferred, name), values, atol=1e-9, err_msg=name)
 
 
+def test_forests_that_differ_in_leaf_size_count_equal_nodes_once(training, monkeypatch):
+    students = [replace(FOREST, max_depth=3, min_samples_leaf=size) for size in (25, 2)]
+    alone, counted = [grow_forests(training, [options])[0] for options in students], []
+
+    def recorded(rows, frontiers, *others):
+        counted.append(sum(x.is_counted.sum() for x in frontiers))
+        return tree_histograms.histogram_cells(rows, frontiers, *others)
+
+    monkeypatch.setattr(tree_growth, "histogram_cells", recorded)
+    monkeypatch.setattr(tree_histograms, "MIN_TREES_FOR_ARCS", 1)
+    monkeypatch.setattr(tree_histograms, "_N_ARCS", 8)
+    for shared, own in zip(grow_forests(training, students), alone):
+        for name in own.arrays().keys() - {"node_id"}:
+            np.testing.assert_allclose(getattr(shared, name), getattr(own, name), atol=1e-9)
+    assert counted[0] == FOREST.n_estimators and len(alone[0].tree) < len(alone[1].tree)
+
+
 def test_cut_points_are_quantiles_of_each_features_own_values(training):
     features, steps = np.divmod(CutPoints.of(training, 5).keys, GRID)
     assert list(steps[features == 29]) == [0]
