@@ -1,79 +1,86 @@
-"""Linear support vector fits, for both tasks with Spark ML's hinge-loss solver.
+"""Linear support vector fits for both tasks; all folds' machines learn from the same passes.
 
-Spark ML has no support vector regression, but its loss is made of hinges. An output f pays
-max(0, low - f) for falling below the tube, and max(0, f - high) for rising above it. The first is
-``low`` times the hinge loss of the features divided by ``low``. The second equals
-max(0, high - f) + f - high, and the sum of all those f is one more hinge, on the mean row, whose
-corner lies out of reach. So the regression is solved exactly, as a classification of such rows.
+Either loss is two hinges: an output pays for falling below one corner and for rising above another.
+Corners cost a gradient method hundreds of passes, so they are rounded off, first widely and then
+ever more narrowly. Each search starts where the last one ended, and the true objective says when
+to stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
+import logging
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.linalg import Vectors
 
-from stillroom.models.base import TrainingSet
-from stillroom.models.linear import Solution, classifier_rows, solution
-from stillroom.models.sparse import SparseRows, extended_vectors
+from stillroom.models.blocks import Block, Blocks
+from stillroom.models.lbfgs import descent
+from stillroom.models.linear import Solution
 from stillroom.options import StudentOptions
-from stillroom.sources.files import checkpointed
 
-# The solver stops when twenty iterations together gain less than this share of the objective.
+log = logging.getLogger(__name__)
+
+# The solver stops when the next rounding would gain less than this share of a machine's objective.
 TOLERANCE = 1e-4
-TUBE_TOLERANCE = 1e-5
-
-# Outputs are raised by this much, so that both edges of every tube are positive.
-_LIFT = 2.0
-# The corner of the hinge on the mean row.
-_FAR_BELOW = -1.0
-# The intercept is the coefficient of a constant so large that its penalty does not count.
-_CONSTANT = 1e3
-
-
-def fit_hinge(
-    training: TrainingSet,
-    options: StudentOptions,
-    with_intercept: bool = True,
-    tolerance: float = TOLERANCE,
-) -> Solution:
-    """Minimise half the squared coefficients plus ``c`` times the weighted hinge losses."""
-    estimator = LinearSVC(
-        weightCol="weight",
-        standardization=False,
-        fitIntercept=with_intercept,
-        regParam=1 / (options.c * training.weight),
-        maxIter=options.max_iter,
-        tol=tolerance,
-    )
-    model = estimator.fit(classifier_rows(training, 1 / options.c))
-    return solution(model, model.summary().totalIterations, options)
-
-
-def fit_tube(training: TrainingSet, options: StudentOptions) -> Solution:
-    """Minimise half the squared coefficients plus ``c`` times the errors beyond ``epsilon``."""
-
-    def at_both_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = SparseRows.of(batch["features"])
-            for side in (-options.epsilon, options.epsilon):
-                edge = batch["target"].to_numpy() + side + _LIFT
-                values, constant = rows.value / edge[rows.row], _CONSTANT / edge[:, None]
-                features = extended_vectors(batch["features"], rows, values, constant)
-                weight = batch["sample_weight"].to_numpy() * edge
-                columns = [batch["review_id"], features, np.ones(len(edge)), weight]
-                yield pa.record_batch(columns, names=batch.schema.names)
-
-    [totals] = training.feature_sums("sample_weight * x")
-    mean = Vectors.dense(np.append(totals / training.weight, _CONSTANT) / -_FAR_BELOW)
-    schema, pull = training.rows.schema, training.weight * -_FAR_BELOW
-    mean_row = training.rows.sparkSession.createDataFrame([(0, mean, 0.0, pull)], schema)
-    rows = checkpointed(training.rows.mapInArrow(at_both_edges, schema).union(mean_row.coalesce(1)))
-    weight = 2 * training.weight * (training.mean_target + _LIFT) + pull
-    hinges = replace(training, rows=rows, n_features=len(mean), weight=weight, mean_target=1.0)
-    coef, _, converged = fit_hinge(hinges, options, False, TUBE_TOLERANCE)
-    return coef[:-1], float(coef[-1] * _CONSTANT - _LIFT), converged
+
+_FIRST_WIDTHS = {"classification": 0.8, "regression": 0.1}
+_NARROWING = 4
+# A search ends when this many iterations together gain less than the tolerance.
+_WINDOW = 4
+
+
+def _hinges(target: np.ndarray, task: str, epsilon: float) -> list[tuple]:
+    """For both hinges the side that pays, the corner and the cost of each unit beyond it."""
+    if task == "classification":
+        return [(-1, 1, target), (1, -1, 1 - target)]
+    return [(-1, target - epsilon, 1), (1, target + epsilon, 1)]
+
+
+def fit_machines(
+    blocks: Blocks, left_out: Sequence[int], task: str, options: StudentOptions
+) -> list[Solution]:
+    """Without each fold, minimise half the squared coefficients plus ``c`` times the losses.
+
+    These are the weighted hinge losses, or for regression the errors beyond ``epsilon``.
+    """
+    folds, shape = np.array(left_out), (len(left_out), blocks.width)
+    l2 = np.tile(np.append(np.full(blocks.width - 1, 1 / options.c), 0), len(folds))
+    curvature, objectives = np.tile(blocks.squares(), len(folds)) + l2, []
+
+    def rounded(width: float, point: np.ndarray) -> tuple[float, np.ndarray]:
+        def of_block(block: Block) -> np.ndarray:
+            outputs, weights = block.outputs(point.reshape(shape)), block.weights_without(folds)
+            exact = smooth = pulls = 0
+            for side, corner, cost in _hinges(block.target, task, options.epsilon):
+                excess, weight = side * (outputs - corner), cost * weights
+                steepness = (excess / width + 0.5).clip(0, 1)
+                pull = weight * steepness
+                exact += np.sum(weight * np.maximum(excess, 0), dtype=np.float64)
+                smooth += np.sum(pull * (excess + (1 - steepness) * (width / 2)), dtype=np.float64)
+                pulls += side * pull
+            return np.append([exact, smooth], block.feature_sums(pulls))
+
+        sums, penalty = blocks.total(of_block, len(folds)), l2 @ point**2 / 2
+        objectives.append(sums[0] + penalty)
+        return sums[1] + penalty, sums[2:] + l2 * point
+
+    point, width, n_iterations = np.zeros(len(l2)), _FIRST_WIDTHS[task], 0
+    before, converged, tolerance = np.inf, False, TOLERANCE / len(folds)
+    while not converged and n_iterations < options.max_iter:
+        values = []
+        steps = descent(partial(rounded, width), np.zeros(len(l2)), lambda x: x / curvature, point)
+        for point, value, slope in steps:
+            values.append(value)
+            gain = values[-1 - _WINDOW] - value if len(values) > _WINDOW else np.inf
+            if is_settled := gain <= tolerance * value or not slope.any():
+                break
+            if n_iterations == options.max_iter:
+                break
+            n_iterations += 1
+        else:
+            is_settled = True
+        converged = is_settled and before - objectives[-1] <= _NARROWING * tolerance * value
+        before, width = objectives[-1], width / _NARROWING
+    log.info("%d machines took %d passes", len(folds), len(objectives))
+    return [(coef[:-1], float(coef[-1]), bool(converged)) for coef in point.reshape(shape)]
