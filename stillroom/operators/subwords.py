@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,10 @@ BatchTeacher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 SPECIAL_PIECES = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 MAX_WORD_LENGTH = 100
+# Cutting takes some fifteen times the memory of the text, so a batch is cut this much at a time.
+TEXT_BYTES_AT_ONCE = 2**21
+# What a task remembers of the words that it has cut, in each of two generations.
+MAX_REMEMBERED = 60_000
 
 # Characters that are words of their own: punctuation, ASCII symbols and the CJK ideograph blocks.
 _STANDS_ALONE = (
@@ -39,14 +43,15 @@ _INVISIBLE = r"(?![\t\n\r])[\p{Cc}\p{Cf}]"
 
 
 class _Remembered(dict):
-    """Pieces by text, worked out on first use. Only a bounded number of short texts is kept."""
+    """Pieces by text, worked out on first use. Short texts stay for as long as they recur."""
 
     def __init__(self, work_out: Callable[[str], tuple[int, ...]]) -> None:
-        self._work_out = work_out
+        self._work_out, self._older = work_out, {}
 
     def __missing__(self, text: str) -> tuple[int, ...]:
-        pieces = self._work_out(text)
-        if len(self) >= 500_000:
+        pieces = self._older.pop(text, None) or self._work_out(text)
+        if len(self) >= MAX_REMEMBERED:
+            self._older = dict(self)
             self.clear()
         if len(text) <= 40:
             self[text] = pieces
@@ -126,6 +131,13 @@ class WordPieces:
         return ids, mask.astype(np.int32)
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+    portion = (np.cumsum(sizes) - sizes) // TEXT_BYTES_AT_ONCE
+    bounds = [*np.flatnonzero(np.diff(portion, prepend=-1)), batch.num_rows]
+    return (batch.slice(start, stop - start) for start, stop in pairwise(bounds))
+
+
 def _from_pieces(
     documents: DataFrame,
     vocabulary: WordPieces,
@@ -138,7 +150,7 @@ def _from_pieces(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = vocabulary.splitter()
-        for batch in batches:
+        for batch in chain.from_iterable(map(_portions, batches)):
             derived = derive(split(batch["text"]))
             yield pa.record_batch([*batch.drop_columns("text").columns, *derived], names=names)
 
