@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.functions.sql import literal
 from stillroom.models.sparse import SparseRows, map_features, sigmoid, sum_by
-from stillroom.operators.ordering import summed
 from stillroom.operators.subwords import WordPieces, encode
 from stillroom.operators.teacher_outputs import loss_and_accuracy
 from stillroom.operators.vectorizer import count_terms, with_terms
@@ -36,6 +35,8 @@ log = logging.getLogger(__name__)
 
 _SPREAD_FLOOR = 3e-4
 _BUCKETS_PER_STEP = 2
+# A bucket lies in several files, so that several tasks can share a step.
+_ROWS_PER_FILE, _MAX_FILES_PER_BUCKET = 4500, 16
 
 
 @dataclass(frozen=True)
@@ -234,9 +235,13 @@ class MiniBatches:
             raise ValueError("there are no labelled reviews to train the teacher on")
         n_steps = max(options.steps_per_epoch, math.ceil(n_fit / options.max_step_rows))
         n_buckets = n_steps * _BUCKETS_PER_STEP
-        bucket = f"int(pmod(xxhash64(review_id, {literal(options.seed)}), {n_buckets})) AS bucket"
-        encoded = teacher.encoder.transform(reviews).selectExpr("label", "features", "fold", bucket)
-        table = files.staged(encoded.repartitionById(n_buckets, "bucket"), ["fold", "bucket"])
+        n_files = min(math.ceil(n_fit / n_buckets / _ROWS_PER_FILE), _MAX_FILES_PER_BUCKET)
+        draw = f"xxhash64(review_id, {literal(options.seed)})"
+        part = f"int(pmod({draw}, {n_buckets * n_files})) AS part"
+        encoded = teacher.encoder.transform(reviews).selectExpr("label", "features", "fold", part)
+        dealt = encoded.repartitionById(n_buckets * n_files, "part")
+        rows = dealt.selectExpr("* EXCEPT (part)", f"part % {n_buckets} AS bucket")
+        table = files.staged(rows, ["fold", "bucket"])
         return cls(table, n_steps, options.seed)
 
     def steps(self, epoch: int) -> Iterator[DataFrame]:
@@ -247,7 +252,10 @@ class MiniBatches:
 
 
 def _mean_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """The gradient of the mean log loss of some rows; all zero if there are none."""
+    """The gradient of the mean log loss of a step's rows; all zero if there are none.
+
+    A step has a bounded number of tasks, each of which reports one row of sums.
+    """
     size = len(weights)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,11 +266,13 @@ def _mean_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
             error = sigmoid(sparse.dot(weights) + weights[-1]) - batch["label"].to_numpy()
             sums += sum_by(sparse.feature, sparse.value * error[sparse.row], size + 1)
             sums[-2:] += error.sum(), sparse.n_rows
-        yield pa.record_batch({"position": np.flatnonzero(sums), "total": sums[sums != 0]})
+        used = np.flatnonzero(sums).astype(np.int32)
+        yield pa.record_batch({"positions": [used.tobytes()], "totals": [sums[used].tobytes()]})
 
-    partial = rows.select("label", "features").mapInArrow(add_up, "position bigint, total double")
-    totals = summed(partial, ["position"]).toArrow()
-    sums = sum_by(totals["position"].to_numpy(), totals["total"].to_numpy(), size + 1)
+    partial = rows.select("label", "features").mapInArrow(add_up, "positions binary, totals binary")
+    sums = np.zeros(size + 1)
+    for own in partial.toArrow().to_pylist():
+        sums[np.frombuffer(own["positions"], np.int32)] += np.frombuffer(own["totals"])
     return sums[:-1] / max(sums[-1], 1)
 
 
