@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ from stillroom.sources.tables import collect_bounded
 
 # How many counters a task gathers before it passes on the frequent terms and starts afresh.
 MAX_COUNTERS = 4_000_000
+# Terms are counted in this many lots, because a hash table takes several times its counters' size.
+_N_LOTS = 32
 
 
 def coverage(documents: DataFrame, vectorizer: Vectorizer, group: str) -> DataFrame:
@@ -70,17 +74,36 @@ def document_counts(documents: DataFrame) -> DataFrame:
     return held.groupBy("position").agg(*exprs("count(*) AS doc_count"))
 
 
+def _counts_by_lot(terms: pa.Array, n_lots: int) -> Iterator[tuple[int, pa.Table]]:
+    lots = pc.binary_length(terms).to_numpy() % n_lots
+    for lot in np.flatnonzero(np.bincount(lots)):
+        counts = pc.value_counts(terms.filter(lots == lot))
+        yield lot, pa.table(counts.flatten(), names=["term", "n"])
+
+
 def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Exact term counts of consecutive stretches of a task's input."""
-    pending: list[pa.Table] = []
-    for batch in batches:
-        counts = pc.value_counts(batch["terms"].flatten())
-        pending.append(pa.table(counts.flatten(), names=["term", "n"]))
-        if sum(map(len, pending)) >= MAX_COUNTERS:
-            yield _added(pending)
-            pending = []
+    pending, n_counters = defaultdict(list), 0
+    batches = iter(batches)
+    first = list(islice(batches, 2))
+    # A lone batch needs no lots, and its terms keep their order, which shows in a lone sketch.
+    n_lots = _N_LOTS if len(first) > 1 else 1
+    for batch in chain(first, batches):
+        for lot, counts in _counts_by_lot(batch["terms"].flatten(), n_lots):
+            pending[lot].append(counts)
+            n_counters += len(counts)
+        if n_counters >= MAX_COUNTERS:
+            yield pa.concat_tables(_drained(pending))
+            n_counters = 0
+        pa.default_memory_pool().release_unused()
     if pending:
-        yield _added(pending)
+        yield pa.concat_tables(_drained(pending))
+
+
+def _drained(pending: dict[int, list[pa.Table]]) -> Iterator[pa.Table]:
+    for lot in sorted(pending):
+        yield _added(pending.pop(lot))
+        pa.default_memory_pool().release_unused()
 
 
 def _added(counts: list[pa.Table]) -> pa.Table:
@@ -98,14 +121,17 @@ def frequent_terms(
     """
     n_terms = options.max_features
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in _local_counts(batches):
-            n = counts["n_sum"].to_numpy()
-            is_frequent = n > error_share * n.sum()
+    def summary_of(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+        n = counts["n_sum"].to_numpy()
+        is_frequent = n > error_share * n.sum()
+        if is_frequent.sum() < n_terms:
             is_frequent[np.argsort(-n, kind="stable")[:n_terms]] = True
-            yield pa.record_batch({"term": [""], "n": [n.sum()], "is_frequent": [True]})
-            summary = pa.table({"term": counts["term"], "n": n, "is_frequent": is_frequent})
-            yield from summary.to_batches()
+        yield pa.record_batch({"term": [""], "n": [n.sum()], "is_frequent": [True]})
+        summary = pa.table({"term": counts["term"], "n": n, "is_frequent": is_frequent})
+        yield from summary.to_batches()
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(summary_of, _local_counts(batches)))
 
     # A sketch ignores repeats, so a task that runs twice cannot distort this observation.
     seen = Observation()
