@@ -51,10 +51,21 @@ def with_terms(documents: DataFrame, options: VectorizerOptions) -> DataFrame:
 
 
 def term_occurrences(documents: DataFrame, options: VectorizerOptions) -> DataFrame:
-    """One row per occurrence of a ``term``; a document without any has one row with null."""
-    # A plain explode makes Spark add a filter on the array, which would tokenise all over again.
-    exploded = "explode_outer(terms) AS term"
-    return with_terms(documents, options).selectExpr("* EXCEPT (terms)", exploded)
+    """One row per document and ``term``, with its ``term_count``; one with nulls if it has none.
+
+    The counts are the lengths of the runs in a document's sorted terms, so a task holds nothing
+    from one document to the next.
+    """
+    changes = "filter(sequence(0, size(terms)), i -> NOT (get(terms, i) <=> get(terms, i - 1)))"
+    run = "struct(terms[bounds[i]] AS term, bigint(stop - bounds[i]) AS term_count)"
+    runs = f"transform(slice(bounds, 2, size(bounds)), (stop, i) -> {run})"
+    # A plain inline makes Spark add a filter on the array, which would tokenise all over again.
+    return (
+        with_terms(documents, options)
+        .selectExpr("* EXCEPT (terms)", "sort_array(terms) AS terms")
+        .selectExpr("*", f"{changes} AS bounds")
+        .selectExpr("* EXCEPT (terms, bounds)", f"inline_outer({runs})")
+    )
 
 
 def term_statistics(documents: DataFrame) -> DataFrame:

@@ -18,10 +18,9 @@ def term_counts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
     """Count each review's words and word pairs, without the stop words."""
     inputs = Inputs(spark, data_dir, options)
     occurrences = term_occurrences(inputs.reviews("text"), inputs.with_stop_words().vectorizer)
-    # Dropping copies has already partitioned the rows by review, so this needs no shuffle.
-    counts = occurrences.where("term IS NOT NULL").groupBy("review_id", "term").count()
+    counts = occurrences.where("term IS NOT NULL")
     n_words = "octet_length(term) - octet_length(replace(term, ' ')) + 1 AS n_words"
-    return counts.selectExpr("review_id", "term", n_words, "count AS term_count")
+    return counts.selectExpr("review_id", "term", n_words, "term_count")
 
 
 def vectorizer_fit(
