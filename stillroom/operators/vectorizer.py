@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from stillroom.functions.sql import exprs
 from stillroom.functions.text import ngrams, tokenize
+from stillroom.operators.term_buckets import bucket_statistics, bucket_totals
 from stillroom.options import VectorizerOptions
 from stillroom.sources import files
 from stillroom.sources.stored import resolve
 from stillroom.sources.tables import collect_bounded, read_table, table_path
 
+# Up to this many documents, counting all their terms costs less than ruling out the rare ones.
+MAX_DOCUMENTS_COUNTED_WHOLE = 20_000
+
 
 def with_stop_words(
     spark: SparkSession, data_dir: str, options: VectorizerOptions
@@ -111,16 +115,37 @@ class Vectorizer:
     @classmethod
     def fit(cls, documents: DataFrame, options: VectorizerOptions) -> Vectorizer:
         """Learn the most frequent terms of distinct documents with ``text``."""
-        return cls.from_statistics(term_statistics(with_terms(documents, options)), options)
+        tokenized = files.staged(with_tokens(documents.select("text"), options))
+        return cls.from_tokens(tokenized, options)
 
     @classmethod
     def fit_and_weigh(
         cls, tokenized: DataFrame, options: VectorizerOptions, condition: str = "true"
     ) -> tuple[Vectorizer, DataFrame]:
         """Learn from the stored ``tokens`` that meet a condition; give all rows ``features``."""
-        terms = terms_of_tokens(tokenized, options)
-        vectorizer = cls.from_statistics(term_statistics(terms.where(condition)), options)
-        return vectorizer, vectorizer.weigh(terms)
+        vectorizer = cls.from_tokens(tokenized.where(condition), options)
+        return vectorizer, vectorizer.weigh(terms_of_tokens(tokenized, options))
+
+    @classmethod
+    def from_tokens(cls, tokenized: DataFrame, options: VectorizerOptions) -> Vectorizer:
+        """Learn from stored ``tokens``, counting only terms whose hash bucket reaches a floor.
+
+        The result is exact once its rarest term reaches the floor too. If it does not, its count
+        is a floor that no wanted term can lie below, and the terms are counted once more.
+        """
+        if tokenized.count() <= MAX_DOCUMENTS_COUNTED_WHOLE:
+            terms = terms_of_tokens(tokenized, options)
+            return cls.from_statistics(term_statistics(terms), options)
+        totals = bucket_totals(tokenized, options)
+        floor = np.sort(totals)[-3 * options.max_features :][0]
+        while True:
+            statistics = bucket_statistics(tokenized, options, totals >= floor)
+            found = cls.from_statistics(statistics, options)
+            is_full = found.size == options.max_features
+            rarest = pc.min(found.vocabulary["corpus_count"]).as_py() if is_full else 1
+            if rarest >= floor:
+                return found
+            floor = rarest
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame, options: VectorizerOptions) -> Vectorizer:
