@@ -211,7 +211,10 @@ class TextModel:
 
     def score(self, documents: DataFrame, *extras: str) -> DataFrame:
         """Replace ``text`` by the ``extras`` and the student's probabilities and class."""
-        return self.student.score(self.vectorizer.transform(documents), *extras)
+        # A linear student scores in the JVM, and so keeps its whole plan free of Python.
+        in_jvm = isinstance(self.student, LinearStudent)
+        transform = self.vectorizer.transform if in_jvm else self.vectorizer.transform_batches
+        return self.student.score(transform(documents), *extras)
 
     def term_importances(self) -> pa.Table | None:
         """Every term with its importance, the highest first; None where the model cannot tell."""
@@ -263,7 +266,7 @@ def score_with_each(
         if shared is None:
             groups.append((model.vectorizer, shared := {}))
         shared[model_id] = model.student
-    passes = (score_each(own.transform(documents), students, *extras) for own, students in groups)
+    passes = (score_each(own.transform_batches(documents), some, *extras) for own, some in groups)
     return reduce(DataFrame.union, passes)
 
 

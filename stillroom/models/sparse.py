@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 # A row marks its features in this many flags, which rule out most lookups without a search.
@@ -127,6 +128,22 @@ class SparseRows:
         return values
 
 
+def unit_vectors(
+    row: np.ndarray, feature: np.ndarray, value: np.ndarray, n_rows: int, n_features: int
+) -> pa.StructArray:
+    """Entries in order of row and feature as Spark ML vectors, scaled as by its ``Normalizer``."""
+    kind, lengths = to_arrow_type(VectorUDT()), np.sqrt(sum_by(row, value * value, n_rows))
+    scaled = value / np.where(lengths == 0, 1, lengths)[row]
+    bounds = pa.array(np.searchsorted(row, np.arange(n_rows + 1)), pa.int32())
+    parts = [
+        pa.repeat(pa.scalar(0, pa.int8()), n_rows),
+        pa.repeat(pa.scalar(n_features, pa.int32()), n_rows),
+        pa.ListArray.from_arrays(bounds, feature.astype(np.int32), kind["indices"].type),
+        pa.ListArray.from_arrays(bounds, scaled, kind["values"].type),
+    ]
+    return pa.StructArray.from_arrays(parts, fields=list(kind))
+
+
 def extended_vectors(
     vectors: pa.StructArray, rows: SparseRows, values: np.ndarray, added: np.ndarray
 ) -> pa.StructArray:

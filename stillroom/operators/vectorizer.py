@@ -11,13 +11,14 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillroom.functions.sql import exprs
 from stillroom.functions.text import ngrams, tokenize
 from stillroom.operators.term_buckets import bucket_statistics, bucket_totals
+from stillroom.operators.term_index import TermIndex
 from stillroom.options import VectorizerOptions
 from stillroom.sources import files
 from stillroom.sources.stored import resolve
@@ -124,7 +125,7 @@ class Vectorizer:
     ) -> tuple[Vectorizer, DataFrame]:
         """Learn from the stored ``tokens`` that meet a condition; give all rows ``features``."""
         vectorizer = cls.from_tokens(tokenized.where(condition), options)
-        return vectorizer, vectorizer.weigh(terms_of_tokens(tokenized, options))
+        return vectorizer, vectorizer.weigh_tokens(tokenized)
 
     @classmethod
     def from_tokens(cls, tokenized: DataFrame, options: VectorizerOptions) -> Vectorizer:
@@ -206,6 +207,22 @@ class Vectorizer:
         """Replace ``text`` by ``features``, a sparse unit-length vector; all zero without terms."""
         return self.weigh(with_terms(documents, self.options))
 
+    def transform_batches(self, documents: DataFrame) -> DataFrame:
+        """Like ``transform`` and faster, for plans that may run Python."""
+        return self.weigh_tokens(with_tokens(documents, self.options))
+
+    def weigh_tokens(self, tokenized: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by ``features``, one Arrow batch at a time."""
+        if not self.size:
+            return self.weigh(terms_of_tokens(tokenized, self.options))
+        index = TermIndex(self.terms, self.vocabulary["idf"].to_numpy(), self.options)
+
+        def vectors(tokens: pa.Array) -> pa.Array:
+            return index.vectors(tokens)
+
+        features = F.arrow_udf(vectors, VectorUDT())("tokens")
+        return tokenized.withColumn("features", features).drop("tokens")
+
     def weigh(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by ``features``."""
         working = ("terms", "term_counts", "raw_values")
