@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stillroom.functions.sql import quoted
 from stillroom.ml.params import Stage
+from stillroom.ml.stages import DistilledStudent
 from stillroom.operators.classes import class_fidelity
 from stillroom.options import DistillOptions
 
@@ -64,6 +65,20 @@ class Candidate:
     spread: float
 
 
+class _SharingPipeline(Pipeline):
+    """A pipeline whose candidates share one fit if they differ only in the size of its trees."""
+
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[Mapping]
+    ) -> Iterator[tuple[int, PipelineModel]]:
+        *front, learner = self.getStages()
+        if not (isinstance(learner, DistilledStudent) and learner.are_tree_sizes(paramMaps)):
+            return super().fitMultiple(dataset, paramMaps)
+        prepared = Pipeline(stages=front).fit(dataset)
+        students = learner.fit_sizes(prepared.transform(dataset), paramMaps)
+        return iter(list(enumerate(PipelineModel([*prepared.stages, own]) for own in students)))
+
+
 def _param(pipeline: Pipeline, name: str) -> Param:
     owners = [stage for stage in pipeline.getStages() if stage.hasParam(name)]
     if len(owners) != 1:
@@ -89,7 +104,7 @@ def cross_validate(
         builder.addGrid(_param(pipeline, name), list(values))
     points = builder.build()
     search = CrossValidator(
-        estimator=pipeline,
+        estimator=_SharingPipeline(stages=pipeline.getStages()),
         estimatorParamMaps=points,
         evaluator=evaluator,
         numFolds=n_folds,
