@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,20 @@ N_PROBES = 128
 
 
 def _inner_products(rows: SparseRows, landmarks: SparseRows) -> Iterator[np.ndarray]:
-    for start, stop in zip(landmarks.row_bounds, landmarks.row_bounds[1:]):
-        which, entry = rows.in_columns(landmarks.feature[start:stop])
-        overlap = landmarks.value[start:stop][which] * rows.value[entry]
-        yield sum_by(rows.row[entry], overlap, rows.n_rows)
+    """Per landmark, its product with each row, which no other row affects even in the last bit.
+
+    Landmarks share their common terms, so each term's entries are gathered once and then copied.
+    """
+    terms, term = np.unique(landmarks.feature, return_inverse=True)
+    which, entry = rows.in_columns(terms)
+    bounds = np.searchsorted(which, np.arange(len(terms) + 1))
+    row, value, sizes = rows.row[entry], rows.value[entry], np.diff(bounds)
+    columns = [(row[start:stop], value[start:stop]) for start, stop in pairwise(bounds.tolist())]
+    for start, stop in pairwise(landmarks.row_bounds):
+        own = [columns[place] for place in term[start:stop].tolist()] or [(row[:0], value[:0])]
+        met, overlap = map(np.concatenate, zip(*own))
+        overlap *= landmarks.value[start:stop].repeat(sizes[term[start:stop]])
+        yield sum_by(met, overlap, rows.n_rows)
 
 
 @dataclass(frozen=True)
